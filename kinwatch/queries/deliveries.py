@@ -75,8 +75,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's score for each new or changed profile that streams in."""
     warehouse = merged_warehouse(spark, data_dir)
     training.train_final_model(warehouse)
-    saved_features = warehouse.read(warehouse.names.graph_features)
-    job = UpdateScorer(training.load_model(warehouse), saved_features, new_folder(spark, "scores"))
+    job = UpdateScorer(warehouse, new_folder(spark, "scores"))
     return job.catch_up(NODE_UPDATES.stream(spark, data_dir))
 
 

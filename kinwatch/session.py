@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -72,5 +73,5 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, so that one fills the gaps of another."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inherit(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
         return [future.result() for future in futures]

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from kinwatch.sources import files
 
-_RUN_FOLDER = f"kinwatch-{uuid.uuid4().hex}"
+_scope: ContextVar[list[Snapshot]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,7 +33,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/kinwatch-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 class Snapshot:
@@ -39,6 +43,7 @@ class Snapshot:
     def __init__(self, rows: DataFrame, **measures: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "snapshot")
+        _scope.get([]).append(self)
         self.measures = files.write_parquet(rows, self._folder, "errorifexists", **measures)
         self.n_rows: int = self.measures["n_rows"]
         self.rows: DataFrame = self._spark.read.schema(rows.schema).parquet(self._folder)
@@ -47,3 +52,16 @@ class Snapshot:
         """Remove the table that this snapshot wrote, once nothing reads it any more."""
         system, folder = files.locate(self._spark, self._folder)
         system.delete(folder, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, on leaving, the snapshots taken inside. Save or collect results before that."""
+    taken: list[Snapshot] = []
+    token = _scope.set(taken)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for snapshot in taken:
+            snapshot.discard()

@@ -52,6 +52,7 @@ class Warehouse:
         """Replace the table by ``rows``, conformed to ``schema`` if given; return their number."""
         if schema:
             rows = rows.to(StructType.fromDDL(schema))
+        self._external_location(table)
         self._registered.discard(table)
         n_rows = files.write_parquet(rows, self.folder(table))["n_rows"]
         self.register(table, self.folder(table), rows.schema)
@@ -90,20 +91,24 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {_quoted(self.settings.database)} LOCATION :root",
                 args={"root": files.qualified(self.spark, self.settings.root)},
             )
-            if catalog.tableExists(name) and self._is_current(name, location, schema):
+            in_place = self._external_location(table) == location
+            if in_place and self.spark.table(name).schema.simpleString() == schema.simpleString():
                 catalog.refreshTable(name)
             else:
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")
                 catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
             self._registered.add(table)
 
-    def _is_current(self, name: str, location: str, schema: StructType) -> bool:
+    def _external_location(self, table: str) -> str | None:
+        """Where the catalog has the table, if at all. A managed table is not ours to replace."""
+        name = self.full_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return None
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         details = {row.col_name: row.data_type for row in described}
         if details["Type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; choose another name.")
-        same_columns = self.spark.table(name).schema.simpleString() == schema.simpleString()
-        return same_columns and files.qualified(self.spark, details["Location"]) == location
+        return files.qualified(self.spark, details["Location"])
 
     def _files(self, folder: str, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.load(folder, "parquet", schema, recursiveFileLookup=True)

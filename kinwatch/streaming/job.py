@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinwatch.session import child_session, move_to
+from kinwatch.sources.scratch import scratch_scope
 
 # A copy may arrive any time later, so message ids are remembered for good: on disk, not on the heap.
 _DISK_BACKED_STATE = {
@@ -62,7 +63,7 @@ class StreamJob(ABC):
     def _store_once(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:
-            rows.count()
-            self.store(rows, batch)
+            with scratch_scope():
+                self.store(rows, batch)
         finally:
             rows.unpersist()

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinwatch.functions.features import PROFILE_WIDTH, has_usable_profile
+from kinwatch.functions.features import has_usable_profile
 from kinwatch.operators.forest import with_scores
 from kinwatch.operators.joins import lookup
 from kinwatch.operators.metrics import CONFUSION_CELLS, confusion_counts, with_accuracy_and_f1
+from kinwatch.plans.training import load_model
 from kinwatch.sources.incremental import IncrementalTable
 from kinwatch.sources.tables import NODE_UPDATES
+from kinwatch.sources.warehouse import Warehouse
 from kinwatch.streaming.job import StreamJob
 
 
 class UpdateScorer(StreamJob):
-    """Score each user update once with ``model`` and the saved graph ``features``.
+    """Score each user update once, with the model and graph features that ``warehouse`` holds.
 
     A user whom the feature table lacks is scored as one without contacts. Updates without a user
     or without a usable profile are set aside.
     """
 
-    def __init__(
-        self, model: PipelineModel, features: DataFrame, folder: str, width: int = PROFILE_WIDTH
-    ):
-        super().__init__(features.sparkSession, folder)
-        self._model = model
-        self._features = features
+    def __init__(self, warehouse: Warehouse, folder: str):
+        super().__init__(warehouse.spark, folder)
+        self._model = load_model(warehouse)
+        self._features = warehouse.read(warehouse.names.graph_features)
+        sizes = self._features.agg(F.count("*"), F.min("pagerank"))
+        self._n_users, self._lowest_rank = sizes.first()
+        width = warehouse.settings.model.profile_width
         self._is_scorable = F.isnotnull("node_id") & has_usable_profile(width)
-        self._n_users, self._lowest_rank = features.agg(F.count("*"), F.min("pagerank")).first()
         schema = "update_id bigint, node_id bigint, label int, score double, prediction double"
         self.results = IncrementalTable(self.spark, f"{folder}/results", schema)
         self.rejected = IncrementalTable(self.spark, f"{folder}/rejected", NODE_UPDATES.schema)

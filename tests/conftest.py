@@ -1,9 +1,12 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
 from kinwatch.session import child_session
+from kinwatch.settings import Settings
+from kinwatch.sources.warehouse import Warehouse
 from tests import datasets
 
 
@@ -56,3 +59,11 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def open_warehouse(spark, tmp_path):
+    """Opens the test's own warehouse, as often as a restarted job would."""
+    database = f"test_{uuid.uuid4().hex}"
+    root = str(tmp_path / "the lender's tables")
+    return lambda **settings: Warehouse(spark, Settings(root, database, **settings))

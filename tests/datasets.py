@@ -113,6 +113,7 @@ def odd_tables(seed=7):
     contacts = [contact(family) for family in families[:2] for _ in range(60)]
     contacts += [(*rng.sample(family, 2), 1, 5) for family in families[2:] for _ in range(7)]
     contacts += [(src, dst, 0, 3) for src, dst in zip(users[45:69], users[46:70], strict=True)]
+    feed = [contact(users + newcomers * 4) for _ in range(40)] + [(users[0], strangers[1], 0, 731)]
     scores = [
         (
             rng.choice(users[:30]),
@@ -133,7 +134,7 @@ def odd_tables(seed=7):
         ],
         "model_scores": with_copies(scores) + [(0, -1, 1, 1.0, 0.5)] * 40,
         "edge_feed": with_copies(
-            [(2**35 + number, *contact(users + newcomers * 4), instant()) for number in range(40)]
+            [(2**35 + number, *message, instant()) for number, message in enumerate(feed)]
         ),
         "node_updates": with_copies(
             [
