@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinwatch.operators.joins import ROWS_PER_PIECE, HotKeys
-from kinwatch.session import move_to, partitions_for, sized_session
+from kinwatch.operators.joins import ROWS_PER_SALT, HotKeys
+from kinwatch.session import move_to, shuffle_width, sized_session
 from kinwatch.sources.scratch import Snapshot
 
 STEPS_PER_CHECKPOINT = 10
 
+_CHECKPOINTS_BEFORE_SHORTCUT = 3
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -21,16 +24,16 @@ class Adjacency:
 
     A step joins a per-node state to the arcs and aggregates by dst. The aggregate comes out
     partitioned as the next join needs it, so a step costs one shuffle of partial sums and the arcs
-    never move again. The arcs of a hub are cut into pieces that each get a copy of its state.
+    never move again. The arcs of a hub are salted, and each salt gets a copy of its state.
     ``senders`` holds facts about src that are joined on once, before caching.
     """
 
     def __init__(self, arcs: DataFrame, n_arcs: int, senders: DataFrame | None = None):
-        spark = arcs.sparkSession
-        piece_rows = max(ROWS_PER_PIECE, n_arcs // partitions_for(spark, n_arcs) // 2)
-        self._hubs = HotKeys.find(arcs, "src", piece_rows) if n_arcs > piece_rows else HotKeys({})
+        session = sized_session(arcs.sparkSession, n_arcs)
+        arcs = move_to(session, arcs)
+        per_salt = max(ROWS_PER_SALT, n_arcs // shuffle_width(session) // 2)
+        self._hubs = HotKeys.find(arcs, "src", per_salt) if n_arcs > per_salt else HotKeys()
         self._keys = self._hubs.join_keys("src")
-        arcs = move_to(sized_session(spark, n_arcs), arcs)
         self.arcs = self._hubs.scatter(arcs, "src").repartition(*self._keys)
         if senders is not None:
             self.arcs = self.deliver(senders)
@@ -49,7 +52,7 @@ class Adjacency:
 
 
 def own_arcs(ids: DataFrame) -> DataFrame:
-    """An arc from each node to itself, which carries its state into the next step without a join."""
+    """An arc from each node to itself, which carries its state into the next step."""
     return ids.selectExpr("node_id AS src", "node_id AS dst")
 
 
@@ -61,14 +64,26 @@ def repeat(step: Step, state: DataFrame, n_steps: int) -> DataFrame:
 
 
 def settle(
-    step: Step, state: DataFrame, unsettled: Column, n_steps: int = STEPS_PER_CHECKPOINT
+    step: Step,
+    state: DataFrame,
+    unsettled: Column,
+    *,
+    n_steps: int = STEPS_PER_CHECKPOINT,
+    tolerated_share: float = 0.0,
+    shortcut: Step | None = None,
 ) -> Snapshot:
-    """Apply ``step`` until no row is ``unsettled``, saving the state after every ``n_steps``."""
+    """Apply ``step`` until at most the ``tolerated_share`` of the rows is ``unsettled``.
+
+    The state is saved and checked after every ``n_steps``. ``shortcut`` is a costlier step that
+    skips ahead; only a state that is slow to settle takes it.
+    """
     previous = None
-    while True:
+    for n_checkpoints in count(1):
         saved = Snapshot(repeat(step, state, n_steps), n_unsettled=F.count_if(unsettled))
         if previous:
             previous.discard()
-        if not saved.measures["n_unsettled"]:
+        if saved.measures["n_unsettled"] <= tolerated_share * saved.n_rows:
             return saved
         previous, state = saved, saved.rows
+        if shortcut and n_checkpoints >= _CHECKPOINTS_BEFORE_SHORTCUT:
+            state = shortcut(state)

@@ -1,88 +1,15 @@
-"""Reports on the contact rows themselves: their soundness, who names whom, and when."""
+"""Reports on the contact rows themselves: who names whom, how often, and when."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinwatch.functions.labels import BACKGROUND, has_verdict, is_fraud, label_class
+from kinwatch.functions.labels import is_fraud, label_class
 from kinwatch.graph.degrees import edge_ends
-from kinwatch.graph.model import NULL_END, STORED, UNKNOWN_END, Graph
+from kinwatch.graph.model import Graph
 from kinwatch.operators.ordering import running_totals
 
-N_EDGE_TYPES = 12
-
-_INTEGRITY_COUNTS = (
-    "n_nodes",
-    "n_edges",
-    "null_end",
-    "unknown_end",
-    "loops",
-    "parallel_edges",
-    "bad_type",
-    "isolated",
-    "bad_label",
-    "unknown_masked",
-    "multi_masked",
-    "masked_unlabelled",
-    "labelled_unmasked",
-)
-
-
-def integrity_report(graph: Graph, masks: DataFrame) -> DataFrame:
-    """One row with the graph's size and a count of each mismatch among nodes, edges and masks."""
-    odd_type = F.isnull("edge_type") | ~F.col("edge_type").between(0, N_EDGE_TYPES - 1)
-    pairs = graph.with_status(
-        graph.contacts.groupBy("src", "dst").agg(
-            F.count("*").alias("n_rows"), F.count_if(odd_type).alias("n_odd")
-        )
-    )
-    is_edge = F.col("status") == STORED
-
-    def total(count: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, count))
-
-    n_rows = F.col("n_rows")
-    edge_counts = pairs.agg(
-        total(n_rows, is_edge).alias("n_edges"),
-        total(n_rows, F.col("status") == NULL_END).alias("null_end"),
-        total(n_rows, F.col("status") == UNKNOWN_END).alias("unknown_end"),
-        total(n_rows, is_edge & (F.col("src") == F.col("dst"))).alias("loops"),
-        total(n_rows - 1, is_edge).alias("parallel_edges"),
-        total(F.col("n_odd"), is_edge).alias("bad_type"),
-    )
-    touched = pairs.where(is_edge).selectExpr("explode(array(src, dst)) AS node_id")
-    node_counts = _node_counts(graph.nodes, touched, masks)
-    both = node_counts.unionByName(edge_counts, allowMissingColumns=True)
-    return both.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _INTEGRITY_COUNTS))
-
-
-def _node_counts(nodes: DataFrame, touched: DataFrame, masks: DataFrame) -> DataFrame:
-    listed = masks.groupBy("node_id").agg((F.min("split") != F.max("split")).alias("several"))
-    mentions = (
-        nodes.select("node_id", "label", F.lit(1).alias("as_node"))
-        .unionByName(touched.withColumn("as_end", F.lit(1)), allowMissingColumns=True)
-        .unionByName(listed, allowMissingColumns=True)
-    )
-    ids = mentions.groupBy("node_id").agg(
-        F.max("label").alias("label"),
-        (F.count("as_node") > 0).alias("is_node"),
-        (F.count("as_end") > 0).alias("has_edge"),
-        (F.count("several") > 0).alias("is_listed"),
-        F.bool_or("several").alias("in_several_lists"),
-    )
-    is_node, is_listed = F.col("is_node"), F.col("is_listed")
-    odd_label = ~has_verdict() & ~F.col("label").eqNullSafe(BACKGROUND)
-    return ids.agg(
-        F.count_if(is_node).alias("n_nodes"),
-        F.count_if(is_node & ~F.col("has_edge")).alias("isolated"),
-        F.count_if(is_node & odd_label).alias("bad_label"),
-        F.count_if(~is_node & is_listed).alias("unknown_masked"),
-        F.count_if(is_node & F.col("in_several_lists")).alias("multi_masked"),
-        F.count_if(is_node & is_listed & ~has_verdict()).alias("masked_unlabelled"),
-        F.count_if(~is_listed & has_verdict()).alias("labelled_unmasked"),
-    )
-
 
 def label_mixing(graph: Graph) -> DataFrame:
     """Edges per kind of relation and pair of label classes, and each target class's share."""

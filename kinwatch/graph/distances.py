@@ -1,49 +1,87 @@
-"""Distance to the nearest of many source nodes, by breadth-first search from all of them at once."""
+"""Distance to the nearest of many source nodes, by breadth-first search from all at once."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwatch.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, own_arcs, repeat
+from kinwatch.graph.adjacency import Adjacency, own_arcs, repeat
 from kinwatch.graph.model import Graph, both_ways
+from kinwatch.graph.pieces import cut_into_pieces
 from kinwatch.sources.scratch import Snapshot
 
+# Most users are a handful of steps apart, so after this many there are far fewer arcs to keep.
+_STEPS_PER_BLOCK = 5
+
 
 def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
     """Every node's ``hops`` to the ``nearest`` source, the smallest id if several are as near.
 
-    Both are null where no source can be reached. The search runs until its frontier is empty; at
-    each checkpoint it drops the arcs into reached nodes, so long tails cost only what is left.
+    Both are null where no source can be reached. After each block of steps the arcs into reached
+    nodes are dropped, and once the frontier has stopped growing, the small pieces of what is left
+    are finished within tasks. There is no limit on the distance.
     """
-    found = Snapshot(
-        sources.selectExpr("node_id", "0 AS hops", "node_id AS nearest", "true AS in_frontier"),
-        n_frontier=F.count("*"),
+    frontier = sources.selectExpr(
+        "node_id", "0 AS hops", "node_id AS nearest", "true AS in_frontier"
     )
-    reached = [found.rows]
     arcs = both_ways(graph.pairs.rows).union(own_arcs(graph.ids))
-    open_arcs = None
-    while found.measures["n_frontier"]:
-        previous = open_arcs
-        open_arcs = Snapshot(graph.attach(arcs, found.rows.select("node_id"), "dst", "anti"))
-        if previous:
-            previous.discard()
-        arcs = open_arcs.rows
-        with Adjacency(arcs, open_arcs.n_rows) as adjacency:
-            frontier = found.rows.where("in_frontier")
-            state = repeat(partial(_expand, adjacency), frontier, STEPS_PER_CHECKPOINT)
+    n_arcs = 2 * graph.pairs.n_rows + graph.n_nodes
+    reached = []
+    while n_arcs or not reached:
+        with Adjacency(arcs, n_arcs) as adjacency:
+            state = repeat(partial(_expand, adjacency), frontier, _STEPS_PER_BLOCK)
             found = Snapshot(state, n_frontier=F.count_if("in_frontier"))
-        reached.append(found.rows)
-    return graph.ids.join(reduce(DataFrame.union, reached).drop("in_frontier"), "node_id", "left")
+        reached.append(found.rows.drop("in_frontier"))
+        frontier, n_frontier = found.rows.where("in_frontier"), found.measures["n_frontier"]
+        if not n_frontier:
+            break
+        unused = graph.attach(arcs, found.rows.select("node_id"), "dst", "anti")
+        left = Snapshot(graph.attach(unused, frontier.drop("in_frontier"), "src", "left"))
+        arcs, n_arcs = left.rows, left.n_rows
+        if n_frontier * _STEPS_PER_BLOCK <= found.n_rows:
+            pieces = cut_into_pieces(left)
+            reached.append(_search_within_tasks(pieces.small.where("src <> dst")))
+            arcs, n_arcs = pieces.large, pieces.n_large
+        arcs = arcs.select("src", "dst")
+    return graph.ids.join(reduce(DataFrame.unionByName, reached), "node_id", "left")
 
 
 def _expand(adjacency: Adjacency, state: DataFrame) -> DataFrame:
     """Reached nodes keep their values; the frontier hands its own on to the nodes beyond it."""
     heard = adjacency.deliver(state).where("in_frontier OR src = dst")
-    return heard.groupBy(F.col("dst").alias("node_id")).agg(
+    return heard.groupBy(F.expr("dst AS node_id")).agg(
         F.expr("min(hops + int(src <> dst)) AS hops"),
         F.expr("coalesce(min(nearest) FILTER (WHERE src = dst), min(nearest)) AS nearest"),
         F.expr("bool_and(src <> dst) AS in_frontier"),
     )
+
+
+def _search_within_tasks(arcs: DataFrame) -> DataFrame:
+    """Go on through whole pieces; arcs out of the frontier carry its ``hops`` and ``nearest``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        onward, frontier = defaultdict(list), set()
+        for batch in batches:
+            for src, dst, hops, nearest in zip(*batch.to_pydict().values(), strict=True):
+                onward[src].append(dst)
+                if hops is not None:
+                    frontier.add((hops, nearest, src))
+        # A queue that starts in this order reaches each node from its smallest source first.
+        queue, seen = sorted(frontier), set()
+        for hops, nearest, node in queue:
+            beyond = set(onward[node]) - seen
+            seen |= beyond
+            queue.extend((hops + 1, nearest, neighbor) for neighbor in beyond)
+        if seen:
+            columns = zip(*queue[len(frontier) :], strict=True)
+            schema = pa.schema({"hops": pa.int32(), "nearest": pa.int64(), "node_id": pa.int64()})
+            yield pa.record_batch(list(columns), schema=schema)
+
+    return arcs.select("src", "dst", "hops", "nearest").mapInArrow(
+        search, "hops int, nearest bigint, node_id bigint"
+    )

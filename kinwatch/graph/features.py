@@ -10,7 +10,7 @@ from kinwatch.functions.labels import has_verdict, is_fraud, is_normal, label_cl
 from kinwatch.graph.components import linked_groups, with_components
 from kinwatch.graph.degrees import degrees
 from kinwatch.graph.model import Graph
-from kinwatch.graph.pagerank import pagerank
+from kinwatch.graph.pagerank import ranking
 from kinwatch.operators.distributions import exact_summary
 from kinwatch.operators.ordering import top_per_group
 from kinwatch.session import concurrently
@@ -20,9 +20,9 @@ def graph_measures(graph: Graph) -> DataFrame:
     """Every node's component, component size, PageRank and degrees."""
     links = graph.links
     groups, ranks = concurrently(
-        graph.spark, lambda: linked_groups(links.rows, links.n_rows), lambda: pagerank(graph)
+        graph.spark, lambda: linked_groups(links.rows, links.n_rows), lambda: ranking(graph)
     )
-    return with_components(degrees(graph, links.rows), groups).join(ranks, "node_id")
+    return ranks.add_to(with_components(degrees(graph, links.rows), groups))
 
 
 def graph_features(graph: Graph) -> DataFrame:
@@ -43,7 +43,7 @@ def merged_features(nodes: DataFrame, features: DataFrame) -> DataFrame:
 def most_central(graph: Graph, limit: int = 20) -> DataFrame:
     """The ``limit`` highest PageRanks of each label class, compared at six decimals."""
     classes = graph.nodes.select("node_id", label_class().alias("label_class"))
-    measured = degrees(graph, graph.links.rows).join(pagerank(graph), "node_id")
+    measured = ranking(graph).add_to(degrees(graph, graph.links.rows))
     order = [F.round("pagerank", 6).desc(), "node_id"]
     top = top_per_group(measured.join(classes, "node_id"), ["label_class"], order, limit)
     return top.select("label_class", "place", "node_id", "pagerank", "in_degree")

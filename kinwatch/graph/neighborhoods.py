@@ -62,9 +62,10 @@ def feature_means(graph: Graph, width: int = PROFILE_WIDTH) -> DataFrame:
     profiles = graph.nodes.where(has_usable_profile(width))
     profiles = profiles.selectExpr("node_id", *profile_columns(width))
     received = graph.attach(both_ways(graph.pairs.rows), profiles, "src")
-    return received.groupBy(F.col("dst").alias("node_id")).agg(
-        F.count("*").alias("n_neighbors"),
-        F.array(*(F.avg(name) for name in profile_inputs(width))).alias("mean_features"),
+    # Sums that share one count shuffle half as many bytes as separate averages.
+    means = ", ".join(f"sum({name}) / count(*)" for name in profile_inputs(width))
+    return received.groupBy(F.expr("dst AS node_id")).agg(
+        F.expr("count(*) AS n_neighbors"), F.expr(f"array({means}) AS mean_features")
     )
 
 

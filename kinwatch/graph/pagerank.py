@@ -8,10 +8,12 @@ just once, at the end, where the ranks are scaled to sum to the total weight.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinwatch.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency
+from kinwatch.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, repeat
 from kinwatch.graph.model import Graph
 from kinwatch.sources.scratch import Snapshot
 
@@ -19,15 +21,41 @@ RESET_PROBABILITY = 0.15
 ITERATIONS = 10
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """The final ``inflows`` of the nodes that have any, and how they turn into a ``rank``."""
+
+    inflows: DataFrame
+    rank: Column
+
+    def add_to(self, nodes: DataFrame, name: str = "pagerank") -> DataFrame:
+        joined = nodes.join(self.inflows, "node_id", "left")
+        return joined.select(*nodes.columns, self.rank.alias(name))
+
+
+def ranking(
+    graph: Graph, iterations: int = ITERATIONS, reset: float = RESET_PROBABILITY
+) -> Ranking:
+    """The ranks after a fixed number of iterations from 1, to be added to any table of nodes."""
+    with _outgoing(graph) as links:
+        walk = _Walk(links, F.lit(1.0), graph.n_nodes, reset)
+        return walk.scaled(walk.iterate(iterations))
+
+
 def pagerank(
     graph: Graph, iterations: int = ITERATIONS, reset: float = RESET_PROBABILITY
 ) -> DataFrame:
     """Every node's ``pagerank`` after a fixed number of iterations from 1."""
-    weight = F.lit(1.0)
+    return ranking(graph, iterations, reset).add_to(graph.ids)
+
+
+def converged_pagerank(
+    graph: Graph, tolerance: float = 1e-3, reset: float = RESET_PROBABILITY
+) -> DataFrame:
+    """Every node's ``pagerank``, each within the relative ``tolerance`` of its limit."""
     with _outgoing(graph) as links:
-        inflows = _iterate(links, weight, reset, iterations)
-    ranked = _scaled(graph.ids, inflows, weight, reset, total_weight=graph.n_nodes)
-    return ranked.withColumnRenamed("rank", "pagerank")
+        walk = _Walk(links, F.lit(1.0), graph.n_nodes, reset)
+        return walk.scaled(walk.converge(tolerance)).add_to(graph.ids)
 
 
 def personalized_pagerank(
@@ -35,92 +63,83 @@ def personalized_pagerank(
 ) -> DataFrame:
     """Every node's ``rank`` when all weight starts at, and returns to, the nodes in ``seeds``."""
     marked = Snapshot(seeds.select("node_id", F.lit(True).alias("is_seed")))
-    weight = F.isnotnull("is_seed").cast("double")
     with _outgoing(graph, marked.rows) as links:
-        inflows = _iterate(links, weight, reset, iterations)
-    nodes = graph.ids.join(marked.rows, "node_id", "left")
-    ranked = _scaled(nodes, inflows, weight, reset, total_weight=marked.n_rows)
+        walk = _Walk(links, F.isnotnull("is_seed").cast("double"), marked.n_rows, reset)
+        ranks = walk.scaled(walk.iterate(iterations))
+    ranked = ranks.add_to(graph.ids.join(marked.rows, "node_id", "left"), "rank")
     return ranked.withColumn("is_seed", F.isnotnull("is_seed"))
 
 
-def converged_pagerank(
-    graph: Graph, tolerance: float = 1e-3, reset: float = RESET_PROBABILITY
-) -> DataFrame:
-    """Every node's ``pagerank``, each within the relative ``tolerance`` of its limit.
-
-    Ranks start at 0 and only grow. The limit is the first block's inflow carried on for ever, and
-    what is still missing is the latest block's growth carried on in the same way. So once that
-    growth is a small multiple of the first block's rank at every node, the same multiple bounds
-    every node's relative error.
-    """
-    weight = F.lit(1.0)
-    with _outgoing(graph) as links:
-        first = _advance(links, None, F.lit(reset), weight, reset, STEPS_PER_CHECKPOINT - 1)
-        saved = Snapshot(first.withColumn("first_rank", _rank(weight, reset)))
-        while True:
-            earlier = saved.rows.withColumnRenamed("inflow", "earlier_inflow").hint("shuffle_hash")
-            inflows = saved.rows.select("node_id", "inflow")
-            later = _advance(links, inflows, None, weight, reset, STEPS_PER_CHECKPOINT)
-            growth = (1 - reset) * (F.col("inflow") - F.col("earlier_inflow")) / F.col("first_rank")
-            compared = later.join(earlier, "node_id").withColumn("growth", growth)
-            previous, saved = saved, Snapshot(
-                compared.drop("earlier_inflow"), inflow=F.sum("inflow"), growth=F.max("growth")
-            )
-            previous.discard()
-            if (saved.measures["growth"] or 0.0) <= tolerance / (1 + tolerance):
-                break
-    ranked = _scaled(graph.ids, saved, weight, reset, total_weight=graph.n_nodes)
-    return ranked.withColumnRenamed("rank", "pagerank")
-
-
 def _outgoing(graph: Graph, facts: DataFrame | None = None) -> Adjacency:
     """The graph's edges, each with the out-degree and any other ``facts`` of its src."""
     links = graph.links
-    senders = links.rows.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("n_out"))
+    senders = links.rows.groupBy(F.expr("src AS node_id")).agg(F.expr("count(*) AS n_out"))
     if facts is not None:
         senders = senders.join(facts.hint("shuffle_hash"), "node_id", "left")
     return Adjacency(links.rows, links.n_rows, senders)
 
 
-def _rank(weight: Column, reset: float) -> Column:
-    return reset * weight + (1 - reset) * F.zeroifnull("inflow")
+class _Walk:
+    """Rank flowing along ``links`` from nodes whose ``weight`` sums to ``total_weight``."""
+
+    def __init__(self, links: Adjacency, weight: Column, total_weight: int, reset: float):
+        if not 0 < reset <= 1:
+            raise ValueError(f"The reset probability must be above 0 and at most 1, not {reset}.")
+        self._links = links
+        self._weight = weight
+        self._total_weight = total_weight
+        self._reset = reset
+        self._rank = reset * weight + (1 - reset) * F.zeroifnull("inflow")
+        self._receiver = F.expr("dst AS node_id")
+        self._inflow = _inflow_from(self._rank)
+
+    def iterate(self, iterations: int) -> Snapshot:
+        """The inflows after so many iterations from ranks equal to the weights."""
+        if iterations < 1:
+            raise ValueError("PageRank needs at least one iteration.")
+        saved = _save(self._from_ranks(self._weight, min(iterations, STEPS_PER_CHECKPOINT)))
+        for done in range(STEPS_PER_CHECKPOINT, iterations, STEPS_PER_CHECKPOINT):
+            n_steps = min(STEPS_PER_CHECKPOINT, iterations - done)
+            previous, saved = saved, _save(repeat(self._step, saved.rows, n_steps))
+            previous.discard()
+        return saved
+
+    def converge(self, tolerance: float) -> Snapshot:
+        """Inflows that put every rank within the relative ``tolerance`` of its limit.
+
+        Ranks start at 0 and only grow. The limit is the first block's rank carried on for ever,
+        and what is still missing is the latest block's growth carried on in the same way. So once
+        that growth is a small multiple of the first block's rank at every node, the same multiple
+        bounds every node's relative error.
+        """
+        first = self._from_ranks(self._reset * self._weight, STEPS_PER_CHECKPOINT - 1)
+        saved = _save(first.withColumn("first_rank", self._rank))
+        growth = (1 - self._reset) * F.expr("(inflow - earlier_inflow) / first_rank")
+        while True:
+            later = repeat(self._step, saved.rows.select("node_id", "inflow"), STEPS_PER_CHECKPOINT)
+            earlier = saved.rows.selectExpr("node_id", "inflow AS earlier_inflow", "first_rank")
+            compared = later.join(earlier.hint("shuffle_hash"), "node_id")
+            previous, saved = saved, _save(compared, growth=F.zeroifnull(F.max(growth)))
+            previous.discard()
+            if saved.measures["growth"] <= tolerance / (1 + tolerance):
+                return saved
 
+    def scaled(self, inflows: Snapshot) -> Ranking:
+        total = self._reset * self._total_weight + (1 - self._reset) * inflows.measures["inflow"]
+        scale = self._total_weight / total if total else 0.0
+        return Ranking(inflows.rows.select("node_id", "inflow"), self._rank * scale)
 
-def _advance(
-    links: Adjacency,
-    inflows: DataFrame | None,
-    start: Column | None,
-    weight: Column,
-    reset: float,
-    n_steps: int,
-) -> DataFrame:
-    receiver = F.col("dst").alias("node_id")
-    inflow = F.sum(_rank(weight, reset) / F.col("n_out")).alias("inflow")
-    for _ in range(n_steps):
-        if inflows is None:
-            inflows = links.arcs.groupBy(receiver).agg(F.sum(start / F.col("n_out")).alias("inflow"))
-        else:
-            inflows = links.deliver(inflows, "left").groupBy(receiver).agg(inflow)
-    return inflows
-
-
-def _iterate(links: Adjacency, weight: Column, reset: float, iterations: int) -> Snapshot:
-    if iterations < 1:
-        raise ValueError("PageRank needs at least one iteration.")
-    saved = None
-    for done in range(0, iterations, STEPS_PER_CHECKPOINT):
-        n_steps = min(STEPS_PER_CHECKPOINT, iterations - done)
-        inflows = _advance(links, saved and saved.rows, weight, weight, reset, n_steps)
-        previous, saved = saved, Snapshot(inflows, inflow=F.sum("inflow"))
-        if previous:
-            previous.discard()
-    return saved
+    def _from_ranks(self, start: Column, n_steps: int) -> DataFrame:
+        first = self._links.arcs.groupBy(self._receiver).agg(_inflow_from(start))
+        return repeat(self._step, first, n_steps - 1)
 
+    def _step(self, inflows: DataFrame) -> DataFrame:
+        return self._links.deliver(inflows, "left").groupBy(self._receiver).agg(self._inflow)
 
-def _scaled(
-    nodes: DataFrame, inflows: Snapshot, weight: Column, reset: float, total_weight: int
-) -> DataFrame:
-    total_rank = reset * total_weight + (1 - reset) * (inflows.measures["inflow"] or 0.0)
-    scale = total_weight / total_rank if total_rank else 0.0
-    joined = nodes.join(inflows.rows, "node_id", "left")
-    return joined.select(*nodes.columns, (_rank(weight, reset) * scale).alias("rank"))
+
+def _inflow_from(rank: Column) -> Column:
+    return F.sum(rank / F.col("n_out")).alias("inflow")
+
+
+def _save(inflows: DataFrame, **measures: Column) -> Snapshot:
+    return Snapshot(inflows, inflow=F.zeroifnull(F.sum("inflow")), **measures)

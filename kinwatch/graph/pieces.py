@@ -1,0 +1,61 @@
+"""The remainder of a graph search, cut into its connected pieces.
+
+A few distributed steps settle the bulk of a contact graph. What is left are families and chains:
+many, small and independent of each other, but as slow to walk step by step as the longest is long.
+Here they are dealt out whole, so that tasks can finish them side by side in a single pass.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinwatch.graph.components import linked_groups
+from kinwatch.operators.joins import lookup
+from kinwatch.session import partitions_for
+from kinwatch.sources.scratch import Snapshot
+
+MAX_PIECE_ARCS = 250_000
+
+_ARCS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """``small`` holds each piece of up to ``MAX_PIECE_ARCS`` arcs within one partition.
+
+    The ``n_large`` arcs of all other pieces are in ``large`` and need further distributed steps.
+    """
+
+    small: DataFrame
+    large: DataFrame
+    n_large: int
+
+
+def cut_into_pieces(arcs: Snapshot, shared: int | None = None) -> Pieces:
+    """Sort (src, dst) ``arcs`` by the size of their piece.
+
+    The node ``shared`` joins no pieces together; each of its arcs goes with the other end.
+    """
+    rows = arcs.rows
+    if arcs.n_rows <= MAX_PIECE_ARCS:
+        return Pieces(rows.coalesce(1), rows.limit(0), 0)
+
+    from_shared, to_shared = (F.col(end).eqNullSafe(shared) for end in ("src", "dst"))
+    groups = linked_groups(rows.where(~from_shared & ~to_shared), arcs.n_rows)
+    owned = rows.withColumn("node_id", F.when(from_shared, F.col("dst")).otherwise(F.col("src")))
+    grouped = lookup(owned, groups, "node_id", "left", max_table_rows=2 * arcs.n_rows)
+    piece = F.coalesce("component", "node_id").alias("piece")
+    placed = Snapshot(grouped.select(*rows.columns, piece)).rows
+
+    sizes = placed.groupBy("piece").count()
+    oversized = Snapshot(sizes.where(F.col("count") > MAX_PIECE_ARCS), n_arcs=F.sum("count"))
+    n_large = oversized.measures["n_arcs"] or 0
+    small, large = (
+        lookup(placed, oversized.rows, "piece", how, max_table_rows=oversized.n_rows)
+        for how in ("anti", "semi")
+    )
+    n_tasks = partitions_for(rows.sparkSession, arcs.n_rows - n_large, _ARCS_PER_TASK)
+    return Pieces(small.repartition(n_tasks, "piece").drop("piece"), large.drop("piece"), n_large)

@@ -5,55 +5,61 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-ROWS_PER_PIECE = 50_000
+from kinwatch.session import shuffle_width
+
+ROWS_PER_SALT = 50_000
 
 _SAMPLE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1_000
-_PIECE = "_piece"
+# A few salts per shuffle partition even out their collisions; more would only add copies.
+_MAX_SALTS_PER_PARTITION = 4
+_MAX_HASHED_BYTES_PER_TASK = 64 * 1024**2
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The integer keys with too many rows for one task, and how many pieces each is cut into."""
+    """The integer keys with too many rows for one task, and how many ``salts`` each is given."""
 
-    pieces: dict[int | None, int]
+    salts: dict[int | None, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> HotKeys:
+    def find(cls, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
         """Estimate the hot keys from a sample. They decide where rows go, never the result.
 
-        Only the heaviest thousand are cut up. Any other key holds at most a thousandth of the rows
+        Only the heaviest thousand are salted. Any other key holds at most a thousandth of the rows
         and is joined in the ordinary way.
         """
-        estimate = (F.count("*") / _SAMPLE_FRACTION).alias("n_rows")
-        counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(estimate)
-        heavy = counts.where(F.col("n_rows") > rows_per_piece).orderBy(F.desc("n_rows"))
-        return cls({key: math.ceil(n / rows_per_piece) for key, n in heavy.take(_MAX_HOT_KEYS)})
+        max_salts = _MAX_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
+        needed = F.ceil(F.count("*") / _SAMPLE_FRACTION / rows_per_salt).alias("needed")
+        counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(needed)
+        heavy = counts.where("needed > 1").orderBy(F.desc("needed")).take(_MAX_HOT_KEYS)
+        return cls({value: min(n_salts, max_salts) for value, n_salts in heavy})
 
     def join_keys(self, key: str) -> list[str]:
-        return [key, _PIECE] if self.pieces else [key]
+        return [key, _SALT] if self.salts else [key]
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Deal a hot key's rows to its pieces by input partition, which parts identical rows too."""
-        if not self.pieces:
+        """Salt a hot key's rows by their input partition, which parts identical rows too."""
+        if not self.salts:
             return rows
-        return rows.withColumn(_PIECE, F.spark_partition_id() % self._n_pieces(key))
+        return rows.withColumn(_SALT, F.spark_partition_id() % self._n_salts(key))
 
     def replicate(self, table: DataFrame, key: str) -> DataFrame:
-        """Copy a hot key's row to each of its pieces."""
-        if not self.pieces:
+        """Copy a hot key's row once for each of its salts."""
+        if not self.salts:
             return table
-        return table.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), self._n_pieces(key) - 1)))
+        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
 
-    def _n_pieces(self, key: str) -> Column:
-        named = {value: n for value, n in self.pieces.items() if value is not None}
-        cases = f"WHEN {key} IS NULL THEN {self.pieces.get(None, 1)}"
+    def _n_salts(self, key: str) -> Column:
+        named = {value: n for value, n in self.salts.items() if value is not None}
+        cases = f"WHEN {key} IS NULL THEN {self.salts.get(None, 1)}"
         if named:
             values = ", ".join(f"{value}L" for value in named)
             entries = ", ".join(f"{value}L, {n}" for value, n in named.items())
@@ -70,9 +76,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame, max_rows: int) -> bool:
     """Whether ``max_rows`` rows of ``table`` provably stay under the session's broadcast limit."""
-    fields = table.schema.fields
-    fixed_width = all(isinstance(field.dataType, (NumericType, BooleanType)) for field in fields)
-    return fixed_width and max_rows * 8 * (len(fields) + 1) <= broadcast_limit(table.sparkSession)
+    return _max_bytes(table, max_rows) <= broadcast_limit(table.sparkSession)
 
 
 def lookup(
@@ -87,11 +91,23 @@ def lookup(
     """Join ``rows`` (inner, left, semi or anti) to a ``table`` that has one row per key.
 
     A table whose known row bound fits the broadcast limit is broadcast. Otherwise both sides are
-    shuffled, with the hot keys salted. ``hot_keys`` supplies them if they are known; by default
-    they are found with one more scan of the key column.
+    shuffled, with the hot keys salted, and ``rows`` are sorted only if a task's share of the table
+    is too large to hash. ``hot_keys`` supplies the hot keys if they are known; by default they are
+    found with one more scan of the key column.
     """
     if fits_broadcast(table, max_table_rows):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys() if hot_keys else HotKeys.find(rows, key)
-    joined = hot.scatter(rows, key).join(hot.replicate(table, key), hot.join_keys(key), how)
-    return joined.drop(_PIECE)
+    copies = hot.replicate(table, key)
+    share = _max_bytes(table, max_table_rows) / shuffle_width(rows.sparkSession)
+    if share <= _MAX_HASHED_BYTES_PER_TASK:
+        copies = copies.hint("shuffle_hash")
+    return hot.scatter(rows, key).join(copies, hot.join_keys(key), how).drop(_SALT)
+
+
+def _max_bytes(table: DataFrame, max_rows: int) -> float:
+    """An upper bound on the table's size; infinite if any column can be of any length."""
+    types = [column.dataType for column in table.schema]
+    if not all(isinstance(kind, (NumericType, BooleanType)) for kind in types):
+        return math.inf
+    return max_rows * 8 * (len(types) + 1)

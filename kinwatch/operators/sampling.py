@@ -82,12 +82,10 @@ def stratified_draw(nodes: DataFrame, fraction: float, seed: int) -> Column:
         if not on_cut:
             break
         undecided = nodes.where(_any(on_cut))
-    return _any(
-        [
-            (F.col("stratum") == name) & (F.shiftright(tickets, cut.shift) < cut.prefix)
-            for name, cut in cuts.items()
-        ]
-    )
+    wins = {name: F.shiftright(tickets, cut.shift) < cut.prefix for name, cut in cuts.items()}
+    in_own_stratum = _any([(F.col("stratum") == name) & won for name, won in wins.items()])
+    # The first half adds nothing, but it needs no stratum, so Spark applies it before any join.
+    return _any(list(wins.values())) & in_own_stratum
 
 
 def _histograms(nodes: DataFrame, bar: Column) -> dict[str, dict[int, int]]:

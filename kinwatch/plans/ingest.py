@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,34 +89,48 @@ def import_tables(
     if warehouse.settings.sampling.enabled:
         if masks is None:
             raise ValueError("Sampling needs the split masks, which define its strata.")
-        nodes, edges = _sample(warehouse, with_stratum(nodes, masks), contacts)
-    else:
-        checked = graph.with_status(contacts)
-        warehouse.overwrite(warehouse.names.rejected_edges, checked.where(checked.status != STORED))
-        edges = graph.edges
-    return _store(warehouse, nodes, edges, graph.n_nodes, contacts.count())
+        drawn, edges = _sample(warehouse, with_stratum(nodes, masks), contacts)
+        return _store(warehouse, drawn, edges, graph.n_nodes, contacts.count())
+
+    checked, is_stored = Snapshot(graph.with_status(contacts)), F.col("status") == STORED
+    edges, rejected = checked.rows.where(is_stored), checked.rows.where(~is_stored)
+    return _store(warehouse, nodes, edges, graph.n_nodes, checked.n_rows, rejected)
 
 
 def _sample(
     warehouse: Warehouse, nodes: DataFrame, contacts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     sampling = warehouse.settings.sampling
-    drawn = renumber(nodes.where(stratified_draw(nodes, sampling.fraction, sampling.seed)))
+    strata = Snapshot(nodes.select("node_id", "stratum"))
+    is_drawn = stratified_draw(strata.rows, sampling.fraction, sampling.seed)
+    strata.discard()
+    drawn = renumber(nodes.where(is_drawn))
     return drawn, induced_edges(drawn, contacts)
 
 
 def _store(
-    warehouse: Warehouse, nodes: DataFrame, edges: DataFrame, nodes_read: int, edges_read: int
+    warehouse: Warehouse,
+    nodes: DataFrame,
+    edges: DataFrame,
+    nodes_read: int,
+    edges_read: int,
+    rejected: DataFrame | None = None,
 ) -> ImportCounts:
-    """Overwrite the graph tables. Whatever else ``nodes`` tell about their origin is kept too."""
+    """Overwrite the graph tables. Whatever else ``nodes`` tell about their origin is kept too.
+
+    Contacts that were added to an earlier graph, or set aside from it, do not belong to this one.
+    """
     names = warehouse.names
-    nodes_stored, edges_stored, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.overwrite(names.nodes, nodes, NODE_SCHEMA),
-        lambda: warehouse.overwrite(names.edges, edges, EDGE_SCHEMA),
-        lambda: warehouse.overwrite(names.node_origins, nodes.drop("features", "label")),
-    )
     warehouse.truncate(names.added_edges)
+    warehouse.truncate(names.rejected_edges)
+    writes = [
+        partial(warehouse.overwrite, names.nodes, nodes, NODE_SCHEMA),
+        partial(warehouse.overwrite, names.edges, edges, EDGE_SCHEMA),
+        partial(warehouse.overwrite, names.node_origins, nodes.drop("features", "label")),
+    ]
+    if rejected is not None:
+        writes.append(partial(warehouse.overwrite, names.rejected_edges, rejected))
+    nodes_stored, edges_stored, *_ = concurrently(warehouse.spark, *writes)
     counts = ImportCounts(nodes_read, edges_read, nodes_stored, edges_stored)
     log.info("Imported the graph: %s.", counts)
     return counts

@@ -23,7 +23,9 @@ class NodeStore:
     def __init__(self, snapshot: DataFrame, folder: str):
         spark = snapshot.sparkSession
         schema = f"{NODE_UPDATES.schema}, in_snapshot boolean"
-        self.table = IncrementalTable(spark, f"{folder}/nodes", schema, _merge_states)
+        self.table = IncrementalTable(
+            spark, f"{folder}/nodes", schema, _merge_states, key="node_id"
+        )
         self.rejected = IncrementalTable(
             spark, f"{folder}/rejected_updates", NODE_UPDATES.schema, _once_per_update
         )
@@ -53,7 +55,9 @@ class ResultStore:
     """The results table: each user's newest fraud score."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = IncrementalTable(spark, f"{folder}/results", MODEL_SCORES.schema, newest_scores)
+        self.table = IncrementalTable(
+            spark, f"{folder}/results", MODEL_SCORES.schema, newest_scores, key="node_id"
+        )
 
     def merge(self, scores: DataFrame) -> None:
         """Apply the scores of one or more runs. Users that they lack keep their older result."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinwatch.functions.labels import has_verdict
-from kinwatch.graph import contacts, subgraph
+from kinwatch.graph import contacts, integrity, subgraph
 from kinwatch.operators import profiling, sampling, splits
 from kinwatch.plans import ingest
 from kinwatch.queries.inputs import new_warehouse, read_graph
@@ -61,7 +61,7 @@ def ingest_sampled_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's size and every kind of mismatch among nodes, edges and masks, in one row."""
-    return contacts.integrity_report(read_graph(spark, data_dir), SPLIT_MASKS.read(spark, data_dir))
+    return integrity.report(read_graph(spark, data_dir), SPLIT_MASKS.read(spark, data_dir))
 
 
 def approx_distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,17 @@ MAX_ROWS_PER_TASK = 4_000_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Unattended jobs serve no web page, and need no Python call site recorded for every expression.
+APPLICATION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "kinwatch", *, hive: bool = False) -> SparkSession:
     """Start the application's session. Master, memory and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(app_name).config(map=APPLICATION_SETTINGS)
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
@@ -35,10 +42,15 @@ def child_session(spark: SparkSession, overrides: dict[str, Any]) -> SparkSessio
     return child
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has in this session."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def partitions_for(spark: SparkSession, n_rows: int, per_task: int = MAX_ROWS_PER_TASK) -> int:
     """The session's shuffle width, narrowed for few rows and widened until a task's share fits."""
-    worthwhile = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), n_rows / MIN_ROWS_PER_TASK)
-    return math.ceil(max(1, worthwhile, n_rows / MAX_ROWS_PER_TASK))
+    worthwhile = min(shuffle_width(spark), n_rows / MIN_ROWS_PER_TASK)
+    return math.ceil(max(1, worthwhile, n_rows / per_task))
 
 
 def sized_session(spark: SparkSession, n_rows: int, *, adaptive: bool = False) -> SparkSession:
@@ -53,6 +65,7 @@ def sized_session(spark: SparkSession, n_rows: int, *, adaptive: bool = False) -
             _SHUFFLE_PARTITIONS: partitions_for(spark, n_rows),
             "spark.sql.adaptive.enabled": adaptive,
             "spark.sql.codegen.useIdInClassName": False,
+            "spark.sql.constraintPropagation.enabled": False,
         },
     )
 
@@ -71,7 +84,9 @@ def move_to(session: SparkSession, rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, so that one fills the gaps of another."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(task)) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
         return [future.result() for future in futures]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinwatch.operators.joins import fits_broadcast
 from kinwatch.sources import files
 
 
@@ -15,7 +18,8 @@ class IncrementalTable:
 
     ``merge`` reduces the rows of a key to one and must not care how they are grouped or ordered;
     without it the table only appends. Readers see finished folders only, and writing a batch again
-    replaces it, so a job may stop at any point and replay its last batch.
+    replaces it, so a job may stop at any point and replay its last batch. A large table names its
+    ``key``, so that the rows which no batch has touched need not pass through ``merge``.
     """
 
     def __init__(
@@ -24,12 +28,15 @@ class IncrementalTable:
         folder: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        *,
+        key: str | None = None,
         batches_per_base: int = 32,
     ):
         self.spark = spark
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
+        self._key = key
         self._batches_per_base = batches_per_base
 
     def start_from(self, initial_rows: Callable[[], DataFrame]) -> None:
@@ -44,22 +51,35 @@ class IncrementalTable:
         if batch is None:
             batch = max(base, max(numbers["batch"], default=-1) + 1)
         if self._merge and batch - base >= self._batches_per_base:
-            self._write("base", batch, self._merge(self.parts(before=batch)))
+            self._write("base", batch, self.read(before=batch))
         return self._write("batch", batch, rows)
 
-    def parts(self, before: float = float("inf")) -> DataFrame:
+    def parts(self, before: float = math.inf) -> DataFrame:
         """The stored rows, not merged, as they were before the given batch."""
+        base, batches = self._folders(before)
+        return self._scan(base + batches)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table's content: now, or as it was before the given batch."""
+        base, batches = self._folders(before)
+        if self._key and base:
+            old, new = self._scan(base), self._scan(batches)
+            if fits_broadcast(new.select(self._key), new.count()):
+                touched = F.broadcast(new.select(self._key))
+                merged = self._merge(old.join(touched, self._key, "semi").unionByName(new))
+                return merged.unionByName(old.join(touched, self._key, "anti"))
+        rows = self._scan(base + batches)
+        return self._merge(rows) if self._merge else rows
+
+    def _folders(self, before: float) -> tuple[list[str], list[str]]:
+        """The newest base, if there is one, and the batches that follow it."""
         numbers = self._numbers()
-        bases = sorted(number for number in numbers["base"] if number <= before)[-1:]
-        batches = [number for number in numbers["batch"] if max(bases, default=0) <= number < before]
-        folders = [self._path("base", n) for n in bases] + [self._path("batch", n) for n in batches]
-        if not folders:
-            return self.spark.createDataFrame([], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        bases = sorted(n for n in numbers["base"] if n <= before)[-1:]
+        batches = [n for n in numbers["batch"] if max(bases, default=0) <= n < before]
+        return [self._path("base", n) for n in bases], [self._path("batch", n) for n in batches]
 
-    def read(self) -> DataFrame:
-        """The table's current content."""
-        return self._merge(self.parts()) if self._merge else self.parts()
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _numbers(self) -> dict[str, list[int]]:
         numbers: dict[str, list[int]] = {"base": [], "batch": []}

@@ -14,6 +14,7 @@ from kinwatch.sources.incremental import IncrementalTable
 from kinwatch.sources.scratch import Snapshot
 from kinwatch.sources.tables import EDGE_SCHEMA
 from kinwatch.streaming.job import StreamJob
+from kinwatch.streaming.users import named_by, narrowed
 
 
 class EdgeIngest(StreamJob):
@@ -21,7 +22,7 @@ class EdgeIngest(StreamJob):
 
     def __init__(self, users: DataFrame, folder: str):
         super().__init__(users.sparkSession, folder)
-        self._users = Snapshot(users.select("node_id")).rows
+        self._users = Snapshot(users.select("node_id"))
         schema = f"edge_id bigint, {EDGE_SCHEMA}"
         self.edges = IncrementalTable(self.spark, f"{folder}/edges", schema)
         self.quarantine = IncrementalTable(
@@ -32,10 +33,10 @@ class EdgeIngest(StreamJob):
         return stream.dropDuplicates(["edge_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        checked = Snapshot(Graph(self._users, rows).with_status(rows))
-        self.edges.add(checked.rows.where(F.col("status") == STORED), batch)
-        self.quarantine.add(checked.rows.where(F.col("status") != STORED), batch)
-        checked.discard()
+        graph = Graph(narrowed(self._users, rows, "src", "dst").rows, rows)
+        checked = Snapshot(graph.with_status(rows)).rows
+        self.edges.add(checked.where(F.col("status") == STORED), batch)
+        self.quarantine.add(checked.where(F.col("status") != STORED), batch)
 
     def read(self) -> DataFrame:
         stored = self.edges.read().withColumn("status", F.lit(STORED))
@@ -47,23 +48,26 @@ class DegreeTracker(StreamJob):
 
     def __init__(self, users: DataFrame, contacts: DataFrame, folder: str):
         super().__init__(users.sparkSession, folder)
-        self._users = Snapshot(users.select("node_id")).rows
+        self._users = Snapshot(users.select("node_id"))
         schema = "node_id bigint, in_degree bigint, out_degree bigint, degree bigint, gained bigint"
-        self.table = IncrementalTable(self.spark, f"{folder}/degrees", schema, self._add_up)
-        self.table.start_from(lambda: self._count(contacts, gained=0))
+        self.table = IncrementalTable(
+            self.spark, f"{folder}/degrees", schema, self._add_up, key="node_id"
+        )
+        self.table.start_from(lambda: self._count(Graph(self._users.rows, contacts), gained=0))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("edge_id", "src", "dst").dropDuplicates(["edge_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.add(self._count(rows, gained=1), batch)
+        graph = Graph(narrowed(self._users, rows, "src", "dst").rows, rows)
+        self.table.add(self._count(graph, gained=1), batch)
 
     def read(self) -> DataFrame:
         """Each user with an edge; ``gained`` is the part of ``degree`` that the feed brought."""
         return self.table.read()
 
-    def _count(self, contacts: DataFrame, gained: int) -> DataFrame:
-        ends = edge_ends(Graph(self._users, contacts).edges)
+    def _count(self, graph: Graph, gained: int) -> DataFrame:
+        ends = edge_ends(graph.edges)
         return self._add_up(ends.withColumns({"degree": F.lit(1), "gained": F.lit(gained)}))
 
     @staticmethod
@@ -122,15 +126,15 @@ class ComponentTracker(StreamJob):
     def __init__(self, users: DataFrame, contacts: DataFrame, folder: str):
         super().__init__(users.sparkSession, folder)
         schema = "node_id bigint, component bigint, moved boolean"
-        self.table = IncrementalTable(self.spark, f"{folder}/components", schema, self._current)
+        self.table = IncrementalTable(
+            self.spark, f"{folder}/components", schema, self._current, key="node_id"
+        )
         self.table.start_from(lambda: self._initial(users, contacts))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         stored = self.table.parts(before=batch)
         pairs = distinct_pairs(rows)
-        ends = Snapshot(pairs.selectExpr("explode(array(src, dst)) AS node_id").distinct())
-        touched = lookup(stored, ends.rows, "node_id", "semi", max_table_rows=ends.n_rows)
-        homes = Snapshot(self._current(touched).drop("moved")).rows
+        homes = Snapshot(self._current(named_by(stored, rows, "src", "dst")).drop("moved")).rows
         between = Graph(homes, pairs).attach_both(pairs, homes)
         bridges = Snapshot(
             distinct_pairs(between.selectExpr("src_component AS src", "dst_component AS dst"))
@@ -138,7 +142,8 @@ class ComponentTracker(StreamJob):
         merged = linked_groups(bridges.rows, bridges.n_rows).where("node_id <> component")
         renames = merged.selectExpr("node_id AS component", "component AS new_name")
         movers = lookup(stored, renames, "component", max_table_rows=bridges.n_rows)
-        self.table.add(movers.selectExpr("node_id", "new_name AS component", "true AS moved"), batch)
+        moves = movers.selectExpr("node_id", "new_name AS component", "true AS moved")
+        self.table.add(moves, batch)
 
     def read(self) -> DataFrame:
         """Every user's ``component``, and whether it has ``moved`` since the snapshot."""

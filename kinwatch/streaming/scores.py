@@ -11,9 +11,11 @@ from kinwatch.operators.joins import lookup
 from kinwatch.operators.metrics import CONFUSION_CELLS, confusion_counts, with_accuracy_and_f1
 from kinwatch.plans.training import load_model
 from kinwatch.sources.incremental import IncrementalTable
+from kinwatch.sources.scratch import Snapshot
 from kinwatch.sources.tables import NODE_UPDATES
 from kinwatch.sources.warehouse import Warehouse
 from kinwatch.streaming.job import StreamJob
+from kinwatch.streaming.users import narrowed
 
 
 class UpdateScorer(StreamJob):
@@ -26,9 +28,10 @@ class UpdateScorer(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
         self._model = load_model(warehouse)
-        self._features = warehouse.read(warehouse.names.graph_features)
-        sizes = self._features.agg(F.count("*"), F.min("pagerank"))
-        self._n_users, self._lowest_rank = sizes.first()
+        # A copy, so that the graph job may replace its table while this stream runs.
+        features = warehouse.read(warehouse.names.graph_features)
+        self._features = Snapshot(features, lowest_rank=F.min("pagerank"))
+        self._lowest_rank = self._features.measures["lowest_rank"]
         width = warehouse.settings.model.profile_width
         self._is_scorable = F.isnotnull("node_id") & has_usable_profile(width)
         schema = "update_id bigint, node_id bigint, label int, score double, prediction double"
@@ -41,7 +44,8 @@ class UpdateScorer(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.rejected.add(rows.where(~self._is_scorable), batch)
         scorable = rows.where(self._is_scorable)
-        found = lookup(scorable, self._features, "node_id", "left", max_table_rows=self._n_users)
+        features = narrowed(self._features, scorable, "node_id")
+        found = lookup(scorable, features.rows, "node_id", "left", max_table_rows=features.n_rows)
         alone = {"pagerank": self._lowest_rank, "in_degree": 0, "out_degree": 0, "degree": 0}
         inputs = found.withColumn("component", F.coalesce("component", "node_id")).fillna(alone)
         self.results.add(with_scores(self._model, inputs), batch)

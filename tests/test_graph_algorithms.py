@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from kinwatch import session
+from kinwatch.graph import pieces
 from kinwatch.graph.communities import communities
 from kinwatch.graph.components import connected_components
 from kinwatch.graph.cores import core_numbers
@@ -33,6 +34,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=[20, pieces.MAX_PIECE_ARCS], ids=["large_pieces", "small_pieces"])
+def piece_limit(request, monkeypatch):
+    """Under the low limit, the long chains and cycles of a test count as too large for a task."""
+    monkeypatch.setattr(pieces, "MAX_PIECE_ARCS", request.param)
+
+
 def shuffled(n_nodes):
     return random.Random(1).sample(range(n_nodes), n_nodes)
 
@@ -79,7 +86,7 @@ def test_converged_pagerank_waits_for_a_crowd_at_the_far_end_of_a_chain(spark):
     assert ranks == pytest.approx(brute_force.pagerank(ids, edges, 100), rel=1e-3)
 
 
-def test_nearest_source_along_a_long_chain_and_with_ties(split_spark):
+def test_nearest_source_along_a_long_chain_and_with_ties(split_spark, piece_limit):
     ids, edges = brute_force.random_graph(seed=3, n_nodes=200, n_edges=220)
     chain = shuffled(45)
     sources = [*ids[::25], chain[0]]
@@ -89,12 +96,20 @@ def test_nearest_source_along_a_long_chain_and_with_ties(split_spark):
     assert_same_rows(found.collect(), brute_force.nearest_sources(ids, edges, sources))
 
 
+def test_nearest_source_thousands_of_steps_away(spark):
+    chain = shuffled(6001)
+    sources, edges = [chain[0], chain[2000], chain[4000]], list(pairwise(chain))
+    graph = make_graph(spark, chain, edges, dict.fromkeys(sources, 1))
+    found = nearest_source(graph, graph.nodes.where("label = 1"))
+    assert_same_rows(found.collect(), brute_force.nearest_sources(chain, edges, sources))
+
+
 def test_strong_components(spark, data_dir):
     expected = brute_force.strong_components(*read_graph_lists(data_dir))
     assert_same_rows(structure.strong_components(spark, data_dir).collect(), expected)
 
 
-def test_strong_components_of_a_long_cycle_and_of_circles_in_a_row(split_spark):
+def test_strong_components_of_a_long_cycle_and_of_circles_in_a_row(split_spark, piece_limit):
     cycle = shuffled(30)
     circles = [(base + i, base + (i + 1) % 3) for base in (130, 100, 120, 110) for i in range(3)]
     edges = [*pairwise([*cycle, cycle[0]]), *circles, *pairwise([cycle[4], 130, 100, 120, 110])]
@@ -103,6 +118,34 @@ def test_strong_components_of_a_long_cycle_and_of_circles_in_a_row(split_spark):
     assert_same_rows(found.collect(), brute_force.strong_components(ids, edges))
 
 
+def test_strong_components_with_long_detours_through_the_giant_circle(split_spark, piece_limit):
+    ids, edges = brute_force.random_graph(seed=6, n_nodes=150, n_edges=600)
+    for first, length in ((0, 16), (100, 17), (200, 45)):
+        ids += range(first, first + length)
+        edges += pairwise([ids[0], *range(first, first + length), ids[1]])
+    ids += [-(2**63), 2**63 - 1]
+    edges += [(ids[-1], ids[-2]), (ids[-2], ids[-1]), (ids[-1], ids[0])]
+    found = strong_components(make_graph(split_spark, ids, edges))
+    assert_same_rows(found.collect(), brute_force.strong_components(ids, edges))
+
+
+def test_a_cycle_of_thousands_is_one_strong_component(spark):
+    cycle = shuffled(5000)
+    found = strong_components(make_graph(spark, cycle, list(pairwise([*cycle, cycle[0]]))))
+    assert_same_rows(found.collect(), [(node, 0, 5000) for node in cycle])
+
+
+def test_core_numbers_of_a_long_chain_and_a_long_ladder(spark):
+    chain, left, right = shuffled(500), range(1000, 1300), range(2000, 2300)
+    ring, clique = [*range(3000, 3040), 3000], range(4000, 4004)
+    edges = [pair for path in (chain, left, right, ring) for pair in pairwise(path)]
+    edges += [*zip(left, right, strict=True), *combinations(clique, 2)]
+    edges += [(chain[0], ring[0]), (left[0], clique[0]), (right[0], clique[1])]
+    ids = sorted({node for edge in edges for node in edge})
+    found = core_numbers(make_graph(spark, ids, edges))
+    assert_same_rows(found.collect(), brute_force.core_numbers(ids, edges))
+
+
 def test_core_numbers(spark, data_dir):
     expected = brute_force.core_numbers(*read_graph_lists(data_dir))
     assert_same_rows(structure.core_numbers(spark, data_dir).collect(), expected)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kinwatch.graph import pieces
 from kinwatch.graph.adjacency import Adjacency
 from kinwatch.graph.features import graph_features, merged_features
 from kinwatch.graph.model import Graph
@@ -11,10 +12,12 @@ from kinwatch.graph.neighborhoods import shared_contacts
 from kinwatch.graph.triangles import local_clustering
 from kinwatch.operators.joins import HotKeys, broadcast_limit, lookup
 from kinwatch.operators.ordering import number_rows, running_totals
+from kinwatch.operators.sampling import stratified_draw, with_stratum
 from kinwatch.queries import structure
 from kinwatch.session import child_session, partitions_for
 from kinwatch.sources import files, scratch
-from kinwatch.sources.tables import USER_NODES
+from kinwatch.sources.tables import SPLIT_MASKS, USER_NODES
+from kinwatch.streaming.users import named_by, narrowed
 from tests.compare import assert_same_rows
 
 N_FANS = 200_000
@@ -46,7 +49,7 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(wide_spark, hot_key):
     rows = wide_spark.range(1_200_000, numPartitions=16)
     rows = rows.selectExpr(f"if(id % 3 = 0, {hot_key}, id % 50000) AS key")
     table = wide_spark.range(40_000).selectExpr("if(id = 0, -9223372036854775808L, id) AS key", "id")
-    assert len(HotKeys.find(rows, "key").pieces) == 1
+    assert len(HotKeys.find(rows, "key").salts) == 1
     for how in ("inner", "semi", "anti", "left"):
         joined = lookup(rows, table, "key", how, max_table_rows=40_000)
         digest = [F.count("*"), F.sum(F.hash("*"))]
@@ -67,7 +70,46 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
     assert not broadcasts(rows.selectExpr("key", "string(key) AS of_any_length"), 1)
 
 
-def test_a_hub_is_cut_into_pieces_for_iteration(wide_spark):
+def test_lookup_sorts_only_if_a_share_of_the_table_is_too_large_to_hash(shuffling_spark):
+    rows = shuffling_spark.range(1000).toDF("key")
+    assert "ShuffledHashJoin" in plan_of(lookup(rows, rows, "key", max_table_rows=10**6))
+    assert "SortMergeJoin" in plan_of(lookup(rows, rows, "key", max_table_rows=10**9))
+
+
+def test_a_hot_key_is_not_copied_more_often_than_the_shuffle_can_use(shuffling_spark):
+    rows = shuffling_spark.range(100_000).selectExpr("7L AS key")
+    assert HotKeys.find(rows, "key", rows_per_salt=10).salts == {7: 12}
+
+
+def test_small_pieces_stay_whole_and_large_ones_stay_out_of_tasks(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_PIECE_ARCS", 1000)
+    arcs = shuffling_spark.range(1, 150_001).selectExpr(
+        "id AS src", "CASE WHEN id <= 50000 THEN 1 WHEN id % 10 = 0 THEN 0 ELSE id + 1 END AS dst"
+    )
+    cut = pieces.cut_into_pieces(scratch.Snapshot(arcs), shared=0)
+    assert cut.n_large == 50_000
+    assert cut.large.agg(F.count("*"), F.max("src")).first() == (50_000, 50_000)
+    chains = cut.small.groupBy(F.expr("(src - 1) DIV 10"), F.spark_partition_id()).count()
+    assert chains.agg(F.count("*"), F.min("count")).first() == (10_000, 10)
+    assert largest_partition(cut.small) < 60_000
+
+
+def test_the_draw_is_applied_before_the_masks_are_joined(shuffling_spark, small_dir):
+    masks = SPLIT_MASKS.read(shuffling_spark, small_dir)
+    nodes = with_stratum(USER_NODES.read(shuffling_spark, small_dir), masks)
+    plan = plan_of(nodes.where(stratified_draw(nodes, 0.1, seed=42)))
+    assert "xxhash64" in plan.partition("Exchange")[2]
+
+
+def test_a_batch_finds_its_users_without_shuffling_them(spark):
+    session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    users = scratch.Snapshot(session.range(5000).toDF("node_id"))
+    batch = session.createDataFrame([(1, 2), (2, None), (9999, 1)], "src bigint, dst bigint")
+    assert "BroadcastHashJoin" in plan_of(named_by(users.rows, batch, "src", "dst"))
+    assert_same_rows(narrowed(users, batch, "src", "dst").rows.collect(), [(1,), (2,)])
+
+
+def test_a_hub_is_salted_for_iteration(wide_spark):
     arcs = wide_spark.range(900_000, numPartitions=16)
     with Adjacency(arcs.selectExpr("if(id % 3 = 0, 0, id) AS src", "id AS dst"), 900_000) as placed:
         assert largest_partition(placed.arcs) < 200_000

@@ -103,14 +103,16 @@ def test_scoring(spark, run_with_a_crash, odd_dir):
     assert job.rejected.read().count() == updates.count() - len(scorable)
 
 
-def test_compaction_and_replays_keep_the_totals(spark, tmp_path):
+@pytest.mark.parametrize("key", [None, "id"])
+def test_compaction_and_replays_keep_the_totals(spark, tmp_path, key):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
     def ones(n_rows):
         return spark.range(n_rows).withColumn("n", F.lit(1))
 
-    table = IncrementalTable(spark, str(tmp_path), "id bigint, n bigint", add_up, batches_per_base=2)
+    schema = "id bigint, n bigint"
+    table = IncrementalTable(spark, str(tmp_path), schema, add_up, key=key, batches_per_base=2)
     assert table.read().collect() == []
     table.start_from(lambda: ones(1))
     for batch in (0, 1, 2, 2, 3, 4, 4):
