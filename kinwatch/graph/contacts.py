@@ -82,6 +82,29 @@ def mutual_contacts(graph: Graph) -> DataFrame:
     )
 
 
+def naming_bursts(graph: Graph, n_days: int = 7) -> DataFrame:
+    """For each user who names contacts, the most namings within ``n_days`` days in a row.
+
+    Filling an account with contacts all at once is a sign of a made-up identity. ``burst_day`` is
+    the day on which the earliest such stretch begins. Edges without a day are left out.
+    """
+    daily = (
+        graph.edges.where("edge_timestamp IS NOT NULL")
+        .groupBy(F.expr("src AS node_id"), F.expr("bigint(edge_timestamp) AS day"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("own_period", F.floor(F.col("day") / n_days))
+    )
+    # Each day is also copied to the period before its own, so no window sees more than two periods.
+    copies = daily.withColumn("period", F.expr("explode(array(own_period, own_period - 1))"))
+    stretch = Window.partitionBy("node_id", "period").orderBy("day").rangeBetween(0, n_days - 1)
+    bursts = copies.withColumn("size", F.sum("n").over(stretch)).where("period = own_period")
+    return bursts.groupBy("node_id").agg(
+        F.sum("n").alias("n_namings"),
+        F.max("size").alias("burst_size"),
+        F.expr("int(min_by(day, struct(-size, day))) AS burst_day"),
+    )
+
+
 def growth_by_day(graph: Graph) -> DataFrame:
     """Per day: its edges, the users and frauds who got their first edge, and the totals so far."""
     day = "edge_timestamp"

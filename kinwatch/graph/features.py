@@ -14,6 +14,7 @@ from kinwatch.graph.pagerank import ranking
 from kinwatch.operators.distributions import exact_summary
 from kinwatch.operators.ordering import top_per_group
 from kinwatch.session import concurrently
+from kinwatch.sources.scratch import Snapshot
 
 
 def graph_measures(graph: Graph) -> DataFrame:
@@ -79,6 +80,35 @@ def fraud_groups(graph: Graph) -> DataFrame:
     return groups.where("n_fraud > 0")
 
 
+def graph_shape(graph: Graph) -> DataFrame:
+    """One row that says how large, how connected and how rich in fraud a graph is."""
+    links = graph.links
+    members = with_components(degrees(graph, links.rows), linked_groups(links.rows, links.n_rows))
+    return members.join(graph.nodes.select("node_id", "label"), "node_id").agg(
+        F.count("*").alias("n_nodes"),
+        F.zeroifnull(F.sum("out_degree")).alias("n_edges"),
+        F.avg("degree").alias("mean_degree"),
+        F.expr("avg(int(degree = 0)) AS isolated_share"),
+        F.expr("count_if(node_id = component) AS n_components"),
+        F.max("component_size").alias("largest_component"),
+        F.avg(F.when(has_verdict(), F.col("label"))).alias("fraud_rate"),
+    )
+
+
+def sampling_effect(graph: Graph, drawn: DataFrame) -> DataFrame:
+    """The shape of the 'whole' graph beside that of the 'sample' which ``drawn`` ids induce.
+
+    An edge survives only if both ends are drawn, so a tenth of the users keeps about a hundredth
+    of the edges, and graph features learned on the sample say less than they could.
+    """
+    kept = graph.nodes.select("node_id", "label").join(drawn, "node_id", "semi")
+    subgraph = Graph(Snapshot(kept).rows, graph.links.rows)
+    whole, part = concurrently(
+        graph.spark, lambda: graph_shape(graph), lambda: graph_shape(subgraph)
+    )
+    return whole.selectExpr("'whole' AS scope", "*").union(part.selectExpr("'sample'", "*"))
+
+
 def background_effect(graph: Graph) -> DataFrame:
     """Each labelled node's measures in the whole graph and, as ``sub_*``, among labelled nodes."""
     names = ["degree", "component_size", "pagerank"]

@@ -15,7 +15,7 @@ from kinwatch.functions.features import (
     profile_columns,
     profile_inputs,
 )
-from kinwatch.functions.labels import is_fraud
+from kinwatch.functions.labels import has_verdict, is_fraud
 from kinwatch.graph.model import Graph, both_ways
 from kinwatch.sources.scratch import Snapshot
 
@@ -27,8 +27,9 @@ def neighbor_counts(graph: Graph) -> DataFrame:
 
 
 def fraud_exposure(graph: Graph, known: DataFrame) -> DataFrame:
-    """How many of each node's neighbors are ``known`` (``node_id``, ``label``), and known frauds."""
-    seen = graph.attach(both_ways(graph.pairs.rows), known.select("node_id", "label"), "src", "left")
+    """How many of each node's neighbors have a ``known`` label, and how many are frauds."""
+    arcs = both_ways(graph.pairs.rows)
+    seen = graph.attach(arcs, known.select("node_id", "label"), "src", "left")
     counts = seen.select(
         F.col("dst").alias("node_id"),
         F.lit(1).alias("n_neighbors"),
@@ -38,6 +39,24 @@ def fraud_exposure(graph: Graph, known: DataFrame) -> DataFrame:
     return graph.totals(counts).withColumn("fraud_share", F.try_divide("n_fraud", "n_known"))
 
 
+def fraud_rate_by_exposure(graph: Graph, known: DataFrame, held_out: DataFrame) -> DataFrame:
+    """How often ``held_out`` users are frauds, by the worst ``known`` label among their neighbors.
+
+    The rates tell whether neighbors' labels are worth adding to the model.
+    """
+    exposure = (
+        F.when(F.col("n_fraud") > 0, "fraud_neighbor")
+        .when(F.col("n_known") > 0, "normal_neighbors")
+        .otherwise("no_known_neighbor")
+    )
+    exposed = fraud_exposure(graph, known).join(held_out.where(has_verdict()), "node_id")
+    return exposed.groupBy("split", exposure.alias("exposure")).agg(
+        F.count("*").alias("n_nodes"),
+        F.count_if(is_fraud()).alias("n_fraud"),
+        F.avg("label").alias("fraud_rate"),
+    )
+
+
 def shared_contacts(graph: Graph, frauds: DataFrame) -> DataFrame:
     """How often each node names a contact that other nodes, and other ``frauds``, name too."""
     named = graph.between_nodes(graph.contacts.where("src <> dst").select("src", "dst").distinct())

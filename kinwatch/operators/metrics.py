@@ -71,9 +71,18 @@ def with_accuracy_and_f1(counts: DataFrame) -> DataFrame:
     )
 
 
+def threshold_counts(scored: DataFrame, group: Sequence[str], *extra: Column) -> DataFrame:
+    """``frauds`` and ``normals`` at each distinct score, and their running totals from the top.
+
+    ``extra`` are further aggregates per score.
+    """
+    counts = _score_counts(scored, group, *extra)
+    return running_totals(counts, group, [F.desc("score")], ["frauds", "normals"])
+
+
 def roc_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score: what flagging everything at or above it would achieve."""
-    return _flagged_from_the_top(_score_counts(scored, group), group).selectExpr(
+    return threshold_counts(scored, group).selectExpr(
         *group,
         "score AS threshold",
         "running_frauds AS tp",
@@ -86,28 +95,24 @@ def roc_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 def roc_area(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc``: how often a fraud outscores a normal user, ties counting half."""
-    return _flagged_from_the_top(_score_counts(scored, group), group).groupBy(*group).agg(_auc())
+    return threshold_counts(scored, group).groupBy(*group).agg(_auc())
 
 
 def evaluate(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, ``accuracy``, ``f1`` and exact ``auc`` from a single scan of ``scored``."""
     flagged = is_fraud("prediction")
-    counts = _score_counts(
+    counts = threshold_counts(
         judged(scored),
         group,
         F.count_if(is_fraud() & flagged).alias("flagged_frauds"),
         F.count_if(is_normal() & flagged).alias("flagged_normals"),
     )
-    totals = (
-        _flagged_from_the_top(counts, group)
-        .groupBy(*group)
-        .agg(
-            F.expr("zeroifnull(sum(flagged_frauds)) AS tp"),
-            F.expr("zeroifnull(sum(flagged_normals)) AS fp"),
-            F.expr("zeroifnull(sum(frauds - flagged_frauds)) AS fn"),
-            F.expr("zeroifnull(sum(normals - flagged_normals)) AS tn"),
-            _auc(),
-        )
+    totals = counts.groupBy(*group).agg(
+        F.expr("zeroifnull(sum(flagged_frauds)) AS tp"),
+        F.expr("zeroifnull(sum(flagged_normals)) AS fp"),
+        F.expr("zeroifnull(sum(frauds - flagged_frauds)) AS fn"),
+        F.expr("zeroifnull(sum(normals - flagged_normals)) AS tn"),
+        _auc(),
     )
     return with_accuracy_and_f1(totals).select(*group, *CONFUSION_CELLS, "accuracy", "f1", "auc")
 
@@ -177,10 +182,6 @@ def _score_counts(scored: DataFrame, group: Sequence[str], *extra: Column) -> Da
     return by_score.agg(frauds.alias("frauds"), normals.alias("normals"), *extra)
 
 
-def _flagged_from_the_top(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    return running_totals(counts, group, [F.desc("score")], ["frauds", "normals"])
-
-
 def _auc() -> Column:
     won = F.sum(F.col("normals") * (F.col("running_frauds") - F.col("frauds") / 2))
     return F.try_divide(won, F.sum("frauds").cast("double") * F.sum("normals")).alias("auc")

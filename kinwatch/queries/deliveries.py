@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinwatch.operators.updates import known_users
+from kinwatch.operators.drift import profile_drift
+from kinwatch.operators.updates import known_users, latest_states
 from kinwatch.plans import features, ingest, training
 from kinwatch.plans.upserts import NodeStore, ResultStore
 from kinwatch.queries.inputs import merged_warehouse, new_warehouse, read_graph
@@ -15,6 +16,12 @@ from kinwatch.streaming.edges import ActivityMonitor, ComponentTracker, DegreeTr
 from kinwatch.streaming.scores import RunMetricsTracker, UpdateScorer
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the new and changed profiles has drifted from the snapshot."""
+    current = latest_states(NODE_UPDATES.read(spark, data_dir))
+    return profile_drift(USER_NODES.read(spark, data_dir), current)
+
+
 def upsert_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table after merging in new users, changed profiles and new verdicts."""
     store = NodeStore(USER_NODES.read(spark, data_dir), new_folder(spark, "users"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinwatch.operators import metrics
+from kinwatch.operators import metrics, thresholds
 from kinwatch.sources.tables import MODEL_SCORES
 
 _PER_RUN = ["run_id"]
@@ -32,6 +32,16 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(MODEL_SCORES.read(spark, data_dir), _PER_RUN)
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's threshold with the best F1 on fraud, and its average precision."""
+    return thresholds.best_thresholds(MODEL_SCORES.read(spark, data_dir), _PER_RUN)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's mean score beside the true fraud rate, in ten bands of the score."""
+    return thresholds.calibration(MODEL_SCORES.read(spark, data_dir), _PER_RUN)
+
+
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud caught by working down each run's ranking one tenth at a time."""
     return metrics.gains_by_decile(MODEL_SCORES.read(spark, data_dir), _PER_RUN)

@@ -45,6 +45,25 @@ SELECT run_id, threshold, tp, fp, tp / nullif(frauds, 0) AS recall,
 FROM points
 """
 
+BEST_THRESHOLDS = f"""
+WITH points AS (
+    SELECT *, max(tp) OVER (PARTITION BY run_id) AS frauds,
+           recall - lag(recall, 1, 0) OVER (PARTITION BY run_id ORDER BY threshold DESC) AS gained
+    FROM ({ROC_CURVE})
+)
+SELECT run_id, threshold, tp + fp AS n_flagged, recall, flag_precision,
+       2 * tp / (n_flagged + frauds) AS fraud_f1,
+       sum(gained * flag_precision) OVER (PARTITION BY run_id) AS average_precision
+FROM points WHERE frauds > 0
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY fraud_f1 DESC, threshold DESC) = 1
+"""
+
+SCORE_CALIBRATION = """
+SELECT run_id, least(floor(score * 10), 9)::INT AS band, count(*) AS n_rows,
+       sum(label)::BIGINT AS n_fraud, avg(score) AS mean_score, n_fraud / n_rows AS fraud_rate
+FROM model_scores WHERE label IN (0, 1) AND isfinite(score) AND score BETWEEN 0 AND 1 GROUP BY 1, 2
+"""
+
 SCORE_DECILES = """
 WITH placed AS (
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY score DESC, node_id, label) - 1 AS p,

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinwatch.functions.labels import is_fraud
 from kinwatch.graph import contacts, distances, features, neighborhoods, pagerank, rings, triangles
-from kinwatch.operators.splits import training_labels
+from kinwatch.operators.splits import TEST, VALID, training_labels, with_mask_split
 from kinwatch.queries.inputs import read_graph
 from kinwatch.sources.tables import SPLIT_MASKS, USER_NODES
 
@@ -41,6 +42,13 @@ def neighbor_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhoods.fraud_exposure(read_graph(spark, data_dir), _known(spark, data_dir))
 
 
+def held_out_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rate of validation and test users, by the training labels next to them."""
+    graph, masks = read_graph(spark, data_dir), SPLIT_MASKS.read(spark, data_dir)
+    held_out = with_mask_split(graph.nodes, masks).where(F.col("split").isin(VALID, TEST))
+    return neighborhoods.fraud_rate_by_exposure(graph, _known(spark, data_dir), held_out)
+
+
 def shared_contact_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user names the same contact as other users, and as known frauds."""
     frauds = _known(spark, data_dir).where(is_fraud())

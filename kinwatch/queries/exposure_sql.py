@@ -10,6 +10,7 @@ from kinwatch.queries.common_sql import (
     components,
     ranks,
 )
+from kinwatch.queries.preparation_sql import MASK_SPLIT
 
 EDGE_LABEL_MIXING = f"""
 WITH classes AS (SELECT node_id, {LABEL_CLASS} AS class FROM user_nodes),
@@ -64,13 +65,23 @@ FROM neighbors n JOIN nodes o ON o.node_id = other WHERE {USABLE_PROFILE} GROUP
 NEIGHBOR_FRAUD_EXPOSURE = f"""
 WITH {GRAPH}, {NEIGHBORS},
 known AS (
-    SELECT node_id AS other, label AS verdict FROM nodes WHERE label IN (0, 1) AND {IN_TRAINING_LIST}
+    SELECT node_id AS other, label AS verdict
+    FROM nodes WHERE label IN (0, 1) AND {IN_TRAINING_LIST}
 )
 SELECT node_id, count(other) AS n_neighbors, count(verdict) AS n_known,
        count(*) FILTER (verdict = 1) AS n_fraud, avg(verdict) AS fraud_share
 FROM nodes LEFT JOIN neighbors USING (node_id) LEFT JOIN known USING (other) GROUP BY 1
 """
 
+HELD_OUT_EXPOSURE = f"""
+SELECT split,
+       CASE WHEN e.n_fraud > 0 THEN 'fraud_neighbor'
+            WHEN n_known > 0 THEN 'normal_neighbors' ELSE 'no_known_neighbor' END AS exposure,
+       count(*) AS n_nodes, sum(label)::BIGINT AS n_fraud, avg(label) AS fraud_rate
+FROM ({NEIGHBOR_FRAUD_EXPOSURE}) e JOIN ({MASK_SPLIT}) USING (node_id)
+WHERE split IN ('valid', 'test') AND label IN (0, 1) GROUP BY 1, 2
+"""
+
 SHARED_CONTACT_EXPOSURE = f"""
 WITH {GRAPH},
 named AS (

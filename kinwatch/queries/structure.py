@@ -70,7 +70,8 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in 50 logarithmic bins of PageRank."""
-    return log_histograms(_stored_ranks(spark, data_dir), ["pagerank"]).drop("measure", "zero_count")
+    histogram = log_histograms(_stored_ranks(spark, data_dir), ["pagerank"])
+    return histogram.drop("measure", "zero_count")
 
 
 def pagerank_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,11 @@ def background_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.background_effect(read_graph(spark, data_dir))
 
 
+def contact_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most contacts that each user named within any seven days, and when."""
+    return contacts.naming_bursts(read_graph(spark, data_dir))
+
+
 def graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how the graph grew and when frauds entered it."""
     return contacts.growth_by_day(read_graph(spark, data_dir))

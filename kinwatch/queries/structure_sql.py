@@ -91,6 +91,19 @@ JOIN (
 ) part USING (node_id)
 """
 
+CONTACT_BURSTS = f"""
+WITH {GRAPH}
+SELECT src AS node_id, count(*) OVER (PARTITION BY src) AS n_namings, burst_size,
+       edge_timestamp AS burst_day
+FROM (
+    SELECT *, count(*) OVER (
+        PARTITION BY src ORDER BY edge_timestamp::BIGINT RANGE BETWEEN CURRENT ROW AND 6 FOLLOWING
+    ) AS burst_size
+    FROM edges WHERE edge_timestamp IS NOT NULL
+)
+QUALIFY row_number() OVER (PARTITION BY src ORDER BY burst_size DESC, edge_timestamp) = 1
+"""
+
 GRAPH_GROWTH = f"""
 WITH {GRAPH},
 days AS (

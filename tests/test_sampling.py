@@ -13,8 +13,9 @@ from kinwatch.functions.chance import ticket
 from kinwatch.operators.sampling import stratified_draw
 from kinwatch.operators.splits import with_random_split
 from kinwatch.queries import preparation
+from tests import brute_force
 from tests.compare import assert_same_rows, by_key
-from tests.datasets import read_rows, write_tables
+from tests.datasets import read_graph_lists, read_rows, write_tables
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -68,6 +69,32 @@ def test_the_sampled_import_stores_the_induced_subgraph(shuffling_spark, data_di
     assert_same_rows(stored.collect(), expected)
 
 
+def test_the_effect_of_sampling_is_measured_on_the_induced_subgraph(spark, data_dir):
+    labels = {node: label for node, _, label in read_rows(data_dir, "user_nodes")}
+    all_ids, all_edges = read_graph_lists(data_dir)
+    drawn = by_key(preparation.stratified_sample(spark, data_dir).where("sampled"))
+
+    def mean(values):
+        return sum(values) / len(values) if values else None
+
+    def shape(ids):
+        edges = [(src, dst) for src, dst in all_edges if src in ids and dst in ids]
+        degree = Counter(end for edge in edges for end in edge)
+        sizes = {name: size for _, name, size in brute_force.components(ids, edges)}
+        return (
+            len(ids),
+            len(edges),
+            mean([degree[node] for node in ids]),
+            mean([degree[node] == 0 for node in ids]),
+            len(sizes),
+            max(sizes.values(), default=None),
+            mean([labels[node] for node in ids if labels[node] in (0, 1)]),
+        )
+
+    expected = [("whole", *shape(set(all_ids))), ("sample", *shape(set(drawn)))]
+    assert_same_rows(preparation.sampling_effect(spark, data_dir).collect(), expected)
+
+
 def test_the_split_holds_out_three_tenths_everywhere(spark, data_dir):
     rows = sorted(preparation.train_test_split(spark, data_dir).collect())
     labelled = [(n, label) for n, _, label in read_rows(data_dir, "user_nodes") if label in (0, 1)]

@@ -39,6 +39,7 @@ STATED = {
     structure.top_pagerank_nodes: structure_sql.TOP_PAGERANK_NODES,
     structure.graph_features_by_label: structure_sql.GRAPH_FEATURES_BY_LABEL,
     structure.background_effect: structure_sql.BACKGROUND_EFFECT,
+    structure.contact_bursts: structure_sql.CONTACT_BURSTS,
     structure.graph_growth: structure_sql.GRAPH_GROWTH,
     exposure.edge_label_mixing: exposure_sql.EDGE_LABEL_MIXING,
     exposure.mutual_contacts: exposure_sql.MUTUAL_CONTACTS,
@@ -46,6 +47,7 @@ STATED = {
     exposure.neighbor_feature_means: exposure_sql.NEIGHBOR_FEATURE_MEANS,
     exposure.neighbor_fraud_exposure: exposure_sql.NEIGHBOR_FRAUD_EXPOSURE,
     exposure.shared_contact_exposure: exposure_sql.SHARED_CONTACT_EXPOSURE,
+    exposure.held_out_exposure: exposure_sql.HELD_OUT_EXPOSURE,
     exposure.fraud_pagerank: exposure_sql.FRAUD_PAGERANK,
     exposure.hops_to_fraud: exposure_sql.HOPS_TO_FRAUD,
     exposure.fraud_groups: exposure_sql.FRAUD_GROUPS,
@@ -59,6 +61,8 @@ STATED = {
     evaluation.evaluate_runs: evaluation_sql.RUN_METRICS,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.score_deciles: evaluation_sql.SCORE_DECILES,
+    evaluation.best_thresholds: evaluation_sql.BEST_THRESHOLDS,
+    evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     deliveries.upsert_nodes: deliveries_sql.UPDATED_NODES,
     deliveries.upsert_results: deliveries_sql.NEWEST_RESULTS,
     deliveries.refresh_graph_features: deliveries_sql.REFRESHED_GRAPH_FEATURES,
