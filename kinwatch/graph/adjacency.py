@@ -25,14 +25,23 @@ class Adjacency:
     A step joins a per-node state to the arcs and aggregates by dst. The aggregate comes out
     partitioned as the next join needs it, so a step costs one shuffle of partial sums and the arcs
     never move again. The arcs of a hub are salted, and each salt gets a copy of its state.
-    ``senders`` holds facts about src that are joined on once, before caching.
+    ``senders`` holds facts about src that are joined on once, before caching. ``hubs`` are found
+    from a sample of the arcs unless they are given.
     """
 
-    def __init__(self, arcs: DataFrame, n_arcs: int, senders: DataFrame | None = None):
+    def __init__(
+        self,
+        arcs: DataFrame,
+        n_arcs: int,
+        senders: DataFrame | None = None,
+        hubs: HotKeys | None = None,
+    ):
         session = sized_session(arcs.sparkSession, n_arcs)
         arcs = move_to(session, arcs)
         per_salt = max(ROWS_PER_SALT, n_arcs // shuffle_width(session) // 2)
-        self._hubs = HotKeys.find(arcs, "src", per_salt) if n_arcs > per_salt else HotKeys()
+        if hubs is None and n_arcs > per_salt:
+            hubs = HotKeys.find(arcs, "src", per_salt)
+        self._hubs = hubs or HotKeys()
         self._keys = self._hubs.join_keys("src")
         self.arcs = self._hubs.scatter(arcs, "src").repartition(*self._keys)
         if senders is not None:

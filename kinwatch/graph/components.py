@@ -21,10 +21,17 @@ from kinwatch.operators.joins import lookup
 from kinwatch.session import move_to, sized_session
 from kinwatch.sources.scratch import Snapshot
 
+# A task holds its arcs in memory. Distinct arcs shuffle in 5 to 15 bytes, so this is a few million.
+_BOUNDED_TASKS = {
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": True,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+}
+
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Every node with its ``component``, the smallest id connected to it, and ``component_size``."""
-    return with_components(graph.ids, linked_groups(graph.links.rows, graph.links.n_rows))
+    """Every node's ``component``, the smallest id connected to it, and ``component_size``."""
+    return with_components(graph.ids, linked_groups(graph.edges, graph.contacts.count()))
 
 
 def with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -37,17 +44,16 @@ def with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def linked_groups(edges: DataFrame, n_edges: int) -> DataFrame:
+def linked_groups(edges: DataFrame, max_edges: int) -> DataFrame:
     """``component`` and ``component_size`` of each id that ``edges`` link to another id."""
     spark = edges.sparkSession
     levels: list[Snapshot] = []
-    edges = edges.where("src <> dst")
-    while n_edges or not levels:
-        session = sized_session(spark, 2 * n_edges, adaptive=True)
-        level = _contract(move_to(session, edges), seed=len(levels))
+    while max_edges or not levels:
+        session = sized_session(spark, 2 * max_edges, _BOUNDED_TASKS)
+        level = _contract(distinct_pairs(move_to(session, edges)), seed=len(levels))
         levels.append(level)
-        edges = distinct_pairs(level.rows.selectExpr("root AS src", "parent AS dst"))
-        n_edges = level.n_rows - level.measures["n_nodes"]
+        edges = level.rows.selectExpr("root AS src", "parent AS dst")
+        max_edges = level.n_rows - level.measures["n_nodes"]
 
     members = Snapshot(_final_roots(levels))
     for level in levels:
@@ -63,10 +69,11 @@ def name_groups(members: DataFrame, group: str, max_groups: int) -> DataFrame:
     return lookup(members, names, group, max_table_rows=max_groups).drop(group)
 
 
-def _contract(edges: DataFrame, seed: int) -> Snapshot:
+def _contract(pairs: DataFrame, seed: int) -> Snapshot:
     """One row per node with its ``parent``, and one more for each other ``root`` it was given."""
     # Rebalancing splits the partition of a hub. Any split is correct, as shared nodes rejoin it.
-    met = _merge_within_tasks(both_ways(edges).hint("rebalance", "src"), seed)
+    # It goes by compressed size, which copies of a row would escape; hence the pairs are distinct.
+    met = _merge_within_tasks(both_ways(pairs).hint("rebalance", "src"), seed)
     # A node has at most one row per task here, whatever its degree.
     home_first = Window.partitionBy("node_id").orderBy(F.desc("at_home"), "root")
     ranked = met.select(
@@ -128,8 +135,8 @@ def largest_components(members: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` components with the most nodes, numbered from 1; ties go to the smaller id."""
     sizes = members.groupBy("component").agg(F.count("*").alias("n_nodes"))
     top = sizes.orderBy(F.desc("n_nodes"), "component").limit(limit)
-    ranking = top.selectExpr("sort_array(collect_list(struct(-n_nodes, component, n_nodes))) AS top")
-    return ranking.selectExpr("posexplode(top) AS (position, entry)").selectExpr(
+    ranked = top.selectExpr("sort_array(collect_list(struct(-n_nodes, component, n_nodes))) AS top")
+    return ranked.selectExpr("posexplode(top) AS (position, entry)").selectExpr(
         "position + 1 AS place", "entry.component AS component", "entry.n_nodes AS n_nodes"
     )
 

@@ -40,8 +40,8 @@ def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
         frontier, n_frontier = found.rows.where("in_frontier"), found.measures["n_frontier"]
         if not n_frontier:
             break
-        unused = graph.attach(arcs, found.rows.select("node_id"), "dst", "anti")
-        left = Snapshot(graph.attach(unused, frontier.drop("in_frontier"), "src", "left"))
+        unused = graph.attach(arcs, found.rows.select("node_id"), "dst", "anti", found.n_rows)
+        left = Snapshot(graph.attach(unused, frontier, "src", "left", n_frontier))
         arcs, n_arcs = left.rows, left.n_rows
         if n_frontier * _STEPS_PER_BLOCK <= found.n_rows:
             pieces = cut_into_pieces(left)

@@ -20,10 +20,13 @@ from kinwatch.sources.scratch import Snapshot
 def graph_measures(graph: Graph) -> DataFrame:
     """Every node's component, component size, PageRank and degrees."""
     links = graph.links
-    groups, ranks = concurrently(
-        graph.spark, lambda: linked_groups(links.rows, links.n_rows), lambda: ranking(graph)
+    ranks, groups, counted = concurrently(
+        graph.spark,
+        lambda: ranking(graph),
+        lambda: linked_groups(links.rows, links.n_rows),
+        lambda: Snapshot(degrees(graph, links.rows)).rows,
     )
-    return ranks.add_to(with_components(degrees(graph, links.rows), groups))
+    return ranks.add_to(with_components(counted, groups))
 
 
 def graph_features(graph: Graph) -> DataFrame:

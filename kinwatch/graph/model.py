@@ -69,22 +69,34 @@ class Graph:
         """Every pair of neighbors once, whoever named whom and however often."""
         return Snapshot(self.between_nodes(distinct_pairs(self.contacts)))
 
-    def attach(self, rows: DataFrame, facts: DataFrame, end: str, how: str = "inner") -> DataFrame:
-        """Join ``facts``, at most one row per node, to the ``end`` column of contact-like rows."""
+    def attach(
+        self,
+        rows: DataFrame,
+        facts: DataFrame,
+        end: str,
+        how: str = "inner",
+        max_facts: int | None = None,
+    ) -> DataFrame:
+        """Join ``facts``, at most one row per node, to the ``end`` column of contact-like rows.
+
+        Give ``max_facts`` if far fewer nodes are known to have one, so that they can be broadcast.
+        """
         return lookup(
             rows,
             facts.withColumnRenamed("node_id", end),
             end,
             how,
-            max_table_rows=self.n_nodes,
+            max_table_rows=self.n_nodes if max_facts is None else max_facts,
             hot_keys=lambda: self.hubs,
         )
 
-    def attach_both(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def attach_both(
+        self, rows: DataFrame, facts: DataFrame, how: str = "inner", max_facts: int | None = None
+    ) -> DataFrame:
         """Join ``facts`` to both ends; fact ``x`` arrives as ``src_x`` and ``dst_x``."""
         for end in ("src", "dst"):
             renamed = {name: f"{end}_{name}" for name in facts.columns if name != "node_id"}
-            rows = self.attach(rows, facts.withColumnsRenamed(renamed), end, how)
+            rows = self.attach(rows, facts.withColumnsRenamed(renamed), end, how, max_facts)
         return rows
 
     def between_nodes(self, rows: DataFrame) -> DataFrame:

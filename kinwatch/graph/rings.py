@@ -96,7 +96,7 @@ def _suspect_sides(graph: Graph, counts: DataFrame) -> Snapshot:
 
 
 def _small_groups(graph: Graph, sides: Snapshot, criteria: RingCriteria) -> DataFrame:
-    """(``node_id``, ``ring``) for the groups of suspect sides that are, or break into, small ones."""
+    """The members of each ``ring``: a group of suspect sides that is small or has broken up."""
     is_small = F.col("component_size") <= criteria.max_members
     small, remaining = [], sides.rows
     for overlap in criteria.overlaps:

@@ -76,10 +76,10 @@ def log_density(rows: DataFrame, measure: str, points: int = 200) -> DataFrame:
     reach = math.ceil(bandwidth * math.sqrt(2 * math.log(peak / _MIN_DENSITY**2)) / spacing) + 1
 
     below = F.floor((F.col("value") - low) / spacing).cast("int")
-    near = F.sequence(F.greatest(below - reach, F.lit(0)), F.least(below + reach, F.lit(points - 1)))
+    first, last = F.greatest(below - reach, F.lit(0)), F.least(below + reach, F.lit(points - 1))
     at = low + (high - low) * F.col("point") / (points - 1)
     distance = (at - F.col("value")) / bandwidth
-    kernels = logs.groupBy("value").count().withColumn("point", F.explode(near))
+    kernels = logs.groupBy("value").count().withColumn("point", F.explode(F.sequence(first, last)))
     mass = F.sum(F.col("count") * F.exp(-0.5 * distance * distance)) * (peak / n)
     density = F.when(mass >= _MIN_DENSITY, mass).otherwise(0.0).alias("density")
     curve = kernels.unionByName(grid, allowMissingColumns=True).groupBy("point").agg(density)

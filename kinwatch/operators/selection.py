@@ -34,7 +34,7 @@ def compare_feature_sets(
         n_held_out=F.count_if(is_held_out),
         n_fraud=F.count_if(is_held_out & is_fraud()),
     )
-    fits = [partial(_trial, stored.rows, settings, inputs, (VALID, TEST)) for inputs in sets.values()]
+    fits = [partial(_trial, stored.rows, settings, sets[name], (VALID, TEST)) for name in sets]
     trials = concurrently(examples.sparkSession, *fits)
     sizes = [stored.measures[name] for name in ("n_train", "n_held_out", "n_fraud")]
     return examples.sparkSession.createDataFrame(

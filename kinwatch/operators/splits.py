@@ -39,7 +39,9 @@ def training_labels(nodes: DataFrame, masks: DataFrame) -> DataFrame:
 
 def class_weights(rows: DataFrame) -> DataFrame:
     """For each verdict that occurs, the ``weight`` that gives it half of the total."""
-    counts = rows.agg(F.count_if(is_normal()).alias("normal"), F.count_if(is_fraud()).alias("fraud"))
+    counts = rows.agg(
+        F.count_if(is_normal()).alias("normal"), F.count_if(is_fraud()).alias("fraud")
+    )
     by_label = counts.selectExpr(
         f"stack(2, {NORMAL}, normal, {FRAUD}, fraud) AS (label, n_nodes)", "normal + fraud AS total"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinwatch.functions.features import model_inputs
@@ -64,18 +64,20 @@ def train_model(warehouse: Warehouse) -> DataFrame:
     examples = with_random_split(load_examples(warehouse), settings.test_share, settings.seed)
     training = examples.where(F.col("split") == TRAIN)
     model = forest.fit_forest(training, settings)
-    _, results = concurrently(
+    held_out = examples.where(F.col("split") == TEST)
+    _, quality, n_train = concurrently(
         warehouse.spark,
         lambda: save_model(warehouse, model),
-        lambda: _save_results(warehouse, model, examples.where(F.col("split") == TEST)),
+        lambda: metrics.evaluate(_save_results(warehouse, model, held_out)).first(),
+        training.count,
     )
-    _save_metrics(warehouse, results, training.count())
+    _save_metrics(warehouse, quality, n_train)
 
     weight = forest.balancing_weight(training) if settings.balanced else F.lit(1.0)
     roles = examples.select(
         "node_id", "label", "split", F.when(F.col("split") == TRAIN, weight).alias("weight")
     )
-    return roles.join(results.drop("label"), "node_id", "left")
+    return roles.join(warehouse.read(warehouse.names.results).drop("label"), "node_id", "left")
 
 
 def train_on_masks(warehouse: Warehouse, masks: DataFrame) -> DataFrame:
@@ -124,9 +126,9 @@ def _save_results(warehouse: Warehouse, model: PipelineModel, inputs: DataFrame)
     return warehouse.read(warehouse.names.results)
 
 
-def _save_metrics(warehouse: Warehouse, results: DataFrame, n_train: int) -> None:
+def _save_metrics(warehouse: Warehouse, quality: Row, n_train: int) -> None:
     settings = warehouse.settings.model
-    values = metrics.evaluate(results).first().asDict()
+    values = quality.asDict()
     n_test = sum(values[cell] for cell in metrics.CONFUSION_CELLS)
     values.update(
         n_examples=n_train + n_test,

@@ -46,7 +46,9 @@ upward AS MATERIALIZED (
     FROM neighbors n JOIN sizes a ON a.node_id = n.node_id JOIN sizes b ON b.node_id = other
     WHERE (a.n_neighbors, a.node_id) < (b.n_neighbors, b.node_id)
 ),
-wedges AS MATERIALIZED (SELECT low AS a, x.high AS b, y.high AS c FROM upward x JOIN upward y USING (low)),
+wedges AS MATERIALIZED (
+    SELECT low AS a, x.high AS b, y.high AS c FROM upward x JOIN upward y USING (low)
+),
 corners AS (
     SELECT unnest([a, b, c]) AS node_id, 1 AS corner FROM wedges JOIN upward ON low = b AND high = c
 )

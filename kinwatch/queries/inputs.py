@@ -28,7 +28,8 @@ def new_warehouse(spark: SparkSession, **settings: Any) -> Warehouse:
 def graph_warehouse(spark: SparkSession, data_dir: str, **settings: Any) -> Warehouse:
     """A new warehouse whose node and edge tables are the input files, registered in place."""
     warehouse = new_warehouse(spark, **settings)
-    for name, table in ((warehouse.names.nodes, USER_NODES), (warehouse.names.edges, CONTACT_EDGES)):
+    names = warehouse.names
+    for name, table in ((names.nodes, USER_NODES), (names.edges, CONTACT_EDGES)):
         warehouse.register(name, table.path(data_dir), table.read(spark, data_dir).schema)
     return warehouse
 

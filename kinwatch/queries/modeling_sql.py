@@ -17,7 +17,9 @@ examples AS MATERIALIZED (
     FROM nodes JOIN measures USING (node_id) WHERE label IN (0, 1) AND {USABLE_PROFILE}
 )"""
 
-GRAPH_FEATURES = f"WITH RECURSIVE {GRAPH}, {MEASURES} SELECT node_id, {_GRAPH_COLUMNS} FROM measures"
+GRAPH_FEATURES = f"""
+WITH RECURSIVE {GRAPH}, {MEASURES} SELECT node_id, {_GRAPH_COLUMNS} FROM measures
+"""
 
 MERGED_FEATURES = f"""
 WITH RECURSIVE {GRAPH}, {MEASURES}
@@ -50,7 +52,8 @@ FEATURE_AUC = f"""
 WITH RECURSIVE {_EXAMPLES},
 names AS (
     SELECT unnest(range(22))::INT AS feature_index,
-           unnest(['feat_' || i FOR i IN range(17)] || split('{_GRAPH_COLUMNS}', ', ')) AS feature_name
+           unnest(['feat_' || i FOR i IN range(17)]
+                  || split('{_GRAPH_COLUMNS}', ', ')) AS feature_name
 ),
 entries AS (
     SELECT label, feature_index, if(feature_index = 18, round(input, 6), input) AS value

@@ -11,7 +11,8 @@ GRAPH_INTEGRITY = f"""
 WITH {GRAPH},
 lists AS (SELECT node_id, count(DISTINCT split) AS n_lists FROM split_masks GROUP BY 1),
 users AS (
-    SELECT *, coalesce(label IN (0, 1), false) AS labelled FROM nodes LEFT JOIN lists USING (node_id)
+    SELECT *, coalesce(label IN (0, 1), false) AS labelled
+    FROM nodes LEFT JOIN lists USING (node_id)
 )
 SELECT
     (SELECT count(*) FROM nodes) AS n_nodes,

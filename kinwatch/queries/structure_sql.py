@@ -107,7 +107,8 @@ QUALIFY row_number() OVER (PARTITION BY src ORDER BY burst_size DESC, edge_times
 GRAPH_GROWTH = f"""
 WITH {GRAPH},
 days AS (
-    SELECT edge_timestamp, count(*) AS n_edges FROM edges WHERE edge_timestamp IS NOT NULL GROUP BY 1
+    SELECT edge_timestamp, count(*) AS n_edges
+    FROM edges WHERE edge_timestamp IS NOT NULL GROUP BY 1
 ),
 entries AS (
     SELECT node_id, min(edge_timestamp) AS edge_timestamp

@@ -34,11 +34,9 @@ def build_session(app_name: str = "kinwatch", *, hive: bool = False) -> SparkSes
 def child_session(spark: SparkSession, overrides: dict[str, Any]) -> SparkSession:
     """A session with the caller's settings plus ``overrides``; the caller's stay as they are."""
     child = spark.newSession()
-    for key, value in spark.conf.getAll.items():
+    for key, value in (spark.conf.getAll | overrides).items():
         if child.conf.get(key, None) != value:
             child.conf.set(key, value)
-    for key, value in overrides.items():
-        child.conf.set(key, value)
     return child
 
 
@@ -53,7 +51,9 @@ def partitions_for(spark: SparkSession, n_rows: int, per_task: int = MAX_ROWS_PE
     return math.ceil(max(1, worthwhile, n_rows / per_task))
 
 
-def sized_session(spark: SparkSession, n_rows: int, *, adaptive: bool = False) -> SparkSession:
+def sized_session(
+    spark: SparkSession, n_rows: int, overrides: dict[str, Any] | None = None
+) -> SparkSession:
     """A child session for loops that shuffle about ``n_rows`` narrow rows again and again.
 
     With the size known, there is nothing to re-plan between steps and hash joins are safe. Steps
@@ -63,9 +63,10 @@ def sized_session(spark: SparkSession, n_rows: int, *, adaptive: bool = False) -
         spark,
         {
             _SHUFFLE_PARTITIONS: partitions_for(spark, n_rows),
-            "spark.sql.adaptive.enabled": adaptive,
+            "spark.sql.adaptive.enabled": False,
             "spark.sql.codegen.useIdInClassName": False,
             "spark.sql.constraintPropagation.enabled": False,
+            **(overrides or {}),
         },
     )
 

@@ -62,7 +62,7 @@ class TableNames:
 
 @dataclass(frozen=True)
 class Settings:
-    """``root`` is a shared folder. Tables go below it, and so do outputs without a path of their own."""
+    """``root`` is a shared folder for the tables, and for outputs without a path of their own."""
 
     root: str
     database: str = "kinwatch"

@@ -33,7 +33,7 @@ EDGE_ARRAYS = (
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.npz`` files at or below ``path`` as archive rows; the id derives from the file name."""
+    """The ``.npz`` files at or below ``path`` as archive rows, with ids made from their names."""
     reader = spark.read.options(pathGlobFilter="*.npz", recursiveFileLookup=True)
     return reader.load(path, "binaryFile").selectExpr(
         "xxhash64(path) AS archive_id", "path AS file_name", "content"

@@ -43,14 +43,18 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, mode: str = "overwrite", **measures: Column
+    rows: DataFrame,
+    folder: str,
+    mode: str = "overwrite",
+    options: dict[str, str] | None = None,
+    **measures: Column,
 ) -> dict[str, Any]:
     """Write ``rows``; return ``n_rows`` and the aggregate ``measures``, taken in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    observed = rows.observe(observation, F.count("*").alias("n_rows"), *named)
+    observed = rows.observe(observation, F.expr("count(*) AS n_rows"), *named)
     writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, mode=mode)
+    writer.options(**(options or {})).parquet(folder, mode=mode)
     return observation.get
 
 

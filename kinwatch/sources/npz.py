@@ -1,4 +1,4 @@
-"""Decoding of one ``.npz`` export inside a task. Imports nothing of the package, so it ships alone."""
+"""Decoding one ``.npz`` export in a task. It imports nothing of the package, so it ships alone."""
 
 from __future__ import annotations
 

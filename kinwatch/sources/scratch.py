@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from kinwatch.sources import files
 
+# Scratch tables hold mostly ids and are read soon; dictionaries cost more time than they save.
+_PLAIN = {"parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[list[Snapshot]] = ContextVar("scratch_scope")
 
 
@@ -44,7 +47,7 @@ class Snapshot:
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "snapshot")
         _scope.get([]).append(self)
-        self.measures = files.write_parquet(rows, self._folder, "errorifexists", **measures)
+        self.measures = files.write_parquet(rows, self._folder, "errorifexists", _PLAIN, **measures)
         self.n_rows: int = self.measures["n_rows"]
         self.rows: DataFrame = self._spark.read.schema(rows.schema).parquet(self._folder)
 

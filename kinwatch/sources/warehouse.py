@@ -73,7 +73,7 @@ class Warehouse:
         if files.exists(self.spark, folder):
             rows = rows.join(self._files(folder, schema).select(key), key, "anti")
         elif table in self._registered:
-            raise MissingTableError(f"{table} is registered in place; import it before adding rows.")
+            raise MissingTableError(f"{table} is registered in place; import it to add rows.")
         added = files.write_parquet(rows.select(schema.names), f"{folder}/added-{uuid.uuid4().hex}")
         files.mark_complete(self.spark, folder)
         self.register(table, folder, schema)

@@ -13,7 +13,7 @@ from kinwatch.operators.joins import lookup
 from kinwatch.sources.incremental import IncrementalTable
 from kinwatch.sources.scratch import Snapshot
 from kinwatch.sources.tables import EDGE_SCHEMA
-from kinwatch.streaming.job import StreamJob
+from kinwatch.streaming.job import StreamJob, first_arrivals
 from kinwatch.streaming.users import named_by, narrowed
 
 
@@ -30,11 +30,11 @@ class EdgeIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["edge_id"])
+        return first_arrivals(stream.drop("logged_at"), "edge_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        graph = Graph(narrowed(self._users, rows, "src", "dst").rows, rows)
-        checked = Snapshot(graph.with_status(rows)).rows
+        graph = _batch_graph(self._users, rows)
+        checked = graph.with_status(graph.contacts)
         self.edges.add(checked.where(F.col("status") == STORED), batch)
         self.quarantine.add(checked.where(F.col("status") != STORED), batch)
 
@@ -56,11 +56,10 @@ class DegreeTracker(StreamJob):
         self.table.start_from(lambda: self._count(Graph(self._users.rows, contacts), gained=0))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("edge_id", "src", "dst").dropDuplicates(["edge_id"])
+        return first_arrivals(stream.select("edge_id", "src", "dst"), "edge_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        graph = Graph(narrowed(self._users, rows, "src", "dst").rows, rows)
-        self.table.add(self._count(graph, gained=1), batch)
+        self.table.add(self._count(_batch_graph(self._users, rows), gained=1), batch)
 
     def read(self) -> DataFrame:
         """Each user with an edge; ``gained`` is the part of ``degree`` that the feed brought."""
@@ -92,14 +91,13 @@ class ActivityMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("logged_day", utc_date("logged_at"))
-        messages = dated.dropDuplicates(["edge_id"]).selectExpr(
-            *self._KEY, "1 AS n_edges", "0 AS n_sources", "edge_timestamp AS oldest_day"
-        )
-        senders = dated.where("src IS NOT NULL").dropDuplicates([*self._KEY, "src"])
-        return messages.unionByName(
-            senders.selectExpr(*self._KEY, "0 AS n_edges", "1 AS n_sources"),
-            allowMissingColumns=True,
+        # Each row is seen twice, as a message and as a sender, and either may be new.
+        sightings = dated.selectExpr(
+            *self._KEY,
+            "stack(2, edge_id, 1, 0, edge_timestamp, src, 0, 1, NULL)"
+            " AS (id, n_edges, n_sources, oldest_day)",
         )
+        return first_arrivals(sightings.where("id IS NOT NULL"), *self._KEY, "id", "n_edges")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.add(self._add_up(rows), batch)
@@ -133,9 +131,9 @@ class ComponentTracker(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         stored = self.table.parts(before=batch)
-        pairs = distinct_pairs(rows)
-        homes = Snapshot(self._current(named_by(stored, rows, "src", "dst")).drop("moved")).rows
-        between = Graph(homes, pairs).attach_both(pairs, homes)
+        pairs = Snapshot(distinct_pairs(rows))
+        homes = Snapshot(self._current(named_by(stored, pairs, "src", "dst")).drop("moved")).rows
+        between = Graph(homes, pairs.rows).attach_both(pairs.rows, homes)
         bridges = Snapshot(
             distinct_pairs(between.selectExpr("src_component AS src", "dst_component AS dst"))
         )
@@ -159,3 +157,8 @@ class ComponentTracker(StreamJob):
         return stored.groupBy("node_id").agg(
             F.min("component").alias("component"), F.bool_or("moved").alias("moved")
         )
+
+
+def _batch_graph(users: Snapshot, rows: DataFrame) -> Graph:
+    contacts = Snapshot(rows)
+    return Graph(narrowed(users, contacts, "src", "dst").rows, contacts.rows)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinwatch.session import child_session, move_to
 from kinwatch.sources.scratch import scratch_scope
 
-# A copy may arrive any time later, so message ids are remembered for good: on disk, not on the heap.
+# A copy may arrive any time later, so messages are remembered for good: on disk, not on the heap.
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +20,20 @@ _DISK_BACKED_STATE = {
 }
 
 
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """One row for each ``key``, in the batch that first brings it, however late its copies come.
+
+    ``dropDuplicates`` would send all copies to one task, whereas an aggregation combines them
+    before the shuffle. A key is new as long as all its rows carry the time of the same batch.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(*key).agg(
+        F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        *(F.first(name).alias(name) for name in stream.columns if name not in key),
+    )
+    return seen.where("is_new").select(stream.columns)
+
+
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live in one shared ``folder``.
 
@@ -37,7 +52,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Write one batch of prepared rows to the job's tables."""
+        """Write one batch to the job's tables. To read ``rows`` twice, take a snapshot."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -49,7 +64,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self._store_once)
+            .writeStream.foreachBatch(self._store_and_tidy)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -60,10 +76,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _store_once(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            with scratch_scope():
-                self.store(rows, batch)
-        finally:
-            rows.unpersist()
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            self.store(rows, batch)

@@ -14,7 +14,7 @@ from kinwatch.sources.incremental import IncrementalTable
 from kinwatch.sources.scratch import Snapshot
 from kinwatch.sources.tables import NODE_UPDATES
 from kinwatch.sources.warehouse import Warehouse
-from kinwatch.streaming.job import StreamJob
+from kinwatch.streaming.job import StreamJob, first_arrivals
 from kinwatch.streaming.users import narrowed
 
 
@@ -39,12 +39,13 @@ class UpdateScorer(StreamJob):
         self.rejected = IncrementalTable(self.spark, f"{folder}/rejected", NODE_UPDATES.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["update_id"])
+        return first_arrivals(stream, "update_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.rejected.add(rows.where(~self._is_scorable), batch)
-        scorable = rows.where(self._is_scorable)
-        features = narrowed(self._features, scorable, "node_id")
+        updates = Snapshot(rows)
+        self.rejected.add(updates.rows.where(~self._is_scorable), batch)
+        scorable = updates.rows.where(self._is_scorable)
+        features = narrowed(self._features, updates, "node_id")
         found = lookup(scorable, features.rows, "node_id", "left", max_table_rows=features.n_rows)
         alone = {"pagerank": self._lowest_rank, "in_degree": 0, "out_degree": 0, "degree": 0}
         inputs = found.withColumn("component", F.coalesce("component", "node_id")).fillna(alone)

@@ -9,14 +9,14 @@ from kinwatch.operators.joins import HotKeys, fits_broadcast, lookup
 from kinwatch.sources.scratch import Snapshot
 
 
-def named_by(table: DataFrame, batch: DataFrame, *id_columns: str) -> DataFrame:
+def named_by(table: DataFrame, batch: Snapshot, *id_columns: str) -> DataFrame:
     """The rows of ``table`` whose ``node_id`` stands in one of the batch's ``id_columns``."""
-    ids = batch.select(F.explode(F.array(*id_columns)).alias("node_id")).distinct()
-    max_ids = len(id_columns) * batch.count()
+    ids = batch.rows.select(F.explode(F.array(*id_columns)).alias("node_id")).distinct()
+    max_ids = len(id_columns) * batch.n_rows
     return lookup(table, ids, "node_id", "semi", max_table_rows=max_ids, hot_keys=HotKeys)
 
 
-def narrowed(table: Snapshot, batch: DataFrame, *id_columns: str) -> Snapshot:
+def narrowed(table: Snapshot, batch: Snapshot, *id_columns: str) -> Snapshot:
     """A per-user ``table`` itself if it can be broadcast, else the part that ``batch`` needs."""
     if fits_broadcast(table.rows, table.n_rows):
         return table

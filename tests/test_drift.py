@@ -26,7 +26,7 @@ def test_a_shift_and_a_field_gone_blank_stand_out(spark, tmp_path):
     old[:, 12] = new[:, 12] = 4
     spoiled = [None, [], [math.nan] * 17]
     nodes = [(node, features, 0) for node, features in enumerate(old.tolist() + spoiled)]
-    updates = [(1000 + n, n, features, 0, None) for n, features in enumerate(new.tolist() + spoiled)]
+    updates = [(1000 + n, n, values, 0, None) for n, values in enumerate(new.tolist() + spoiled)]
     superseded = [(node, node, [9.0] * 17, 0, None) for node in range(200)]
     data_dir = write_tables(tmp_path, user_nodes=nodes, node_updates=updates * 2 + superseded)
 

@@ -60,7 +60,8 @@ def test_analysis_resumes_from_the_saved_tables(spark, odd_dir, open_warehouse):
     sizes = {name: size for _, name, size in brute_force.components(ids, edges)}
     assert unbroken[:3] == (len(ids), len(edges), len(sizes))
     assert unbroken.largest_component == max(sizes.values())
-    assert unbroken.max_pagerank == pytest.approx(max(brute_force.pagerank(ids, edges, 10).values()))
+    ranks = brute_force.pagerank(ids, edges, 10)
+    assert unbroken.max_pagerank == pytest.approx(max(ranks.values()))
 
 
 def test_the_whole_study_works_on_the_sample_alone(spark, medium_dir):

@@ -48,7 +48,7 @@ def star(shuffling_spark):
 def test_lookup_spreads_identical_rows_of_a_hot_key(wide_spark, hot_key):
     rows = wide_spark.range(1_200_000, numPartitions=16)
     rows = rows.selectExpr(f"if(id % 3 = 0, {hot_key}, id % 50000) AS key")
-    table = wide_spark.range(40_000).selectExpr("if(id = 0, -9223372036854775808L, id) AS key", "id")
+    table = wide_spark.range(40_000).selectExpr(f"if(id = 0, {-(2**63)}L, id) AS key", "id")
     assert len(HotKeys.find(rows, "key").salts) == 1
     for how in ("inner", "semi", "anti", "left"):
         joined = lookup(rows, table, "key", how, max_table_rows=40_000)
@@ -104,7 +104,8 @@ def test_the_draw_is_applied_before_the_masks_are_joined(shuffling_spark, small_
 def test_a_batch_finds_its_users_without_shuffling_them(spark):
     session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
     users = scratch.Snapshot(session.range(5000).toDF("node_id"))
-    batch = session.createDataFrame([(1, 2), (2, None), (9999, 1)], "src bigint, dst bigint")
+    contacts = session.createDataFrame([(1, 2), (2, None), (9999, 1)], "src bigint, dst bigint")
+    batch = scratch.Snapshot(contacts)
     assert "BroadcastHashJoin" in plan_of(named_by(users.rows, batch, "src", "dst"))
     assert_same_rows(narrowed(users, batch, "src", "dst").rows.collect(), [(1,), (2,)])
 

@@ -1,5 +1,7 @@
 """Streams give the batch answer across batch boundaries, failures and restarts."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from kinwatch.sources.tables import CONTACT_EDGES, EDGE_FEED, MODEL_SCORES, NODE
 from kinwatch.streaming.edges import ActivityMonitor, ComponentTracker, DegreeTracker, EdgeIngest
 from kinwatch.streaming.scores import RunMetricsTracker, UpdateScorer
 from tests.compare import assert_matches_sql, assert_same_rows, by_key
-from tests.datasets import read_rows, write_file
+from tests.datasets import read_rows, write_file, write_tables
 
 
 @pytest.fixture
@@ -103,6 +105,16 @@ def test_scoring(spark, run_with_a_crash, odd_dir):
     assert job.rejected.read().count() == updates.count() - len(scorable)
 
 
+def test_a_flood_of_copies_is_combined_before_the_shuffle(spark, tmp_path):
+    logged_at = datetime(2024, 1, 5, tzinfo=UTC)
+    feed = [(7, 7, 2, 0, 731, logged_at)] * 30_000 + [(8, 7, 3, 0, 700, logged_at)]
+    job = ActivityMonitor(spark, str(tmp_path / "job"))
+    query = job.start(EDGE_FEED.stream(spark, write_tables(tmp_path, edge_feed=feed)))
+    query.awaitTermination()
+    assert_same_rows(job.read().collect(), [(logged_at.date(), 0, 2, 1, 700)])
+    assert "partial_min" in query._jsq.explainInternal(False).rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize("key", [None, "id"])
 def test_compaction_and_replays_keep_the_totals(spark, tmp_path, key):
     def add_up(rows):
