@@ -55,12 +55,13 @@ def _import_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _import_archives(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Stage raw .npz archives, from files or from the archive table, and import all staged ones."""
+    """Import .npz files where they lie, or stage the archive table and import all staged ones."""
     if args.files:
-        delivered = read_archive_files(warehouse.spark, args.files)
+        raw = read_archive_files(warehouse.spark, args.files)
     else:
         delivered = tables.GRAPH_ARCHIVES.read(warehouse.spark, args.data)
-    ingest.import_archives(warehouse, ingest.stage_archives(warehouse, delivered))
+        raw = ingest.stage_archives(warehouse, delivered)
+    ingest.import_archives(warehouse, raw)
 
 
 def _job(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,8 +32,8 @@ def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
     )
     arcs = both_ways(graph.pairs.rows).union(own_arcs(graph.ids))
     n_arcs = 2 * graph.pairs.n_rows + graph.n_nodes
-    reached = []
-    while n_arcs or not reached:
+    reached, next_cut = [], 1
+    for n_blocks in count(1):
         with Adjacency(arcs, n_arcs) as adjacency:
             state = repeat(partial(_expand, adjacency), frontier, _STEPS_PER_BLOCK)
             found = Snapshot(state, n_frontier=F.count_if("in_frontier"))
@@ -43,10 +44,13 @@ def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
         unused = graph.attach(arcs, found.rows.select("node_id"), "dst", "anti", found.n_rows)
         left = Snapshot(graph.attach(unused, frontier, "src", "left", n_frontier))
         arcs, n_arcs = left.rows, left.n_rows
-        if n_frontier * _STEPS_PER_BLOCK <= found.n_rows:
+        if n_frontier * _STEPS_PER_BLOCK <= found.n_rows and n_blocks >= next_cut:
             pieces = cut_into_pieces(left)
             reached.append(_search_within_tasks(pieces.small.where("src <> dst")))
-            arcs, n_arcs = pieces.large, pieces.n_large
+            if not pieces.n_large:
+                break
+            # A piece that stays large is not worth cutting again at every block.
+            arcs, n_arcs, next_cut = pieces.large, pieces.n_large, 2 * n_blocks
         arcs = arcs.select("src", "dst")
     return graph.ids.join(reduce(DataFrame.unionByName, reached), "node_id", "left")
 

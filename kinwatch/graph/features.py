@@ -1,18 +1,15 @@
-"""The five graph features of every user, and the analyses built directly on them."""
+"""The five graph features of every user, and the training table that they widen."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinwatch.functions.features import GRAPH_INPUTS
-from kinwatch.functions.labels import has_verdict, is_fraud, is_normal, label_class
+from kinwatch.functions.labels import has_verdict
 from kinwatch.graph.components import linked_groups, with_components
 from kinwatch.graph.degrees import degrees
 from kinwatch.graph.model import Graph
 from kinwatch.graph.pagerank import ranking
-from kinwatch.operators.distributions import exact_summary
-from kinwatch.operators.ordering import top_per_group
 from kinwatch.session import concurrently
 from kinwatch.sources.scratch import Snapshot
 
@@ -42,83 +39,3 @@ def with_graph_features(nodes: DataFrame, features: DataFrame) -> DataFrame:
 def merged_features(nodes: DataFrame, features: DataFrame) -> DataFrame:
     """The wide training table. Background users have shaped the features and are dropped now."""
     return with_graph_features(nodes.where(has_verdict()), features)
-
-
-def most_central(graph: Graph, limit: int = 20) -> DataFrame:
-    """The ``limit`` highest PageRanks of each label class, compared at six decimals."""
-    classes = graph.nodes.select("node_id", label_class().alias("label_class"))
-    measured = ranking(graph).add_to(degrees(graph, graph.links.rows))
-    order = [F.round("pagerank", 6).desc(), "node_id"]
-    top = top_per_group(measured.join(classes, "node_id"), ["label_class"], order, limit)
-    return top.select("label_class", "place", "node_id", "pagerank", "in_degree")
-
-
-def measures_by_class(graph: Graph) -> DataFrame:
-    """Mean, median, 99th percentile and maximum of each graph measure in each label class."""
-    names = ["pagerank", "in_degree", "out_degree", "degree", "component_size"]
-    classes = graph.nodes.select("node_id", label_class().alias("label_class"))
-    measured = graph_measures(graph).join(classes, "node_id")
-    values = measured.unpivot("label_class", names, "measure", "value")
-    summary = exact_summary(values, ["label_class", "measure"], "value")
-    return summary.withColumnRenamed("n_values", "n_nodes")
-
-
-def fraud_groups(graph: Graph) -> DataFrame:
-    """Size, label mix and best-connected member of each group of two or more with known fraud."""
-    links = graph.links
-    members = (
-        degrees(graph, links.rows)
-        .join(linked_groups(links.rows, links.n_rows), "node_id")
-        .join(graph.nodes.select("node_id", "label"), "node_id")
-    )
-    groups = members.groupBy("component").agg(
-        F.count("*").alias("n_nodes"),
-        F.sum("out_degree").alias("n_edges"),
-        F.count_if(is_fraud()).alias("n_fraud"),
-        F.count_if(is_normal()).alias("n_normal"),
-        F.count_if(~has_verdict()).alias("n_background"),
-        F.try_divide(F.count_if(is_fraud()), F.count_if(has_verdict())).alias("fraud_rate"),
-        F.min_by("node_id", F.struct(-F.col("degree"), "node_id")).alias("hub_node_id"),
-    )
-    return groups.where("n_fraud > 0")
-
-
-def graph_shape(graph: Graph) -> DataFrame:
-    """One row that says how large, how connected and how rich in fraud a graph is."""
-    links = graph.links
-    members = with_components(degrees(graph, links.rows), linked_groups(links.rows, links.n_rows))
-    return members.join(graph.nodes.select("node_id", "label"), "node_id").agg(
-        F.count("*").alias("n_nodes"),
-        F.zeroifnull(F.sum("out_degree")).alias("n_edges"),
-        F.avg("degree").alias("mean_degree"),
-        F.expr("avg(int(degree = 0)) AS isolated_share"),
-        F.expr("count_if(node_id = component) AS n_components"),
-        F.max("component_size").alias("largest_component"),
-        F.avg(F.when(has_verdict(), F.col("label"))).alias("fraud_rate"),
-    )
-
-
-def sampling_effect(graph: Graph, drawn: DataFrame) -> DataFrame:
-    """The shape of the 'whole' graph beside that of the 'sample' which ``drawn`` ids induce.
-
-    An edge survives only if both ends are drawn, so a tenth of the users keeps about a hundredth
-    of the edges, and graph features learned on the sample say less than they could.
-    """
-    kept = graph.nodes.select("node_id", "label").join(drawn, "node_id", "semi")
-    subgraph = Graph(Snapshot(kept).rows, graph.links.rows)
-    whole, part = concurrently(
-        graph.spark, lambda: graph_shape(graph), lambda: graph_shape(subgraph)
-    )
-    return whole.selectExpr("'whole' AS scope", "*").union(part.selectExpr("'sample'", "*"))
-
-
-def background_effect(graph: Graph) -> DataFrame:
-    """Each labelled node's measures in the whole graph and, as ``sub_*``, among labelled nodes."""
-    names = ["degree", "component_size", "pagerank"]
-    labelled = graph.nodes.where(has_verdict()).select("node_id", "label")
-    subgraph = Graph(labelled, graph.links.rows)
-    whole, part = concurrently(
-        graph.spark, lambda: graph_measures(graph), lambda: graph_measures(subgraph)
-    )
-    part = part.select("node_id", *(F.col(name).alias(f"sub_{name}") for name in names))
-    return labelled.join(whole.select("node_id", *names), "node_id").join(part, "node_id")

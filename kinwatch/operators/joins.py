@@ -92,8 +92,8 @@ def lookup(
 
     A table whose known row bound fits the broadcast limit is broadcast. Otherwise both sides are
     shuffled, with the hot keys salted, and ``rows`` are sorted only if a task's share of the table
-    is too large to hash. ``hot_keys`` supplies the hot keys if they are known; by default they are
-    found with one more scan of the key column.
+    is too large to hash. ``hot_keys`` supplies the hot keys if they are known (``HotKeys`` itself
+    supplies none); by default they are found with one more scan of the key column.
     """
     if fits_broadcast(table, max_table_rows):
         return rows.join(F.broadcast(table), key, how)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kinwatch.graph.features import graph_features, merged_features
 from kinwatch.graph.model import Graph
 from kinwatch.operators.updates import latest_states
+from kinwatch.plans.ingest import require_original_ids
 from kinwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ def refresh_graph_features(warehouse: Warehouse, updates: DataFrame, feed: DataF
     Returns the feature table with each node's ``old_component`` from before the last refresh that
     changed anything, null for new users. Deliveries that were applied before change nothing.
     """
+    require_original_ids(warehouse)
     names = warehouse.names
     users = latest_states(updates).select(warehouse.read(names.nodes).columns)
     n_contacts = warehouse.append_new(names.added_edges, feed.distinct(), "edge_id")

@@ -47,20 +47,22 @@ def import_archives(warehouse: Warehouse, raw: DataFrame) -> ImportCounts:
     Nodes are numbered by archive id, then by their index in the archive. Unsound archives are set
     aside with their status.
     """
-    blocks = Snapshot(
-        archives.unpack(raw, width=warehouse.settings.model.profile_width),
-        n_nodes=F.expr("zeroifnull(sum(if(first_row = 0, n_nodes, 0)))"),
-        n_edges=F.expr("zeroifnull(sum(if(first_row = 0, n_edges, 0)))"),
+    blocks = archives.unpack_evenly(raw, warehouse.settings.model.profile_width).persist()
+    try:
+        return _import_blocks(warehouse, blocks)
+    finally:
+        blocks.unpersist()
+
+
+def _import_blocks(warehouse: Warehouse, blocks: DataFrame) -> ImportCounts:
+    sized = archives.summaries(blocks).fillna(0, ["n_nodes"])
+    summaries = Snapshot(
+        running_totals(sized, [], ["archive_id"], ["n_nodes"]),
+        n_nodes=F.zeroifnull(F.sum("n_nodes")),
+        n_edges=F.zeroifnull(F.sum("n_edges")),
     )
-    summaries, is_sound = archives.summaries(blocks.rows), F.col("status") == npz.OK
-    unsound = summaries.where(~is_sound).select("archive_id", "file_name", "status")
-    warehouse.overwrite(warehouse.names.rejected_archives, unsound)
-
-    sizes = summaries.where(is_sound).select("archive_id", "n_nodes")
-    first_ids = running_totals(sizes, [], ["archive_id"], ["n_nodes"]).selectExpr(
-        "archive_id", "running_n_nodes - n_nodes AS first_id"
-    )
-    placed = lookup(blocks.rows, first_ids, "archive_id", max_table_rows=blocks.n_rows)
+    first_ids = summaries.rows.selectExpr("archive_id", "running_n_nodes - n_nodes AS first_id")
+    placed = lookup(blocks, first_ids, "archive_id", max_table_rows=summaries.n_rows)
     nodes = archives.nodes(placed, "first_id").select(
         F.expr("first_id + node_index AS node_id"),
         "archive_id",
@@ -74,7 +76,10 @@ def import_archives(warehouse: Warehouse, raw: DataFrame) -> ImportCounts:
     )
     if warehouse.settings.sampling.enabled:
         nodes, edges = _sample(warehouse, nodes, edges)
-    return _store(warehouse, nodes, edges, blocks.measures["n_nodes"], blocks.measures["n_edges"])
+    statuses = summaries.rows.select("archive_id", "file_name", "status")
+    set_aside = {warehouse.names.rejected_archives: statuses.where(F.col("status") != npz.OK)}
+    n_read = summaries.measures["n_nodes"], summaries.measures["n_edges"]
+    return _store(warehouse, nodes, edges, n_read, set_aside)
 
 
 def import_tables(
@@ -90,11 +95,12 @@ def import_tables(
         if masks is None:
             raise ValueError("Sampling needs the split masks, which define its strata.")
         drawn, edges = _sample(warehouse, with_stratum(nodes, masks), contacts)
-        return _store(warehouse, drawn, edges, graph.n_nodes, contacts.count())
+        return _store(warehouse, drawn, edges, (graph.n_nodes, contacts.count()), set_aside={})
 
     checked, is_stored = Snapshot(graph.with_status(contacts)), F.col("status") == STORED
-    edges, rejected = checked.rows.where(is_stored), checked.rows.where(~is_stored)
-    return _store(warehouse, nodes, edges, graph.n_nodes, checked.n_rows, rejected)
+    set_aside = {warehouse.names.rejected_edges: checked.rows.where(~is_stored)}
+    n_read = graph.n_nodes, checked.n_rows
+    return _store(warehouse, nodes, checked.rows.where(is_stored), n_read, set_aside)
 
 
 def _sample(
@@ -112,9 +118,8 @@ def _store(
     warehouse: Warehouse,
     nodes: DataFrame,
     edges: DataFrame,
-    nodes_read: int,
-    edges_read: int,
-    rejected: DataFrame | None = None,
+    n_read: tuple[int, int],
+    set_aside: dict[str, DataFrame],
 ) -> ImportCounts:
     """Overwrite the graph tables. Whatever else ``nodes`` tell about their origin is kept too.
 
@@ -123,19 +128,25 @@ def _store(
     names = warehouse.names
     warehouse.truncate(names.added_edges)
     warehouse.truncate(names.rejected_edges)
-    writes = [
+    nodes_stored, edges_stored, *_ = concurrently(
+        warehouse.spark,
         partial(warehouse.overwrite, names.nodes, nodes, NODE_SCHEMA),
         partial(warehouse.overwrite, names.edges, edges, EDGE_SCHEMA),
         partial(warehouse.overwrite, names.node_origins, nodes.drop("features", "label")),
-    ]
-    if rejected is not None:
-        writes.append(partial(warehouse.overwrite, names.rejected_edges, rejected))
-    nodes_stored, edges_stored, *_ = concurrently(warehouse.spark, *writes)
-    counts = ImportCounts(nodes_read, edges_read, nodes_stored, edges_stored)
+        *(partial(warehouse.overwrite, table, rows) for table, rows in set_aside.items()),
+    )
+    counts = ImportCounts(*n_read, nodes_stored, edges_stored)
     log.info("Imported the graph: %s.", counts)
     return counts
 
 
+def require_original_ids(warehouse: Warehouse) -> None:
+    """Refuse a graph whose users were numbered anew: a delivery's ids would name other users."""
+    origins = warehouse.names.node_origins
+    if warehouse.has(origins) and {"old_id", "archive_id"} & set(warehouse.read(origins).columns):
+        raise ValueError("Deliveries need a graph that was imported from tables, sampling off.")
+
+
 def imported_nodes(warehouse: Warehouse) -> DataFrame:
     """The stored nodes, each with its origin and its degrees among the stored edges."""
     names = warehouse.names

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwatch.functions.labels import is_fraud
-from kinwatch.graph import contacts, distances, features, neighborhoods, pagerank, rings, triangles
+from kinwatch.graph import (
+    comparisons,
+    contacts,
+    distances,
+    neighborhoods,
+    pagerank,
+    rings,
+    triangles,
+)
 from kinwatch.operators.splits import TEST, VALID, training_labels, with_mask_split
 from kinwatch.queries.inputs import read_graph
 from kinwatch.sources.tables import SPLIT_MASKS, USER_NODES
@@ -71,7 +79,7 @@ def hops_to_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every connected group with known fraud: size, label mix and best-connected member."""
-    return features.fraud_groups(read_graph(spark, data_dir))
+    return comparisons.fraud_groups(read_graph(spark, data_dir))
 
 
 def fraud_ring_search(spark: SparkSession, data_dir: str) -> DataFrame:

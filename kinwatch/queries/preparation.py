@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinwatch.functions.labels import has_verdict
-from kinwatch.graph import contacts, features, integrity, subgraph
+from kinwatch.graph import comparisons, contacts, integrity, subgraph
 from kinwatch.operators import profiling, sampling, splits
 from kinwatch.plans import ingest
 from kinwatch.queries.inputs import new_warehouse, read_graph
@@ -95,7 +95,7 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the graph's structure is left in the stratified tenth of its users."""
     drawn = stratified_sample(spark, data_dir).where("sampled")
-    return features.sampling_effect(read_graph(spark, data_dir), drawn)
+    return comparisons.sampling_effect(read_graph(spark, data_dir), drawn)
 
 
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinwatch.graph import communities, components, contacts, cores, degrees, features, strong
+from kinwatch.graph import communities, comparisons, components, contacts, cores, degrees, strong
 from kinwatch.graph import pagerank as ranking
 from kinwatch.operators.distributions import log_density, log_histograms
 from kinwatch.queries.inputs import read_graph
@@ -81,17 +81,17 @@ def pagerank_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pagerank_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most central frauds, normal users and background users."""
-    return features.most_central(read_graph(spark, data_dir))
+    return comparisons.most_central(read_graph(spark, data_dir))
 
 
 def graph_features_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centrality, degrees and group sizes of frauds, normal users and background users."""
-    return features.measures_by_class(read_graph(spark, data_dir))
+    return comparisons.measures_by_class(read_graph(spark, data_dir))
 
 
 def background_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled user's graph measures with and without the background users."""
-    return features.background_effect(read_graph(spark, data_dir))
+    return comparisons.background_effect(read_graph(spark, data_dir))
 
 
 def contact_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw exports: NumPy ``.npz`` archives that each hold one graph as parallel arrays.
 
 Tasks decode each archive once into blocks of a bounded number of nodes and edges. Summaries, nodes
-and edges are plain Spark views of those blocks, so a huge archive is spread over many tasks from
-the first step after decompression.
+and edges are plain Spark views of those blocks, so a huge archive can be spread over many tasks
+from the first step after decompression.
 """
 
 from __future__ import annotations
@@ -70,6 +70,13 @@ def unpack(
     return archives.select("archive_id", "file_name", "content").mapInArrow(decode, schema)
 
 
+def unpack_evenly(archives: DataFrame, width: int = PROFILE_WIDTH) -> DataFrame:
+    """All blocks, dealt out so that no task is left with one huge archive."""
+    n_cores = archives.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(archives.rdd.getNumPartitions(), n_cores)
+    return unpack(archives, width=width).repartition(n_tasks, "archive_id", "first_row")
+
+
 def summaries(blocks: DataFrame) -> DataFrame:
     """One row per archive: its ``status`` and, if that is 'ok', its counts."""
     return blocks.where("first_row = 0").select(

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kinwatch.operators.joins import HotKeys, lookup
 from kinwatch.settings import Settings
 from kinwatch.sources import files
 
@@ -71,7 +72,8 @@ class Warehouse:
         """
         folder, schema = self.folder(table), rows.schema
         if files.exists(self.spark, folder):
-            rows = rows.join(self._files(folder, schema).select(key), key, "anti")
+            held = self._files(folder, schema).select(key)
+            rows = lookup(rows, held, key, "anti", max_table_rows=held.count(), hot_keys=HotKeys)
         elif table in self._registered:
             raise MissingTableError(f"{table} is registered in place; import it to add rows.")
         added = files.write_parquet(rows.select(schema.names), f"{folder}/added-{uuid.uuid4().hex}")

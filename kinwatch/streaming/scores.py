@@ -9,6 +9,7 @@ from kinwatch.functions.features import has_usable_profile
 from kinwatch.operators.forest import with_scores
 from kinwatch.operators.joins import lookup
 from kinwatch.operators.metrics import CONFUSION_CELLS, confusion_counts, with_accuracy_and_f1
+from kinwatch.plans.ingest import require_original_ids
 from kinwatch.plans.training import load_model
 from kinwatch.sources.incremental import IncrementalTable
 from kinwatch.sources.scratch import Snapshot
@@ -27,6 +28,7 @@ class UpdateScorer(StreamJob):
 
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
+        require_original_ids(warehouse)
         self._model = load_model(warehouse)
         # A copy, so that the graph job may replace its table while this stream runs.
         features = warehouse.read(warehouse.names.graph_features)

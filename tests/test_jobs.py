@@ -14,8 +14,9 @@ from kinwatch.plans.upserts import NodeStore, ResultStore
 from kinwatch.queries import deliveries_sql, modeling, modeling_sql
 from kinwatch.queries.inputs import read_graph
 from kinwatch.settings import ModelSettings, SamplingSettings, Settings
-from kinwatch.sources.tables import EDGE_FEED, MODEL_SCORES, NODE_UPDATES, USER_NODES
+from kinwatch.sources.tables import EDGE_FEED, MODEL_SCORES, NODE_UPDATES, SPLIT_MASKS, USER_NODES
 from kinwatch.sources.warehouse import MissingTableError, Warehouse
+from kinwatch.streaming.scores import UpdateScorer
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, by_key
 from tests.datasets import read_graph_lists, read_rows
@@ -96,6 +97,16 @@ def test_refresh_survives_a_stop_and_a_repeat(spark, odd_dir, open_warehouse):
     assert_matches_sql(anew, modeling_sql.GRAPH_FEATURES, odd_dir)
 
 
+def test_deliveries_are_refused_for_a_renumbered_graph(spark, odd_dir, open_warehouse, tmp_path):
+    graph, warehouse = read_graph(spark, odd_dir), open_warehouse()
+    ingest.import_tables(warehouse, graph.nodes, graph.contacts, SPLIT_MASKS.read(spark, odd_dir))
+    deliveries = NODE_UPDATES.read(spark, odd_dir), EDGE_FEED.read(spark, odd_dir)
+    with pytest.raises(ValueError, match="sampling off"):
+        features.refresh_graph_features(warehouse, *deliveries)
+    with pytest.raises(ValueError, match="sampling off"):
+        UpdateScorer(warehouse, str(tmp_path / "scores"))
+
+
 def test_node_updates_in_any_order_give_the_same_table(spark, odd_dir, tmp_path):
     updates = NODE_UPDATES.read(spark, odd_dir)
     for delivery in ("update_id > 30", "update_id <= 30", "changed_at IS NULL", "update_id > 20"):
