@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -41,6 +42,13 @@ def shuffling_spark(spark):
     )
 
 
+@pytest.fixture
+def split_spark(shuffling_spark, monkeypatch):
+    """A session that spreads even the smallest graph over several tasks."""
+    monkeypatch.setattr("kinwatch.session.MIN_ROWS_PER_TASK", 1)
+    return shuffling_spark
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -6,7 +6,6 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from kinwatch import session
 from kinwatch.graph import pieces
 from kinwatch.graph.communities import communities
 from kinwatch.graph.components import connected_components
@@ -22,13 +21,6 @@ from tests.compare import assert_same_rows, by_key, column_by_key
 from tests.datasets import make_graph, read_graph_lists
 
 
-@pytest.fixture
-def split_spark(shuffling_spark, monkeypatch):
-    """A session that spreads even the smallest graph over several tasks."""
-    monkeypatch.setattr(session, "MIN_ROWS_PER_TASK", 1)
-    return shuffling_spark
-
-
 @pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
