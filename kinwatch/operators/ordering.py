@@ -41,21 +41,31 @@ def running_totals(
     sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     if not group:
         sliced, group = sliced.withColumn("_whole", F.lit(0)), ["_whole"]
-    sliced = Snapshot(sliced).rows
+    stored = Snapshot(sliced, n_slices=F.zeroifnull(F.max("_slice")) + 1)
     part = [*group, "_slice"]
 
+    # Each part opens with an extra row that holds the sums of the parts before it.
     slices_of_group = Window.partitionBy(*group)
     so_far = slices_of_group.orderBy("_slice")
-    slice_sums = sliced.groupBy(*part).agg(*(F.sum(name).alias(name) for name in counts))
-    offsets = slice_sums.select(
+    slice_sums = stored.rows.groupBy(*part).agg(*(F.sum(name).alias(name) for name in counts))
+    openings = slice_sums.select(
         *part,
-        *((F.sum(name).over(so_far) - F.col(name)).alias(f"running_{name}") for name in counts),
+        F.lit(True).alias("_opens"),
+        *((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in counts),
         *(F.sum(name).over(slices_of_group).alias(f"all_{name}") for name in counts),
     )
 
-    in_slice = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(in_slice) for n in counts}
-    return sliced.join(offsets, part).withColumns(running).drop("_slice", "_whole")
+    in_part = Window.partitionBy(*part).orderBy(F.desc("_opens"), *order)
+    up_to_here = in_part.rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"running_{name}": F.sum(name).over(up_to_here) for name in counts}
+    overall = {f"all_{name}": F.first(f"all_{name}").over(up_to_here) for name in counts}
+    return (
+        stored.rows.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(stored.measures["n_slices"], "_slice")
+        .withColumns(running | overall)
+        .where("_opens IS NULL")
+        .select(*rows.columns, *running, *overall)
+    )
 
 
 def top_per_group(

@@ -142,6 +142,12 @@ def test_numbering_and_running_totals_across_slices(wide_spark):
     assert_same_rows(totals.collect(), expected.collect())
 
 
+def test_running_totals_of_one_huge_group_fill_all_tasks_evenly(wide_spark):
+    rows = wide_spark.range(320_000).selectExpr("id AS key", "1 AS n")
+    totals = running_totals(rows, [], ["key"], ["n"])
+    assert largest_partition(totals.where("running_n = key + 1")) < 18_000
+
+
 def test_partitions_follow_the_row_count(spark):
     counts = (0, 120_000, 10**7, 10**12)
     assert [partitions_for(spark, n_rows) for n_rows in counts] == [1, 3, 8, 250_000]
