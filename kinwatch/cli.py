@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinwatch.operators.metrics import evaluate
 from kinwatch.operators.updates import known_users
 from kinwatch.plans import features, ingest, study, training
 from kinwatch.plans.upserts import NodeStore, ResultStore
@@ -80,6 +81,12 @@ def _study(warehouse: Warehouse, args: argparse.Namespace) -> None:
     study.analysis_summary(warehouse).show(vertical=True)
 
 
+def _train_on_masks(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fit and save the forest on the predefined training list; show its metrics on each list."""
+    masks = tables.SPLIT_MASKS.read(warehouse.spark, args.data)
+    evaluate(training.train_on_masks(warehouse, masks), ["split"]).show()
+
+
 def _tune(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Choose the forest's size on the validation list and save the winner."""
     training.tune_model(warehouse, tables.SPLIT_MASKS.read(warehouse.spark, args.data)).show()
@@ -172,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("analysis", _analysis, data=False)
     sub.add_argument("--start-at", choices=study.ANALYSIS_JOBS, default="graph")
     command("study", _study)
+    command("train-on-masks", _train_on_masks)
     command("tune", _tune)
     sub = command("score", _score, data=False)
     sub.add_argument("--refit", action="store_true", help="first fit the model on all examples")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from kinwatch.graph.features import graph_features, merged_features
 from kinwatch.graph.model import Graph
 from kinwatch.operators.updates import latest_states
-from kinwatch.plans.ingest import require_original_ids
+from kinwatch.plans.ingest import is_renumbered, require_original_ids
 from kinwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,15 +19,14 @@ log = logging.getLogger(__name__)
 def stored_graph(warehouse: Warehouse) -> Graph:
     """The graph as the catalog holds it.
 
-    Once deliveries have been added, the contacts that the import set aside are considered again,
-    since their unknown ends may have become users.
+    The contacts that the import set aside are considered again, since a delivery may have made
+    users of their unknown ends.
     """
     names = warehouse.names
-    tables = [names.edges]
-    if warehouse.has(names.added_edges):
-        tables += filter(warehouse.has, [names.added_edges, names.rejected_edges])
-    columns = ["src", "dst", "edge_type", "edge_timestamp"]
-    contacts = reduce(DataFrame.union, (warehouse.read(table).select(columns) for table in tables))
+    contacts = warehouse.read(names.edges)
+    if warehouse.has(names.rejected_edges) and not is_renumbered(warehouse):
+        rejected = warehouse.read(names.rejected_edges).drop("status")
+        contacts = contacts.unionByName(rejected, allowMissingColumns=True)
     return Graph(warehouse.read(names.nodes), contacts)
 
 
@@ -48,13 +46,14 @@ def merge_features(warehouse: Warehouse) -> DataFrame:
 def refresh_graph_features(warehouse: Warehouse, updates: DataFrame, feed: DataFrame) -> DataFrame:
     """Add new users and contacts to an unsampled stored graph and bring its features up to date.
 
-    Returns the feature table with each node's ``old_component`` from before the last refresh that
-    changed anything, null for new users. Deliveries that were applied before change nothing.
+    Contacts are stored with their ``edge_id`` and count as edges once both ends are users. Returns
+    the feature table with each node's ``old_component`` from before the last refresh that changed
+    anything, null for new users. Deliveries that were applied before change nothing.
     """
     require_original_ids(warehouse)
     names = warehouse.names
     users = latest_states(updates).select(warehouse.read(names.nodes).columns)
-    n_contacts = warehouse.append_new(names.added_edges, feed.distinct(), "edge_id")
+    n_contacts = warehouse.append_new(names.edges, feed.drop("logged_at").distinct(), "edge_id")
     n_users = warehouse.append_new(names.nodes, users, "node_id")
     log.info("Added %d users and %d contacts.", n_users, n_contacts)
 

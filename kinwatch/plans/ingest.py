@@ -121,13 +121,8 @@ def _store(
     n_read: tuple[int, int],
     set_aside: dict[str, DataFrame],
 ) -> ImportCounts:
-    """Overwrite the graph tables. Whatever else ``nodes`` tell about their origin is kept too.
-
-    Contacts that were added to an earlier graph, or set aside from it, do not belong to this one.
-    """
+    """Overwrite the graph tables. Whatever else ``nodes`` tell about their origin is kept too."""
     names = warehouse.names
-    warehouse.truncate(names.added_edges)
-    warehouse.truncate(names.rejected_edges)
     nodes_stored, edges_stored, *_ = concurrently(
         warehouse.spark,
         partial(warehouse.overwrite, names.nodes, nodes, NODE_SCHEMA),
@@ -140,10 +135,16 @@ def _store(
     return counts
 
 
+def is_renumbered(warehouse: Warehouse) -> bool:
+    """Whether the import gave the stored users new ids."""
+    table = warehouse.names.node_origins
+    origins = warehouse.read(table).columns if warehouse.has(table) else []
+    return "old_id" in origins or "archive_id" in origins
+
+
 def require_original_ids(warehouse: Warehouse) -> None:
-    """Refuse a graph whose users were numbered anew: a delivery's ids would name other users."""
-    origins = warehouse.names.node_origins
-    if warehouse.has(origins) and {"old_id", "archive_id"} & set(warehouse.read(origins).columns):
+    """Refuse a renumbered graph, in which a delivery's ids would name other users."""
+    if is_renumbered(warehouse):
         raise ValueError("Deliveries need a graph that was imported from tables, sampling off.")
 
 

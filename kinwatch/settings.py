@@ -49,7 +49,6 @@ class TableNames:
     nodes: str = "nodes"
     edges: str = "edges"
     node_origins: str = "node_origins"
-    added_edges: str = "added_edges"
     graph_features: str = "graph_features"
     earlier_components: str = "earlier_components"
     merged: str = "merged_features"

@@ -59,20 +59,15 @@ class Warehouse:
         self.register(table, self.folder(table), rows.schema)
         return n_rows
 
-    def truncate(self, table: str) -> None:
-        """Overwrite the table with no rows, if it exists."""
-        if self.has(table):
-            self.overwrite(table, self.spark.createDataFrame([], self.read(table).schema))
-
     def append_new(self, table: str, rows: DataFrame, key: str) -> int:
         """Add those ``rows`` whose unique ``key`` the table lacks; return their number.
 
-        Every attempt writes to a subfolder of its own, so the leftovers of a killed attempt are
-        never committed along with a later one.
+        Rows that were stored without that column read it as null. Every attempt writes to a
+        subfolder of its own, so the leftovers of a killed one are never committed by the next.
         """
         folder, schema = self.folder(table), rows.schema
         if files.exists(self.spark, folder):
-            held = self._files(folder, schema).select(key)
+            held = self._files(folder, schema).select(key).dropna()
             rows = lookup(rows, held, key, "anti", max_table_rows=held.count(), hot_keys=HotKeys)
         elif table in self._registered:
             raise MissingTableError(f"{table} is registered in place; import it to add rows.")

@@ -159,11 +159,13 @@ def test_the_command_line_runs_a_configured_study(spark, small_dir, tmp_path, ca
     )
     settings = ["--settings", str(tmp_path / "settings.toml")]
     cli.main(["study", *settings, "--data", small_dir])
+    cli.main(["train-on-masks", *settings, "--data", small_dir])
     cli.main(["score", *settings])
     cli.main(["stream", "metrics", *settings, "--data", small_dir])
     cli.main(["query", "class_weights", "--data", small_dir, "--output", f"{tmp_path}/weights"])
 
-    assert "largest_component" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "largest_component" in shown and "|valid|" in shown
     assert "num_trees: 3\n" in (tmp_path / "tables" / "metrics.txt").read_text()
     assert spark.read.parquet(f"{tmp_path}/figures/degrees").count() == 3 * 7
     assert 580 < spark.table("from_cli.verdicts").count() <= 600
