@@ -17,8 +17,11 @@ from kinwatch.functions.features import (
 )
 from kinwatch.functions.labels import has_verdict, is_fraud
 from kinwatch.graph.model import Graph, both_ways
+from kinwatch.session import concurrently
 from kinwatch.sources.scratch import Snapshot
 
+EXPOSURE_INPUTS = ("n_known", "n_fraud", "n_links", "n_fraud_links")
+
 
 def neighbor_counts(graph: Graph) -> DataFrame:
     """Every node's number of distinct neighbors."""
@@ -76,6 +79,16 @@ def shared_contacts(graph: Graph, frauds: DataFrame) -> DataFrame:
     )
 
 
+def exposure_features(graph: Graph, known: DataFrame) -> DataFrame:
+    """The ``EXPOSURE_INPUTS`` of every node: other users' ``known`` labels, never its own."""
+    near, sharing = concurrently(
+        graph.spark,
+        lambda: fraud_exposure(graph, known),
+        lambda: shared_contacts(graph, known.where(is_fraud())),
+    )
+    return near.join(sharing, "node_id").select("node_id", *EXPOSURE_INPUTS)
+
+
 def feature_means(graph: Graph, width: int = PROFILE_WIDTH) -> DataFrame:
     """The mean profile of each node's neighbors, over those whose profile is usable."""
     profiles = graph.nodes.where(has_usable_profile(width))

@@ -20,6 +20,7 @@ _MAX_HOT_KEYS = 1_000
 # A few salts per shuffle partition even out their collisions; more would only add copies.
 _MAX_SALTS_PER_PARTITION = 4
 _MAX_HASHED_BYTES_PER_TASK = 64 * 1024**2
+_TYPICAL_COMPRESSION = 4
 _SALT = "_salt"
 
 
@@ -99,12 +100,17 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys() if hot_keys else HotKeys.find(rows, key)
     copies = hot.replicate(table, key)
-    share = _max_bytes(table, max_table_rows) / shuffle_width(rows.sparkSession)
-    if share <= _MAX_HASHED_BYTES_PER_TASK:
+    if _is_best_hashed(rows.sparkSession, _max_bytes(table, max_table_rows)):
         copies = copies.hint("shuffle_hash")
     return hot.scatter(rows, key).join(copies, hot.join_keys(key), how).drop(_SALT)
 
 
+def _is_best_hashed(spark: SparkSession, max_bytes: float) -> bool:
+    """A table just above the limit is left to Spark, which may find its files small enough."""
+    is_large = max_bytes > _TYPICAL_COMPRESSION * broadcast_limit(spark)
+    return is_large and max_bytes / shuffle_width(spark) <= _MAX_HASHED_BYTES_PER_TASK
+
+
 def _max_bytes(table: DataFrame, max_rows: int) -> float:
     """An upper bound on the table's size; infinite if any column can be of any length."""
     types = [column.dataType for column in table.schema]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -22,11 +22,17 @@ from kinwatch.sources.scratch import Snapshot
 
 
 def compare_feature_sets(
-    examples: DataFrame, settings: ModelSettings = ModelSettings()
+    examples: DataFrame,
+    settings: ModelSettings = ModelSettings(),
+    sets: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """The held-out ROC area of forests that see the profile, the graph features, or both."""
-    width = settings.profile_width
-    sets = {"profile": profile_inputs(width), "graph": GRAPH_INPUTS, "all": model_inputs(width)}
+    """The held-out ROC area of one forest for each of the named ``sets`` of inputs.
+
+    By default the forests see the profile, the graph features, and both.
+    """
+    if sets is None:
+        width = settings.profile_width
+        sets = {"profile": profile_inputs(width), "graph": GRAPH_INPUTS, "all": model_inputs(width)}
     is_held_out = F.col("split").isin(VALID, TEST)
     stored = Snapshot(
         examples,

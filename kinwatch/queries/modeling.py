@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinwatch.functions.features import model_inputs
 from kinwatch.graph.features import graph_features, merged_features
+from kinwatch.graph.neighborhoods import EXPOSURE_INPUTS, exposure_features
 from kinwatch.operators import forest, profiling, selection
-from kinwatch.operators.splits import with_mask_split
+from kinwatch.operators.splits import training_labels, with_mask_split
 from kinwatch.plans import features, report, study, training
 from kinwatch.queries.inputs import graph_warehouse, merged_warehouse, new_warehouse, read_graph
 from kinwatch.settings import ModelSettings
@@ -89,6 +91,15 @@ def graph_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.compare_feature_sets(examples)
 
 
+def exposure_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other users' training labels add: held-out ROC areas without and with them."""
+    graph, masks = read_graph(spark, data_dir), SPLIT_MASKS.read(spark, data_dir)
+    exposure = exposure_features(graph, training_labels(graph.nodes, masks))
+    examples = with_mask_split(_examples(spark, data_dir), masks).join(exposure, "node_id")
+    sets = {"standard": model_inputs(), "with_exposure": [*model_inputs(), *EXPOSURE_INPUTS]}
+    return selection.compare_feature_sets(examples, sets=sets)
+
+
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree counts and depths tried on the validation list; only the winner meets the test list."""
     masks = SPLIT_MASKS.read(spark, data_dir)

@@ -1,7 +1,9 @@
 """The forest: held-out accuracy, repeatability, no leaks, and what the jobs save."""
 
 import math
+import random
 from dataclasses import replace
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from kinwatch.operators import forest, profiling, selection
 from kinwatch.operators.splits import with_mask_split, with_random_split
 from kinwatch.plans import training
+from kinwatch.queries import modeling
 from kinwatch.queries.inputs import merged_warehouse
 from kinwatch.settings import ModelSettings
 from kinwatch.sources.tables import SPLIT_MASKS
 from tests import brute_force
 from tests.compare import assert_same_rows, by_key, column_by_key
-from tests.datasets import read_rows
+from tests.datasets import read_rows, write_tables
 
 QUICK = ModelSettings(num_trees=10, max_depth=5)
 
@@ -158,3 +161,31 @@ def test_without_fraud_the_smallest_forest_wins_and_suspects_nobody(spark, examp
 def test_no_examples_is_an_error(examples):
     with pytest.raises(ValueError, match="no examples"):
         forest.fit_forest(examples.limit(0))
+
+
+def test_exposure_finds_fraud_that_only_neighbors_betray_and_leaks_no_label(spark, tmp_path):
+    # Made-up families that are all frauds or all honest, and alike in every other way.
+    rng = random.Random(2)
+    families = [range(first, first + 6) for first in range(1, 721, 6)]
+    labels = {node: number % 2 for number, family in enumerate(families) for node in family}
+    pairs = [pair for family in families for pair in permutations([0, *family], 2)]
+    contacts = [(*pair, 0, 1) for pair in [*pairs, (None, 1), (1, -9)]]
+    profiles = {node: [rng.random() for _ in range(17)] for node in labels}
+    lists = {node: "train" if node % 3 else "test" for node in labels}
+
+    def areas(flip_held_out):
+        nodes = [
+            (node, profiles[node], label ^ (flip_held_out and lists[node] == "test"))
+            for node, label in labels.items()
+        ]
+        data_dir = write_tables(
+            tmp_path / str(flip_held_out),
+            user_nodes=[*nodes, (0, None, None)],
+            contact_edges=contacts,
+            split_masks=list(lists.items()) * 2,
+        )
+        return column_by_key(modeling.exposure_feature_gain(spark, data_dir), "auc", "feature_set")
+
+    true = areas(flip_held_out=False)
+    assert true["standard"] < 0.65 and true["with_exposure"] > 0.95
+    assert areas(flip_held_out=True) == pytest.approx({name: 1 - auc for name, auc in true.items()})
