@@ -190,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="time between batches, such as '5 minutes'")
     sub.add_argument("--files-per-batch", type=int)
     sub = command("query", _query, settings=False)
-    sub.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    sub.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     sub.add_argument("--output", help="folder to write the result to")
     return parser

@@ -41,7 +41,7 @@ class Adjacency:
         per_salt = max(ROWS_PER_SALT, n_arcs // shuffle_width(session) // 2)
         if hubs is None and n_arcs > per_salt:
             hubs = HotKeys.find(arcs, "src", per_salt)
-        self._hubs = hubs or HotKeys()
+        self._hubs = hubs or HotKeys.none()
         self._keys = self._hubs.join_keys("src")
         self.arcs = self._hubs.scatter(arcs, "src").repartition(*self._keys)
         if senders is not None:

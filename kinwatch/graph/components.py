@@ -31,7 +31,9 @@ _BOUNDED_TASKS = {
 
 def connected_components(graph: Graph) -> DataFrame:
     """Every node's ``component``, the smallest id connected to it, and ``component_size``."""
-    return with_components(graph.ids, linked_groups(graph.edges, graph.contacts.count()))
+    # The first level also checks the edges against the nodes, so it must be wide enough for both.
+    n_rows = max(graph.contacts.count(), graph.n_nodes)
+    return with_components(graph.ids, linked_groups(graph.edges, n_rows))
 
 
 def with_components(nodes: DataFrame, groups: DataFrame) -> DataFrame:

@@ -63,20 +63,21 @@ def personalized_pagerank(
 ) -> DataFrame:
     """Every node's ``rank`` when all weight starts at, and returns to, the nodes in ``seeds``."""
     marked = Snapshot(seeds.select("node_id", F.lit(True).alias("is_seed")))
-    with _outgoing(graph, marked.rows) as links:
+    with _outgoing(graph, marked) as links:
         walk = _Walk(links, F.isnotnull("is_seed").cast("double"), marked.n_rows, reset)
         ranks = walk.scaled(walk.iterate(iterations))
     ranked = ranks.add_to(graph.ids.join(marked.rows, "node_id", "left"), "rank")
     return ranked.withColumn("is_seed", F.isnotnull("is_seed"))
 
 
-def _outgoing(graph: Graph, facts: DataFrame | None = None) -> Adjacency:
+def _outgoing(graph: Graph, facts: Snapshot | None = None) -> Adjacency:
     """The graph's edges, each with the out-degree and any other ``facts`` of its src."""
     links = graph.links
     senders = links.rows.groupBy(F.expr("src AS node_id")).agg(F.expr("count(*) AS n_out"))
-    if facts is not None:
-        senders = senders.join(facts.hint("shuffle_hash"), "node_id", "left")
-    return Adjacency(links.rows, links.n_rows, senders)
+    if facts is None:
+        return Adjacency(links.rows, links.n_rows, senders)
+    senders = senders.join(facts.rows.hint("shuffle_hash"), "node_id", "left")
+    return Adjacency(links.rows, max(links.n_rows, facts.n_rows), senders)
 
 
 class _Walk:

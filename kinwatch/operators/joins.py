@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,12 @@ _SALT = "_salt"
 class HotKeys:
     """The integer keys with too many rows for one task, and how many ``salts`` each is given."""
 
-    salts: dict[int | None, int] = field(default_factory=dict)
+    salts: dict[int | None, int]
+
+    @classmethod
+    def none(cls) -> HotKeys:
+        """For rows that are known to be spread evenly."""
+        return cls({})
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
@@ -93,8 +98,8 @@ def lookup(
 
     A table whose known row bound fits the broadcast limit is broadcast. Otherwise both sides are
     shuffled, with the hot keys salted, and ``rows`` are sorted only if a task's share of the table
-    is too large to hash. ``hot_keys`` supplies the hot keys if they are known (``HotKeys`` itself
-    supplies none); by default they are found with one more scan of the key column.
+    is too large to hash. ``hot_keys`` supplies the hot keys if they are known; by default they are
+    found with one more scan of the key column.
     """
     if fits_broadcast(table, max_table_rows):
         return rows.join(F.broadcast(table), key, how)

@@ -68,7 +68,8 @@ class Warehouse:
         folder, schema = self.folder(table), rows.schema
         if files.exists(self.spark, folder):
             held = self._files(folder, schema).select(key).dropna()
-            rows = lookup(rows, held, key, "anti", max_table_rows=held.count(), hot_keys=HotKeys)
+            n_held = held.count()
+            rows = lookup(rows, held, key, "anti", max_table_rows=n_held, hot_keys=HotKeys.none)
         elif table in self._registered:
             raise MissingTableError(f"{table} is registered in place; import it to add rows.")
         added = files.write_parquet(rows.select(schema.names), f"{folder}/added-{uuid.uuid4().hex}")

@@ -13,7 +13,7 @@ def named_by(table: DataFrame, batch: Snapshot, *id_columns: str) -> DataFrame:
     """The rows of ``table`` whose ``node_id`` stands in one of the batch's ``id_columns``."""
     ids = batch.rows.select(F.explode(F.array(*id_columns)).alias("node_id")).distinct()
     max_ids = len(id_columns) * batch.n_rows
-    return lookup(table, ids, "node_id", "semi", max_table_rows=max_ids, hot_keys=HotKeys)
+    return lookup(table, ids, "node_id", "semi", max_table_rows=max_ids, hot_keys=HotKeys.none)
 
 
 def narrowed(table: Snapshot, batch: Snapshot, *id_columns: str) -> Snapshot:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kinwatch.graph import pieces
+from kinwatch.graph import components, pieces
 from kinwatch.graph.adjacency import Adjacency
 from kinwatch.graph.features import graph_features, merged_features
 from kinwatch.graph.model import Graph
@@ -116,6 +116,20 @@ def test_a_hub_is_salted_for_iteration(wide_spark):
         assert largest_partition(placed.arcs) < 200_000
 
 
+def test_copies_of_an_edge_never_reach_the_tasks_that_merge_components(wide_spark, monkeypatch):
+    merge, held = components._merge_within_tasks, []
+
+    def counting_merge(arcs, seed):
+        held.append(arcs.count())
+        return merge(arcs, seed)
+
+    monkeypatch.setattr(components, "_merge_within_tasks", counting_merge)
+    edges = wide_spark.range(300_000).selectExpr("id % 2 AS src", "2L AS dst")
+    groups = components.linked_groups(edges, 300_000)
+    assert_same_rows(groups.collect(), [(node, 0, 3) for node in range(3)])
+    assert max(held) == 4
+
+
 def test_features_of_a_huge_star(star):
     hub, fan = 1.0, 1.0
     for _ in range(10):
