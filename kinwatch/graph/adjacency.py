@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from kinwatch.sources.scratch import Snapshot
 
 STEPS_PER_CHECKPOINT = 10
 
-_CHECKPOINTS_BEFORE_SHORTCUT = 3
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -59,6 +57,15 @@ class Adjacency:
         sent = self._hubs.replicate(state.withColumnRenamed("node_id", "src"), "src")
         return self.arcs.join(sent.hint("shuffle_hash"), self._keys, how)
 
+    @contextmanager
+    def alongside(self, nodes: DataFrame) -> Iterator[DataFrame]:
+        """Cache a table of ``nodes`` so that a step's aggregate joins it without a shuffle."""
+        placed = move_to(self.arcs.sparkSession, nodes).repartition("node_id").persist()
+        try:
+            yield placed
+        finally:
+            placed.unpersist()
+
 
 def own_arcs(ids: DataFrame) -> DataFrame:
     """An arc from each node to itself, which carries its state into the next step."""
@@ -79,20 +86,16 @@ def settle(
     *,
     n_steps: int = STEPS_PER_CHECKPOINT,
     tolerated_share: float = 0.0,
-    shortcut: Step | None = None,
 ) -> Snapshot:
     """Apply ``step`` until at most the ``tolerated_share`` of the rows is ``unsettled``.
 
-    The state is saved and checked after every ``n_steps``. ``shortcut`` is a costlier step that
-    skips ahead; only a state that is slow to settle takes it.
+    The state is saved and checked after every ``n_steps``.
     """
     previous = None
-    for n_checkpoints in count(1):
+    while True:
         saved = Snapshot(repeat(step, state, n_steps), n_unsettled=F.count_if(unsettled))
         if previous:
             previous.discard()
         if saved.measures["n_unsettled"] <= tolerated_share * saved.n_rows:
             return saved
         previous, state = saved, saved.rows
-        if shortcut and n_checkpoints >= _CHECKPOINTS_BEFORE_SHORTCUT:
-            state = shortcut(state)
