@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from kinwatch.session import shuffle_width
 ROWS_PER_SALT = 50_000
 
 _SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 1_000
 # A few salts per shuffle partition even out their collisions; more would only add copies.
-_MAX_SALTS_PER_PARTITION = 4
+_SHARES_PER_PARTITION = 4
+# Salts are made this much smaller than needed, as several may meet in one task.
+_FINENESS = 8
 _MAX_HASHED_BYTES_PER_TASK = 64 * 1024**2
 _TYPICAL_COMPRESSION = 4
 _SALT = "_salt"
@@ -26,9 +29,9 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The integer keys with too many rows for one task, and how many ``salts`` each is given."""
+    """The keys with too many rows for one task, and how many ``salts`` each is given."""
 
-    salts: dict[int | None, int]
+    salts: dict[Any, int]
 
     @classmethod
     def none(cls) -> HotKeys:
@@ -37,25 +40,44 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
-        """Estimate the hot keys from a sample. They decide where rows go, never the result.
+        """Estimate the hot keys from a sample. They decide where rows go, never the result."""
+        sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(key).agg((F.count("*") / _SAMPLE_FRACTION).alias("_n_rows"))
+        return cls.from_counts(counts, key, "_n_rows", rows_per_salt)
 
-        Only the heaviest thousand are salted. Any other key holds at most a thousandth of the rows
-        and is joined in the ordinary way.
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, key: str, count: str, rows_per_salt: int = ROWS_PER_SALT
+    ) -> HotKeys:
+        """The hot keys of a table whose ``count`` of rows is known for each key.
+
+        This covers every key with more than ``rows_per_salt`` rows and more than a quarter of an
+        average task's rows, since no more than four keys per shuffle partition can be that large.
         """
-        max_salts = _MAX_SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
-        needed = F.ceil(F.count("*") / _SAMPLE_FRACTION / rows_per_salt).alias("needed")
-        counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(needed)
-        heavy = counts.where("needed > 1").orderBy(F.desc("needed")).take(_MAX_HOT_KEYS)
-        return cls({value: min(n_salts, max_salts) for value, n_salts in heavy})
+        n_shares = _SHARES_PER_PARTITION * shuffle_width(counts.sparkSession)
+        heavy = counts.where(F.col(count) > rows_per_salt).orderBy(F.desc(count))
+        return cls(
+            {
+                value: min(2 ** math.ceil(math.log2(_FINENESS * n_rows / rows_per_salt)), n_shares)
+                for value, n_rows in heavy.select(key, count).take(n_shares)
+            }
+        )
 
     def join_keys(self, key: str) -> list[str]:
         return [key, _SALT] if self.salts else [key]
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Salt a hot key's rows by their input partition, which parts identical rows too."""
+        """Deal a hot key's rows out to its salts in turn, however they lie and however alike.
+
+        As in Spark's own round-robin shuffle, each task first orders them by their content, so that
+        a repeated task gives every row the same salt again.
+        """
         if not self.salts:
             return rows
-        return rows.withColumn(_SALT, F.spark_partition_id() % self._n_salts(key))
+        content = F.when(_is_among(key, list(self.salts)), F.xxhash64("*"))
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        salt = (turn % self._n_salts(key)).cast("int")
+        return rows.sortWithinPartitions(content).withColumn(_SALT, salt)
 
     def replicate(self, table: DataFrame, key: str) -> DataFrame:
         """Copy a hot key's row once for each of its salts."""
@@ -64,13 +86,17 @@ class HotKeys:
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_salts(key) - 1)))
 
     def _n_salts(self, key: str) -> Column:
-        named = {value: n for value, n in self.salts.items() if value is not None}
-        cases = f"WHEN {key} IS NULL THEN {self.salts.get(None, 1)}"
-        if named:
-            values = ", ".join(f"{value}L" for value in named)
-            entries = ", ".join(f"{value}L, {n}" for value, n in named.items())
-            cases += f" WHEN {key} IN ({values}) THEN map({entries})[{key}]"
-        return F.expr(f"CASE {cases} ELSE 1 END")
+        """Numbers of salts are powers of two, so a few set lookups cover any number of keys."""
+        keys_with = defaultdict(list)
+        for value, n_salts in self.salts.items():
+            keys_with[n_salts].append(value)
+        cases = [F.when(_is_among(key, values), n_salts) for n_salts, values in keys_with.items()]
+        return F.coalesce(*cases, F.lit(1))
+
+
+def _is_among(key: str, values: list[Any]) -> Column:
+    named = F.col(key).isin([value for value in values if value is not None])
+    return F.isnull(key) | named if None in values else named
 
 
 def broadcast_limit(spark: SparkSession) -> int:
