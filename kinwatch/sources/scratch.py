@@ -1,12 +1,12 @@
 """Scratch tables in the cluster's shared checkpoint folder.
 
 Writing an intermediate result there cuts its lineage, survives the loss of any executor and gives
-the optimizer true sizes for what follows.
+the optimizer true sizes for what follows. A scratch table is removed when its scope ends, or else
+when the application does.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,25 +19,31 @@ from kinwatch.sources import files
 # Scratch tables hold mostly ids and are read soon; dictionaries cost more time than they save.
 _PLAIN = {"parquet.enable.dictionary": "false"}
 
-_scope: ContextVar[list[Snapshot]] = ContextVar("scratch_scope")
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset; its scratch tables then go to its warehouse folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kinwatch-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
+    """Make an empty folder under the shared one, which lasts until the application ends."""
     application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/kinwatch-{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/kinwatch-{application}-{purpose}-{uuid.uuid4().hex}"
+    system, path = files.locate(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
 
 
 class Snapshot:
@@ -46,8 +52,9 @@ class Snapshot:
     def __init__(self, rows: DataFrame, **measures: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "snapshot")
-        _scope.get([]).append(self)
-        self.measures = files.write_parquet(rows, self._folder, "errorifexists", _PLAIN, **measures)
+        if scope := _scope.get():
+            scope.snapshots.append(self)
+        self.measures = files.write_parquet(rows, self._folder, "append", _PLAIN, **measures)
         self.n_rows: int = self.measures["n_rows"]
         self.rows: DataFrame = self._spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -55,16 +62,32 @@ class Snapshot:
         """Remove the table that this snapshot wrote, once nothing reads it any more."""
         system, folder = files.locate(self._spark, self._folder)
         system.delete(folder, True)
+        system.cancelDeleteOnExit(folder)
+
+
+class Scope:
+    """The snapshots taken inside one :func:`scratch_scope`."""
+
+    def __init__(self, outer: Scope | None):
+        self._outer = outer
+        self.snapshots: list[Snapshot] = []
+
+    def keep(self, snapshot: Snapshot) -> Snapshot:
+        """Let ``snapshot`` outlive this scope, as if it had been taken outside."""
+        self.snapshots.remove(snapshot)
+        if self._outer:
+            self._outer.snapshots.append(snapshot)
+        return snapshot
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard, on leaving, the snapshots taken inside. Save or collect results before that."""
-    taken: list[Snapshot] = []
-    token = _scope.set(taken)
+def scratch_scope() -> Iterator[Scope]:
+    """Discard, on leaving, the snapshots taken inside. Save, collect or keep results before that."""
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for snapshot in taken:
+        for snapshot in scope.snapshots:
             snapshot.discard()
