@@ -57,6 +57,30 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(wide_spark, hot_key):
     assert largest_partition(joined) < 200_000
 
 
+@pytest.mark.parametrize("other", ["id", "0L"], ids=["distinct_rows", "identical_rows"])
+def test_a_hub_that_lies_in_one_partition_is_spread(wide_spark, other):
+    session = child_session(wide_spark, {"spark.sql.adaptive.enabled": False})
+    rows = session.range(1_200_000, numPartitions=3)
+    rows = rows.selectExpr("if(id < 400000, 0, id % 50000) AS key", f"{other} AS other")
+    joined = lookup(rows, session.range(50_000).toDF("key"), "key", max_table_rows=50_000)
+    sizes = sorted(n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes) == 1_200_000 and sizes[-1] <= 3 * sizes[len(sizes) // 2]
+
+
+def test_a_repeated_task_gives_the_same_salts_in_any_order_of_rows(spark):
+    def salted(ids):
+        rows = ids.selectExpr("id % 3 AS key", "id DIV 6 AS copied")
+        return HotKeys({0: 8, 1: 4}).scatter(rows, "key").collect()
+
+    assert_same_rows(salted(spark.range(0, 600, 1, 1)), salted(spark.range(599, -1, -1, 1)))
+
+
+def test_a_wide_shuffle_salts_thousands_of_keys(spark):
+    session = child_session(spark, {"spark.sql.shuffle.partitions": 8000})
+    counts = session.range(3000).selectExpr("id AS key", "1000000 + id AS n_rows")
+    assert len(HotKeys.from_counts(counts, "key", "n_rows").salts) == 3000
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark):
     session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
     rows = session.range(1000).toDF("key")
