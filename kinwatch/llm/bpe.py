@@ -31,10 +31,11 @@ LEAF_BYTES = 32_000
 _ID = np.dtype("<u4")
 _FIRST_WINDOW_TOKENS = 64
 
-# The usual byte-level split. Its "\s+(?!\S)" is written lazily, which matches the same but needs no
-# stack for backtracking through a long run of blanks.
+# The usual byte-level split. It passes over long runs of blanks in strides, which matches the same
+# but spares the pattern engine a backtracking entry for each blank.
 _PRE_TOKEN = (
-    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+$|\s+?(?=\s\S)|\s"
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)"
+    r"|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s+"
 )
 
 
