@@ -21,6 +21,7 @@ from kinwatch.llm.corpus import MAX_BROADCAST_BYTES, text_or_empty
 from kinwatch.operators.ordering import number_rows
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_STRETCH = 128
 
 
 def _marked(mask: str) -> list[int]:
@@ -36,8 +37,8 @@ class Overlap:
     masks: tuple[str, ...] = ("1101111", "110010111")
 
     def __post_init__(self) -> None:
-        if not all(mask.startswith("1") and mask.endswith("1") for mask in self.masks):
-            raise ValueError("A mask must begin and end with 1.")
+        if not all(mask[:1] == mask[-1:] == "1" and len(mask) <= self.n_words for mask in self.masks):
+            raise ValueError("A mask must begin and end with 1 and fit into a window.")
         placements = [
             {shift + offset for offset in _marked(mask)}
             for mask in self.masks
@@ -67,7 +68,7 @@ def leaks(
         "item_id",
         "seed",
         F.col("position").alias("item_position"),
-        F.size("words").alias("item_length"),
+        F.col("n_words").alias("item_length"),
         _surroundings(overlap).alias("expected"),
     )
     numbered = number_rows(seeds, "seed", "number")
@@ -81,12 +82,15 @@ def leaks(
         ),
     )
     agreement = F.zip_with(_surroundings(overlap), "expected", lambda own, other: own == other)
-    verified = hits.where(F.exists(F.array(agreement), lambda same: _overlaps(same, overlap)))
+    is_verified = F.exists(F.array(agreement), lambda same: _overlaps(same, overlap))
+    # As a filter, the check would become part of the join and keep Spark from compiling that.
+    verified = F.when(is_verified, F.array("position", "last"))
     alignment = F.col("position") - F.col("item_position")
     return (
-        verified.groupBy("doc_id", "item_id", alignment)
-        .agg(F.min("position").alias("first_word"), F.max("last").alias("last_word"))
-        .select("doc_id", "item_id", "first_word", "last_word")
+        hits.select("doc_id", "item_id", alignment.alias("shift"), F.explode(verified).alias("word"))
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.min("word").alias("first_word"), F.max("word").alias("last_word"))
+        .drop("shift")
     )
 
 
@@ -109,28 +113,44 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 
 def _seeds(texts: DataFrame, key: str, overlap: Overlap) -> DataFrame:
-    """A ``seed`` for each mask and ``position`` up to its ``last`` word, beside all ``words``.
+    """A ``seed`` for each mask and ``position``, and the ``last`` of the ``n_words`` that it spans.
 
-    Generated code passes ``words`` along by reference, so they are not copied for each seed.
+    A seed comes with the ``stretch`` of words in which it lies, at ``offset``. Stretches are short,
+    so that rows stay small however long a text is, and overlap by a window on both sides.
     """
+    margin = overlap.n_words - 1
     spelled = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
-    hashed = texts.select(key, F.transform(spelled, lambda word: F.xxhash64(word)).alias("words"))
-    # The outer form keeps Spark from inferring a filter that would split each text again.
-    placed = hashed.select("*", F.posexplode_outer("words").alias("position", "word"))
-
-    position = F.col("position")
-    per_mask = []
+    beyond = F.array_repeat(F.lit(None).cast("bigint"), margin)
+    padded = F.concat(beyond, F.transform(spelled, lambda word: F.xxhash64(word)), beyond)
+
+    def stretches(words: Column) -> Column:
+        n_words = F.size(words) - 2 * margin
+        return F.transform(
+            F.sequence(F.lit(0), n_words, F.lit(_STRETCH)),
+            lambda first: F.struct(
+                n_words.alias("n_words"),
+                first.alias("first"),
+                F.slice(words, first + 1, _STRETCH + 2 * margin).alias("stretch"),
+            ),
+        )
+
+    # As the only item of an array, the words are computed once and not for every stretch.
+    cut = texts.select(key, F.inline(F.flatten(F.transform(F.array(padded), stretches))))
+    offsets = F.sequence(F.lit(0), F.size("stretch") - 2 * margin - 1)
+    placed = cut.where("first < n_words").withColumn("offset", F.explode(offsets))
+
+    position, per_mask = F.col("first") + F.col("offset"), []
     for number, mask in enumerate(overlap.masks):
-        last = position + len(mask) - 1
-        chosen = [F.col("words")[position + offset] for offset in _marked(mask)]
-        per_mask += [F.when(last < F.size("words"), F.xxhash64(F.lit(number), *chosen)), last]
-    return placed.select("*", F.stack(F.lit(len(overlap.masks)), *per_mask).alias("seed", "last"))
+        chosen = [F.col("stretch")[F.col("offset") + (margin + at)] for at in _marked(mask)]
+        seed = F.when(F.isnotnull(chosen[-1]), F.xxhash64(F.lit(number), *chosen))
+        per_mask += [seed, position + (len(mask) - 1)]
+    seeds = F.stack(F.lit(len(overlap.masks)), *per_mask).alias("seed", "last")
+    return placed.select("*", position.alias("position"), seeds)
 
 
 def _surroundings(overlap: Overlap) -> Column:
-    """The words of all windows that hold ``position``; null beyond the ends of the text."""
-    offsets = F.sequence(F.lit(1 - overlap.n_words), F.lit(overlap.n_words - 1))
-    return F.transform(offsets, lambda offset: F.get("words", F.col("position") + offset))
+    """The words of all windows that hold a seed's first word; null beyond the ends of the text."""
+    return F.slice("stretch", F.col("offset") + 1, 2 * overlap.n_words - 1)
 
 
 def _overlaps(same: Column, overlap: Overlap) -> Column:
