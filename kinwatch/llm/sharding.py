@@ -18,6 +18,9 @@ from kinwatch.sources import files
 
 N_SLOTS = 8192
 
+# A shard may exceed its fair share by so much before it has to give up slots.
+_SLACK = 0.001
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -119,13 +122,13 @@ def _per_slot(records: DataFrame, key: str, n_slots: int, total: Column) -> list
 
 def _evened(shards: Sequence[int], loads: Sequence[int], n_shards: int) -> tuple[int, ...]:
     """Shards keep the slots that fit their fair share; the rest go to the emptiest, large first."""
-    fair_share = sum(loads) / n_shards
+    capacity = (1 + _SLACK) * sum(loads) / n_shards
     edited, held, homeless = list(shards), [0] * n_shards, []
     for slot in sorted(range(len(loads)), key=lambda slot: -loads[slot]):
-        shard = shards[slot]
-        if 0 <= shard < n_shards and (held[shard] < fair_share or not loads[slot]):
-            held[shard] += loads[slot]
-        elif loads[slot]:
+        shard, load = shards[slot], loads[slot]
+        if 0 <= shard < n_shards and (held[shard] + load <= capacity or 0 in (held[shard], load)):
+            held[shard] += load
+        elif load:
             homeless.append(slot)
         else:
             edited[slot] = slot % n_shards
