@@ -110,15 +110,13 @@ class _LargeRegions:
 
     def split(self, may_split: bool) -> tuple[DataFrame, DataFrame]:
         """The cells of the regions that pivots split well, and the sets of the other regions."""
-        per_cell = self._placed.groupBy("region", F.explode("cells")).count()
+        copies = self._placed.select(*self._columns, F.posexplode("cells").alias("turn", "cell"))
+        per_cell = copies.groupBy("region", "cell").count()
         pairs_left = per_cell.groupBy("region").agg(F.sum(F.pow("count", 2)).alias("n_pairs"))
         gains = (F.col("n_pairs") <= _WORTHWHILE * F.pow("n_sets", 2)) & F.lit(may_split)
         splitting = Snapshot(pairs_left.join(self._large.rows, "region").where(gains)).rows
 
-        copies = self._attach(self._placed, splitting, "semi").select(
-            *self._columns, F.posexplode("cells").alias("turn", "cell")
-        )
-        cells = copies.withColumns(
+        cells = self._attach(copies, splitting, "semi").withColumns(
             {
                 "region": F.xxhash64("region", "cell"),
                 "guest": 2 * F.col("guest") + (F.col("turn") > 0).cast("int"),
