@@ -1,20 +1,21 @@
-"""Distance to the nearest of many source nodes, by breadth-first search from all at once."""
+"""Distance to the nearest of many source nodes, by a search from all of them at once.
+
+What makes such a search long are chains, in which every node has just two neighbors. They are first
+bridged by pointer doubling, so that each of their nodes hears directly from both ends. The search
+then joins its frontier to a table of arcs from which the settled nodes drop out block by block.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.graph.adjacency import Adjacency, own_arcs, repeat
 from kinwatch.graph.model import Graph, both_ways
-from kinwatch.graph.pieces import cut_into_pieces
-from kinwatch.sources.scratch import Snapshot
+from kinwatch.session import move_to, sized_session
+from kinwatch.sources.scratch import Snapshot, scratch_scope
 
 # Most users are a handful of steps apart, so after this many there are far fewer arcs to keep.
 _STEPS_PER_BLOCK = 5
@@ -23,69 +24,74 @@ _STEPS_PER_BLOCK = 5
 def nearest_source(graph: Graph, sources: DataFrame) -> DataFrame:
     """Every node's ``hops`` to the ``nearest`` source, the smallest id if several are as near.
 
-    Both are null where no source can be reached. After each block of steps the arcs into reached
-    nodes are dropped, and once the frontier has stopped growing, the small pieces of what is left
-    are finished within tasks. There is no limit on the distance.
+    Both are null where no source can be reached. There is no limit on the distance.
     """
-    frontier = sources.selectExpr(
-        "node_id", "0 AS hops", "node_id AS nearest", "true AS in_frontier"
-    )
-    arcs = both_ways(graph.pairs.rows).union(own_arcs(graph.ids))
-    n_arcs = 2 * graph.pairs.n_rows + graph.n_nodes
-    reached, next_cut = [], 1
-    for n_blocks in count(1):
-        with Adjacency(arcs, n_arcs) as adjacency:
-            state = repeat(partial(_expand, adjacency), frontier, _STEPS_PER_BLOCK)
-            found = Snapshot(state, n_frontier=F.count_if("in_frontier"))
-        reached.append(found.rows.drop("in_frontier"))
-        frontier, n_frontier = found.rows.where("in_frontier"), found.measures["n_frontier"]
-        if not n_frontier:
-            break
-        unused = graph.attach(arcs, found.rows.select("node_id"), "dst", "anti", found.n_rows)
-        left = Snapshot(graph.attach(unused, frontier, "src", "left", n_frontier))
-        arcs, n_arcs = left.rows, left.n_rows
-        if n_frontier * _STEPS_PER_BLOCK <= found.n_rows and n_blocks >= next_cut:
-            pieces = cut_into_pieces(left)
-            reached.append(_search_within_tasks(pieces.small.where("src <> dst")))
-            if not pieces.n_large:
+    state = sources.selectExpr("node_id", "0 AS hops", "node_id AS nearest", "true AS is_new")
+    n_arcs, reached = 2 * graph.pairs.n_rows + graph.n_nodes, []
+    with scratch_scope() as scope:
+        arcs = _bridged_arcs(graph, sources).union(own_arcs(graph.ids).selectExpr("*", "0"))
+        while True:
+            with Adjacency(arcs, n_arcs) as adjacency:
+                expanded = repeat(partial(_expand, adjacency), state, _STEPS_PER_BLOCK)
+                horizon = F.expr("min(if(is_new, hops, NULL))")
+                found = scope.keep(Snapshot(expanded, horizon=horizon))
+            if found.measures["horizon"] is None:
                 break
-            # A piece that stays large is not worth cutting again at every block.
-            arcs, n_arcs, next_cut = pieces.large, pieces.n_large, 2 * n_blocks
-        arcs = arcs.select("src", "dst")
-    return graph.ids.join(reduce(DataFrame.unionByName, reached), "node_id", "left")
+            # All that is still to be heard comes from beyond the nearest node with news.
+            is_settled = ~F.col("is_new") & (F.col("hops") <= found.measures["horizon"])
+            reached.append(found.rows.where(is_settled))
+            settled = reached[-1].select("node_id")
+            left = Snapshot(Graph(settled, arcs).attach_both(arcs, settled, "anti", found.n_rows))
+            arcs, n_arcs, state = left.rows, left.n_rows, found.rows.where(~is_settled)
+    distances = reduce(DataFrame.unionByName, reached, found.rows).drop("is_new")
+    return graph.ids.join(distances, "node_id", "left")
 
 
 def _expand(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    """Reached nodes keep their values; the frontier hands its own on to the nodes beyond it."""
-    heard = adjacency.deliver(state).where("in_frontier OR src = dst")
-    return heard.groupBy(F.expr("dst AS node_id")).agg(
-        F.expr("min(hops + int(src <> dst)) AS hops"),
-        F.expr("coalesce(min(nearest) FILTER (WHERE src = dst), min(nearest)) AS nearest"),
-        F.expr("bool_and(src <> dst) AS in_frontier"),
+    """Nodes with news hand it on, and every node keeps the best that it knows or hears."""
+    best = "min(struct(hops + length AS hops, nearest, length > 0 AS is_new)) AS best"
+    heard = adjacency.deliver(state).where("is_new OR length = 0")
+    return heard.groupBy(F.expr("dst AS node_id")).agg(F.expr(best)).select("node_id", "best.*")
+
+
+def _bridged_arcs(graph: Graph, sources: DataFrame) -> DataFrame:
+    """Every arc, extended backwards through chain nodes to a src that is none, with its ``length``.
+
+    While an arc still starts in a chain, ``behind`` names the other neighbor of its src. It then
+    absorbs the arc that enters its src ``via`` that neighbor, which doubles its length.
+    """
+    arcs = both_ways(graph.pairs.rows)
+    around = arcs.groupBy(F.expr("src AS node_id")).agg(
+        F.count("*").alias("n_neighbors"), F.bit_xor("dst").alias("neighbors")
+    )
+    in_chain = around.where("n_neighbors = 2").join(sources, "node_id", "anti")
+    links = Snapshot(in_chain.select("node_id", "neighbors"))
+    marked = Snapshot(graph.attach_both(arcs, links.rows, "left", links.n_rows)).rows
+    touches_chain = F.isnotnull("src_neighbors") | F.isnotnull("dst_neighbors")
+    session = sized_session(graph.spark, 4 * links.n_rows)
+    bridges = move_to(session, marked.where(touches_chain)).selectExpr(
+        "src", "dst", "src AS via", "src_neighbors ^ dst AS behind", "1 AS length", "src AS lowest"
     )
+    saved, n_open = None, links.n_rows
+    while n_open:
+        previous, saved = saved, Snapshot(_doubled(bridges), n_open=F.count("behind"))
+        bridges, n_open = saved.rows, saved.measures["n_open"]
+        if previous:
+            previous.discard()
+    plain = marked.where(~touches_chain).selectExpr("src", "dst", "1 AS length")
+    return plain.union(bridges.where("src <> dst").select(plain.columns))
 
 
-def _search_within_tasks(arcs: DataFrame) -> DataFrame:
-    """Go on through whole pieces; arcs out of the frontier carry its ``hops`` and ``nearest``."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        onward, frontier = defaultdict(list), set()
-        for batch in batches:
-            for src, dst, hops, nearest in zip(*batch.to_pydict().values(), strict=True):
-                onward[src].append(dst)
-                if hops is not None:
-                    frontier.add((hops, nearest, src))
-        # A queue that starts in this order reaches each node from its smallest source first.
-        queue, seen = sorted(frontier), set()
-        for hops, nearest, node in queue:
-            beyond = set(onward[node]) - seen
-            seen |= beyond
-            queue.extend((hops + 1, nearest, neighbor) for neighbor in beyond)
-        if seen:
-            columns = zip(*queue[len(frontier) :], strict=True)
-            schema = pa.schema({"hops": pa.int32(), "nearest": pa.int64(), "node_id": pa.int64()})
-            yield pa.record_batch(list(columns), schema=schema)
-
-    return arcs.select("src", "dst", "hops", "nearest").mapInArrow(
-        search, "hops int, nearest bigint, node_id bigint"
+def _doubled(bridges: DataFrame) -> DataFrame:
+    """One doubling. A bridge that meets its ``lowest`` node again runs in a closed ring and ends."""
+    earlier = bridges.selectExpr("dst AS src", "via AS behind", "struct(*) AS earlier")
+    growing = bridges.join(earlier.hint("shuffle_hash"), ["src", "behind"])
+    longer = growing.where("lowest <> earlier.lowest").selectExpr(
+        "earlier.src AS src",
+        "dst",
+        "via",
+        "earlier.behind AS behind",
+        "length + earlier.length AS length",
+        "least(lowest, earlier.lowest) AS lowest",
     )
+    return bridges.where("behind IS NULL").unionByName(longer)

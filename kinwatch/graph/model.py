@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinwatch.operators.joins import HotKeys, lookup
+from kinwatch.operators.joins import HotKeys, fits_broadcast, lookup
+from kinwatch.settings import CHECKPOINT_INTERVAL
 from kinwatch.sources.scratch import Snapshot
 
 STORED = "stored"
@@ -28,17 +30,30 @@ def distinct_pairs(edges: DataFrame) -> DataFrame:
     return joining.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
+class Counted(NamedTuple):
+    """Stored rows and their number."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 class Graph:
     """``nodes`` (unique ``node_id``) and the raw ``contacts`` (``src``, ``dst``) between them.
 
     A contact row is an edge only if both ends are nodes. Repeated rows and loops are edges too.
     Derived tables are computed on first use and then shared by all operators on this graph.
+    Iterative operators save their state after every ``checkpoint_interval`` steps.
     """
 
-    def __init__(self, nodes: DataFrame, contacts: DataFrame):
+    def __init__(
+        self, nodes: DataFrame, contacts: DataFrame, checkpoint_interval: int = CHECKPOINT_INTERVAL
+    ):
+        if checkpoint_interval < 2:
+            raise ValueError("The checkpoint interval must be at least 2.")
         self.spark: SparkSession = nodes.sparkSession
         self.nodes = nodes
         self.contacts = contacts
+        self.checkpoint_interval = checkpoint_interval
 
     @cached_property
     def ids(self) -> DataFrame:
@@ -60,9 +75,10 @@ class Graph:
         return self.between_nodes(self.contacts)
 
     @cached_property
-    def links(self) -> Snapshot:
+    def links(self) -> Counted:
         """The two ends of every edge, stored for operators that read them many times."""
-        return Snapshot(self.edges.select("src", "dst"))
+        stored = Snapshot(self.between_nodes(self.contacts.select("src", "dst")))
+        return Counted(stored.rows, stored.n_rows)
 
     @cached_property
     def pairs(self) -> Snapshot:
@@ -100,16 +116,20 @@ class Graph:
         return rows
 
     def between_nodes(self, rows: DataFrame) -> DataFrame:
-        """Those of the contact-like ``rows`` whose ends are both nodes."""
+        """Those of ``rows``, whose ends are taken from the contacts, that join two nodes."""
         filled = rows.where("src IS NOT NULL AND dst IS NOT NULL")
-        return self.attach_both(filled, self.ids, "semi").select(rows.columns)
+        ids, n_ids, are_nodes = self._telling_ids
+        checked = self.attach_both(filled, ids, "semi" if are_nodes else "anti", n_ids)
+        return checked.select(rows.columns)
 
     def with_status(self, rows: DataFrame) -> DataFrame:
-        """Add ``status``: 'stored' for a row between two nodes, else what is wrong with it."""
-        checked = self.attach_both(rows, self.ids.withColumn("known", F.lit(True)), "left")
+        """Add ``status`` to such rows: 'stored' between two nodes, else what is wrong."""
+        ids, n_ids, are_nodes = self._telling_ids
+        checked = self.attach_both(rows, ids.withColumn("found", F.lit(True)), "left", n_ids)
+        src_known, dst_known = (F.isnotnull(f"{end}_found") == are_nodes for end in ("src", "dst"))
         status = (
             F.when(F.isnull("src") | F.isnull("dst"), NULL_END)
-            .when(F.col("src_known") & F.col("dst_known"), STORED)
+            .when(src_known & dst_known, STORED)
             .otherwise(UNKNOWN_END)
         )
         return checked.select(*rows.columns, status.alias("status"))
@@ -119,3 +139,27 @@ class Graph:
         names = [name for name in counts.columns if name != "node_id"]
         padded = counts.unionByName(self.ids, allowMissingColumns=True)
         return padded.groupBy("node_id").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in names))
+
+    @cached_property
+    def _telling_ids(self) -> tuple[DataFrame, int, bool]:
+        """Ids by which to check ends, their number, and whether they are the nodes.
+
+        If the nodes are too many to broadcast, they are the ends that are no node instead. Those are
+        few as a rule, and finding them shuffles distinct ids where a join would shuffle every edge.
+        """
+        if fits_broadcast(self.ids, self.n_nodes):
+            return self.ids, self.n_nodes, True
+        ends = self.contacts.selectExpr("explode(array(src, dst)) AS node_id").dropna().distinct()
+        strangers = Snapshot(ends.join(self.ids, "node_id", "anti"))
+        return strangers.rows, strangers.n_rows, False
+
+
+class CheckedGraph(Graph):
+    """A graph whose contacts are stored rows known to join two nodes: not checked or copied again."""
+
+    @cached_property
+    def links(self) -> Counted:
+        return Counted(self.contacts.select("src", "dst"), self.contacts.count())
+
+    def between_nodes(self, rows: DataFrame) -> DataFrame:
+        return rows

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinwatch.graph.adjacency import STEPS_PER_CHECKPOINT, Adjacency, repeat
+from kinwatch.graph.adjacency import Adjacency, repeat
 from kinwatch.graph.model import Graph
 from kinwatch.sources.scratch import Snapshot
 
@@ -39,7 +39,7 @@ def ranking(
     """The ranks after a fixed number of iterations from 1, to be added to any table of nodes."""
     with _outgoing(graph) as links:
         walk = _Walk(links, F.lit(1.0), graph.n_nodes, reset)
-        return walk.scaled(walk.iterate(iterations))
+        return walk.scaled(walk.iterate(iterations, graph.checkpoint_interval))
 
 
 def pagerank(
@@ -55,7 +55,7 @@ def converged_pagerank(
     """Every node's ``pagerank``, each within the relative ``tolerance`` of its limit."""
     with _outgoing(graph) as links:
         walk = _Walk(links, F.lit(1.0), graph.n_nodes, reset)
-        return walk.scaled(walk.converge(tolerance)).add_to(graph.ids)
+        return walk.scaled(walk.converge(tolerance, graph.checkpoint_interval)).add_to(graph.ids)
 
 
 def personalized_pagerank(
@@ -65,7 +65,7 @@ def personalized_pagerank(
     marked = Snapshot(seeds.select("node_id", F.lit(True).alias("is_seed")))
     with _outgoing(graph, marked) as links:
         walk = _Walk(links, F.isnotnull("is_seed").cast("double"), marked.n_rows, reset)
-        ranks = walk.scaled(walk.iterate(iterations))
+        ranks = walk.scaled(walk.iterate(iterations, graph.checkpoint_interval))
     ranked = ranks.add_to(graph.ids.join(marked.rows, "node_id", "left"), "rank")
     return ranked.withColumn("is_seed", F.isnotnull("is_seed"))
 
@@ -94,18 +94,18 @@ class _Walk:
         self._receiver = F.expr("dst AS node_id")
         self._inflow = _inflow_from(self._rank)
 
-    def iterate(self, iterations: int) -> Snapshot:
+    def iterate(self, iterations: int, per_block: int) -> Snapshot:
         """The inflows after so many iterations from ranks equal to the weights."""
         if iterations < 1:
             raise ValueError("PageRank needs at least one iteration.")
-        saved = _save(self._from_ranks(self._weight, min(iterations, STEPS_PER_CHECKPOINT)))
-        for done in range(STEPS_PER_CHECKPOINT, iterations, STEPS_PER_CHECKPOINT):
-            n_steps = min(STEPS_PER_CHECKPOINT, iterations - done)
+        saved = _save(self._from_ranks(self._weight, min(iterations, per_block)))
+        for done in range(per_block, iterations, per_block):
+            n_steps = min(per_block, iterations - done)
             previous, saved = saved, _save(repeat(self._step, saved.rows, n_steps))
             previous.discard()
         return saved
 
-    def converge(self, tolerance: float) -> Snapshot:
+    def converge(self, tolerance: float, per_block: int) -> Snapshot:
         """Inflows that put every rank within the relative ``tolerance`` of its limit.
 
         Ranks start at 0 and only grow. The limit is the first block's rank carried on for ever,
@@ -113,11 +113,11 @@ class _Walk:
         that growth is a small multiple of the first block's rank at every node, the same multiple
         bounds every node's relative error.
         """
-        first = self._from_ranks(self._reset * self._weight, STEPS_PER_CHECKPOINT - 1)
+        first = self._from_ranks(self._reset * self._weight, per_block - 1)
         saved = _save(first.withColumn("first_rank", self._rank))
         growth = (1 - self._reset) * F.expr("(inflow - earlier_inflow) / first_rank")
         while True:
-            later = repeat(self._step, saved.rows.select("node_id", "inflow"), STEPS_PER_CHECKPOINT)
+            later = repeat(self._step, saved.rows.select("node_id", "inflow"), per_block)
             earlier = saved.rows.selectExpr("node_id", "inflow AS earlier_inflow", "first_rank")
             compared = later.join(earlier.hint("shuffle_hash"), "node_id")
             previous, saved = saved, _save(compared, growth=F.zeroifnull(F.max(growth)))

@@ -8,6 +8,8 @@ from pathlib import Path
 
 from kinwatch.functions.features import PROFILE_WIDTH
 
+CHECKPOINT_INTERVAL = 10
+
 
 @dataclass(frozen=True)
 class SamplingSettings:
@@ -53,21 +55,30 @@ class TableNames:
     earlier_components: str = "earlier_components"
     merged: str = "merged_features"
     results: str = "results"
+    explanations: str = "explanations"
+    backtest: str = "backtest"
+    backtest_metrics: str = "backtest_metrics"
     rejected_archives: str = "rejected_archives"
+    rejected_backtest: str = "rejected_backtest"
     rejected_edges: str = "rejected_edges"
     rejected_examples: str = "rejected_examples"
     rejected_nodes: str = "rejected_nodes"
+    rejected_updates: str = "rejected_updates"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``root`` is a shared folder for the tables, and for outputs without a path of their own."""
+    """``root`` is a shared folder for the tables, and for outputs without a path of their own.
+
+    Iterative graph operators save their state after every ``checkpoint_interval`` steps.
+    """
 
     root: str
     database: str = "kinwatch"
     model_dir: str = ""
     metrics_file: str = ""
     report_dir: str = ""
+    checkpoint_interval: int = CHECKPOINT_INTERVAL
     tables: TableNames = field(default_factory=TableNames)
     sampling: SamplingSettings = field(default_factory=SamplingSettings)
     model: ModelSettings = field(default_factory=ModelSettings)

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from kinwatch.graph import pieces
+from kinwatch.graph import cores
 from kinwatch.graph.communities import communities
 from kinwatch.graph.components import connected_components
 from kinwatch.graph.cores import core_numbers
@@ -26,12 +26,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=[20, pieces.MAX_PIECE_ARCS], ids=["large_pieces", "small_pieces"])
-def piece_limit(request, monkeypatch):
-    """Under the low limit, the long chains and cycles of a test count as too large for a task."""
-    monkeypatch.setattr(pieces, "MAX_PIECE_ARCS", request.param)
-
-
 def shuffled(n_nodes):
     return random.Random(1).sample(range(n_nodes), n_nodes)
 
@@ -78,7 +72,7 @@ def test_converged_pagerank_waits_for_a_crowd_at_the_far_end_of_a_chain(spark):
     assert ranks == pytest.approx(brute_force.pagerank(ids, edges, 100), rel=1e-3)
 
 
-def test_nearest_source_along_a_long_chain_and_with_ties(split_spark, piece_limit):
+def test_nearest_source_along_a_long_chain_and_with_ties(split_spark):
     ids, edges = brute_force.random_graph(seed=3, n_nodes=200, n_edges=220)
     chain = shuffled(45)
     sources = [*ids[::25], chain[0]]
@@ -96,12 +90,23 @@ def test_nearest_source_thousands_of_steps_away(spark):
     assert_same_rows(found.collect(), brute_force.nearest_sources(chain, edges, sources))
 
 
+def test_nearest_source_around_rings_and_along_a_ladder(spark):
+    left, right = range(100, 114), range(200, 214)
+    rings = [[*range(first, first + size), first] for first, size in ((0, 7), (10, 8), (20, 16))]
+    paths = [*rings, left, right, [113, 30, 31, 32, 113], [213, 40, 41]]
+    edges = [pair for path in paths for pair in pairwise(path)] + list(zip(left, right, strict=True))
+    ids, sources = sorted({node for edge in edges for node in edge}), [13, 100, 200]
+    graph = make_graph(spark, ids, edges, dict.fromkeys(sources, 1))
+    found = nearest_source(graph, graph.nodes.where("label = 1"))
+    assert_same_rows(found.collect(), brute_force.nearest_sources(ids, edges, sources))
+
+
 def test_strong_components(spark, data_dir):
     expected = brute_force.strong_components(*read_graph_lists(data_dir))
     assert_same_rows(structure.strong_components(spark, data_dir).collect(), expected)
 
 
-def test_strong_components_of_a_long_cycle_and_of_circles_in_a_row(split_spark, piece_limit):
+def test_strong_components_of_a_long_cycle_and_of_circles_in_a_row(split_spark):
     cycle = shuffled(30)
     circles = [(base + i, base + (i + 1) % 3) for base in (130, 100, 120, 110) for i in range(3)]
     edges = [*pairwise([*cycle, cycle[0]]), *circles, *pairwise([cycle[4], 130, 100, 120, 110])]
@@ -110,7 +115,7 @@ def test_strong_components_of_a_long_cycle_and_of_circles_in_a_row(split_spark,
     assert_same_rows(found.collect(), brute_force.strong_components(ids, edges))
 
 
-def test_strong_components_with_long_detours_through_the_giant_circle(split_spark, piece_limit):
+def test_strong_components_with_long_detours_through_the_giant_circle(split_spark):
     ids, edges = brute_force.random_graph(seed=6, n_nodes=150, n_edges=600)
     for first, length in ((0, 16), (100, 17), (200, 45)):
         ids += range(first, first + length)
@@ -138,6 +143,19 @@ def test_core_numbers_of_a_long_chain_and_a_long_ladder(spark):
     assert_same_rows(found.collect(), brute_force.core_numbers(ids, edges))
 
 
+def test_settled_nodes_take_their_arcs_out_of_the_peeling(spark, monkeypatch):
+    peel_block, n_arcs = cores._peel_block, []
+
+    def counting_peel_block(adjacency, *arguments):
+        n_arcs.append(adjacency.arcs.count())
+        return peel_block(adjacency, *arguments)
+
+    monkeypatch.setattr(cores, "_peel_block", counting_peel_block)
+    edges = [pair for first in range(0, 600, 6) for pair in combinations(range(first, first + 6), 2)]
+    core_numbers(make_graph(spark, range(615), [*edges, *pairwise(range(599, 615))]))
+    assert len(n_arcs) == 2 and n_arcs[0] > 3000 and n_arcs[1] < 30
+
+
 def test_core_numbers(spark, data_dir):
     expected = brute_force.core_numbers(*read_graph_lists(data_dir))
     assert_same_rows(structure.core_numbers(spark, data_dir).collect(), expected)
@@ -185,11 +203,21 @@ def test_communities_are_well_formed(spark, data_dir):
         assert row.community_size == sizes[row.community]
 
 
+def best_merger_gain(ids, edges, community):
+    around = brute_force.neighbors(ids, edges)
+    ties = Counter((community[node], community[other]) for node in ids for other in around[node])
+    volume, n_ends = Counter(a for a, _ in ties.elements()), ties.total()
+    return max(
+        2 * (n - volume[a] * volume[b] / n_ends) / n_ends for (a, b), n in ties.items() if a != b
+    )
+
+
 def test_communities_are_modular_and_repeatable(spark, shuffling_spark, small_dir):
     ids, edges = read_graph_lists(small_dir)
     first = column_by_key(communities(make_graph(spark, ids, edges)), "community")
     again = communities(make_graph(shuffling_spark, ids[::-1], edges[::-1]))
     assert brute_force.modularity(ids, edges, first) > 0.7
+    assert best_merger_gain(ids, edges, first) <= 1e-3
     assert column_by_key(again, "community") == first
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kinwatch.graph import components, pieces
+from kinwatch.graph import components
 from kinwatch.graph.adjacency import Adjacency
 from kinwatch.graph.features import graph_features, merged_features
 from kinwatch.graph.model import Graph
@@ -105,17 +105,13 @@ def test_a_hot_key_is_not_copied_more_often_than_the_shuffle_can_use(shuffling_s
     assert HotKeys.find(rows, "key", rows_per_salt=10).salts == {7: 12}
 
 
-def test_small_pieces_stay_whole_and_large_ones_stay_out_of_tasks(shuffling_spark, monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_PIECE_ARCS", 1000)
-    arcs = shuffling_spark.range(1, 150_001).selectExpr(
-        "id AS src", "CASE WHEN id <= 50000 THEN 1 WHEN id % 10 = 0 THEN 0 ELSE id + 1 END AS dst"
-    )
-    cut = pieces.cut_into_pieces(scratch.Snapshot(arcs), shared=0)
-    assert cut.n_large == 50_000
-    assert cut.large.agg(F.count("*"), F.max("src")).first() == (50_000, 50_000)
-    chains = cut.small.groupBy(F.expr("(src - 1) DIV 10"), F.spark_partition_id()).count()
-    assert chains.agg(F.count("*"), F.min("count")).first() == (10_000, 10)
-    assert largest_partition(cut.small) < 60_000
+def test_edges_are_checked_without_shuffling_them(spark):
+    session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    contacts = session.range(5000).selectExpr("id AS src", "nullif(id + 3, 9) AS dst")
+    graph = Graph(session.range(5000).toDF("node_id"), contacts)
+    assert "Exchange hashpartitioning" not in plan_of(graph.edges)
+    statuses = dict(graph.with_status(contacts).groupBy("status").count().collect())
+    assert statuses == {"stored": graph.edges.count(), "null_end": 1, "unknown_end": 3}
 
 
 def test_the_draw_is_applied_before_the_masks_are_joined(shuffling_spark, small_dir):
@@ -230,9 +226,18 @@ def test_snapshots_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.rows.count() == 3
 
 
+def test_a_kept_snapshot_passes_to_the_enclosing_scope(spark):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as inner:
+            written = inner.keep(scratch.Snapshot(spark.range(3))).rows.inputFiles()[0]
+        assert files.exists(spark, written)
+    assert not files.exists(spark, written)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: None)
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": "file:/tables/"}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.shared_root(spark) == "file:/tables/scratch"
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(spark)
