@@ -1,9 +1,10 @@
 """Fraud rings: small, dense, fraud-rich groups that a large component hides.
 
-A gang whose members vouch for each other leaves triangles with at least two known frauds. The sides
-of such triangles are joined into groups, leaving out any side whose ends have little of their
-neighborhoods in common, such as the tie to a popular contact. Members without a fraud label come
-along with the triangles; they are the leads that the search is for.
+A gang whose members vouch for each other leaves triangles with at least two known frauds, and one
+that reuses its contacts leaves frauds with several contacts in common. The ties of both patterns are
+joined into groups, leaving out any tie whose ends have little of their neighborhoods in common, such
+as that to a popular contact. Members without a fraud label come along with the patterns; they are
+the leads that the search is for.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinwatch.functions.labels import has_verdict, is_fraud, is_normal
@@ -19,6 +20,7 @@ from kinwatch.graph.components import linked_groups
 from kinwatch.graph.model import Graph, both_ways
 from kinwatch.graph.neighborhoods import neighbor_counts
 from kinwatch.graph.triangles import triangles
+from kinwatch.operators.joins import lookup
 from kinwatch.operators.ordering import running_totals
 from kinwatch.session import concurrently
 from kinwatch.sources.scratch import Snapshot
@@ -29,7 +31,8 @@ class RingCriteria:
     """What counts as a ring.
 
     ``overlaps`` are rising demands on the cosine overlap of a side's two neighborhoods: a group
-    with more than ``max_members`` is split again under the next demand.
+    with more than ``max_members`` is split again under the next demand. One that yields no smaller
+    group that way is reported whole, as ``oversized``.
     """
 
     min_members: int = 3
@@ -41,21 +44,30 @@ class RingCriteria:
 
 
 def find_rings(graph: Graph, criteria: RingCriteria = RingCriteria()) -> DataFrame:
-    """One row per ring, with ``place`` 1 for the most suspect.
+    """One row per member of a ring, with the ring's figures and ``place`` 1 for the most suspect.
 
     ``score`` is the ring's density times the evidence that its labelled members are frauds more
-    often than labelled users at large: the log-likelihood ratio of the two binomial rates.
+    often than labelled users at large: the log-likelihood ratio of the two binomial rates. A member
+    ``is_lead`` if it has no verdict yet.
     """
     pairs = graph.pairs
     counts = Snapshot(neighbor_counts(graph)).rows
+
+    def suspect_groups() -> DataFrame:
+        sides = _triangle_sides(graph, counts).union(_shared_contact_sides(graph, counts))
+        return _groups(graph, Snapshot(sides), criteria)
+
     hosts, members, base_rate = concurrently(
         graph.spark,
         lambda: linked_groups(pairs.rows, pairs.n_rows),
-        lambda: _small_groups(graph, _suspect_sides(graph, counts), criteria),
+        suspect_groups,
         lambda: graph.nodes.where(has_verdict()).agg(F.avg("label")).first()[0],
     )
+    labels = graph.nodes.select("node_id", "label")
+    people = Snapshot(members.join(counts, "node_id").join(labels, "node_id"))
     rings = (
-        _describe(graph, members, counts)
+        _describe(graph, people.rows)
+        .withColumn("oversized", F.col("n_members") > criteria.max_members)
         .join(hosts.withColumnRenamed("node_id", "ring"), "ring")
         .withColumn("score", F.col("density") * _evidence(base_rate))
         .where(F.col("n_members") >= criteria.min_members)
@@ -66,10 +78,16 @@ def find_rings(graph: Graph, criteria: RingCriteria = RingCriteria()) -> DataFra
     )
     order = [F.round("score", 9).desc(), "ring"]
     ranked = running_totals(rings.withColumn("rings", F.lit(1)), [], order, ["rings"])
-    return ranked.select(F.col("running_rings").alias("place"), *rings.columns)
+    return lookup(people.rows, ranked, "ring", max_table_rows=people.n_rows).select(
+        F.col("running_rings").alias("place"),
+        "node_id",
+        "label",
+        (~has_verdict()).alias("is_lead"),
+        *rings.columns,
+    )
 
 
-def _suspect_sides(graph: Graph, counts: DataFrame) -> Snapshot:
+def _triangle_sides(graph: Graph, counts: DataFrame) -> DataFrame:
     """The sides of triangles with two or more frauds, with the ``overlap`` of their two ends.
 
     Each such side starts at a fraud next to another fraud, so all its triangles lie among those
@@ -92,35 +110,61 @@ def _suspect_sides(graph: Graph, counts: DataFrame) -> Snapshot:
     )
     overlap = "(n_common + 2) / sqrt((src_n_neighbors + 1D) * (dst_n_neighbors + 1D)) AS overlap"
     sized = graph.attach_both(shared.where("suspect"), counts)
-    return Snapshot(sized.selectExpr("src", "dst", overlap))
+    return sized.selectExpr("src", "dst", overlap)
+
+
+def _shared_contact_sides(graph: Graph, counts: DataFrame) -> DataFrame:
+    """The ties of two frauds to the contacts that they share, if those are several.
+
+    The ``overlap`` is that of the two frauds' neighborhoods, or the share of frauds around the
+    contact if that is less. Each fraud is paired only with the first fraud around a contact, so a
+    popular contact yields no more pairs than it has neighbors.
+    """
+    frauds = graph.nodes.where(is_fraud()).select("node_id")
+    arcs = Snapshot(graph.attach(both_ways(graph.pairs.rows), frauds, "src", "semi")).rows
+    around = arcs.groupBy(F.expr("dst AS node_id")).agg(
+        F.min("src").alias("first"), F.count("*").alias("n_frauds")
+    )
+    contacts = around.join(counts, "node_id").selectExpr(
+        "node_id", "first", "n_frauds / n_neighbors AS fraud_share"
+    )
+    wedges = graph.attach(arcs, contacts, "dst").where("src <> first")
+    wedges = wedges.selectExpr("src", "first AS dst", "dst AS contact", "fraud_share")
+    common = wedges.withColumn("n_common", F.count("*").over(Window.partitionBy("src", "dst")))
+    overlap = "least(fraud_share, n_common / sqrt(double(src_n_neighbors) * dst_n_neighbors))"
+    return graph.attach_both(common.where("n_common > 1"), counts).selectExpr(
+        "explode(array(src, dst)) AS fraud", "contact", overlap
+    )
 
 
-def _small_groups(graph: Graph, sides: Snapshot, criteria: RingCriteria) -> DataFrame:
-    """The members of each ``ring``: a group of suspect sides that is small or has broken up."""
+def _groups(graph: Graph, sides: Snapshot, criteria: RingCriteria) -> DataFrame:
+    """The members of each ``ring``: a group of suspect sides that is small or will not break up."""
     is_small = F.col("component_size") <= criteria.max_members
-    small, remaining = [], sides.rows
+    found, remaining, large = [], sides.rows, None
     for overlap in criteria.overlaps:
         groups = linked_groups(remaining.where(F.col("overlap") >= overlap), sides.n_rows)
         groups = Snapshot(groups, n_in_large=F.count_if(~is_small))
-        small.append(groups.rows.where(is_small).selectExpr("node_id", "component AS ring"))
+        if large is not None:
+            surviving = large.join(groups.rows, "node_id", "semi").select("component").distinct()
+            found.append(lookup(large, surviving, "component", "anti", max_table_rows=groups.n_rows))
+        found.append(groups.rows.where(is_small))
+        large = groups.rows.where(~is_small)
         if not groups.measures["n_in_large"]:
             break
-        remaining = graph.attach(sides.rows, groups.rows.where(~is_small), "src", "semi")
-    return reduce(DataFrame.union, small)
+        remaining = graph.attach(sides.rows, large, "src", "semi")
+    return reduce(DataFrame.unionByName, found, large).selectExpr("node_id", "component AS ring")
 
 
-def _describe(graph: Graph, members: DataFrame, counts: DataFrame) -> DataFrame:
-    """Size, density and label mix of each ring. Its lists hold at most ``max_members`` ids."""
+def _describe(graph: Graph, people: DataFrame) -> DataFrame:
+    """Size, density and label mix of each ring."""
+    members = people.select("node_id", "ring")
     inside = graph.attach_both(graph.pairs.rows, members).where("src_ring = dst_ring")
     ties = inside.groupBy(F.col("src_ring").alias("ring")).agg(F.count("*").alias("n_inner_ties"))
-    people = members.join(counts, "node_id").join(graph.nodes.select("node_id", "label"), "node_id")
     mix = people.groupBy("ring").agg(
         F.count("*").alias("n_members"),
         F.count_if(is_fraud()).alias("n_fraud"),
         F.count_if(is_normal()).alias("n_normal"),
         F.sum("n_neighbors").alias("n_ends"),
-        F.sort_array(F.collect_list("node_id")).alias("members"),
-        F.sort_array(F.collect_list(F.when(~has_verdict(), F.col("node_id")))).alias("leads"),
     )
     return mix.join(ties, "ring").selectExpr(
         "ring",
@@ -131,8 +175,6 @@ def _describe(graph: Graph, members: DataFrame, counts: DataFrame) -> DataFrame:
         "n_inner_ties",
         "n_ends - 2 * n_inner_ties AS n_outer_ties",
         "try_divide(2 * n_inner_ties, n_members * (n_members - 1)) AS density",
-        "members",
-        "leads",
     )
 
 

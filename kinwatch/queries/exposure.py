@@ -83,7 +83,7 @@ def fraud_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_ring_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small, dense, fraud-rich rings inside large components, ranked for investigators."""
+    """The members of dense, fraud-rich rings inside large components, ranked for investigators."""
     return rings.find_rings(read_graph(spark, data_dir))
 
 

@@ -1,7 +1,8 @@
 """The ring search finds planted gangs, and only those. All gangs here are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby, product
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,6 +12,47 @@ from tests import brute_force
 from tests.datasets import make_graph, read_graph_lists, read_rows
 
 
+def gathered(result):
+    """One object per ring, in the order of their places, with lists of members and leads."""
+    rings = []
+    for _, rows in groupby(sorted(result.collect()), lambda row: row.place):
+        rows = list(rows)
+        members, leads = [row.node_id for row in rows], [row.node_id for row in rows if row.is_lead]
+        rings.append(SimpleNamespace(**rows[0].asDict(), members=members, leads=leads))
+    return rings
+
+
+def rings_in_a_tree(spark, ties, frauds):
+    """The rings among ``ties``, whose first ends hang on a tree of 150 normal users."""
+    edges = [*ties, *((node, node // 2) for node in range(1, 150))]
+    edges += [(first, first // 1000) for first in {src // 1000 * 1000 for src, _ in ties}]
+    labels = dict.fromkeys(range(150), 0) | dict.fromkeys(frauds, 1)
+    ids = sorted({node for edge in edges for node in edge})
+    return gathered(find_rings(make_graph(spark, ids, edges, labels)))
+
+
+def test_a_gang_is_never_too_large_to_be_reported(spark):
+    gangs = [range(1000, 1200), range(2000, 2041), range(3000, 3040)]
+    ties = [pair for gang in gangs for pair in combinations(gang, 2)]
+    rings = rings_in_a_tree(spark, ties, [node for gang in gangs for node in gang])
+    assert [ring.members for ring in rings] == list(map(list, gangs))
+    assert [ring.oversized for ring in rings] == [True, True, False]
+
+
+def test_gangs_without_triangles_are_found_by_their_shared_contacts(spark):
+    sides = [(1000, 5, 5), (2000, 4, 3), (3000, 30, 30)]
+    ties = [
+        (first + a, first + n_naming + b)
+        for first, n_naming, n_named in sides
+        for a, b in product(range(n_naming), range(n_named))
+    ]
+    frauds = [*range(1000, 1010), *range(2000, 2004), *range(3000, 3060)]
+    large, plain, hidden = rings_in_a_tree(spark, ties, frauds)
+    assert (large.members, large.oversized) == (list(range(3000, 3060)), True)
+    assert (plain.members, plain.density) == (list(range(1000, 1010)), 25 / 45)
+    assert (hidden.members, hidden.leads) == (list(range(2000, 2007)), [2004, 2005, 2006])
+
+
 def test_planted_rings_are_found_and_ranked(spark):
     rng = random.Random(5)
     ids = list(range(400))
@@ -21,7 +63,7 @@ def test_planted_rings_are_found_and_ranked(spark):
     labels = dict.fromkeys([*range(300), *weak, *honest], 0)
     labels |= dict.fromkeys([17, 250, *strong[:6], *weak[:3], *apart], 1)
 
-    first, second = sorted(find_rings(make_graph(spark, ids, edges, labels)).collect())
+    first, second = gathered(find_rings(make_graph(spark, ids, edges, labels)))
 
     assert (first.place, first.members, first.leads) == (1, list(strong), list(strong[6:]))
     assert (second.place, second.members, second.leads) == (2, list(weak), [])
@@ -33,7 +75,7 @@ def test_an_oversized_group_is_split_at_its_weakest_ties(spark):
     left, right = range(8), range(8, 16)
     edges = [*combinations(left, 2), *combinations(right, 2), (0, 8), (0, 9), (0, 16), (16, 17)]
     graph = make_graph(spark, range(18), edges, dict.fromkeys(range(16), 1) | {16: 0, 17: 0})
-    rings = find_rings(graph, RingCriteria(max_members=10, min_component_size=1)).collect()
+    rings = gathered(find_rings(graph, RingCriteria(max_members=10, min_component_size=1)))
     assert sorted(ring.members for ring in rings) == [list(left), list(right)]
 
 
@@ -42,7 +84,7 @@ def test_rings_in_the_sample_tables_are_described_truly(spark, medium_dir):
     around = brute_force.neighbors(ids, edges)
     hosts = {node: (name, size) for node, name, size in brute_force.components(ids, edges)}
     labels = {node: label for node, _, label in read_rows(medium_dir, "user_nodes")}
-    rings = sorted(exposure.fraud_ring_search(spark, medium_dir).collect())
+    rings = gathered(exposure.fraud_ring_search(spark, medium_dir))
 
     assert len(rings) >= 10
     assert [ring.place for ring in rings] == list(range(1, len(rings) + 1))
