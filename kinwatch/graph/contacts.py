@@ -83,25 +83,34 @@ def mutual_contacts(graph: Graph) -> DataFrame:
 
 
 def naming_bursts(graph: Graph, n_days: int = 7) -> DataFrame:
-    """For each user who names contacts, the most namings within ``n_days`` days in a row.
+    """For each user who names others, the most different ones within ``n_days`` days in a row.
 
     Filling an account with contacts all at once is a sign of a made-up identity. ``burst_day`` is
-    the day on which the earliest such stretch begins. Edges without a day are left out.
+    the first day of naming with which such a stretch begins, and ``n_contacts`` counts the contacts
+    of all days. Loops and edges without a day are left out.
     """
-    daily = (
-        graph.edges.where("edge_timestamp IS NOT NULL")
-        .groupBy(F.expr("src AS node_id"), F.expr("bigint(edge_timestamp) AS day"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("own_period", F.floor(F.col("day") / n_days))
+    namings = (
+        graph.edges.where("edge_timestamp IS NOT NULL AND src <> dst")
+        .selectExpr("src AS node_id", "dst", "bigint(edge_timestamp) AS day")
+        .distinct()
+        .withColumn("before", F.lag("day").over(Window.partitionBy("node_id", "dst").orderBy("day")))
+    )
+    # A naming counts for the stretches that hold it but no earlier naming of the same contact.
+    starts = F.sequence(F.greatest(F.col("before") + 1, F.col("day") - n_days + 1), "day")
+    stretches = (
+        namings.withColumn("start", F.explode(starts))
+        .groupBy("node_id", "start")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("bool_or(day = start) AS begins_with_naming"),
+            F.expr("count_if(day = start AND before IS NULL) AS n_new"),
+        )
+        .where("begins_with_naming")
     )
-    # Each day is also copied to the period before its own, so no window sees more than two periods.
-    copies = daily.withColumn("period", F.expr("explode(array(own_period, own_period - 1))"))
-    stretch = Window.partitionBy("node_id", "period").orderBy("day").rangeBetween(0, n_days - 1)
-    bursts = copies.withColumn("size", F.sum("n").over(stretch)).where("period = own_period")
-    return bursts.groupBy("node_id").agg(
-        F.sum("n").alias("n_namings"),
+    return stretches.groupBy("node_id").agg(
+        F.sum("n_new").alias("n_contacts"),
         F.max("size").alias("burst_size"),
-        F.expr("int(min_by(day, struct(-size, day))) AS burst_day"),
+        F.expr("int(min_by(start, struct(-size, start))) AS burst_day"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinwatch.functions.features import PROFILE_WIDTH, has_usable_profile
-from kinwatch.operators.profiling import BLANK, feature_cuts
+from kinwatch.operators.profiling import BLANK
 
 # Added to both counts of each bin, so that a bin which one side lacks has a finite weight.
 _SMOOTHING = 0.5
@@ -17,22 +17,31 @@ def profile_drift(
 ) -> DataFrame:
     """Each feature's population stability index ``psi`` between two sets of usable profiles.
 
-    The bins end at the baseline's estimated quantiles, and blanks have a bin of their own. By
-    custom, below 0.1 is stable and above 0.25 calls for a new model. ``psi`` is null if there is
-    no current profile, and there are no rows without a baseline.
+    The bins end at the estimated quantiles of the baseline's filled values. Blanks, values below the
+    baseline's range and values above it have one more bin each. By custom, below 0.1 is stable and
+    above 0.25 calls for a new model. ``psi`` is null if there is no current profile, and there are
+    no rows without a baseline.
     """
-    cuts = feature_cuts(baseline, bins, width=width).groupBy("feature_index")
-    borders = cuts.agg(F.collect_list("cut_value").alias("borders"))
     profiles = baseline.selectExpr("features", "true AS is_old").union(
         current.selectExpr("features", "false AS is_old")
     )
     entries = profiles.where(has_usable_profile(width)).selectExpr(
         "is_old", "posexplode(features) AS (feature_index, value)"
     )
-    n_borders_below = " + ".join(f"int(value > borders[{cut}])" for cut in range(bins - 1))
+    filled = F.nullif(F.col("value"), F.lit(BLANK))
+    shares = [cut / bins for cut in range(1, bins)]
+    # One row per feature. Equal borders only leave bins between them that nothing falls into.
+    scales = entries.where("is_old").groupBy("feature_index").agg(
+        F.min(filled).alias("lowest"),
+        F.percentile_approx(filled, shares).alias("borders"),
+        F.max(filled).alias("highest"),
+    )
+    passed = [filled >= F.col("lowest"), filled > F.col("highest")]
+    passed += [filled > F.col("borders")[cut] for cut in range(bins - 1)]
+    n_passed = sum(F.zeroifnull(is_passed.cast("int")) for is_passed in passed)
     counted = (
-        entries.join(F.broadcast(borders), "feature_index")
-        .groupBy("feature_index", F.expr(f"if(value = {BLANK}, NULL, {n_borders_below}) AS bin"))
+        entries.join(F.broadcast(scales), "feature_index")
+        .groupBy("feature_index", F.when(F.isnotnull(filled), n_passed).alias("bin"))
         .agg(F.expr("count_if(is_old) AS n_old"), F.expr("count_if(NOT is_old) AS n_new"))
     )
     old, new = _smoothed_share("n_old"), _smoothed_share("n_new")

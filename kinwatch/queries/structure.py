@@ -95,7 +95,7 @@ def background_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most contacts that each user named within any seven days, and when."""
+    """The most different contacts that each user named within any seven days, and when."""
     return contacts.naming_bursts(read_graph(spark, data_dir))
 
 

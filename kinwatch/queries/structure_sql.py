@@ -92,16 +92,18 @@ JOIN (
 """
 
 CONTACT_BURSTS = f"""
-WITH {GRAPH}
-SELECT src AS node_id, count(*) OVER (PARTITION BY src) AS n_namings, burst_size,
-       edge_timestamp AS burst_day
-FROM (
-    SELECT *, count(*) OVER (
-        PARTITION BY src ORDER BY edge_timestamp::BIGINT RANGE BETWEEN CURRENT ROW AND 6 FOLLOWING
-    ) AS burst_size
-    FROM edges WHERE edge_timestamp IS NOT NULL
+WITH {GRAPH},
+namings AS (
+    SELECT DISTINCT src, dst, edge_timestamp AS day
+    FROM edges WHERE edge_timestamp IS NOT NULL AND src <> dst
 )
-QUALIFY row_number() OVER (PARTITION BY src ORDER BY burst_size DESC, edge_timestamp) = 1
+SELECT src AS node_id, n_contacts, burst_size, day AS burst_day
+FROM (
+    SELECT a.src, a.day, count(DISTINCT b.dst) AS burst_size
+    FROM (SELECT DISTINCT src, day FROM namings) a
+    JOIN namings b ON a.src = b.src AND b.day::BIGINT - a.day BETWEEN 0 AND 6 GROUP BY 1, 2
+) JOIN (SELECT src, count(DISTINCT dst) AS n_contacts FROM namings GROUP BY 1) USING (src)
+QUALIFY row_number() OVER (PARTITION BY src ORDER BY burst_size DESC, day) = 1
 """
 
 GRAPH_GROWTH = f"""

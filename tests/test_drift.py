@@ -10,9 +10,13 @@ from tests.datasets import write_tables
 
 
 def stability_index(old, new):
-    borders = np.quantile(old, np.arange(1, 10) / 10, method="inverted_cdf")
-    bins = [np.where(side == -1, 10, np.searchsorted(borders, side)) for side in (old, new)]
-    counts = np.array([np.bincount(side, minlength=11) for side in bins])
+    filled = old[old != -1]
+    borders = np.quantile(filled, np.arange(1, 11) / 10, method="inverted_cdf")
+    bins = [
+        np.select([side == -1, side < filled.min()], [11, 12], np.searchsorted(borders, side))
+        for side in (old, new)
+    ]
+    counts = np.array([np.bincount(side, minlength=13) for side in bins])
     smoothed = counts[:, counts.any(axis=0)] + 0.5
     before, after = smoothed / smoothed.sum(axis=1, keepdims=True)
     return ((after - before) * np.log(after / before)).sum()
@@ -38,6 +42,23 @@ def test_a_shift_and_a_field_gone_blank_stand_out(spark, tmp_path):
     assert (rows[8].baseline_blank_share, rows[8].current_blank_share) == (0.0, 0.6)
 
 
+def test_total_drift_worked_out_by_hand(spark, tmp_path):
+    # Feature 0 is 92 percent blank and its other values move by 100. Feature 1 falls from 4 to 0.
+    def profile(user, shift, constant):
+        return [float(user + shift if user < 80 else -1), constant, *[-1.0] * 15]
+
+    nodes = [(user, profile(user, 0, 4.0), 0) for user in range(1000)]
+    updates = [(user, user, profile(user, 100, 0.0), 0, None) for user in range(1000)]
+    data_dir = write_tables(tmp_path, user_nodes=nodes, node_updates=updates)
+
+    def term(n_old, n_new, n_bins):
+        return (n_new - n_old) / (1000 + n_bins / 2) * math.log((n_new + 0.5) / (n_old + 0.5))
+
+    moved, fallen = 10 * term(8, 0, 12) + term(0, 80, 12), 2 * term(0, 1000, 2)
+    found = [row.psi for row in sorted(deliveries.feature_drift(spark, data_dir).collect())]
+    assert found == pytest.approx([moved, fallen, *[0] * 15]) and min(moved, fallen) > 0.25
+
+
 def test_without_updates_there_is_no_index(spark, tmp_path):
     data_dir = write_tables(tmp_path, user_nodes=[(1, [0.5] * 17, 0)])
     assert [row.psi for row in deliveries.feature_drift(spark, data_dir).collect()] == [None] * 17
