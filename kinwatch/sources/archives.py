@@ -1,14 +1,16 @@
 """Raw exports: NumPy ``.npz`` archives that each hold one graph as parallel arrays.
 
-Tasks decode each archive once into blocks of a bounded number of nodes and edges. Summaries, nodes
+Tasks stream each archive into blocks of a bounded number of nodes and edges. Summaries, nodes
 and edges are plain Spark views of those blocks, so a huge archive can be spread over many tasks
 from the first step after decompression.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from kinwatch.sources import npz
 
 # The decoder travels with its tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(npz)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUMMARY = (
     "archive_id bigint, file_name string, status string,"
@@ -31,6 +34,10 @@ EDGE_ARRAYS = (
     "src array<bigint>, dst array<bigint>, edge_type array<int>, edge_timestamp array<int>"
 )
 
+_BLOCKS_PER_RUN = 32
+_BATCH_BYTES = 2**22
+_BATCH_PARTS = 1_000
+
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``.npz`` files at or below ``path`` as archive rows, with ids made from their names."""
@@ -54,18 +61,19 @@ def unpack(
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+        pending, n_bytes = [], 0
         for batch in batches:
             for archive_id, file_name, content in zip(*batch.columns, strict=True):
-                status, decoded = npz.decode(content.as_py(), width)
-                source = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-                for block in npz.blocks(decoded, rows_per_block) if decoded else [{"first_row": 0}]:
-                    pending.append({**source, "status": status, **block})
-                    if len(pending) == 100:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending = []
+                status, export = npz.decode(content.as_py(), width)
+                source = [archive_id.as_py(), file_name.as_py(), status]
+                for blocks in _blocks(source, export, arrow_schema, rows_per_block):
+                    pending.append(blocks)
+                    n_bytes += blocks.nbytes
+                    if n_bytes >= _BATCH_BYTES or len(pending) >= _BATCH_PARTS:
+                        yield pa.concat_batches(pending)
+                        pending, n_bytes = [], 0
         if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+            yield pa.concat_batches(pending)
 
     return archives.select("archive_id", "file_name", "content").mapInArrow(decode, schema)
 
@@ -99,3 +107,32 @@ def _rows(blocks: DataFrame, number: str, arrays: list[str], carried: Sequence[s
     return blocks.select("archive_id", "first_row", entries, *carried).selectExpr(
         "archive_id", f"first_row + position AS {number}", "entry.*", *carried
     )
+
+
+def _blocks(
+    source: list, export: npz.Export | None, schema: pa.Schema, rows_per_block: int
+) -> Iterator[pa.RecordBatch]:
+    """One archive's blocks, a run of them at a time, with only the arrays that ``schema`` has."""
+    counts = [export.n_nodes, export.n_edges, int(export.is_listed.sum())] if export else [None] * 3
+    n_rows, per_run = max(*counts[:2], 1) if export else 1, _BLOCKS_PER_RUN * rows_per_block
+    arrays = [field for field in schema if pa.types.is_list(field.type)]
+    columns = [export.column(field.name, per_run) if export else iter(()) for field in arrays]
+    for first in range(0, n_rows, per_run):
+        starts = np.arange(first, min(first + per_run, n_rows), rows_per_block)
+        summary = [*([value] * len(starts) for value in (*source, *counts)), starts]
+        lists = [
+            _cut(next(column, np.empty((0, 1))), starts - first, field.type)
+            for column, field in zip(columns, arrays, strict=True)
+        ]
+        yield pa.record_batch([*summary, *lists], schema=schema)
+
+
+def _cut(values: np.ndarray, starts: np.ndarray, kind: pa.ListType) -> pa.ListArray:
+    """The rows of ``values`` as lists that begin at ``starts``, without an object per row."""
+    if pa.types.is_list(kind.value_type):
+        items = _cut(values.ravel(), np.arange(len(values)) * values.shape[1], kind.value_type)
+    else:
+        with np.errstate(over="ignore"):
+            items = values.real.astype(kind.value_type.to_pandas_dtype()).ravel()
+    offsets = np.append(np.minimum(starts, len(values)), len(values)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, items, kind)

@@ -5,6 +5,7 @@ The archives, including the deliberately damaged ones, are made up for these tes
 
 import io
 import math
+import tracemalloc
 import zipfile
 from collections import Counter
 
@@ -39,9 +40,9 @@ def export(n_nodes=12, n_edges=30, save=np.savez_compressed, **changes):
     return stream.getvalue()
 
 
-def with_member(name, content):
+def with_member(name, content, compression=zipfile.ZIP_STORED):
     stream = io.BytesIO(export(**{name: None}))
-    with zipfile.ZipFile(stream, "a") as archive:
+    with zipfile.ZipFile(stream, "a", compression) as archive:
         archive.writestr(f"{name}.npy", content)
     return stream.getvalue()
 
@@ -148,6 +149,16 @@ def test_the_first_fault_is_named(status, content):
     assert npz.decode(content, 17)[0] == status
 
 
+def test_members_that_inflate_hugely_need_little_memory():
+    junk = with_member("y", bytes(2**26), zipfile.ZIP_DEFLATED)
+    too_long = with_member("y", header_only((2**23,)) + bytes(2**26), zipfile.ZIP_DEFLATED)
+    tracemalloc.start()
+    statuses = [npz.decode(content, 17)[0] for content in (junk, too_long)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert statuses == ["unreadable", "bad_shape"] and peak < 2**25
+
+
 def test_validation_reports_every_archive(spark, archive_dir):
     nodes, edges = load_with_numpy(archive_dir)
     expected = []
