@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def n_bytes(spark: SparkSession, folders: list[str]) -> int:
+    """The size of all files in and below ``folders``."""
+    located = (locate(spark, folder) for folder in folders)
+    return sum(system.getContentSummary(path).getLength() for system, path in located)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{_MARKER}")
@@ -58,6 +64,16 @@ def write_parquet(
     return observation.get
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    system, hadoop_path = locate(spark, path)
+    stream = system.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Overwrite one small text file, creating its folder if need be."""
     system, hadoop_path = locate(spark, path)

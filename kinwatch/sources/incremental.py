@@ -1,4 +1,4 @@
-"""Tables that grow batch by batch, at a cost per batch that does not depend on the table's size."""
+"""Tables that grow batch by batch, at an average cost per batch that does not grow with them."""
 
 from __future__ import annotations
 
@@ -14,7 +14,11 @@ from kinwatch.sources import files
 
 
 class IncrementalTable:
-    """Parquet folders ``batch-<n>``, and ``base-<n>`` for everything that came before batch n.
+    """Parquet folders ``batch-<n>``, ``base-<n>`` and ``changes-<n>``.
+
+    A base holds everything that came before batch n, and changes hold what came between the base
+    and batch n. Now and then the batches are folded into the changes, which rewrites only keys that
+    batches have touched. The base is written anew only once the changes have half its size.
 
     ``merge`` reduces the rows of a key to one and must not care how they are grouped or ordered;
     without it the table only appends. Readers see finished folders only, and writing a batch again
@@ -30,14 +34,15 @@ class IncrementalTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         *,
         key: str | None = None,
-        batches_per_base: int = 32,
+        batches_per_fold: int = 32,
     ):
         self.spark = spark
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._key = key
-        self._batches_per_base = batches_per_base
+        self._batches_per_fold = batches_per_fold
+        self._own_folders: set[str] = set()
 
     def start_from(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Store the table's first state, one row per key, unless an earlier run has done so."""
@@ -47,42 +52,60 @@ class IncrementalTable:
     def add(self, rows: DataFrame, batch: int | None = None) -> int:
         """Store ``rows`` as the given batch, by default the next one; return their number."""
         numbers = self._numbers()
-        base = max(numbers["base"], default=0)
+        folded = max(numbers["base"] + numbers["changes"], default=0)
         if batch is None:
-            batch = max(base, max(numbers["batch"], default=-1) + 1)
-        if self._merge and batch - base >= self._batches_per_base:
-            self._write("base", batch, self.read(before=batch))
+            batch = max(folded, max(numbers["batch"], default=-1) + 1)
+        if self._merge and batch - folded >= self._batches_per_fold:
+            self._fold(batch)
         return self._write("batch", batch, rows)
 
     def parts(self, before: float = math.inf) -> DataFrame:
         """The stored rows, not merged, as they were before the given batch."""
-        base, batches = self._folders(before)
-        return self._scan(base + batches)
+        base, later = self._folders(before)
+        return self._scan(base + later)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table's content: now, or as it was before the given batch."""
-        base, batches = self._folders(before)
+        base, later = self._folders(before)
         if self._key and base:
-            old, new = self._scan(base), self._scan(batches)
+            old, new = self._scan(base), self._scan(later)
             if fits_broadcast(new.select(self._key), new.count()):
                 touched = F.broadcast(new.select(self._key))
                 merged = self._merge(old.join(touched, self._key, "semi").unionByName(new))
                 return merged.unionByName(old.join(touched, self._key, "anti"))
-        rows = self._scan(base + batches)
+        rows = self._scan(base + later)
         return self._merge(rows) if self._merge else rows
 
+    def _fold(self, batch: int) -> None:
+        """Fold what came before ``batch``, and remove what this object made and folded last time.
+
+        Waiting for one more fold leaves readers the time to finish.
+        """
+        base, later = self._folders(batch)
+        for folder in self._own_folders - {*base, *later}:
+            system, path = files.locate(self.spark, folder)
+            system.delete(path, True)
+            self._own_folders.remove(folder)
+        if 2 * files.n_bytes(self.spark, later) < files.n_bytes(self.spark, base):
+            self._write("changes", batch, self._merge(self._scan(later)))
+        else:
+            self._write("base", batch, self.read(before=batch))
+
     def _folders(self, before: float) -> tuple[list[str], list[str]]:
-        """The newest base, if there is one, and the batches that follow it."""
+        """The newest base, if there is one, and the changes and batches that follow it."""
         numbers = self._numbers()
         bases = sorted(n for n in numbers["base"] if n <= before)[-1:]
-        batches = [n for n in numbers["batch"] if max(bases, default=0) <= n < before]
-        return [self._path("base", n) for n in bases], [self._path("batch", n) for n in batches]
+        changes = sorted(n for n in numbers["changes"] if max(bases, default=0) < n <= before)[-1:]
+        batches = [n for n in numbers["batch"] if max(bases + changes, default=0) <= n < before]
+        later = [self._path("changes", n) for n in changes]
+        later += [self._path("batch", n) for n in batches]
+        return [self._path("base", n) for n in bases], later
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _numbers(self) -> dict[str, list[int]]:
-        numbers: dict[str, list[int]] = {"base": [], "batch": []}
+        numbers: dict[str, list[int]] = {"base": [], "changes": [], "batch": []}
         for name in files.complete_subfolders(self.spark, self.folder):
             kind, number = name.split("-")
             numbers[kind].append(int(number))
@@ -92,4 +115,9 @@ class IncrementalTable:
         return f"{self.folder}/{kind}-{number:08d}"
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> int:
-        return files.write_parquet(rows.to(self._schema), self._path(kind, number))["n_rows"]
+        folder = self._path(kind, number)
+        is_new = not files.exists(self.spark, folder)
+        n_rows = files.write_parquet(rows.to(self._schema), folder)["n_rows"]
+        if is_new and self._merge:
+            self._own_folders.add(folder)
+        return n_rows
