@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinwatch.operators.metrics import evaluate
 from kinwatch.operators.updates import known_users
-from kinwatch.plans import features, ingest, study, training
-from kinwatch.plans.upserts import NodeStore, ResultStore
+from kinwatch.plans import backtest, deliveries, ingest, study, training
+from kinwatch.plans.upserts import ResultStore
 from kinwatch.queries import deliveries, evaluation, exposure, modeling, preparation, structure
 from kinwatch.session import build_session
 from kinwatch.settings import Settings
@@ -20,7 +20,8 @@ from kinwatch.sources import tables
 from kinwatch.sources.archives import read_archive_files
 from kinwatch.sources.scratch import scratch_scope
 from kinwatch.sources.warehouse import Warehouse
-from kinwatch.streaming.edges import ActivityMonitor, ComponentTracker, DegreeTracker, EdgeIngest
+from kinwatch.streaming.edges import ActivityMonitor, ComponentTracker, DegreeTracker
+from kinwatch.streaming.retraining import ContactDelivery
 from kinwatch.streaming.scores import RunMetricsTracker, UpdateScorer
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -57,12 +58,7 @@ def _import_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _import_archives(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Import .npz files where they lie, or stage the archive table and import all staged ones."""
-    if args.files:
-        raw = read_archive_files(warehouse.spark, args.files)
-    else:
-        delivered = tables.GRAPH_ARCHIVES.read(warehouse.spark, args.data)
-        raw = ingest.stage_archives(warehouse, delivered)
-    ingest.import_archives(warehouse, raw)
+    ingest.import_archives(warehouse, _raw_archives(warehouse, args))
 
 
 def _job(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -76,8 +72,11 @@ def _analysis(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _study(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Import the delivered tables, then run the whole analysis."""
-    study.run_study(warehouse, *_graph_tables(warehouse, args.data))
+    """Import the delivered tables or archives, then run the whole analysis."""
+    if args.files or args.archives:
+        study.run_archive_study(warehouse, _raw_archives(warehouse, args))
+    else:
+        study.run_study(warehouse, *_graph_tables(warehouse, args.data))
     study.analysis_summary(warehouse).show(vertical=True)
 
 
@@ -99,25 +98,37 @@ def _score(warehouse: Warehouse, args: argparse.Namespace) -> None:
     training.score_users(warehouse)
 
 
+def _explain(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Save how much each input raised or lowered every user's score under the saved model."""
+    training.explain_scores(warehouse)
+
+
+def _backtest(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Train on the graph and verdicts of an earlier day; show the metrics on the later verdicts."""
+    backtest.run_backtest(warehouse, tables.VERDICT_DAYS.read(warehouse.spark, args.data))
+    warehouse.read(warehouse.names.backtest_metrics).show()
+
+
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Add delivered users and contacts to the stored graph and renew its features."""
+    """Bring delivered users and contacts into the stored graph and renew its features."""
     updates = tables.NODE_UPDATES.read(warehouse.spark, args.data)
     feed = tables.EDGE_FEED.read(warehouse.spark, args.data)
-    features.refresh_graph_features(warehouse, updates, feed)
+    deliveries.refresh_graph_features(warehouse, updates, feed)
 
 
 def _upsert(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge delivered user updates, or model scores, into their stored table."""
-    spark, folder = warehouse.spark, f"{warehouse.settings.root}/current"
+    """Merge delivered user updates into the node table, or model scores into current_results."""
+    spark = warehouse.spark
     if args.name == "nodes":
-        store = NodeStore(tables.USER_NODES.read(spark, args.data), folder)
-        store.merge(tables.NODE_UPDATES.read(spark, args.data))
+        deliveries.apply_updates(warehouse, tables.NODE_UPDATES.read(spark, args.data))
     else:
-        ResultStore(spark, folder).merge(tables.MODEL_SCORES.read(spark, args.data))
+        store = ResultStore(spark, f"{warehouse.settings.root}/current")
+        store.merge(tables.MODEL_SCORES.read(spark, args.data))
+        warehouse.overwrite("current_results", store.read())
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a streaming job until it has caught up, or for good with --every."""
+    """Stream contacts into the edge table, or keep the table current_NAME up to date."""
     spark, folder = warehouse.spark, f"{warehouse.settings.root}/streams/{args.name}"
 
     def read(table: tables.InputTable) -> DataFrame:
@@ -127,15 +138,24 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         return known_users(read(tables.USER_NODES), read(tables.NODE_UPDATES))
 
     job = {
-        "edges": lambda: EdgeIngest(users(), folder),
+        "edges": lambda: ContactDelivery(warehouse),
         "degrees": lambda: DegreeTracker(users(), read(tables.CONTACT_EDGES), folder),
         "components": lambda: ComponentTracker(users(), read(tables.CONTACT_EDGES), folder),
         "activity": lambda: ActivityMonitor(spark, folder),
         "metrics": lambda: RunMetricsTracker(spark, folder),
         "scores": lambda: UpdateScorer(warehouse, folder),
     }[args.name]()
+
+    def publish(batch: int = 0) -> None:
+        if args.name != "edges" and batch % args.publish_every == 0:
+            warehouse.overwrite(f"current_{args.name}", job.read())
+
     source = _STREAM_SOURCES[args.name].stream(spark, args.data, args.files_per_batch)
-    job.start(source, args.every).awaitTermination()
+    if args.every:
+        job.start(source, args.every, publish).awaitTermination()
+    else:
+        job.catch_up(source)
+        publish()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +167,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _raw_archives(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.files:
+        return read_archive_files(warehouse.spark, args.files)
+    return ingest.stage_archives(warehouse, tables.GRAPH_ARCHIVES.read(warehouse.spark, args.data))
+
+
 def _graph_tables(warehouse: Warehouse, data_dir: str) -> list[DataFrame]:
     needed = [tables.USER_NODES, tables.CONTACT_EDGES]
     if warehouse.settings.sampling.enabled:
@@ -170,24 +196,32 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--data", required=True, help="folder with the input tables")
         return sub
 
+    def command_on_files(name: str, run: Callable) -> argparse.ArgumentParser:
+        sub = command(name, run, data=False)
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--files", help="an .npz file, or a folder of them")
+        source.add_argument("--data", help="folder with the input tables")
+        return sub
+
     command("import-tables", _import_tables)
-    sub = command("import-archives", _import_archives, data=False)
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help="an .npz file, or a folder of them")
-    source.add_argument("--data", help="folder with the input tables")
+    command_on_files("import-archives", _import_archives)
     command("job", _job, data=False).add_argument("name", choices=study.ANALYSIS_JOBS)
     sub = command("analysis", _analysis, data=False)
     sub.add_argument("--start-at", choices=study.ANALYSIS_JOBS, default="graph")
-    command("study", _study)
+    sub = command_on_files("study", _study)
+    sub.add_argument("--archives", action="store_true", help="use the data folder's archive table")
     command("train-on-masks", _train_on_masks)
     command("tune", _tune)
     sub = command("score", _score, data=False)
     sub.add_argument("--refit", action="store_true", help="first fit the model on all examples")
+    command("explain", _explain, data=False)
+    command("backtest", _backtest)
     command("refresh", _refresh)
     command("upsert", _upsert).add_argument("name", choices=["nodes", "results"])
     sub = command("stream", _stream)
     sub.add_argument("name", choices=_STREAM_SOURCES)
-    sub.add_argument("--every", help="time between batches, such as '5 minutes'")
+    sub.add_argument("--every", help="run for good, with a batch every so often: '5 minutes'")
+    sub.add_argument("--publish-every", type=int, default=12, help="batches per catalog update")
     sub.add_argument("--files-per-batch", type=int)
     sub = command("query", _query, settings=False)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

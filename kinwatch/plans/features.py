@@ -1,38 +1,49 @@
-"""The graph job, the merge job, and the refresh that follows new deliveries."""
+"""The graph job and the merge job."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from kinwatch.graph.features import graph_features, merged_features
-from kinwatch.graph.model import Graph
-from kinwatch.operators.updates import latest_states
-from kinwatch.plans.ingest import is_renumbered, require_original_ids
+from kinwatch.graph.model import CheckedGraph, Graph
+from kinwatch.plans.ingest import is_imported, is_renumbered
+from kinwatch.sources.scratch import Snapshot, scratch_scope
 from kinwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def stored_graph(warehouse: Warehouse) -> Graph:
-    """The graph as the catalog holds it.
+def stored_graph(warehouse: Warehouse, only: Column | str = "true") -> Graph:
+    """The graph as the catalog holds it, with ``only`` those contacts that meet a condition.
 
-    The contacts that the import set aside are considered again, since a delivery may have made
-    users of their unknown ends.
+    Imported edges are trusted. The contacts that were set aside are checked again, since a delivery
+    may have made users of their unknown ends.
     """
-    names = warehouse.names
-    contacts = warehouse.read(names.edges)
-    if warehouse.has(names.rejected_edges) and not is_renumbered(warehouse):
-        rejected = warehouse.read(names.rejected_edges).drop("status")
-        contacts = contacts.unionByName(rejected, allowMissingColumns=True)
-    return Graph(warehouse.read(names.nodes), contacts)
-
-
+    names, interval = warehouse.names, warehouse.settings.checkpoint_interval
+    nodes, edges = warehouse.read(names.nodes), warehouse.read(names.edges).where(only)
+    if not is_imported(warehouse):
+        return Graph(nodes, edges, interval)
+    if not is_renumbered(warehouse):
+        rejected = warehouse.read(names.rejected_edges).where(only).drop("status")
+        redeemed = Snapshot(Graph(nodes, rejected).edges)
+        edges = edges.unionByName(redeemed.rows, allowMissingColumns=True)
+    return CheckedGraph(nodes, edges, interval)
+
+
+@scratch_scope()
 def build_graph_features(warehouse: Warehouse) -> DataFrame:
     """Compute every user's component, PageRank and degrees; save and return the table."""
-    return _save_features(warehouse, stored_graph(warehouse))
+    return save_graph_features(warehouse, stored_graph(warehouse))
+
+
+def save_graph_features(warehouse: Warehouse, graph: Graph) -> DataFrame:
+    """Replace the saved graph feature table by that of ``graph``, and return it."""
+    log.info("The graph has %d nodes and %d edges.", graph.n_nodes, graph.links.n_rows)
+    with scratch_scope():
+        warehouse.overwrite(warehouse.names.graph_features, graph_features(graph))
+    return warehouse.read(warehouse.names.graph_features)
 
 
 def merge_features(warehouse: Warehouse) -> DataFrame:
@@ -41,47 +52,3 @@ def merge_features(warehouse: Warehouse) -> DataFrame:
     merged = merged_features(warehouse.read(names.nodes), warehouse.read(names.graph_features))
     log.info("Merged %d labelled users.", warehouse.overwrite(names.merged, merged))
     return warehouse.read(names.merged)
-
-
-def refresh_graph_features(warehouse: Warehouse, updates: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add new users and contacts to an unsampled stored graph and bring its features up to date.
-
-    Contacts are stored with their ``edge_id`` and count as edges once both ends are users. Returns
-    the feature table with each node's ``old_component`` from before the last refresh that changed
-    anything, null for new users. Deliveries that were applied before change nothing.
-    """
-    require_original_ids(warehouse)
-    names = warehouse.names
-    users = latest_states(updates).select(warehouse.read(names.nodes).columns)
-    n_contacts = warehouse.append_new(names.edges, feed.drop("logged_at").distinct(), "edge_id")
-    n_users = warehouse.append_new(names.nodes, users, "node_id")
-    log.info("Added %d users and %d contacts.", n_users, n_contacts)
-
-    graph = stored_graph(warehouse)
-    if not warehouse.has(names.graph_features):
-        # An earlier refresh stopped while it replaced the table; its old components are saved.
-        _save_features(warehouse, graph)
-    elif not _describes(warehouse.read(names.graph_features), graph):
-        earlier = warehouse.read(names.graph_features).select("node_id", "component")
-        warehouse.overwrite(names.earlier_components, earlier)
-        _save_features(warehouse, graph)
-
-    features = warehouse.read(names.graph_features)
-    refreshed = warehouse.has(names.earlier_components)
-    earlier = warehouse.read(names.earlier_components) if refreshed else features
-    old = earlier.selectExpr("node_id", "component AS old_component")
-    return features.join(old, "node_id", "left").select(
-        "node_id", "component", "old_component", "pagerank", "in_degree", "out_degree", "degree"
-    )
-
-
-def _describes(features: DataFrame, graph: Graph) -> bool:
-    """The stored graph only grows, so features of the same size are those of the same graph."""
-    n_nodes, n_edges = features.agg(F.count("*"), F.zeroifnull(F.sum("out_degree"))).first()
-    return (n_nodes, n_edges) == (graph.n_nodes, graph.links.n_rows)
-
-
-def _save_features(warehouse: Warehouse, graph: Graph) -> DataFrame:
-    log.info("The graph has %d nodes and %d edges.", graph.n_nodes, graph.links.n_rows)
-    warehouse.overwrite(warehouse.names.graph_features, graph_features(graph))
-    return warehouse.read(warehouse.names.graph_features)

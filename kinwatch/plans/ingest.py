@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +17,15 @@ from kinwatch.operators.joins import lookup
 from kinwatch.operators.ordering import running_totals
 from kinwatch.operators.sampling import renumber, stratified_draw, stratum, with_stratum
 from kinwatch.session import concurrently
-from kinwatch.sources import archives, npz
-from kinwatch.sources.scratch import Snapshot
+from kinwatch.sources import archives, files, npz
+from kinwatch.sources.scratch import Snapshot, scratch_scope
 from kinwatch.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
-from kinwatch.sources.warehouse import Warehouse
+from kinwatch.sources.warehouse import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
 
+_IMPORT_ID = "import-id.txt"
+
 
 @dataclass(frozen=True)
 class ImportCounts:
@@ -36,9 +39,10 @@ class ImportCounts:
 
 def stage_archives(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Copy the archives that the raw folder still lacks into it; return all that it holds."""
-    n_new = warehouse.append_new(warehouse.names.raw_archives, delivered, "archive_id")
+    table = warehouse.names.raw_archives
+    n_new = warehouse.append(table, warehouse.lacking(table, delivered, "archive_id"))
     log.info("Staged %d new archives.", n_new)
-    return warehouse.read(warehouse.names.raw_archives)
+    return warehouse.read(table)
 
 
 def import_archives(warehouse: Warehouse, raw: DataFrame) -> ImportCounts:
@@ -49,7 +53,8 @@ def import_archives(warehouse: Warehouse, raw: DataFrame) -> ImportCounts:
     """
     blocks = archives.unpack_evenly(raw, warehouse.settings.model.profile_width).persist()
     try:
-        return _import_blocks(warehouse, blocks)
+        with scratch_scope():
+            return _import_blocks(warehouse, blocks)
     finally:
         blocks.unpersist()
 
@@ -82,6 +87,7 @@ def _import_blocks(warehouse: Warehouse, blocks: DataFrame) -> ImportCounts:
     return _store(warehouse, nodes, edges, n_read, set_aside)
 
 
+@scratch_scope()
 def import_tables(
     warehouse: Warehouse, nodes: DataFrame, contacts: DataFrame, masks: DataFrame | None = None
 ) -> ImportCounts:
@@ -123,6 +129,7 @@ def _store(
 ) -> ImportCounts:
     """Overwrite the graph tables. Whatever else ``nodes`` tell about their origin is kept too."""
     names = warehouse.names
+    files.write_text(warehouse.spark, f"{warehouse.settings.root}/{_IMPORT_ID}", uuid.uuid4().hex)
     nodes_stored, edges_stored, *_ = concurrently(
         warehouse.spark,
         partial(warehouse.overwrite, names.nodes, nodes, NODE_SCHEMA),
@@ -135,10 +142,14 @@ def _store(
     return counts
 
 
+def is_imported(warehouse: Warehouse) -> bool:
+    """Whether an import wrote the graph, and so has checked the ends of its edges."""
+    return warehouse.has(warehouse.names.node_origins)
+
+
 def is_renumbered(warehouse: Warehouse) -> bool:
     """Whether the import gave the stored users new ids."""
-    table = warehouse.names.node_origins
-    origins = warehouse.read(table).columns if warehouse.has(table) else []
+    origins = warehouse.read(warehouse.names.node_origins).columns if is_imported(warehouse) else []
     return "old_id" in origins or "archive_id" in origins
 
 
@@ -148,6 +159,15 @@ def require_original_ids(warehouse: Warehouse) -> None:
         raise ValueError("Deliveries need a graph that was imported from tables, sampling off.")
 
 
+def deliveries_folder(warehouse: Warehouse) -> str:
+    """Where jobs remember the deliveries to the stored graph. Each import starts a new folder."""
+    require_original_ids(warehouse)
+    root = warehouse.settings.root
+    if not files.exists(warehouse.spark, f"{root}/{_IMPORT_ID}"):
+        raise MissingTableError(f"{root} holds no imported graph; run an import first.")
+    return f"{root}/deliveries/{files.read_text(warehouse.spark, f'{root}/{_IMPORT_ID}')}"
+
+
 def imported_nodes(warehouse: Warehouse) -> DataFrame:
     """The stored nodes, each with its origin and its degrees among the stored edges."""
     names = warehouse.names

@@ -8,13 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinwatch.functions.features import has_usable_profile
-from kinwatch.functions.labels import has_verdict
-from kinwatch.operators.splits import NO_SPLIT, TEST, TRAIN
 from kinwatch.plans.features import build_graph_features, merge_features
-from kinwatch.plans.ingest import import_tables
+from kinwatch.plans.ingest import import_archives, import_tables
 from kinwatch.plans.report import read_report, write_report
-from kinwatch.plans.training import read_metrics, train_model
+from kinwatch.plans.training import read_metrics, train_model, with_outcomes
 from kinwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,6 +46,17 @@ def run_study(
     return user_outcomes(warehouse)
 
 
+def run_archive_study(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Import the raw archives as configured and analyse them.
+
+    Returns each user's outcome, with the model's held-out ``auc`` from the saved metrics.
+    """
+    import_archives(warehouse, raw)
+    run_analysis(warehouse)
+    auc = F.lit(read_metrics(warehouse).first()["auc"]).cast("double")
+    return user_outcomes(warehouse).withColumn("auc", auc)
+
+
 def analysis_summary(warehouse: Warehouse) -> DataFrame:
     """One row of key figures, read from what the four jobs saved."""
     names = warehouse.names
@@ -73,12 +81,9 @@ def user_outcomes(warehouse: Warehouse) -> DataFrame:
     """Each stored user's origin, graph features, role in training and, if held out, score."""
     names = warehouse.names
     origins = warehouse.read(names.node_origins).drop("stratum")
-    is_example = has_verdict() & has_usable_profile(warehouse.settings.model.profile_width)
-    split = F.when(F.isnotnull("score"), TEST).when(is_example, TRAIN).otherwise(NO_SPLIT)
-    return (
-        origins.join(warehouse.read(names.nodes), "node_id")
-        .join(warehouse.read(names.graph_features), "node_id")
-        .join(warehouse.read(names.results).select("node_id", "score"), "node_id", "left")
-        .withColumn("split", split)
-        .select(*origins.columns, "label", "component", "pagerank", "degree", "split", "score")
+    users = origins.join(warehouse.read(names.nodes), "node_id").join(
+        warehouse.read(names.graph_features), "node_id"
+    )
+    return with_outcomes(warehouse, users).select(
+        *origins.columns, "label", "component", "pagerank", "degree", "split", "score"
     )

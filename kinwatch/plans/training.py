@@ -8,12 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kinwatch.functions.features import model_inputs
+from kinwatch.functions.features import has_usable_profile, model_inputs
+from kinwatch.functions.labels import has_verdict
 from kinwatch.graph.features import with_graph_features
-from kinwatch.operators import forest, metrics, selection
+from kinwatch.operators import explanations, forest, metrics, selection
 from kinwatch.operators.splits import NO_SPLIT, TEST, TRAIN, with_mask_split, with_random_split
 from kinwatch.session import concurrently
 from kinwatch.sources import files
+from kinwatch.sources.scratch import scratch_scope
 from kinwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,6 +55,7 @@ def load_model(warehouse: Warehouse) -> PipelineModel:
     return PipelineModel.load(warehouse.settings.model_path)
 
 
+@scratch_scope()
 def train_model(warehouse: Warehouse) -> DataFrame:
     """Fit the forest on a random part of the examples and evaluate it on the rest.
 
@@ -80,6 +83,14 @@ def train_model(warehouse: Warehouse) -> DataFrame:
     return roles.join(warehouse.read(warehouse.names.results).drop("label"), "node_id", "left")
 
 
+def with_outcomes(warehouse: Warehouse, users: DataFrame) -> DataFrame:
+    """Add each user's ``split`` in the last training and, if held out, the saved ``score``."""
+    is_example = has_verdict() & has_usable_profile(warehouse.settings.model.profile_width)
+    split = F.when(F.isnotnull("score"), TEST).when(is_example, TRAIN).otherwise(NO_SPLIT)
+    scores = warehouse.read(warehouse.names.results).select("node_id", "score")
+    return users.join(scores, "node_id", "left").select(*users.columns, split.alias("split"), "score")
+
+
 def train_on_masks(warehouse: Warehouse, masks: DataFrame) -> DataFrame:
     """Fit and save the forest on the predefined training list; score all listed examples."""
     examples = with_mask_split(load_examples(warehouse), masks).where(F.col("split") != NO_SPLIT)
@@ -104,12 +115,14 @@ def tune_model(warehouse: Warehouse, masks: DataFrame) -> DataFrame:
 
 def score_users(warehouse: Warehouse) -> DataFrame:
     """Score every user with the saved model; save and return the results table."""
-    names, width = warehouse.names, warehouse.settings.model.profile_width
-    nodes = warehouse.read(names.nodes)
-    n_rejected = warehouse.overwrite(names.rejected_nodes, forest.unusable(nodes, width))
-    log.info("Set aside %d users without %d finite features.", n_rejected, width)
-    inputs = with_graph_features(forest.usable(nodes, width), warehouse.read(names.graph_features))
-    return _save_results(warehouse, load_model(warehouse), inputs)
+    return _save_results(warehouse, load_model(warehouse), _scorable_users(warehouse))
+
+
+def explain_scores(warehouse: Warehouse) -> DataFrame:
+    """Give the reasons for every user's score under the saved model; save and return them."""
+    reasons = explanations.explain(warehouse.settings.model_path, _scorable_users(warehouse))
+    warehouse.overwrite(warehouse.names.explanations, reasons)
+    return warehouse.read(warehouse.names.explanations)
 
 
 def read_metrics(warehouse: Warehouse) -> DataFrame:
@@ -120,6 +133,15 @@ def read_metrics(warehouse: Warehouse) -> DataFrame:
     return lines.select(typed)
 
 
+def _scorable_users(warehouse: Warehouse) -> DataFrame:
+    """The users with a usable profile and their graph features. The others are set aside."""
+    names, width = warehouse.names, warehouse.settings.model.profile_width
+    nodes = warehouse.read(names.nodes)
+    n_rejected = warehouse.overwrite(names.rejected_nodes, forest.unusable(nodes, width))
+    log.info("Set aside %d users without %d finite features.", n_rejected, width)
+    return with_graph_features(forest.usable(nodes, width), warehouse.read(names.graph_features))
+
+
 def _save_results(warehouse: Warehouse, model: PipelineModel, inputs: DataFrame) -> DataFrame:
     scored = forest.with_scores(model, inputs).select("node_id", "label", "score", "prediction")
     warehouse.overwrite(warehouse.names.results, scored)

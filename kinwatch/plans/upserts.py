@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ class NodeStore:
     """A stored copy of the node table that follows the users' updates.
 
     Each row remembers the update that it came from, so a late older update cannot overwrite it.
+    The ``snapshot`` is asked for only when ``folder`` holds no copy yet.
     """
 
-    def __init__(self, snapshot: DataFrame, folder: str):
-        spark = snapshot.sparkSession
+    def __init__(self, spark: SparkSession, snapshot: Callable[[], DataFrame], folder: str):
         schema = f"{NODE_UPDATES.schema}, in_snapshot boolean"
         self.table = IncrementalTable(
             spark, f"{folder}/nodes", schema, _merge_states, key="node_id"
@@ -29,10 +30,8 @@ class NodeStore:
         self.rejected = IncrementalTable(
             spark, f"{folder}/rejected_updates", NODE_UPDATES.schema, _once_per_update
         )
-        untouched = snapshot.selectExpr(
-            "*", "NULL AS update_id", "NULL AS changed_at", "true AS in_snapshot"
-        )
-        self.table.start_from(lambda: untouched)
+        untouched = ["*", "NULL AS update_id", "NULL AS changed_at", "true AS in_snapshot"]
+        self.table.start_from(lambda: snapshot().selectExpr(untouched))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery. Updates that name no user are set aside."""

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinwatch.operators.drift import profile_drift
 from kinwatch.operators.updates import known_users, latest_states
-from kinwatch.plans import features, ingest, training
+from kinwatch.plans import deliveries, features, ingest, training
 from kinwatch.plans.upserts import NodeStore, ResultStore
 from kinwatch.queries.inputs import merged_warehouse, new_warehouse, read_graph
 from kinwatch.settings import SamplingSettings
 from kinwatch.sources.scratch import new_folder
 from kinwatch.sources.tables import CONTACT_EDGES, EDGE_FEED, MODEL_SCORES, NODE_UPDATES, USER_NODES
+from kinwatch.sources.warehouse import Warehouse
 from kinwatch.streaming.edges import ActivityMonitor, ComponentTracker, DegreeTracker, EdgeIngest
+from kinwatch.streaming.retraining import retrain
 from kinwatch.streaming.scores import RunMetricsTracker, UpdateScorer
 
 
@@ -24,7 +26,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table after merging in new users, changed profiles and new verdicts."""
-    store = NodeStore(USER_NODES.read(spark, data_dir), new_folder(spark, "users"))
+    store = NodeStore(spark, lambda: USER_NODES.read(spark, data_dir), new_folder(spark, "users"))
     store.merge(NODE_UPDATES.read(spark, data_dir))
     return store.read()
 
@@ -38,12 +40,16 @@ def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph feature table after new users and contacts, with each user's earlier component."""
-    warehouse = new_warehouse(spark, sampling=SamplingSettings(enabled=False))
-    graph = read_graph(spark, data_dir)
-    ingest.import_tables(warehouse, graph.nodes, graph.contacts)
+    warehouse = _imported(spark, data_dir)
     features.build_graph_features(warehouse)
     updates, feed = NODE_UPDATES.read(spark, data_dir), EDGE_FEED.read(spark, data_dir)
-    return features.refresh_graph_features(warehouse, updates, feed)
+    return deliveries.refresh_graph_features(warehouse, updates, feed)
+
+
+def retrain_on_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table after all deliveries, with held-out scores of a model refitted on it."""
+    updates, feed = NODE_UPDATES.read(spark, data_dir), EDGE_FEED.stream(spark, data_dir)
+    return retrain(_imported(spark, data_dir), updates, feed)
 
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +92,12 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(NODE_UPDATES.stream(spark, data_dir))
 
 
+def _imported(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = new_warehouse(spark, sampling=SamplingSettings(enabled=False))
+    graph = read_graph(spark, data_dir)
+    ingest.import_tables(warehouse, graph.nodes, graph.contacts)
+    return warehouse
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_users(USER_NODES.read(spark, data_dir), NODE_UPDATES.read(spark, data_dir))

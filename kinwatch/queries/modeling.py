@@ -9,11 +9,11 @@ from kinwatch.graph.features import graph_features, merged_features
 from kinwatch.graph.neighborhoods import EXPOSURE_INPUTS, exposure_features
 from kinwatch.operators import forest, profiling, selection
 from kinwatch.operators.splits import training_labels, with_mask_split
-from kinwatch.plans import features, report, study, training
+from kinwatch.plans import backtest, features, report, study, training
 from kinwatch.queries.inputs import graph_warehouse, merged_warehouse, new_warehouse, read_graph
-from kinwatch.settings import ModelSettings
+from kinwatch.settings import ModelSettings, SamplingSettings
 from kinwatch.sources.scratch import Snapshot
-from kinwatch.sources.tables import SPLIT_MASKS
+from kinwatch.sources.tables import GRAPH_ARCHIVES, SPLIT_MASKS, VERDICT_DAYS
 
 
 def build_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,19 @@ def score_all_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_users(warehouse)
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable user's score, and how much each of the model's inputs raised or lowered it."""
+    warehouse = merged_warehouse(spark, data_dir)
+    training.train_final_model(warehouse)
+    return training.explain_scores(warehouse)
+
+
+def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest: a forest fitted on the first 70 percent of the verdicts scores the later ones."""
+    verdict_days = VERDICT_DAYS.read(spark, data_dir)
+    return backtest.run_backtest(graph_warehouse(spark, data_dir), verdict_days)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of its inputs the forest relies on."""
     return forest.input_importances(spark, forest.fit_forest(_examples(spark, data_dir)))
@@ -117,6 +130,12 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.run_study(new_warehouse(spark), graph.nodes, graph.contacts, masks)
 
 
+def run_archive_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study on all sound raw archives; one row per imported user."""
+    warehouse = new_warehouse(spark, sampling=SamplingSettings(enabled=False))
+    return study.run_archive_study(warehouse, GRAPH_ARCHIVES.read(spark, data_dir))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = read_graph(spark, data_dir)
     return Snapshot(forest.usable(merged_features(graph.nodes, graph_features(graph)))).rows

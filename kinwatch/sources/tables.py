@@ -42,4 +42,5 @@ MODEL_SCORES = InputTable(
     "model_scores", "node_id bigint, run_id bigint, label int, prediction double, score double"
 )
 EDGE_FEED = InputTable("edge_feed", f"edge_id bigint, {EDGE_SCHEMA}, logged_at timestamp")
+VERDICT_DAYS = InputTable("verdict_days", "node_id bigint, verdict_day int")
 NODE_UPDATES = InputTable("node_updates", f"update_id bigint, {NODE_SCHEMA}, changed_at timestamp")

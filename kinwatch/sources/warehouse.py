@@ -59,22 +59,26 @@ class Warehouse:
         self.register(table, self.folder(table), rows.schema)
         return n_rows
 
-    def append_new(self, table: str, rows: DataFrame, key: str) -> int:
-        """Add those ``rows`` whose unique ``key`` the table lacks; return their number.
-
-        Rows that were stored without that column read it as null. Every attempt writes to a
+    def lacking(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Those ``rows`` whose unique ``key`` the table lacks, even if its last write stopped."""
+        if not files.exists(self.spark, self.folder(table)):
+            return rows
+        held = self._files(self.folder(table), rows.select(key).schema).dropna()
+        new = lookup(rows, held, key, "anti", max_table_rows=held.count(), hot_keys=HotKeys.none)
+        return new.select(rows.columns)
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows`` to the table; return their number.
+
+        Rows that were stored with fewer columns read the others as null. Every attempt writes to a
         subfolder of its own, so the leftovers of a killed one are never committed by the next.
         """
-        folder, schema = self.folder(table), rows.schema
-        if files.exists(self.spark, folder):
-            held = self._files(folder, schema).select(key).dropna()
-            n_held = held.count()
-            rows = lookup(rows, held, key, "anti", max_table_rows=n_held, hot_keys=HotKeys.none)
-        elif table in self._registered:
+        folder = self.folder(table)
+        if table in self._registered and not files.exists(self.spark, folder):
             raise MissingTableError(f"{table} is registered in place; import it to add rows.")
-        added = files.write_parquet(rows.select(schema.names), f"{folder}/added-{uuid.uuid4().hex}")
+        added = files.write_parquet(rows, f"{folder}/added-{uuid.uuid4().hex}")
         files.mark_complete(self.spark, folder)
-        self.register(table, folder, schema)
+        self.register(table, folder, rows.schema)
         return added["n_rows"]
 
     def register(self, table: str, location: str, schema: StructType) -> None:

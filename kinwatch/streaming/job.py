@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinwatch.session import child_session, move_to
 from kinwatch.sources.scratch import scratch_scope
 
-# A copy may arrive any time later, so messages are remembered for good: on disk, not on the heap.
+# A copy may arrive any time later, so message ids are remembered for good: on disk, not on the heap.
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,15 +24,11 @@ _DISK_BACKED_STATE = {
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """One row for each ``key``, in the batch that first brings it, however late its copies come.
 
-    ``dropDuplicates`` would send all copies to one task, whereas an aggregation combines them
-    before the shuffle. A key is new as long as all its rows carry the time of the same batch.
+    Only keys are remembered. Copies are first dropped per input partition, so that a flood of them
+    is shared by many tasks and at most one per partition reaches the task that owns the key.
     """
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    seen = timed.groupBy(*key).agg(
-        F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        *(F.first(name).alias(name) for name in stream.columns if name not in key),
-    )
-    return seen.where("is_new").select(stream.columns)
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
 class StreamJob(ABC):
@@ -58,14 +55,24 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's current result. It can be read while the stream runs."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        every: str | None = None,
+        after_batch: Callable[[int], object] = lambda batch: None,
+    ) -> StreamingQuery:
         """Follow ``stream`` with a batch ``every`` so often, or by default until it is drained."""
+
+        def store_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                self.store(rows, batch)
+                after_batch(batch)
+
         stream = move_to(child_session(self.spark, _DISK_BACKED_STATE), stream)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self._store_and_tidy)
-            .outputMode("update")
+            .writeStream.foreachBatch(store_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -75,7 +82,3 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then return the current result."""
         self.start(stream).awaitTermination()
         return self.read()
-
-    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
-        with scratch_scope():
-            self.store(rows, batch)

@@ -62,15 +62,21 @@ class RunMetricsTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "run_id bigint, tp bigint, fp bigint, fn bigint, tn bigint"
-        self.table = IncrementalTable(spark, f"{folder}/confusion", schema, self._add_up)
+        cells = ", ".join(f"{cell} bigint" for cell in CONFUSION_CELLS)
+        schema = f"run_id bigint, {cells}, accuracy double, f1 double"
+        self.table = IncrementalTable(spark, f"{folder}/metrics", schema, self._newest)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.add(confusion_counts(rows, ["run_id"]), batch)
+        added = confusion_counts(rows, ["run_id"])
+        both = added.union(self.table.read(before=batch).select(added.columns))
+        totals = both.groupBy("run_id").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
+        self.table.add(with_accuracy_and_f1(totals), batch)
 
     def read(self) -> DataFrame:
-        return with_accuracy_and_f1(self.table.read())
+        return self.table.read()
 
     @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("run_id").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
+    def _newest(stored: DataFrame) -> DataFrame:
+        """Counts only grow, so a run's newest row is the one with the most verdicts."""
+        newest = F.max_by(F.struct("*"), F.expr(" + ".join(CONFUSION_CELLS))).alias("newest")
+        return stored.groupBy("run_id").agg(newest).select("newest.*")

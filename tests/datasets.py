@@ -36,6 +36,7 @@ SCHEMAS = {
     ],
     "edge_feed": [("edge_id", pa.int64()), *_EDGE, ("logged_at", _INSTANT)],
     "node_updates": [("update_id", pa.int64()), *_NODE, ("changed_at", _INSTANT)],
+    "verdict_days": [("node_id", pa.int64()), ("verdict_day", pa.int32())],
 }
 
 

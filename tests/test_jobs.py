@@ -9,17 +9,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kinwatch import cli
-from kinwatch.plans import features, ingest, study
+from kinwatch.graph import pagerank
+from kinwatch.plans import deliveries, features, ingest, study
 from kinwatch.plans.upserts import NodeStore, ResultStore
 from kinwatch.queries import deliveries_sql, modeling, modeling_sql
-from kinwatch.queries.inputs import read_graph
+from kinwatch.queries.inputs import graph_warehouse, read_graph
 from kinwatch.settings import ModelSettings, SamplingSettings, Settings
 from kinwatch.sources.tables import EDGE_FEED, MODEL_SCORES, NODE_UPDATES, SPLIT_MASKS, USER_NODES
 from kinwatch.sources.warehouse import MissingTableError, Warehouse
 from kinwatch.streaming.scores import UpdateScorer
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, by_key
-from tests.datasets import read_graph_lists, read_rows
+from tests.datasets import read_graph_lists, read_rows, write_tables
 
 WHOLE = {"sampling": SamplingSettings(enabled=False), "model": ModelSettings(5, 3)}
 
@@ -45,6 +46,24 @@ def test_stored_and_rejected_edges_are_the_input(spark, odd_dir, open_warehouse)
     assert spark.catalog.getTable(warehouse.full_name("edges")).tableType == "EXTERNAL"
 
 
+def test_imported_edges_are_not_checked_again(shuffling_spark, odd_dir, open_warehouse):
+    graph = read_graph(shuffling_spark, odd_dir)
+    warehouse = Warehouse(shuffling_spark, open_warehouse(**WHOLE).settings)
+    counts = ingest.import_tables(warehouse, graph.nodes, graph.contacts)
+    links = features.stored_graph(warehouse).links
+    plan = links.rows._jdf.queryExecution().executedPlan().toString()
+    assert ".edges[" in plan and "Join" not in plan and "Exchange" not in plan
+    assert links.n_rows == counts.edges_stored == len(read_graph_lists(odd_dir)[1])
+
+
+def test_the_checkpoint_interval_is_a_setting(spark, odd_dir, monkeypatch):
+    save, saved = pagerank._save, []
+    monkeypatch.setattr(pagerank, "_save", lambda rows: saved.append(rows) or save(rows))
+    found = features.build_graph_features(graph_warehouse(spark, odd_dir, checkpoint_interval=4))
+    assert_matches_sql(found, modeling_sql.GRAPH_FEATURES, odd_dir)
+    assert len(saved) == 3
+
+
 def test_analysis_resumes_from_the_saved_tables(spark, odd_dir, open_warehouse):
     graph, warehouse = read_graph(spark, odd_dir), open_warehouse(**WHOLE)
     ingest.import_tables(warehouse, graph.nodes, graph.contacts)
@@ -84,11 +103,12 @@ def test_refresh_survives_a_stop_and_a_repeat(spark, odd_dir, open_warehouse):
     graph, warehouse = read_graph(spark, odd_dir), open_warehouse(**WHOLE)
     ingest.import_tables(warehouse, graph.nodes, graph.contacts)
     features.build_graph_features(warehouse)
-    deliveries = NODE_UPDATES.read(spark, odd_dir), EDGE_FEED.read(spark, odd_dir)
-    features.refresh_graph_features(warehouse, *deliveries)
+    delivered = NODE_UPDATES.read(spark, odd_dir), EDGE_FEED.read(spark, odd_dir)
+    deliveries.refresh_graph_features(warehouse, *delivered)
+    stop_while_overwriting(warehouse, "nodes")
     stop_while_overwriting(warehouse, "graph_features")
     for _ in range(2):
-        refreshed = features.refresh_graph_features(open_warehouse(**WHOLE), *deliveries)
+        refreshed = deliveries.refresh_graph_features(open_warehouse(**WHOLE), *delivered)
         assert_matches_sql(refreshed, deliveries_sql.REFRESHED_GRAPH_FEATURES, odd_dir)
 
     warehouse = open_warehouse(**WHOLE)
@@ -100,9 +120,9 @@ def test_refresh_survives_a_stop_and_a_repeat(spark, odd_dir, open_warehouse):
 def test_deliveries_are_refused_for_a_renumbered_graph(spark, odd_dir, open_warehouse, tmp_path):
     graph, warehouse = read_graph(spark, odd_dir), open_warehouse()
     ingest.import_tables(warehouse, graph.nodes, graph.contacts, SPLIT_MASKS.read(spark, odd_dir))
-    deliveries = NODE_UPDATES.read(spark, odd_dir), EDGE_FEED.read(spark, odd_dir)
+    delivered = NODE_UPDATES.read(spark, odd_dir), EDGE_FEED.read(spark, odd_dir)
     with pytest.raises(ValueError, match="sampling off"):
-        features.refresh_graph_features(warehouse, *deliveries)
+        deliveries.refresh_graph_features(warehouse, *delivered)
     with pytest.raises(ValueError, match="sampling off"):
         UpdateScorer(warehouse, str(tmp_path / "scores"))
 
@@ -110,7 +130,7 @@ def test_deliveries_are_refused_for_a_renumbered_graph(spark, odd_dir, open_ware
 def test_node_updates_in_any_order_give_the_same_table(spark, odd_dir, tmp_path):
     updates = NODE_UPDATES.read(spark, odd_dir)
     for delivery in ("update_id > 30", "update_id <= 30", "changed_at IS NULL", "update_id > 20"):
-        store = NodeStore(USER_NODES.read(spark, odd_dir), str(tmp_path))
+        store = NodeStore(spark, lambda: USER_NODES.read(spark, odd_dir), str(tmp_path))
         store.merge(updates.where(delivery))
     assert_matches_sql(store.read(), deliveries_sql.UPDATED_NODES, odd_dir)
     nameless = {row[0] for row in read_rows(odd_dir, "node_updates") if row[1] is None}
@@ -170,3 +190,27 @@ def test_the_command_line_runs_a_configured_study(spark, small_dir, tmp_path, ca
     assert spark.read.parquet(f"{tmp_path}/figures/degrees").count() == 3 * 7
     assert 580 < spark.table("from_cli.verdicts").count() <= 600
     assert spark.read.parquet(f"{tmp_path}/weights").count() == 2
+
+
+def test_an_upserted_verdict_and_a_streamed_contact_reach_the_merged_table(spark, tmp_path):
+    profile = [0.5] * 17
+    data_dir = write_tables(
+        tmp_path / "delivered",
+        user_nodes=[(1, profile, 0), (2, profile, -1), (3, profile, 1)],
+        contact_edges=[(1, 4, 0, 1)],
+        node_updates=[(1, 2, profile, 1, None), (2, 3, profile, -1, None), (3, 4, None, 0, None)],
+        edge_feed=[(1, 2, 1, 0, 731, None)] * 2 + [(2, 2, 99, 0, 731, None)],
+        model_scores=[(1, 7, 0, 0.0, 0.1), (2, 7, 1, 0.0, 0.2)],
+    )
+    (tmp_path / "settings.toml").write_text(
+        f'root = "{tmp_path}/tables"\ndatabase = "delivered"\n[sampling]\nenabled = false\n'
+    )
+    settings = ["--settings", str(tmp_path / "settings.toml")]
+    for command in ("import-tables", "stream edges", "upsert nodes", "stream metrics"):
+        cli.main([*command.split(), *settings, "--data", data_dir])
+    cli.main(["job", "graph", *settings])
+    cli.main(["job", "merge", *settings])
+
+    merged = spark.table("delivered.merged_features").select("node_id", "label", "component", "degree")
+    assert_same_rows(merged.collect(), [(1, 0, 1, 2), (2, 1, 1, 1), (4, 0, 1, 1)])
+    assert_same_rows(spark.table("delivered.current_metrics").collect(), [(7, 0, 0, 1, 1, 0.5, 1 / 3)])

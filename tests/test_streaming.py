@@ -104,27 +104,50 @@ def test_scoring(spark, run_with_a_crash, odd_dir):
     assert_same_rows(job.read().collect(), expected.select(job.read().columns).collect())
     assert job.rejected.read().count() == updates.count() - len(scorable)
 
+    for operator in (0, 1):
+        state = spark.read.load(f"{job.folder}/checkpoint", "statestore", operatorId=operator)
+        assert "update_id" in state.schema.simpleString()
+        assert "features" not in state.schema.simpleString()
 
-def test_a_flood_of_copies_is_combined_before_the_shuffle(spark, tmp_path):
+
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(spark, tmp_path):
     logged_at = datetime(2024, 1, 5, tzinfo=UTC)
     feed = [(7, 7, 2, 0, 731, logged_at)] * 30_000 + [(8, 7, 3, 0, 700, logged_at)]
     job = ActivityMonitor(spark, str(tmp_path / "job"))
     query = job.start(EDGE_FEED.stream(spark, write_tables(tmp_path, edge_feed=feed)))
     query.awaitTermination()
     assert_same_rows(job.read().collect(), [(logged_at.date(), 0, 2, 1, 700)])
-    assert "partial_min" in query._jsq.explainInternal(False).rpartition("Exchange")[2]
+    first_shuffle = query._jsq.explainInternal(False).rpartition("Exchange")[2].splitlines()[0]
+    assert "_salt" in first_shuffle
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_small_batches_leave_a_large_base_alone_and_old_folders_go(spark, tmp_path):
+    def open_table():
+        schema = "id bigint, n bigint"
+        return IncrementalTable(spark, str(tmp_path), schema, add_up, key="id", batches_per_fold=2)
+
+    one = spark.range(1, numPartitions=1).withColumn("n", F.lit(1))
+    earlier_run, table = open_table(), open_table()
+    earlier_run.start_from(lambda: spark.range(50_000).withColumn("n", F.lit(1)))
+    earlier_run.add(one)
+    for _ in range(6):
+        table.add(one)
+    assert table.read().agg(F.count("*"), F.max("n")).first() == (50_000, 8)
+    left = sorted(path.name.replace("-0000000", " ") for path in tmp_path.iterdir())
+    assert left == ["base 0", *(f"batch {n}" for n in (0, 4, 5, 6)), "changes 4", "changes 6"]
 
 
 @pytest.mark.parametrize("key", [None, "id"])
 def test_compaction_and_replays_keep_the_totals(spark, tmp_path, key):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
     def ones(n_rows):
         return spark.range(n_rows).withColumn("n", F.lit(1))
 
     schema = "id bigint, n bigint"
-    table = IncrementalTable(spark, str(tmp_path), schema, add_up, key=key, batches_per_base=2)
+    table = IncrementalTable(spark, str(tmp_path), schema, add_up, key=key, batches_per_fold=2)
     assert table.read().collect() == []
     table.start_from(lambda: ones(1))
     for batch in (0, 1, 2, 2, 3, 4, 4):
