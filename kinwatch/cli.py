@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinwatch.operators.metrics import evaluate
 from kinwatch.operators.updates import known_users
-from kinwatch.plans import backtest, deliveries, ingest, study, training
+from kinwatch.plans import backtest, ingest, study, training
+from kinwatch.plans.deliveries import apply_updates, refresh_graph_features
 from kinwatch.plans.upserts import ResultStore
 from kinwatch.queries import deliveries, evaluation, exposure, modeling, preparation, structure
 from kinwatch.session import build_session
@@ -113,14 +114,14 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bring delivered users and contacts into the stored graph and renew its features."""
     updates = tables.NODE_UPDATES.read(warehouse.spark, args.data)
     feed = tables.EDGE_FEED.read(warehouse.spark, args.data)
-    deliveries.refresh_graph_features(warehouse, updates, feed)
+    refresh_graph_features(warehouse, updates, feed)
 
 
 def _upsert(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge delivered user updates into the node table, or model scores into current_results."""
     spark = warehouse.spark
     if args.name == "nodes":
-        deliveries.apply_updates(warehouse, tables.NODE_UPDATES.read(spark, args.data))
+        apply_updates(warehouse, tables.NODE_UPDATES.read(spark, args.data))
     else:
         store = ResultStore(spark, f"{warehouse.settings.root}/current")
         store.merge(tables.MODEL_SCORES.read(spark, args.data))
@@ -222,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=_STREAM_SOURCES)
     sub.add_argument("--every", help="run for good, with a batch every so often: '5 minutes'")
     sub.add_argument("--publish-every", type=int, default=12, help="batches per catalog update")
-    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--files-per-batch", type=int, default=tables.FILES_PER_BATCH)
     sub = command("query", _query, settings=False)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())

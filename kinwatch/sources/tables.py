@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 NODE_SCHEMA = "node_id bigint, features array<float>, label int"
 EDGE_SCHEMA = "src bigint, dst bigint, edge_type int, edge_timestamp int"
 
+# A stream works off a backlog in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 256
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -24,12 +27,10 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+        self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The table as a stream: the files present now, then those added later."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only through a pattern; this one fits a folder too.
         return reader.parquet(f"{self.path(data_dir).removesuffix('t')}[t]")
 
