@@ -144,20 +144,21 @@ class BlobLedger:
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with each of its ``secrets`` replaced by ``mask``; overlapping ones share a mask."""
 
-    def hide(done: Column, secret: Column) -> Column:
-        before = text.substr(done["end"] + 1, secret["start"] - done["end"])
-        is_apart = secret["start"] >= done["end"]
-        shown = F.when(is_apart, F.concat(done["shown"], before, F.lit(mask)))
-        return F.struct(
-            shown.otherwise(done["shown"]).alias("shown"),
-            F.greatest(done["end"], secret["end"]).alias("end"),
-        )
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["shown"], F.substr(text, done["end"] + 1))
-
-    nothing_yet = F.struct(F.lit("").alias("shown"), F.lit(0).cast("bigint").alias("end"))
-    return F.coalesce(F.aggregate(secrets, nothing_yet, hide, finish), text)
+    def hide(text: str, spans: list[dict]) -> str:
+        pieces, hidden_to = [], 0
+        for span in spans:
+            if span["start"] >= hidden_to:
+                pieces += [text[hidden_to : span["start"]], mask]
+            hidden_to = max(hidden_to, span["end"])
+        return "".join(pieces) + text[hidden_to:]
+
+    @F.arrow_udf("string")
+    def hide_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        return pa.array([text and hide(text, own) for text, own in pairs], pa.string())
+
+    # Only the texts that hold a secret are sent to Python.
+    return F.coalesce(hide_all(F.when(F.size(secrets) > 0, text), secrets), text)
 
 
 def _versions(rules: Sequence[Rule]) -> Column:
