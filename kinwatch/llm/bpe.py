@@ -98,7 +98,7 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         if np.any(np.diff(vocabulary.merges[:, 2]) <= 0):
-            raise ValueError("Encoding needs a vocabulary whose ids follow the order of its merges.")
+            raise ValueError("Encoding needs token ids that follow the order of the merges.")
         self._vocabulary = vocabulary
         # A cut can change pre-tokens as far away as a special string and five characters more.
         longest_special = max((len(text.encode()) for text in vocabulary.special), default=0)
@@ -153,9 +153,10 @@ class _Codec:
             old_offsets[:-1], new_offsets[:-1], assume_unique=True, return_indices=True
         )
         ends, agrees = old_offsets[in_old + 1], old[in_old] == new[in_new]
+        sides = (new_offsets[0], old_offsets[cut]), (old_offsets[cut], new_offsets[-1])
         on_left, on_right = (
             np.flatnonzero(agrees & (starts >= low + self._reach) & (ends <= high - self._reach))
-            for low, high in ((new_offsets[0], old_offsets[cut]), (old_offsets[cut], new_offsets[-1]))
+            for low, high in sides
         )
         if not ((at_start or len(on_left)) and (at_end or len(on_right))):
             return None
@@ -166,7 +167,8 @@ class _Codec:
         return np.concatenate([old[:old_head], new[new_head:new_tail], old[old_tail:]])
 
     def _encode(self, text: str) -> np.ndarray:
-        return self._leaf_encoder.encode_to_numpy(text, allowed_special="all").astype(_ID, copy=False)
+        ids = self._leaf_encoder.encode_to_numpy(text, allowed_special="all")
+        return ids.astype(_ID, copy=False)
 
     def _spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of these tokens, and the offsets that part them."""

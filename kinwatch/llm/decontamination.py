@@ -37,8 +37,9 @@ class Overlap:
     masks: tuple[str, ...] = ("1101111", "110010111")
 
     def __post_init__(self) -> None:
-        if not all(mask[:1] == mask[-1:] == "1" and len(mask) <= self.n_words for mask in self.masks):
-            raise ValueError("A mask must begin and end with 1 and fit into a window.")
+        for mask in self.masks:
+            if not mask[:1] == mask[-1:] == "1" or len(mask) > self.n_words:
+                raise ValueError("A mask must begin and end with 1 and fit into a window.")
         placements = [
             {shift + offset for offset in _marked(mask)}
             for mask in self.masks
@@ -85,9 +86,9 @@ def leaks(
     is_verified = F.exists(F.array(agreement), lambda same: _overlaps(same, overlap))
     # As a filter, the check would become part of the join and keep Spark from compiling that.
     verified = F.when(is_verified, F.array("position", "last"))
-    alignment = F.col("position") - F.col("item_position")
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
     return (
-        hits.select("doc_id", "item_id", alignment.alias("shift"), F.explode(verified).alias("word"))
+        hits.select("doc_id", "item_id", shift, F.explode(verified).alias("word"))
         .groupBy("doc_id", "item_id", "shift")
         .agg(F.min("word").alias("first_word"), F.max("word").alias("last_word"))
         .drop("shift")
@@ -98,8 +99,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     """One row per ``doc_id``: whether it is ``contaminated``, and by how many items and words.
 
     ``n_items`` counts the different item ids, and ``n_leaked_words`` is the extent of the longest
-    leak. Null and empty texts are clean, as is everything if the benchmark is empty. Rows that share
-    an id, a null one included, count as one document or item.
+    leak. Null and empty texts are clean, as is everything if the benchmark is empty. Rows that
+    share an id, a null one included, count as one document or item.
     """
     extent = F.col("last_word") - F.col("first_word") + 1
     by_item = leaks(docs, benchmark, overlap).groupBy("doc_id", "item_id")
@@ -161,6 +162,7 @@ def _overlaps(same: Column, overlap: Overlap) -> Column:
 
     def is_leak(start: Column) -> Column:
         window = F.slice(same, start, width)
-        return F.aggregate(window, F.lit(0), lambda n, agrees: n + (~agrees).cast("int")) <= tolerated
+        n_different = F.aggregate(window, F.lit(0), lambda n, agrees: n + (~agrees).cast("int"))
+        return n_different <= tolerated
 
     return F.exists(F.sequence(F.lit(1), F.lit(overlap.n_words)), is_leak)

@@ -31,8 +31,8 @@ def jaccard_classes(
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents link if their sets of ``n_words``-word shingles have a Jaccard index of at least
-    ``threshold``, exactly that included. ``component_id`` is the smallest id that links lead to, and
-    ``n_links`` counts the documents linked directly. Shingles are compared by 64-bit hashes.
+    ``threshold``, exactly that included. ``component_id`` is the smallest id that links lead to,
+    and ``n_links`` counts the documents linked directly. Shingles are compared by 64-bit hashes.
 
     A null or blank text has no shingles and no links. Rows without an id are left out, and of rows
     that share an id the greatest text stands.
@@ -52,7 +52,7 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, with all its columns, the document of smallest id from each of :func:`jaccard_classes`."""
+    """Keep, with all its columns, the first document of each of :func:`jaccard_classes`."""
     similarity = Similarity(n_words, Fraction(threshold).limit_denominator())
     docs = identified(docs)
     linked = _linked_documents(_texts(docs), similarity, SHINGLES_PER_TASK)
@@ -74,7 +74,8 @@ def _linked_documents(texts: DataFrame, similarity: Similarity, shingles_per_tas
     with scratch_scope() as scope:
         regions = separate_regions(texts, similarity)
         placed = bring_to_texts(texts, regions.rows, 3 * regions.n_rows)
-        sets = Snapshot(map_column(placed, "text", describe, "shingles array<bigint>, digest binary"))
+        described = map_column(placed, "text", describe, "shingles array<bigint>, digest binary")
+        sets = Snapshot(described)
         distinct = Snapshot(
             sets.rows.groupBy("digest", "region").agg(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")

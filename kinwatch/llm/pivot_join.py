@@ -7,9 +7,10 @@ number only. Two guests of the same step are never compared, so every link is fo
 (Jacox and Samet, "Metric space similarity joins", TODS 2008; Silva and Reed, "Exploiting MapReduce-
 based similarity joins", SIGMOD 2012.)
 
-Spark splits regions until they fit a task, and the task goes on in the same way. A large region that
-pivots cannot split is a tight cluster. Its sets within half the radius of its center are all linked,
-again by the triangle inequality, and only the others are compared, in tiles of bounded size.
+Spark splits regions until they fit a task, and the task goes on in the same way. A large region
+that pivots cannot split is a tight cluster. Its sets within half the radius of its center are all
+linked, again by the triangle inequality, and only the others are compared, in tiles of bounded
+size.
 """
 
 from __future__ import annotations
@@ -140,14 +141,14 @@ class _LargeRegions:
             F.sum(F.when(in_core, F.col("n_copies"))).alias("n_in_core"),
         )
         planned = self._attach(tight, Snapshot(plans).rows)
-        cores = planned.where(in_core).selectExpr("doc_id", "root", "n_in_core - n_copies AS n_links")
+        n_links = (F.col("n_in_core") - F.col("n_copies")).alias("n_links")
+        cores = planned.where(in_core).select("doc_id", "root", n_links)
 
         lot, n_outer = F.xxhash64("doc_id"), F.col("n_outer")
         own = F.when(in_core, n_outer + F.pmod(lot, "n_inner")).otherwise(F.pmod(lot, n_outer))
         n_met = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_inner"))
-        meetings = planned.where(n_outer > 0).select(
-            *self._columns, own.alias("own"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
-        )
+        met = F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met")
+        meetings = planned.where(n_outer > 0).select(*self._columns, own.alias("own"), met)
         # Between two blocks, the sets of each are guests of their own step and so skip each other.
         side = F.expr("CASE WHEN own < met THEN 1 WHEN own > met THEN 2 ELSE 0 END")
         tiles = meetings.withColumns(
@@ -170,7 +171,7 @@ class _LargeRegions:
 
 
 def _pivots_and_centers(points: DataFrame) -> DataFrame:
-    """Per region: some sets as ``pivots``, and as ``center`` the shingles that most of them hold."""
+    """Per region: some sets as ``pivots``, and as ``center`` the shingles that most hold."""
     lot = F.xxhash64("region", "doc_id")
     drawn = top_per_group(points, ["region"], [lot, "doc_id"], _MAX_PIVOTS)
     listed = F.sort_array(F.collect_list(F.struct("place", "shingles")))["shingles"]
@@ -224,7 +225,8 @@ class _Region:
         in_window = distances <= distances.min(axis=1, keepdims=True) + 2 * self._radius
         in_cell = in_window & (np.arange(len(pivots)) >= home[:, None])
 
-        if depth == _MAX_DEPTH or np.sum(in_cell.sum(axis=0) ** 2) > _WORTHWHILE * len(members) ** 2:
+        n_pairs_left = np.sum(in_cell.sum(axis=0) ** 2)
+        if depth == _MAX_DEPTH or n_pairs_left > _WORTHWHILE * len(members) ** 2:
             yield from self._compare(members, guest, distances[:, 0])
             return
         for cell, inside in enumerate(in_cell.T):

@@ -64,7 +64,9 @@ class Ftrl:
         excess = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -excess / ((self.beta + np.sqrt(energy)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update ``state``, whose rows are the pull and the energy, from one example."""
         pull, energy = state[:, features]
         weights = self.weights(pull, energy)
@@ -93,9 +95,9 @@ class QualityModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the intercept and the other weights that are not zero to a new Parquet folder."""
         features = np.union1d([_INTERCEPT], np.flatnonzero(self.weights))
-        rows = spark.createDataFrame(pa.table({"feature": features, "weight": self.weights[features]}))
+        table = pa.table({"feature": features, "weight": self.weights[features]})
         shape = {name: F.lit(value) for name, value in vars(self.ngrams).items()}
-        rows.withColumns(shape).write.parquet(folder)
+        spark.createDataFrame(table).withColumns(shape).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> QualityModel:
@@ -122,9 +124,9 @@ def train(
 ) -> QualityModel:
     """Fit the model to the texts of ``docs`` and the ``label`` that ``labels`` gives their ids.
 
-    At most ``max_examples`` documents are used, drawn by a hash of the id; the model does not depend
-    on how the tables are laid out. Labels other than 0 and 1 and labels of unknown ids are ignored,
-    and of conflicting labels 0 stands. Without any example every score is one half.
+    At most ``max_examples`` documents are used, drawn by a hash of the id; the model does not
+    depend on how the tables are laid out. Labels other than 0 and 1 and labels of unknown ids are
+    ignored, and of conflicting labels 0 stands. Without any example every score is one half.
     """
     texts = identified(docs.select("doc_id", "text"))
     usable = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -156,8 +158,9 @@ def _summed_changes(shares: DataFrame, ftrl: Ftrl, start: np.ndarray) -> np.ndar
     def run_epoch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = start.copy()
         for batch in batches:
-            for features, values, label in zip(*batch.select(["features", "values", "label"])):
-                ftrl.learn(state, features.values.to_numpy(), values.values.to_numpy(), label.as_py())
+            columns = batch.select(["features", "values", "label"]).columns
+            for example in zip(*map(np.asarray, columns), strict=True):
+                ftrl.learn(state, *example)
         touched = np.flatnonzero((state != start).any(axis=0))
         changes = (state - start)[:, touched]
         yield pa.record_batch([touched, *changes], names=["feature", "pull", "energy"])

@@ -5,8 +5,8 @@ equal windows meet however far apart they lie:
 
 1. Each window is anchored at the smallest hash of its half-length substrings. Equal windows have
    equal anchors, so a window whose anchor is unique in the corpus cannot repeat.
-2. The others are grouped under one of the blocks of text that hold their anchor. Consecutive windows
-   of one group travel as one passage, and each group is dealt to a shard.
+2. The others are grouped under one of the blocks of text that hold their anchor. Consecutive
+   windows of one group travel as one passage, and each group is dealt to a shard.
 3. A shard's suffix array lists equal windows side by side; all but the earliest are repeats.
 4. A group too large for a shard is split over several. Each then reports the windows that it saw
    first, and those are merged across the shards by a 128-bit fingerprint.
@@ -38,12 +38,15 @@ _BLOCK_BITS = 15
 _BLOCK = 2**_BLOCK_BITS
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a window that also starts earlier: in a
     document with a smaller id, or before in the same one. Spans are maximal, ordered structs of
-    ``start`` and ``end``, the end excluded. They may cut through a character, so ``kept`` is binary.
+    ``start`` and ``end``, the end excluded. They may cut through a character, so ``kept`` is
+    binary.
 
     A null text is empty, and a text shorter than a window stays whole. Rows without an id are left
     out, and of rows that share an id the greatest text stands.
@@ -93,7 +96,7 @@ def _passages(texts: DataFrame, min_bytes: int) -> Snapshot:
 
 
 def _anchors(min_bytes: int, doc_id: int, data: bytes) -> Iterator[tuple]:
-    """Each anchor's key, with the first of the consecutive windows anchored there and their number."""
+    """Each anchor's key, with the start and the number of the windows anchored there."""
     anchor_bytes = math.ceil(min_bytes / 2)
     for first in range(0, len(data) - min_bytes + 1, _BLOCK):
         hashes = byte_window_hashes(data[first : first + _BLOCK + min_bytes - 1], anchor_bytes)
@@ -109,7 +112,7 @@ def _anchors(min_bytes: int, doc_id: int, data: bytes) -> Iterator[tuple]:
 def _search_shards(
     texts: DataFrame, passages: Snapshot, min_bytes: int, shard_bytes: int
 ) -> DataFrame:
-    """Ranges of repeated windows, and with their ``data`` the ranges that a split group saw first."""
+    """Ranges of repeated windows and, with their ``data``, those that a split group saw first."""
     n_tasks = shuffle_width(texts.sparkSession)
     n_shards = n_tasks * max(math.ceil(passages.measures["n_bytes"] / shard_bytes / n_tasks), 1)
     part_bytes = shard_bytes / 2
@@ -220,4 +223,5 @@ def _kept() -> Column:
     starts = F.array_prepend(F.col("spans")["end"], F.lit(0).cast("bigint"))
     ends = F.array_append(F.col("spans")["start"], F.length("data").cast("bigint"))
     pieces = F.zip_with(starts, ends, lambda start, end: F.substr("data", start + 1, end - start))
-    return F.aggregate(pieces, F.lit(b""), lambda done, piece: F.concat(done, piece))
+    # These casts leave the bytes as they are, whether or not they form characters.
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")

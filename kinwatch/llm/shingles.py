@@ -4,8 +4,8 @@ Nearly all documents are at Jaccard distance 1 from each other, where pivots tel
 the metric join does not start from the whole corpus but from regions found by counting. A set's
 hashes are cut into parts by their leading bits. A similar set differs in a few shingles only, hence
 in a few parts, and must have all the others in common. A document with too few parts that occur
-elsewhere is alone. The others are tied to the holders of their rarest shared parts, one of which any
-similar document has among its rarest too. No link is lost, and none is decided here.
+elsewhere is alone. The others are tied to the holders of their rarest shared parts, one of which
+any similar document has among its rarest too. No link is lost, and none is decided here.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from kinwatch.llm.shared_keys import shared_records
 from kinwatch.operators.joins import HotKeys, lookup
 from kinwatch.sources.scratch import Snapshot, scratch_scope
 
-# A set has at least so many parts per shingle that may differ. Spare ones let common parts be skipped.
+# The fewest parts per shingle that may differ. The spare ones allow common parts to be skipped.
 _PARTS_PER_DIFFERENCE = 1.5
 _HASH_BITS = 64
 _TYPICAL_BYTES_PER_PART = 12
@@ -40,7 +40,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.n_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
+            raise ValueError("Shingles need a word, and the threshold must lie in (0, 1].")
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of the distinct shingles of a whole text.

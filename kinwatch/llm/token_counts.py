@@ -77,7 +77,8 @@ class _Counter:
             lowest = np.minimum.reduceat(ranks, starts)
             goes_on = lowest < self._no_merge
             stays = np.repeat(goes_on, lengths)
-            lefts = _leftmost_disjoint(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
+            is_lowest = ranks == np.repeat(lowest, lengths)
+            lefts = _leftmost_disjoint(np.flatnonzero(stays & is_lowest))
 
             symbols[lefts] = self._vocabulary.merges[ranks[lefts], 2]
             is_last[lefts], ranks[lefts], stays[lefts + 1] = is_last[lefts + 1], -1, False

@@ -16,9 +16,10 @@ CLASHING_NAMES = (
 
 # Pieces on which tokenizers tend to go wrong: blanks, contractions, marks and special strings.
 TRICKY_PIECES = (
-    " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\0", "'", "'s", "'re",
-    "'ll", "'S", "r", "e", "l", "a", "aaaa", " the", "ing", "0", "123", "½", "!", "...", "é", "e\u0301",
-    "日本", "🙂", "\ufffd", "<|endoftext|>", "<|", "endoftext", "|>",
+    *(" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "　", "\0"),
+    *("'", "'s", "'re", "'ll", "'S", "r", "e", "l", "a", "aaaa", " the", "ing"),
+    *("0", "123", "½", "!", "...", "é", "é", "日本", "🙂", "�"),
+    *("<|endoftext|>", "<|", "endoftext", "|>"),
 )
 
 tricky_texts = st.lists(

@@ -23,14 +23,14 @@ def window_against_window(docs, benchmark):
 
     def hashed(rows):
         words = [(key, re.findall(r"[^\W_]+", (text or "").lower())) for key, text in rows]
-        return [(key, np.array([hash(word) for word in own])) for key, own in words if len(own) >= 13]
+        return [(key, np.array(list(map(hash, own)))) for key, own in words if len(own) >= 13]
 
     def overlap(own, other):
         same = (own[:, None] == other).view(np.int8)
         return np.einsum("abii->ab", sliding_window_view(same, (13, 13))).max() >= 11
 
     asked = hashed(benchmark)
-    return {(doc, item) for doc, own in hashed(docs) for item, other in asked if overlap(own, other)}
+    return {(doc, item) for doc, a in hashed(docs) for item, b in asked if overlap(a, b)}
 
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
@@ -70,7 +70,8 @@ def test_odd_rows_worked_out_by_hand(spark):
     ]
     expected = [(1, False, 0, 0), (2, False, 0, 0), (3, True, 1, 20), (4, True, 2, 20)]
     expected += [(5, False, 0, 0), (None, True, 1, 8)]
-    assert_same_rows(contamination(documents(spark, rows), items(spark, benchmark)).collect(), expected)
+    found = contamination(documents(spark, rows), items(spark, benchmark))
+    assert_same_rows(found.collect(), expected)
 
 
 def test_empty_tables(spark):

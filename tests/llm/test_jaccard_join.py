@@ -57,7 +57,7 @@ def drifting_sets(n_sets, seed):
     """Intervals at random places, which pivots can part and whose links cross the cells."""
     chance = random.Random(seed)
     starts = [chance.randrange(n_sets) for _ in range(n_sets)]
-    return {n: set(range(start, start + chance.randint(150, 170))) for n, start in enumerate(starts)}
+    return dict(enumerate(set(range(start, start + chance.randint(150, 170))) for start in starts))
 
 
 @settings(deadline=None, max_examples=300)
@@ -116,7 +116,7 @@ def test_a_huge_group_of_near_copies_is_linked_without_comparing_it(spark, monke
 
     monkeypatch.setattr(_LargeRegions, "tile", counting_tile)
     shingles = "concat(array_remove(sequence(0L, 199L), id % 200), array(1000 + id)) AS shingles"
-    sets = spark.range(20_000).selectExpr("0L AS region", "id AS doc_id", "1L AS n_copies", shingles)
+    sets = spark.range(20_000).selectExpr("0L region", "id doc_id", "1L n_copies", shingles)
     ties = pivot_join(sets, Fraction(9, 10))
     assert ties.groupBy("root", "n_links").count().collect() == [(0, 19_999, 20_000)]
     assert n_tiled == [0]
@@ -125,8 +125,9 @@ def test_a_huge_group_of_near_copies_is_linked_without_comparing_it(spark, monke
 @pytest.mark.parametrize(("n_words", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_classes_agree_with_all_pairs(shuffling_spark, n_words, threshold):
     chance, boilerplate, long = random.Random(4), prose(60, 0), prose(100_000, 1)
-    texts = [None, "", " \t\n", "one", "ONE", "one two", "One\x0btwo ", "two one", "É", "é", "a\xa0b"]
-    texts += ["a b", "x " * 500, "x " * 7, long, edited(long, range(0, 90_000, 300))]
+    texts = [None, "", " \t\n", "one", "ONE", "one two", "One\x0btwo ", "two one"]
+    texts += ["É", "é", "a\xa0b", "a b"]
+    texts += ["x " * 500, "x " * 7, long, edited(long, range(0, 90_000, 300))]
     texts += [f"{boilerplate} {prose(n, n)}" for n in range(1, 30)]
     texts += [edited(prose(200, 2), range(0, 9 * step, 9)) for step in range(20)]
     for seed in range(100, 140):
@@ -151,7 +152,8 @@ def test_the_threshold_itself_links_and_odd_ids_are_settled(spark):
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     text = prose(100, 6)
     docs = documents(spark, [(5, text), (2, edited(text, [50])), (9, text), (7, None), (8, None)])
-    assert_same_rows(drop_near_duplicates(docs).collect(), docs.where("doc_id IN (2, 7, 8)").collect())
+    kept = drop_near_duplicates(docs)
+    assert_same_rows(kept.collect(), docs.where("doc_id IN (2, 7, 8)").collect())
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -164,4 +166,5 @@ def test_shingles_depend_on_the_order_of_words():
 
 
 def test_the_query_agrees_with_its_sql(spark, medium_dir):
-    assert_matches_sql(queries.jaccard_join(spark, medium_dir), queries_sql.SHINGLE_CLASSES, medium_dir)
+    result = queries.jaccard_join(spark, medium_dir)
+    assert_matches_sql(result, queries_sql.SHINGLE_CLASSES, medium_dir)

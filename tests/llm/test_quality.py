@@ -45,13 +45,14 @@ def test_features_have_the_same_norm_at_any_length():
 
 def test_unseen_texts_are_told_apart(spark, model):
     scores = column_by_key(model.score(documents(spark, TEXTS[200:])), "score", "doc_id")
-    assert {n: score >= 0.7 for n, score in scores.items()} == {n: n % 3 > 0 for n in range(200, 300)}
+    assert all((scores[n] >= 0.7) == (n % 3 > 0) for n in range(200, 300))
 
 
 def test_the_end_of_a_long_text_counts_and_odd_rows_are_scored(spark, model):
     long = prose(20_000, 1)
     rows = [(1, None), (1, ""), (None, long), (2, long + " ### x" * 30_000)]
-    null, empty, clean, spoiled = (row["score"] for row in model.score(documents(spark, rows)).collect())
+    scored = model.score(documents(spark, rows))
+    null, empty, clean, spoiled = (row["score"] for row in scored.collect())
     assert 0 < null == empty < 1
     assert spoiled < 0.3 and clean > 0.7
 
@@ -81,7 +82,8 @@ def test_the_query_is_accurate_on_held_out_labels(spark, medium_dir):
     for doc_id, row in scored.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
-    assert not any(scored[n]["held_out"] for n, _ in queries.training_labels(spark, medium_dir).collect())
+    learned = queries.training_labels(spark, medium_dir).collect()
+    assert not any(scored[doc_id]["held_out"] for doc_id, _ in learned)
 
     labels = stored(medium_dir, "labels", "doc_id", "quality")
     right = [scored[n]["predicted"] == quality for n, quality in labels if scored[n]["held_out"]]

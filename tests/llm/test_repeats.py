@@ -38,7 +38,8 @@ def assert_sorts(data):
     assert suffixes.tolist() == expected
     shared = permuted_common_prefixes(np.frombuffer(data, np.uint8), suffixes)
     pairs = zip([len(data), *expected], expected, strict=False)
-    assert shared[suffixes].tolist() == [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in pairs]
+    lengths = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in pairs]
+    assert shared[suffixes].tolist() == lengths
 
 
 @settings(deadline=None, max_examples=200)

@@ -83,7 +83,8 @@ def test_an_empty_table_gets_an_even_map(records, store):
 def test_the_query_places_every_document_without_python(spark, medium_dir):
     result = queries.shard_assignment(spark, medium_dir)
     assert not runs_python(result)
-    texts = [(n, (text or "").encode()) for n, text in stored(medium_dir, "documents", "doc_id", "text")]
+    rows = stored(medium_dir, "documents", "doc_id", "text")
+    texts = [(n, (text or "").encode()) for n, text in rows]
     expected = [(n, len(data) + 8, zlib.crc32(data), "bytes") for n, data in texts]
     assert_same_rows([row[:4] for row in result.collect()], expected)
     assert_gapless(result.collect(), "slot")

@@ -65,7 +65,8 @@ def test_windows_grow_across_long_runs(by_tree, library_ids, seed):
 
 
 def test_a_million_blanks_are_encoded(by_tree):
-    assert by_tree("\n" * 1_200_003 + "x", 2**21) == by_tree("\n\n", 9) * 600_001 + by_tree("\nx", 9)
+    expected = by_tree("\n\n", 9) * 600_001 + by_tree("\nx", 9)
+    assert by_tree("\n" * 1_200_003 + "x", 2**21) == expected
 
 
 @settings(deadline=None, max_examples=300)

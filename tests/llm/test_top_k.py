@@ -30,7 +30,8 @@ def test_any_blocks_agree_with_scoring_all_pairs(shuffling_spark, weights_per_bl
         best = enumerate(sorted(scored)[:5], 1)
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
     table = vectors(shuffling_spark, rows)
-    assert_same_rows(top_k(table.where("vec_id < 10"), table, 5, weights_per_block).collect(), expected)
+    found = top_k(table.where("vec_id < 10"), table, 5, weights_per_block)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_odd_rows_worked_out_by_hand(spark):

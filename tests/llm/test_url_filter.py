@@ -48,7 +48,8 @@ def test_vocabulary_hits_worked_out_by_hand(spark):
 
 
 def test_an_empty_vocabulary_blocks_nothing(spark):
-    assert judged(spark, ["xxx"], "verdict", vocabulary=UrlVocabulary((), {})) == {"xxx": ("allow",)}
+    empty = UrlVocabulary((), {})
+    assert judged(spark, ["xxx"], "verdict", vocabulary=empty) == {"xxx": ("allow",)}
 
 
 def test_null_and_repeated_ids_and_empty_tables(spark):
@@ -69,4 +70,5 @@ def test_the_query_agrees_with_trying_every_rule(spark, medium_dir):
             if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
         expected.append((page_id, host, path, *max(fitting, default=(0, None, "allow"))[1:]))
-    assert_same_rows([row[:5] for row in queries.url_verdicts(spark, medium_dir).collect()], expected)
+    result = queries.url_verdicts(spark, medium_dir)
+    assert_same_rows([row[:5] for row in result.collect()], expected)
