@@ -1,12 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes the session, the documents that its predecessor kept and the data folder. Its
-result is written as Parquet to the shared checkpoint folder and read again, so a lost executor never
-costs more than one stage's tasks.
+result is written as Parquet to the shared checkpoint folder and read again, so a lost executor
+never costs more than one stage's tasks.
 
 In all stages a null text counts as empty and an empty table gives an empty one. Rows without a
-``doc_id`` are dropped, and of rows that share an id the one with the greatest text stays. All but the
-last stage return the columns that they were given, whatever their names.
+``doc_id`` are dropped, and of rows that share an id the one with the greatest text stays. All but
+the last stage return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwatch.llm import bpe, quality
-from kinwatch.llm.corpus import BENCHMARK, DOCUMENTS, bring_to_texts, identified, spread, text_or_empty
+from kinwatch.llm.corpus import (
+    BENCHMARK,
+    DOCUMENTS,
+    bring_to_texts,
+    identified,
+    spread,
+    text_or_empty,
+)
 from kinwatch.llm.decontamination import leaks
 from kinwatch.llm.jaccard_join import drop_near_duplicates
 from kinwatch.llm.queries import MIN_QUALITY, training_labels
