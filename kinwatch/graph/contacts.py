@@ -89,11 +89,12 @@ def naming_bursts(graph: Graph, n_days: int = 7) -> DataFrame:
     the first day of naming with which such a stretch begins, and ``n_contacts`` counts the contacts
     of all days. Loops and edges without a day are left out.
     """
+    by_day = Window.partitionBy("node_id", "dst").orderBy("day")
     namings = (
         graph.edges.where("edge_timestamp IS NOT NULL AND src <> dst")
         .selectExpr("src AS node_id", "dst", "bigint(edge_timestamp) AS day")
         .distinct()
-        .withColumn("before", F.lag("day").over(Window.partitionBy("node_id", "dst").orderBy("day")))
+        .withColumn("before", F.lag("day").over(by_day))
     )
     # A naming counts for the stretches that hold it but no earlier naming of the same contact.
     starts = F.sequence(F.greatest(F.col("before") + 1, F.col("day") - n_days + 1), "day")

@@ -83,7 +83,7 @@ def _bridged_arcs(graph: Graph, sources: DataFrame) -> DataFrame:
 
 
 def _doubled(bridges: DataFrame) -> DataFrame:
-    """One doubling. A bridge that meets its ``lowest`` node again runs in a closed ring and ends."""
+    """One doubling. A bridge that meets its ``lowest`` node again runs in a ring and ends."""
     earlier = bridges.selectExpr("dst AS src", "via AS behind", "struct(*) AS earlier")
     growing = bridges.join(earlier.hint("shuffle_hash"), ["src", "behind"])
     longer = growing.where("lowest <> earlier.lowest").selectExpr(

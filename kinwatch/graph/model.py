@@ -144,8 +144,9 @@ class Graph:
     def _telling_ids(self) -> tuple[DataFrame, int, bool]:
         """Ids by which to check ends, their number, and whether they are the nodes.
 
-        If the nodes are too many to broadcast, they are the ends that are no node instead. Those are
-        few as a rule, and finding them shuffles distinct ids where a join would shuffle every edge.
+        If the nodes are too many to broadcast, they are the ends that are no node instead. Those
+        are few as a rule, and finding them shuffles distinct ids where a join would shuffle every
+        edge.
         """
         if fits_broadcast(self.ids, self.n_nodes):
             return self.ids, self.n_nodes, True
@@ -155,7 +156,7 @@ class Graph:
 
 
 class CheckedGraph(Graph):
-    """A graph whose contacts are stored rows known to join two nodes: not checked or copied again."""
+    """A graph of stored contacts that are known to be edges: not checked or copied again."""
 
     @cached_property
     def links(self) -> Counted:

@@ -1,10 +1,10 @@
 """Fraud rings: small, dense, fraud-rich groups that a large component hides.
 
 A gang whose members vouch for each other leaves triangles with at least two known frauds, and one
-that reuses its contacts leaves frauds with several contacts in common. The ties of both patterns are
-joined into groups, leaving out any tie whose ends have little of their neighborhoods in common, such
-as that to a popular contact. Members without a fraud label come along with the patterns; they are
-the leads that the search is for.
+that reuses its contacts leaves frauds with several contacts in common. The ties of both patterns
+are joined into groups, leaving out any tie whose ends have little of their neighborhoods in common,
+such as that to a popular contact. Members without a fraud label come along with the patterns; they
+are the leads that the search is for.
 """
 
 from __future__ import annotations
@@ -145,8 +145,8 @@ def _groups(graph: Graph, sides: Snapshot, criteria: RingCriteria) -> DataFrame:
         groups = linked_groups(remaining.where(F.col("overlap") >= overlap), sides.n_rows)
         groups = Snapshot(groups, n_in_large=F.count_if(~is_small))
         if large is not None:
-            surviving = large.join(groups.rows, "node_id", "semi").select("component").distinct()
-            found.append(lookup(large, surviving, "component", "anti", max_table_rows=groups.n_rows))
+            lasting = large.join(groups.rows, "node_id", "semi").select("component").distinct()
+            found.append(lookup(large, lasting, "component", "anti", max_table_rows=groups.n_rows))
         found.append(groups.rows.where(is_small))
         large = groups.rows.where(~is_small)
         if not groups.measures["n_in_large"]:

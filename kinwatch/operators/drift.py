@@ -17,10 +17,10 @@ def profile_drift(
 ) -> DataFrame:
     """Each feature's population stability index ``psi`` between two sets of usable profiles.
 
-    The bins end at the estimated quantiles of the baseline's filled values. Blanks, values below the
-    baseline's range and values above it have one more bin each. By custom, below 0.1 is stable and
-    above 0.25 calls for a new model. ``psi`` is null if there is no current profile, and there are
-    no rows without a baseline.
+    The bins end at the estimated quantiles of the baseline's filled values. Blanks, values below
+    the baseline's range and values above it have one more bin each. By custom, below 0.1 is stable
+    and above 0.25 calls for a new model. ``psi`` is null if there is no current profile, and there
+    are no rows without a baseline.
     """
     profiles = baseline.selectExpr("features", "true AS is_old").union(
         current.selectExpr("features", "false AS is_old")

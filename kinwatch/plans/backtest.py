@@ -23,7 +23,9 @@ from kinwatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def run_backtest(warehouse: Warehouse, verdict_days: DataFrame, train_percent: int = 70) -> DataFrame:
+def run_backtest(
+    warehouse: Warehouse, verdict_days: DataFrame, train_percent: int = 70
+) -> DataFrame:
     """Fit the forest as of the day by which ``train_percent`` of the verdicts had been given.
 
     Saves one row per example, with the ``score`` of those judged after that ``cutoff_day``, and one

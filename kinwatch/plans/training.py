@@ -88,7 +88,8 @@ def with_outcomes(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     is_example = has_verdict() & has_usable_profile(warehouse.settings.model.profile_width)
     split = F.when(F.isnotnull("score"), TEST).when(is_example, TRAIN).otherwise(NO_SPLIT)
     scores = warehouse.read(warehouse.names.results).select("node_id", "score")
-    return users.join(scores, "node_id", "left").select(*users.columns, split.alias("split"), "score")
+    scored = users.join(scores, "node_id", "left")
+    return scored.select(*users.columns, split.alias("split"), "score")
 
 
 def train_on_masks(warehouse: Warehouse, masks: DataFrame) -> DataFrame:

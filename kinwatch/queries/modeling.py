@@ -88,7 +88,7 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backtest: a forest fitted on the first 70 percent of the verdicts scores the later ones."""
+    """The backtest: a forest fitted on the first 70 percent of the verdicts scores the rest."""
     verdict_days = VERDICT_DAYS.read(spark, data_dir)
     return backtest.run_backtest(graph_warehouse(spark, data_dir), verdict_days)
 

@@ -68,7 +68,8 @@ class Member:
                 stream.read(min(_PIECE_BYTES, skipped - done))
             for done in range(0, count, per_piece):
                 n_values = min(per_piece, count - done)
-                yield np.frombuffer(stream.read(n_values * self.dtype.itemsize), self.dtype, n_values)
+                piece = stream.read(n_values * self.dtype.itemsize)
+                yield np.frombuffer(piece, self.dtype, n_values)
             while first + count == self._size and stream.read(_PIECE_BYTES):
                 pass
 
@@ -94,7 +95,8 @@ class Export:
         if name == "is_listed":
             return (self.is_listed[first:][:n_rows] for first in range(0, self.n_nodes, n_rows))
         if name in ("src", "dst"):
-            return (ends[:, int(name == "dst")] for ends in self._members["edge_index"].rows(n_rows))
+            runs = self._members["edge_index"].rows(n_rows)
+            return (ends[:, int(name == "dst")] for ends in runs)
         return self._members[{"features": "x", "label": "y"}.get(name, name)].rows(n_rows)
 
 

@@ -82,7 +82,7 @@ class Scope:
 
 @contextmanager
 def scratch_scope() -> Iterator[Scope]:
-    """Discard, on leaving, the snapshots taken inside. Save, collect or keep results before that."""
+    """Discard, on leaving, the snapshots taken inside. Save, collect or keep results first."""
     scope = Scope(_scope.get())
     token = _scope.set(scope)
     try:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinwatch.session import child_session, move_to
 from kinwatch.sources.scratch import scratch_scope
 
-# A copy may arrive any time later, so message ids are remembered for good: on disk, not on the heap.
+# A copy may arrive any time later, so ids are remembered for good: on disk, not on the heap.
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -94,7 +94,8 @@ def test_nearest_source_around_rings_and_along_a_ladder(spark):
     left, right = range(100, 114), range(200, 214)
     rings = [[*range(first, first + size), first] for first, size in ((0, 7), (10, 8), (20, 16))]
     paths = [*rings, left, right, [113, 30, 31, 32, 113], [213, 40, 41]]
-    edges = [pair for path in paths for pair in pairwise(path)] + list(zip(left, right, strict=True))
+    edges = [pair for path in paths for pair in pairwise(path)]
+    edges += zip(left, right, strict=True)
     ids, sources = sorted({node for edge in edges for node in edge}), [13, 100, 200]
     graph = make_graph(spark, ids, edges, dict.fromkeys(sources, 1))
     found = nearest_source(graph, graph.nodes.where("label = 1"))
@@ -151,7 +152,8 @@ def test_settled_nodes_take_their_arcs_out_of_the_peeling(spark, monkeypatch):
         return peel_block(adjacency, *arguments)
 
     monkeypatch.setattr(cores, "_peel_block", counting_peel_block)
-    edges = [pair for first in range(0, 600, 6) for pair in combinations(range(first, first + 6), 2)]
+    cliques = [range(first, first + 6) for first in range(0, 600, 6)]
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)]
     core_numbers(make_graph(spark, range(615), [*edges, *pairwise(range(599, 615))]))
     assert len(n_arcs) == 2 and n_arcs[0] > 3000 and n_arcs[1] < 30
 

@@ -211,6 +211,8 @@ def test_an_upserted_verdict_and_a_streamed_contact_reach_the_merged_table(spark
     cli.main(["job", "graph", *settings])
     cli.main(["job", "merge", *settings])
 
-    merged = spark.table("delivered.merged_features").select("node_id", "label", "component", "degree")
+    merged = spark.table("delivered.merged_features")
+    merged = merged.select("node_id", "label", "component", "degree")
     assert_same_rows(merged.collect(), [(1, 0, 1, 2), (2, 1, 1, 1), (4, 0, 1, 1)])
-    assert_same_rows(spark.table("delivered.current_metrics").collect(), [(7, 0, 0, 1, 1, 0.5, 1 / 3)])
+    metrics = spark.table("delivered.current_metrics")
+    assert_same_rows(metrics.collect(), [(7, 0, 0, 1, 1, 0.5, 1 / 3)])

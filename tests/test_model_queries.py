@@ -67,7 +67,7 @@ def test_the_balanced_forest_has_its_weights_leaves_and_bins(spark, small_dir, s
     rows = rows_of(result, f"{USER},split:string,weight:double,{VERDICT}")
     trained = Counter(row.label for row in rows if row.split == "train")
     weights = {row.label: row.weight for row in rows if row.split == "train"}
-    assert weights == pytest.approx({label: trained.total() / 2 / n for label, n in trained.items()})
+    assert weights == pytest.approx({y: trained.total() / (2 * n) for y, n in trained.items()})
     assert_only_held_out_are_scored(rows)
 
     (forest,) = saved_forests
