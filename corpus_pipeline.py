@@ -11,6 +11,8 @@ the last stage return the columns that they were given, whatever their names.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from kinwatch.llm.jaccard_join import drop_near_duplicates
 from kinwatch.llm.queries import MIN_QUALITY, training_labels
 from kinwatch.llm.secret_scan import BlobLedger, redacted
 from kinwatch.llm.vocabulary import Vocabulary
+from kinwatch.session import build_session
 from kinwatch.sources.scratch import Snapshot, new_folder, scratch_scope
 
 
@@ -106,6 +109,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded corpus")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = Snapshot(rejected.select("doc_id"))
     return bring_to_texts(docs, ids.rows, 2 * ids.n_rows, "anti")
+
+
+if __name__ == "__main__":
+    main()
