@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinwatch.operators.joins import ROWS_PER_SALT, HotKeys
 from kinwatch.session import move_to, shuffle_width, sized_session

@@ -148,11 +148,12 @@ class Graph:
         are few as a rule, and finding them shuffles distinct ids where a join would shuffle every
         edge.
         """
-        if fits_broadcast(self.ids, self.n_nodes):
-            return self.ids, self.n_nodes, True
-        ends = self.contacts.selectExpr("explode(array(src, dst)) AS node_id").dropna().distinct()
-        strangers = Snapshot(ends.join(self.ids, "node_id", "anti"))
-        return strangers.rows, strangers.n_rows, False
+        if not fits_broadcast(self.ids, self.n_nodes):
+            ends = self.contacts.selectExpr("explode(array(src, dst)) AS node_id").dropna()
+            strangers = Snapshot(ends.distinct().join(self.ids, "node_id", "anti"))
+            if strangers.n_rows < self.n_nodes:
+                return strangers.rows, strangers.n_rows, False
+        return self.ids, self.n_nodes, True
 
 
 class CheckedGraph(Graph):
