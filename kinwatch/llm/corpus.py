@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinwatch.operators.joins import broadcast_limit
+from kinwatch.session import child_session, move_to
 from kinwatch.sources.tables import InputTable
 
 DOCUMENTS = InputTable(
@@ -58,6 +59,15 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored if has_enough else stored.repartition(n_cores, "doc_id")
 
 
+def in_phases(docs: DataFrame) -> DataFrame:
+    """``docs`` in a session that frees a job's shuffle files as soon as its result is stored.
+
+    An operator of several such phases then needs the disk of its largest, not of all together.
+    """
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+    return move_to(child_session(docs.sparkSession, settings), docs)
+
+
 def bring_to_texts(
     docs: DataFrame, facts: DataFrame, n_values: int, how: str = "inner", key: str = "doc_id"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.graph.components import linked_groups
-from kinwatch.llm.corpus import bring_to_texts, identified, map_column, text_bytes
+from kinwatch.llm.corpus import bring_to_texts, identified, in_phases, map_column, text_bytes
 from kinwatch.llm.pivot_join import SHINGLES_PER_TASK, pivot_join
 from kinwatch.llm.shingles import Similarity, separate_regions
 from kinwatch.operators.joins import HotKeys, lookup
@@ -71,6 +71,7 @@ def _linked_documents(texts: DataFrame, similarity: Similarity, shingles_per_tas
         sets = [similarity.shingles(text).view(np.int64) for text in texts.to_pylist()]
         return sets, [xxhash.xxh3_128_digest(shingles) for shingles in sets]
 
+    texts = in_phases(texts)
     with scratch_scope() as scope:
         regions = separate_regions(texts, similarity)
         placed = bring_to_texts(texts, regions.rows, 3 * regions.n_rows)
