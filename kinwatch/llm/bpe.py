@@ -46,14 +46,46 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
     and none is added. A null or empty text has no tokens. Every input row gets one result row, so
     ids may be null or repeat. ``leaf_bytes`` decides how work is shared out, never the result.
     """
-    codec = _Codec(vocabulary)
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    is_one_leaf = F.octet_length("text") <= leaf_bytes
-    short = map_column(texts.where(is_one_leaf), "text", codec.encode_all, "token_ids binary")
+    return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=False)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one pass through Python instead of two."""
+    return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=True)
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``text``, the decoding of ``token_ids``, in place of any column of that name.
+
+    Special tokens are written out. Bytes that form no character become U+FFFD, ids outside the
+    vocabulary are skipped, and null ids give an empty text.
+    """
+    ids = F.coalesce("token_ids", F.lit(b""))
+    return encoded.withColumn("text", F.arrow_udf(_Codec(vocabulary).decode_all, "string")(ids))
+
+
+def _by_tree(docs: DataFrame, codec: _Codec, leaf_bytes: int, decodes: bool) -> DataFrame:
+    results = "token_ids binary, text string" if decodes else "token_ids binary"
+
+    def finish(token_ids: pa.Array) -> list[pa.Array]:
+        return [token_ids, codec.decode_all(token_ids)] if decodes else [token_ids]
 
     def cut(texts: pa.Array) -> list[list[list[str]]]:
         return [[_leaves(text, leaf_bytes) for text in texts.to_pylist()]]
 
+    def join(leaves: pa.Table) -> pa.Table:
+        row = leaves.select(["doc_id", "n_rows"]).slice(0, 1)
+        whole = codec.join_leaves(leaves.sort_by("leaf")["token_ids"])
+        for name, column in zip(("token_ids", "text"), finish(whole), strict=False):
+            row = row.append_column(name, column)
+        return row
+
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    is_one_leaf = F.octet_length("text") <= leaf_bytes
+    short = map_column(
+        texts.where(is_one_leaf), "text", lambda leaves: finish(codec.encode_all(leaves)), results
+    )
+    # Grouping deals the leaves out to tasks, and lets repeated rows share the work.
     long_texts = texts.where(~is_one_leaf).withColumn("text_key", F.xxhash64("text"))
     leaves = (
         map_column(long_texts, "text", cut, "leaves array<string>")
@@ -62,28 +94,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
         .agg(F.count("*").alias("n_rows"))
     )
     joined = (
-        map_column(leaves, "text", codec.encode_all, "token_ids binary")
+        map_column(leaves, "text", lambda leaves: [codec.encode_all(leaves)], "token_ids binary")
         .repartition(shuffle_width(docs.sparkSession), "doc_id", "text_key")
         .groupBy("doc_id", "text_key")
-        .applyInArrow(
-            lambda encoded: codec.join_leaves(encoded),
-            f"doc_id {dict(docs.dtypes)['doc_id']}, n_rows bigint, token_ids binary",
-        )
+        .applyInArrow(join, f"doc_id {dict(docs.dtypes)['doc_id']}, n_rows bigint, {results}")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
     )
-    encoded = short.unionByName(joined.select("doc_id", "token_ids"))
     n_tokens = F.expr(f"length(token_ids) DIV {_ID.itemsize}").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "token_ids")
-
-
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``text``, the decoding of ``token_ids``, in place of any column of that name.
-
-    Special tokens are written out. Bytes that form no character become U+FFFD, ids outside the
-    vocabulary are skipped, and null ids give an empty text.
-    """
-    ids = F.coalesce("token_ids", F.lit(b""))
-    return encoded.withColumn("text", F.arrow_udf(_Codec(vocabulary).decode_all, "string")(ids))
+    return short.union(joined.select(short.columns)).select("doc_id", n_tokens, *short.columns[1:])
 
 
 def _leaves(text: str, leaf_bytes: int) -> list[str]:
@@ -104,8 +122,8 @@ class _Codec:
         longest_special = max((len(text.encode()) for text in vocabulary.special), default=0)
         self._reach = longest_special + 5 * 4
 
-    def encode_all(self, texts: pa.Array) -> list[list[bytes]]:
-        return [[self._encode(text).tobytes() for text in texts.to_pylist()]]
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
     def decode_all(self, token_ids: pa.Array) -> pa.Array:
         texts = []
@@ -115,12 +133,10 @@ class _Codec:
             texts.append(data.tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
-    def join_leaves(self, leaves: pa.Table) -> pa.Table:
-        """The one row of a text whose encoded ``leaves`` are given in any order."""
-        parts = leaves.sort_by("leaf")["token_ids"].to_pylist()
-        whole = self._join_tree([np.frombuffer(part, _ID) for part in parts])
-        first = leaves.select(["doc_id", "n_rows"]).slice(0, 1)
-        return first.append_column("token_ids", pa.array([whole.tobytes()]))
+    def join_leaves(self, leaves: pa.ChunkedArray) -> pa.Array:
+        """The one encoding of a text whose encoded ``leaves`` are given in order."""
+        whole = self._join_tree([np.frombuffer(leaf, _ID) for leaf in leaves.to_pylist()])
+        return pa.array([whole.tobytes()])
 
     def _join_tree(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         if len(parts) == 1:

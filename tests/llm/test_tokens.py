@@ -77,12 +77,14 @@ def test_counts_of_a_batch(counter, library_ids, texts):
 
 
 def test_every_odd_row_is_encoded_and_comes_back(spark, vocabulary, library_ids):
-    encoded = bpe.encode(documents(spark, ODD_ROWS), vocabulary, leaf_bytes=1000)
+    docs = documents(spark, ODD_ROWS)
+    encoded = bpe.encode(docs, vocabulary, leaf_bytes=1000)
     expected = [
         (doc_id, len(library_ids(text)), packed(library_ids(text)), text or "")
         for doc_id, text in ODD_ROWS
     ]
     assert_same_rows(bpe.decode(encoded, vocabulary).collect(), expected)
+    assert_same_rows(bpe.round_trip(docs, vocabulary).collect(), expected)
 
 
 def test_every_odd_row_is_counted(spark, vocabulary, library_ids):
