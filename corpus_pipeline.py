@@ -79,10 +79,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the packed ``token_ids``, and whether they decode to the text."""
-    docs, vocabulary = identified(spread(docs)), Vocabulary.load()
+    docs = identified(spread(docs))
     digests = Snapshot(docs.select("doc_id", F.xxhash64(text_or_empty()).alias("digest")))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    encoded = decoded.withColumn("text", F.xxhash64("text"))
+    encoded = bpe.round_trip(docs, Vocabulary.load()).withColumn("text", F.xxhash64("text"))
     return bring_to_texts(encoded, digests.rows, 3 * digests.n_rows).select(
         "doc_id", "n_tokens", "token_ids", (F.col("text") == F.col("digest")).alias("round_trips")
     )
