@@ -74,7 +74,8 @@ class HotKeys:
         """
         if not self.salts:
             return rows
-        content = F.when(_is_among(key, list(self.salts)), F.xxhash64(*rows.columns))
+        columns = [F.col(c).cast("string") if "map<" in kind else c for c, kind in rows.dtypes]
+        content = F.when(_is_among(key, list(self.salts)), F.xxhash64(*columns))
         turn = F.monotonically_increasing_id() + F.spark_partition_id()
         salt = (turn % self._n_salts(key)).cast("int")
         return rows.sortWithinPartitions(content).withColumn(_SALT, salt)
