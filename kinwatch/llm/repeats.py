@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinwatch.llm.arrays import byte_window_hashes, is_run_start, over_windows, runs, unpacked
-from kinwatch.llm.corpus import bring_to_texts, identified, text_bytes
+from kinwatch.llm.corpus import bring_to_texts, identified, in_phases, text_bytes
 from kinwatch.llm.shared_keys import shared_records
 from kinwatch.llm.suffix_array import permuted_common_prefixes, suffix_array
 from kinwatch.operators.joins import HotKeys, lookup
@@ -53,8 +53,9 @@ def remove_repeats(
     """
     texts = identified(docs.select("doc_id", "text")).select("doc_id", text_bytes().alias("data"))
     with scratch_scope() as scope:
-        passages = _passages(texts, min_bytes)
-        found = Snapshot(_search_shards(texts, passages, min_bytes, shard_bytes))
+        phased = in_phases(texts)
+        passages = _passages(phased, min_bytes)
+        found = Snapshot(_search_shards(phased, passages, min_bytes, shard_bytes))
         in_shards = found.rows.where("data IS NULL").drop("data")
         across = _repeats_across_shards(found.rows.where("data IS NOT NULL"), min_bytes)
         covered = in_shards.unionByName(across).withColumn("end", F.col("end") + min_bytes - 1)
@@ -125,8 +126,9 @@ def _search_shards(
     shard = F.pmod(F.xxhash64("group", part), F.lit(n_shards)).cast("int").alias("shard")
     order = F.struct("start", "n_bytes", shard, F.isnotnull("n_parts").alias("is_split"))
     orders = sized.groupBy("doc_id").agg(F.collect_list(order).alias("orders"))
+    # There are more passages than documents, too many to broadcast for any but a tiny corpus.
     cut_out = (
-        bring_to_texts(texts, orders, 10 * passages.n_rows)
+        texts.join(orders.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "data", F.inline("orders"))
         .withColumn("data", F.expr("substring(data, start + 1, n_bytes)"))
     )
