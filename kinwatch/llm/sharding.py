@@ -18,8 +18,8 @@ from kinwatch.sources import files
 
 N_SLOTS = 8192
 
-# A shard may exceed its fair share by so much before it has to give up slots.
-_SLACK = 0.001
+# All shards together may keep this part of one fair share too much before they give up slots.
+_SLACK = 0.005
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ def _per_slot(records: DataFrame, key: str, n_slots: int, total: Column) -> list
 
 def _evened(shards: Sequence[int], loads: Sequence[int], n_shards: int) -> tuple[int, ...]:
     """Shards keep the slots that fit their fair share; the rest go to the emptiest, large first."""
-    capacity = (1 + _SLACK) * sum(loads) / n_shards
+    capacity = (1 + _SLACK / n_shards) * sum(loads) / n_shards
     edited, held, homeless = list(shards), [0] * n_shards, []
     for slot in sorted(range(len(loads)), key=lambda slot: -loads[slot]):
         shard, load = shards[slot], loads[slot]
