@@ -45,6 +45,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
     The ids are those of the ``tokenizers`` library: a special string in a text becomes its token,
     and none is added. A null or empty text has no tokens. Every input row gets one result row, so
     ids may be null or repeat. ``leaf_bytes`` decides how work is shared out, never the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=False)
 

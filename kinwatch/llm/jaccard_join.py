@@ -35,7 +35,8 @@ def jaccard_classes(
     and ``n_links`` counts the documents linked directly. Shingles are compared by 64-bit hashes.
 
     A null or blank text has no shingles and no links. Rows without an id are left out, and of rows
-    that share an id the greatest text stands.
+    that share an id the greatest text stands. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     similarity = Similarity(n_words, Fraction(threshold).limit_denominator())
     texts = _texts(identified(docs.select("doc_id", "text")))

@@ -87,7 +87,8 @@ class QualityModel:
         """For each row of ``docs``: ``doc_id`` and ``score``, the chance that its label is 1.
 
         Only the text counts. A null or empty one gets the score of the intercept alone. Rows are
-        scored one by one, so ids may be null or repeat.
+        scored one by one, so ids may be null or repeat. Texts of any length are read whole, other
+        columns are ignored, and an empty table gives no rows.
         """
         texts = docs.select("doc_id", text_bytes().alias("text"))
         return map_column(texts, "text", self._scores, "score double")

@@ -49,7 +49,8 @@ def remove_repeats(
     binary.
 
     A null text is empty, and a text shorter than a window stays whole. Rows without an id are left
-    out, and of rows that share an id the greatest text stands.
+    out, and of rows that share an id the greatest text stands. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     texts = identified(docs.select("doc_id", "text")).select("doc_id", text_bytes().alias("data"))
     with scratch_scope() as scope:

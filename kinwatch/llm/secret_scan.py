@@ -99,7 +99,8 @@ class BlobLedger:
 
         Secrets are structs of ``kind``, ``start`` and ``end``, counted in code points with the end
         excluded, ordered by start and then as the rules are listed. A null or empty text has none.
-        Paths may be null or repeat: every input row gets one result row.
+        Paths may be null or repeat: every input row gets one result row. Texts of any length are
+        read whole, other columns are ignored, and an empty table gives no rows.
         """
         texts = versions.select(F.struct(*path).alias("path"), text_or_empty().alias("text"))
         addressed = texts.withColumns(

@@ -86,7 +86,8 @@ def place(records: DataFrame, key: str, slot_map: SlotMap) -> DataFrame:
 
     A shard is ordered by slot and then by key. Each slot is numbered on its own and shifted by the
     rows before it, so no task sorts a whole shard. Every row is placed: rows with equal or null
-    keys share a slot and get consecutive positions. Columns of the added names are replaced.
+    keys share a slot and get consecutive positions. Columns of the added names are replaced. An
+    empty table gives no rows.
     """
     n_slots = len(slot_map.shards)
     counts = _per_slot(records, key, n_slots, F.count("*"))

@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Counts are those of the ``tokenizers`` library: a special string in a text is one token, and
     none is added. A null or empty text counts 0. Rows are counted one by one, so ids may be null or
-    repeat.
+    repeat. Texts of any length are read whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     text = text_or_empty()
     n_bytes = F.octet_length(text).cast("bigint")

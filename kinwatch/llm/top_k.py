@@ -52,7 +52,8 @@ def top_k(
     Both tables hold sparse vectors as :func:`quantized` gives them. Ties go to the smaller id, and
     a query never finds its own id. Vectors without common terms, empty ones included, score 0;
     scores are 64-bit integers that wrap around. Rows without an id take no part, and of rows that
-    share an id the greatest vector stands. An empty table on either side gives no rows.
+    share an id the greatest vector stands. An empty table on either side gives no rows. Other
+    columns are ignored.
     """
     n_query_blocks = _n_blocks(queries, weights_per_block)
     n_candidate_blocks = _n_blocks(candidates, weights_per_block)

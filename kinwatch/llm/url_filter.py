@@ -98,7 +98,8 @@ def judge_urls(
     The longest fitting rule decides, of equally long ones the first listed. Without one, ``rule``
     is null and the vocabulary decides; its evidence follows as ``n_strict``, ``n_soft`` and
     ``soft_weight``. The host has A to Z in lower case. A URL that is null or lacks "://" has an
-    empty host and path. Rows are judged one by one, so ids may be null or repeat.
+    empty host and path. Rows are judged one by one, so ids may be null or repeat. URLs of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     url = F.coalesce("url", F.lit(""))
     written_host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
