@@ -4,9 +4,10 @@ Every stage takes the session, the documents that its predecessor kept and the d
 result is written as Parquet to the shared checkpoint folder and read again, so a lost executor
 never costs more than one stage's tasks.
 
-In all stages a null text counts as empty and an empty table gives an empty one. Rows without a
-``doc_id`` are dropped, and of rows that share an id the one with the greatest text stays. All but
-the last stage return the columns that they were given, whatever their names.
+In all stages a null text counts as empty, a long one is read whole, and an empty table gives an
+empty one. Rows without a ``doc_id`` are dropped, and of rows that share an id the one with the
+greatest text stays. All but the last stage return the columns that they were given, whatever their
+names.
 """
 
 from __future__ import annotations
