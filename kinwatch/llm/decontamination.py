@@ -9,19 +9,19 @@ and the documents are neither shuffled nor stored: their seeds stream past those
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.llm.corpus import MAX_BROADCAST_BYTES, text_or_empty
-from kinwatch.operators.ordering import number_rows
+from kinwatch.operators.joins import lookup
+from kinwatch.sources.scratch import Snapshot
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STRETCH = 128
+_SIEVE_CELL_BYTES = 24
 
 
 def _marked(mask: str) -> list[int]:
@@ -54,7 +54,7 @@ def leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     overlap: Overlap = Overlap(),
-    max_block_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per ``doc_id``, ``item_id`` and alignment in which the two overlap.
 
@@ -62,27 +62,27 @@ def leaks(
     Words are runs of letters and digits, in lower case. An item shorter than the window must appear
     whole and unchanged; one shorter than every mask is no evidence and is ignored.
 
-    The benchmark's seeds are broadcast in blocks of at most ``max_block_bytes``, and the documents
-    are read once per block.
+    The benchmark's seeds are broadcast if they fit ``max_broadcast_bytes``. Otherwise a sieve of
+    that size is, and only the documents' seeds that pass it are shuffled.
     """
-    seeds = _seeds(benchmark, "item_id", overlap).select(
-        "item_id",
-        "seed",
-        F.col("position").alias("item_position"),
-        F.col("n_words").alias("item_length"),
-        _surroundings(overlap).alias("expected"),
-    )
-    numbered = number_rows(seeds, "seed", "number")
-    per_block = max(max_block_bytes // (8 * (2 * overlap.n_words + 8)), 1)
-    probes = _seeds(docs, "doc_id", overlap)
-    hits = reduce(
-        DataFrame.unionByName,
-        (
-            probes.join(F.broadcast(numbered.where(f"number DIV {per_block} = {block}")), "seed")
-            for block in range(max(math.ceil(numbered.count() / per_block), 1))
-        ),
+    seeds = Snapshot(
+        _seeds(benchmark, "item_id", overlap).select(
+            "item_id",
+            "seed",
+            F.col("position").alias("item_position"),
+            F.col("n_words").alias("item_length"),
+            _surroundings(overlap).alias("expected"),
+        )
     )
-    agreement = F.zip_with(_surroundings(overlap), "expected", lambda own, other: own == other)
+    probes, around = _seeds(docs, "doc_id", overlap), _surroundings(overlap).alias("around")
+    if seeds.n_rows * 8 * (2 * overlap.n_words + 8) <= max_broadcast_bytes:
+        hits = probes.join(F.broadcast(seeds.rows), "seed").select("*", around)
+    else:
+        sieved = _sieved(probes, seeds.rows, max(max_broadcast_bytes // _SIEVE_CELL_BYTES, 1))
+        likely = Snapshot(sieved.select("doc_id", "seed", "position", "last", around))
+        hits = lookup(likely.rows, seeds.rows, "seed", max_table_rows=seeds.n_rows)
+
+    agreement = F.zip_with("around", "expected", lambda own, other: own == other)
     is_verified = F.exists(F.array(agreement), lambda same: _overlaps(same, overlap))
     # As a filter, the check would become part of the join and keep Spark from compiling that.
     verified = F.when(is_verified, F.array("position", "last"))
@@ -146,7 +146,16 @@ def _seeds(texts: DataFrame, key: str, overlap: Overlap) -> DataFrame:
         seed = F.when(F.isnotnull(chosen[-1]), F.xxhash64(F.lit(number), *chosen))
         per_mask += [seed, position + (len(mask) - 1)]
     seeds = F.stack(F.lit(len(overlap.masks)), *per_mask).alias("seed", "last")
-    return placed.select("*", position.alias("position"), seeds)
+    return placed.select("*", position.alias("position"), seeds).where("seed IS NOT NULL")
+
+
+def _sieved(probes: DataFrame, seeds: DataFrame, n_cells: int) -> DataFrame:
+    """The ``probes`` that pass a Bloom filter of the ``seeds``: each sets three bits of a cell."""
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {at}) & 63))" for at in (0, 6, 12)))
+    cell = F.pmod(F.shiftright("seed", 18), F.lit(n_cells)).alias("cell")
+    sieve = seeds.groupBy(cell).agg(F.bit_or(bits).alias("held"))
+    met = probes.select("*", cell).join(F.broadcast(sieve), "cell")
+    return met.where(bits.bitwiseAND(F.col("held")) == bits)
 
 
 def _surroundings(overlap: Overlap) -> Column:

@@ -42,14 +42,15 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert column_by_key(found, "contaminated", "doc_id") == expected
 
 
-def test_blocks_of_seeds_agree_with_comparing_all_windows(shuffling_spark):
+@pytest.mark.parametrize("limit", [1_000, 1_000_000], ids=["sieved", "broadcast"])
+def test_seeds_agree_with_comparing_all_windows(shuffling_spark, limit):
     chance = random.Random(1)
     docs, benchmark = (
         [(n, " ".join(chance.choices("abc", k=chance.randint(13, 40)))) for n in range(n_rows)]
         for n_rows in (150, 12)
     )
     found = leaks(
-        documents(shuffling_spark, docs), items(shuffling_spark, benchmark), max_block_bytes=50_000
+        documents(shuffling_spark, docs), items(shuffling_spark, benchmark), Overlap(), limit
     )
     expected = window_against_window(docs, benchmark)
     assert 20 < len(expected) < 500
