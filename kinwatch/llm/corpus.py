@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from kinwatch.operators.joins import broadcast_limit
 from kinwatch.session import child_session, move_to
+from kinwatch.sources.scratch import Snapshot
 from kinwatch.sources.tables import InputTable
 
 DOCUMENTS = InputTable(
@@ -43,13 +44,20 @@ def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for operators that compare documents and must name them.
 
     Rows without an id are left out. Of rows that share an id, the one with the greatest text stays.
-    Texts are shuffled only if an id does repeat.
+    Only those rows are grouped, so a few repeated ids do not set all texts moving.
     """
     named = docs.where(F.isnotnull("doc_id"))
-    if named.groupBy("doc_id").count().where("count > 1").count() == 0:
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.count() == 0:
         return named
-    greatest = F.max_by(F.struct("*"), text_or_empty()).alias("chosen")
-    return named.groupBy("doc_id").agg(greatest).select("chosen.*")
+    ids = Snapshot(repeated)
+    wrapped = named.select("doc_id", F.struct("*").alias("doc"))
+    single, rivals = (
+        bring_to_texts(wrapped, ids.rows, 2 * ids.n_rows, how) for how in ("anti", "semi")
+    )
+    # Inside a struct, a null text ranks below all others instead of being passed over.
+    chosen = rivals.groupBy("doc_id").agg(F.max_by("doc", F.struct("doc.text")))
+    return single.union(chosen).select("doc.*")
 
 
 def spread(stored: DataFrame) -> DataFrame:

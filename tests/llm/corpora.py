@@ -59,6 +59,10 @@ def stored(data_dir, table, *columns):
     return [tuple(row.values()) for row in rows]
 
 
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(result):
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     return any(word in plan for word in ("Python", "Pandas", "InArrow", "ExistingRDD"))
