@@ -22,7 +22,7 @@ from kinwatch.llm.decontamination import contamination
 from kinwatch.llm.jaccard_join import jaccard_classes
 from kinwatch.llm.repeats import remove_repeats
 from kinwatch.llm.secret_scan import BASE_RULES, BlobLedger
-from kinwatch.llm.sharding import SlotMapStore, place
+from kinwatch.llm.sharding import SlotMapStore, place, with_slot_keys
 from kinwatch.llm.token_counts import count_tokens
 from kinwatch.llm.top_k import quantized, top_k
 from kinwatch.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -86,8 +86,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text_bytes()).alias("text_crc32"),
     )
     store = SlotMapStore(spark, new_folder(spark, "slot-map"))
-    slot_map = store.rebalance(records, "doc_id", "size", N_SHARDS)
-    return place(records, "doc_id", slot_map).select(
+    keyed = with_slot_keys(records, "doc_id")
+    slot_map = store.rebalance(keyed, "slot_key", "size", N_SHARDS)
+    return place(keyed, "slot_key", slot_map).select(
         *records.columns,
         F.lit("bytes").alias("law"),
         "shard",

@@ -14,12 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinwatch.operators.joins import HotKeys
 from kinwatch.sources import files
+from kinwatch.sources.scratch import Snapshot
 
 N_SLOTS = 8192
 
 # All shards together may keep this part of one fair share too much before they give up slots.
 _SLACK = 0.005
+# A key is crowded once it has the rows of so many average slots.
+_CROWDED_SLOTS = 8
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,31 @@ def virtual_slot(key: Column, n_slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_slots)).cast("int")
 
 
+def with_slot_keys(records: DataFrame, key: str, n_slots: int = N_SLOTS) -> DataFrame:
+    """Add ``slot_key``, to shard by in place of a ``key`` that many rows may share.
+
+    An ordinary record keeps the slot of its key. The rows of a crowded key, null included, are
+    dealt out over many slots even if they are identical, so they fill neither one shard nor one
+    task. That deal is stored, so that every later pass sees the same one.
+    """
+    counts = records.groupBy(key).agg(F.count("*").alias("_n_rows"))
+    crowded_from = _CROWDED_SLOTS * max(records.count() // n_slots, 1)
+    crowded = HotKeys.from_counts(counts, key, "_n_rows", crowded_from)
+    if not crowded.salts:
+        return records.withColumn("slot_key", F.struct(key, F.lit(None).cast("int").alias("turn")))
+    _, salt = crowded.join_keys(key)
+    # A null field leaves a hash as it is.
+    slot_key = F.struct(key, F.nullifzero(salt).alias("turn"))
+    return Snapshot(crowded.scatter(records, key).withColumn("slot_key", slot_key).drop(salt)).rows
+
+
 def place(records: DataFrame, key: str, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot``, ``shard`` and the ``position`` in the shard, gapless from 0.
 
     A shard is ordered by slot and then by key. Each slot is numbered on its own and shifted by the
     rows before it, so no task sorts a whole shard. Every row is placed: rows with equal or null
-    keys share a slot and get consecutive positions. Columns of the added names are replaced. An
-    empty table gives no rows.
+    keys share a slot and get consecutive positions; :func:`with_slot_keys` parts them if they are
+    many. Columns of the added names are replaced. An empty table gives no rows.
     """
     n_slots = len(slot_map.shards)
     counts = _per_slot(records, key, n_slots, F.count("*"))

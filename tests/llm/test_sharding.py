@@ -1,11 +1,11 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinwatch.llm import queries
-from kinwatch.llm.sharding import SlotMapStore, moves, place, write_shards
+from kinwatch.llm.sharding import SlotMapStore, moves, place, with_slot_keys, write_shards
 from tests.compare import assert_same_rows
 from tests.llm.corpora import runs_python, stored, with_clashing_columns
 
@@ -74,10 +74,26 @@ def test_odd_rows_are_all_placed_and_written(spark, store, tmp_path):
     assert_gapless(written.collect())
 
 
+@pytest.mark.parametrize("crowded_id", [None, -1])
+def test_a_key_with_a_third_of_the_rows_fills_no_single_slot(spark, store, crowded_id):
+    key = F.when(F.col("id") < 3000, crowded_id).otherwise(F.col("id"))
+    keyed = with_slot_keys(spark.range(9000).select(key.alias("id"), F.lit(10).alias("size")), "id")
+    slot_map = store.rebalance(keyed, "slot_key", "size", 24)
+    placed = place(keyed, "slot_key", slot_map).withColumn("by_id", slot_map.shard(F.col("id")))
+    rows = placed.collect()
+
+    assert len(rows) == 9000 and not runs_python(placed)
+    assert_gapless(rows)
+    assert max(Counter(row["virtual_slot"] for row in rows).values()) < 200
+    assert max(Counter(row["shard"] for row in rows).values()) <= 1.01 * 9000 / 24
+    assert all(row["shard"] == row["by_id"] for row in rows if row["id"] != crowded_id)
+
+
 def test_an_empty_table_gets_an_even_map(records, store):
     slot_map = store.rebalance(records.limit(0), "id", "size", 4, n_slots=8)
     assert slot_map.shards == (0, 1, 2, 3) * 2
     assert place(records.limit(0), "id", slot_map).collect() == []
+    assert with_slot_keys(records.limit(0), "id").collect() == []
 
 
 def test_the_query_places_every_document_without_python(spark, medium_dir):
