@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwatch.llm import bpe, quality
-from kinwatch.llm.corpus import (
-    BENCHMARK,
-    DOCUMENTS,
-    bring_to_texts,
-    identified,
-    spread,
-    text_or_empty,
-)
+from kinwatch.llm.corpus import BENCHMARK, DOCUMENTS, bring_to_texts, identified, spread
 from kinwatch.llm.decontamination import leaks
 from kinwatch.llm.jaccard_join import drop_near_duplicates
 from kinwatch.llm.queries import MIN_QUALITY, training_labels
@@ -42,9 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     docs = identified(spread(docs))
     model = quality.train(docs, training_labels(spark, sf_dir))
-    if not model.weights.any():
-        return docs
-    return _without(docs, model.score(docs).where(F.col("score") < MIN_QUALITY))
+    return model.keep(docs, MIN_QUALITY) if model.weights.any() else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +46,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share 13 words with a benchmark item, two substitutions allowed."""
     docs = identified(docs)
-    return _without(docs, leaks(docs, BENCHMARK.read(spark, sf_dir)))
+    leaking = Snapshot(leaks(docs, BENCHMARK.read(spark, sf_dir)).select("doc_id").distinct())
+    return bring_to_texts(docs, leaking.rows, 2 * leaking.n_rows, "anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,12 +72,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the packed ``token_ids``, and whether they decode to the text."""
-    docs = identified(spread(docs))
-    digests = Snapshot(docs.select("doc_id", F.xxhash64(text_or_empty()).alias("digest")))
-    encoded = bpe.round_trip(docs, Vocabulary.load()).withColumn("text", F.xxhash64("text"))
-    return bring_to_texts(encoded, digests.rows, 3 * digests.n_rows).select(
-        "doc_id", "n_tokens", "token_ids", (F.col("text") == F.col("digest")).alias("round_trips")
-    )
+    return bpe.encode_checked(identified(spread(docs)), Vocabulary.load())
 
 
 STAGES = [
@@ -117,10 +104,5 @@ def main() -> None:
     run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = Snapshot(rejected.select("doc_id"))
-    return bring_to_texts(docs, ids.rows, 2 * ids.n_rows, "anti")
-
-
 if __name__ == "__main__":
     main()

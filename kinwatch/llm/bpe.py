@@ -47,12 +47,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
     ids may be null or repeat. ``leaf_bytes`` decides how work is shared out, never the result.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=False)
+    return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=False).drop("text_key")
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one pass through Python instead of two."""
-    return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=True)
+    return _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=True).drop("text_key")
+
+
+def encode_checked(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
+) -> DataFrame:
+    """:func:`encode`, and as ``round_trips`` whether the ids decode to the text again.
+
+    The text's hash travels with its row, so the check needs no join.
+    """
+    encoded = _by_tree(docs, _Codec(vocabulary), leaf_bytes, decodes=True)
+    round_trips = F.xxhash64("text") == F.col("text_key")
+    return encoded.withColumn("round_trips", round_trips).drop("text", "text_key")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,30 +87,31 @@ def _by_tree(docs: DataFrame, codec: _Codec, leaf_bytes: int, decodes: bool) ->
         return [[_leaves(text, leaf_bytes) for text in texts.to_pylist()]]
 
     def join(leaves: pa.Table) -> pa.Table:
-        row = leaves.select(["doc_id", "n_rows"]).slice(0, 1)
+        row = leaves.select(["doc_id", "text_key", "n_rows"]).slice(0, 1)
         whole = codec.join_leaves(leaves.sort_by("leaf")["token_ids"])
         for name, column in zip(("token_ids", "text"), finish(whole), strict=False):
             row = row.append_column(name, column)
         return row
 
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    text = text_or_empty()
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
     is_one_leaf = F.octet_length("text") <= leaf_bytes
     short = map_column(
         texts.where(is_one_leaf), "text", lambda leaves: finish(codec.encode_all(leaves)), results
     )
     # Grouping deals the leaves out to tasks, and lets repeated rows share the work.
-    long_texts = texts.where(~is_one_leaf).withColumn("text_key", F.xxhash64("text"))
     leaves = (
-        map_column(long_texts, "text", cut, "leaves array<string>")
+        map_column(texts.where(~is_one_leaf), "text", cut, "leaves array<string>")
         .select("doc_id", "text_key", F.posexplode("leaves").alias("leaf", "text"))
         .groupBy("doc_id", "text_key", "leaf", "text")
         .agg(F.count("*").alias("n_rows"))
     )
+    keys = f"doc_id {dict(docs.dtypes)['doc_id']}, text_key bigint"
     joined = (
         map_column(leaves, "text", lambda leaves: [codec.encode_all(leaves)], "token_ids binary")
         .repartition(shuffle_width(docs.sparkSession), "doc_id", "text_key")
         .groupBy("doc_id", "text_key")
-        .applyInArrow(join, f"doc_id {dict(docs.dtypes)['doc_id']}, n_rows bigint, {results}")
+        .applyInArrow(join, f"{keys}, n_rows bigint, {results}")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
     )
     n_tokens = F.expr(f"length(token_ids) DIV {_ID.itemsize}").alias("n_tokens")

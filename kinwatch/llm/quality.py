@@ -91,7 +91,20 @@ class QualityModel:
         columns are ignored, and an empty table gives no rows.
         """
         texts = docs.select("doc_id", text_bytes().alias("text"))
-        return map_column(texts, "text", self._scores, "score double")
+        return map_column(texts, "text", lambda texts: [self._scores(texts)], "score double")
+
+    def keep(self, docs: DataFrame, min_score: float) -> DataFrame:
+        """The rows of ``docs``, with all their columns, whose :meth:`score` reaches ``min_score``.
+
+        Each row is decided where it is read, so no text is shuffled however many are rejected.
+        """
+
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            return self._scores(texts)
+
+        # The mark keeps Spark from moving this costly filter ahead of a repartitioning.
+        return docs.where(scores.asNondeterministic()(text_bytes()) >= min_score)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the intercept and the other weights that are not zero to a new Parquet folder."""
@@ -108,9 +121,10 @@ class QualityModel:
         weights[stored["feature"].to_numpy()] = stored["weight"].to_numpy()
         return cls(ngrams, weights)
 
-    def _scores(self, texts: pa.Array) -> list[list[float]]:
-        vectors = map(self.ngrams.of, texts.to_pylist())
-        return [[_sigmoid(self.weights[features] @ values) for features, values in vectors]]
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        vectors = (self.ngrams.of(text.as_py()) for text in texts)
+        margins = (self.weights[features] @ values for features, values in vectors)
+        return pa.array(map(_sigmoid, margins), pa.float64())
 
 
 def train(

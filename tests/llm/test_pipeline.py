@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from kinwatch.llm.corpus import DOCUMENTS
 from tests.compare import assert_same_rows, by_key
-from tests.llm.corpora import documents, edited, prose
+from tests.llm.corpora import documents, edited, plan_of, prose
 
 ITEM = prose(30, -1)
 CLEAN = {n: prose(80, n + 2) for n in range(100)}
@@ -59,6 +59,12 @@ def test_redaction_corrects_the_length_and_changes_nothing_else(spark, data_dir)
     assert changed == (303, changed["text"], "en", None, len(changed["text"]))
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_quality, corpus_pipeline.encode_texts])
+def test_stages_that_judge_single_rows_join_nothing(shuffling_spark, data_dir, stage):
+    result = stage(shuffling_spark, DOCUMENTS.read(shuffling_spark, data_dir), data_dir)
+    assert "Join" not in plan_of(result)
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_stages_take_odd_rows_and_empty_tables(spark, data_dir, stage):
     kept = [(1001, None), (1002, ""), (1003, prose(50_000, 0)), (1004, "twice")]
