@@ -223,6 +223,12 @@ def test_communities_are_modular_and_repeatable(spark, shuffling_spark, small_di
     assert column_by_key(again, "community") == first
 
 
+def test_communities_unite_equal_partners_who_would_swap_places(spark):
+    couples = [(node, node + 1) for node in range(0, 200, 2)]
+    found = column_by_key(communities(make_graph(spark, list(range(200)), couples)), "community")
+    assert found == {node: node - node % 2 for node in range(200)}
+
+
 def test_communities_keep_cliques_apart_that_share_a_contact(spark):
     cliques = [range(first, first + 8) for first in range(10, 90, 10)]
     edges = [pair for clique in cliques for pair in combinations([0, *clique], 2)]
