@@ -9,14 +9,14 @@ are the leads that the search is for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinwatch.functions.labels import has_verdict, is_fraud, is_normal
-from kinwatch.graph.components import linked_groups
+from kinwatch.graph.components import linked_groups, name_groups
 from kinwatch.graph.model import Graph, both_ways
 from kinwatch.graph.neighborhoods import neighbor_counts
 from kinwatch.graph.triangles import triangles
@@ -25,14 +25,17 @@ from kinwatch.operators.ordering import running_totals
 from kinwatch.session import concurrently
 from kinwatch.sources.scratch import Snapshot
 
+# Smaller rings that hold less than this share of a group are its cores rather than its parts.
+_PARTS_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class RingCriteria:
     """What counts as a ring.
 
     ``overlaps`` are rising demands on the cosine overlap of a side's two neighborhoods: a group
-    with more than ``max_members`` is split again under the next demand. One that yields no smaller
-    group that way is reported whole, as ``oversized``.
+    with more than ``max_members`` is split again under the next demand. If it is a ring itself and
+    cannot be split into rings without losing a member, it is reported whole, as ``oversized``.
     """
 
     min_members: int = 3
@@ -52,29 +55,39 @@ def find_rings(graph: Graph, criteria: RingCriteria = RingCriteria()) -> DataFra
     """
     pairs = graph.pairs
     counts = Snapshot(neighbor_counts(graph)).rows
+    labels = graph.nodes.select("node_id", "label")
+    base_rate = graph.nodes.where(has_verdict()).agg(F.avg("label")).first()[0]
+    is_ring = (
+        (F.col("n_members") >= criteria.min_members)
+        & (F.col("n_fraud") >= criteria.min_frauds)
+        & (F.col("density") >= criteria.min_density)
+        & (F.col("fraud_rate") >= F.lit(base_rate))
+    )
+
+    def with_facts(members: DataFrame) -> Snapshot:
+        return Snapshot(members.join(counts, "node_id").join(labels, "node_id"))
+
+    def only_rings(groups: DataFrame) -> DataFrame:
+        people = with_facts(groups.selectExpr("node_id", "component AS ring"))
+        passing = _describe(graph, people.rows).where(is_ring).select("ring")
+        kept = lookup(people.rows, passing, "ring", "semi", max_table_rows=people.n_rows)
+        return kept.select("node_id", "ring")
 
     def suspect_groups() -> DataFrame:
         sides = _triangle_sides(graph, counts).union(_shared_contact_sides(graph, counts))
-        return _groups(graph, Snapshot(sides), criteria)
+        return _groups(graph, Snapshot(sides), criteria, only_rings)
 
-    hosts, members, base_rate = concurrently(
-        graph.spark,
-        lambda: linked_groups(pairs.rows, pairs.n_rows),
-        suspect_groups,
-        lambda: graph.nodes.where(has_verdict()).agg(F.avg("label")).first()[0],
+    hosts, members = concurrently(
+        graph.spark, lambda: linked_groups(pairs.rows, pairs.n_rows), suspect_groups
     )
-    labels = graph.nodes.select("node_id", "label")
-    people = Snapshot(members.join(counts, "node_id").join(labels, "node_id"))
+    people = with_facts(members)
     rings = (
         _describe(graph, people.rows)
         .withColumn("oversized", F.col("n_members") > criteria.max_members)
         .join(hosts.withColumnRenamed("node_id", "ring"), "ring")
         .withColumn("score", F.col("density") * _evidence(base_rate))
-        .where(F.col("n_members") >= criteria.min_members)
-        .where(F.col("n_fraud") >= criteria.min_frauds)
-        .where(F.col("density") >= criteria.min_density)
+        .where(is_ring)
         .where(F.col("component_size") >= criteria.min_component_size)
-        .where(F.col("fraud_rate") >= F.lit(base_rate))
     )
     order = [F.round("score", 9).desc(), "ring"]
     ranked = running_totals(rings.withColumn("rings", F.lit(1)), [], order, ["rings"])
@@ -137,22 +150,74 @@ def _shared_contact_sides(graph: Graph, counts: DataFrame) -> DataFrame:
     )
 
 
-def _groups(graph: Graph, sides: Snapshot, criteria: RingCriteria) -> DataFrame:
-    """The members of each ``ring``: a group of suspect sides that is small or will not break up."""
-    is_small = F.col("component_size") <= criteria.max_members
-    found, remaining, large = [], sides.rows, None
+def _groups(
+    graph: Graph,
+    sides: Snapshot,
+    criteria: RingCriteria,
+    only_rings: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The members of each possible ``ring``: a group of suspect sides, or a part of a large one.
+
+    A large group gives way to its parts if they are rings and take in all its members. Otherwise it
+    stays whole, unless it is no ring; then it yields the rings within it and those among the rest.
+    """
+    is_large = F.col("component_size") > criteria.max_members
+    levels, remaining = [], sides.rows
     for overlap in criteria.overlaps:
-        groups = linked_groups(remaining.where(F.col("overlap") >= overlap), sides.n_rows)
-        groups = Snapshot(groups, n_in_large=F.count_if(~is_small))
-        if large is not None:
-            lasting = large.join(groups.rows, "node_id", "semi").select("component").distinct()
-            found.append(lookup(large, lasting, "component", "anti", max_table_rows=groups.n_rows))
-        found.append(groups.rows.where(is_small))
-        large = groups.rows.where(~is_small)
+        strong = remaining.where(F.col("overlap") >= overlap)
+        groups = Snapshot(linked_groups(strong, sides.n_rows), n_in_large=F.count_if(is_large))
+        levels.append((strong, groups))
         if not groups.measures["n_in_large"]:
             break
-        remaining = graph.attach(sides.rows, large, "src", "semi")
-    return reduce(DataFrame.unionByName, found, large).selectExpr("node_id", "component AS ring")
+        remaining = graph.attach(sides.rows, groups.rows.where(is_large), "src", "semi")
+    if len(levels) == 1:
+        return groups.rows.selectExpr("node_id", "component AS ring")
+
+    rings = only_rings(groups.rows)
+    for strong, groups in reversed(levels[:-1]):
+        inner = Snapshot(groups.rows.join(rings, "node_id", "left"))
+        parts = _parts(graph, inner, only_rings).withColumnRenamed("ring", "part")
+        wholes = only_rings(groups.rows).withColumnRenamed("ring", "whole")
+        options = inner.rows.join(parts, "node_id", "left").join(wholes, "node_id", "left")
+        chosen = options.withColumn("ring", F.coalesce("part", "whole", "ring"))
+        is_left = is_large & F.isnull("ring")
+        settled = Snapshot(chosen, n_left=F.count_if(is_left))
+        rings = settled.rows.select("node_id", "ring").dropna()
+        if settled.measures["n_left"]:
+            rest = graph.attach_both(strong, settled.rows.where(is_left).select("node_id"), "semi")
+            rings = rings.unionByName(only_rings(linked_groups(rest, sides.n_rows)))
+    return rings
+
+
+def _parts(
+    graph: Graph, groups: Snapshot, only_rings: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A ``ring`` for every member of each ``component`` that falls into rings without a loss.
+
+    Nearly all its members must have a ``ring`` already. Each of the others joins the ring of its
+    group to which it has the most ties.
+    """
+
+    def covered(members: DataFrame, share: float) -> DataFrame:
+        held = members.groupBy("component").agg(F.expr("count(ring) / count(*) AS share"))
+        enough = held.where(F.col("share") >= share).select("component")
+        return lookup(members, enough, "component", "semi", max_table_rows=groups.n_rows)
+
+    nearly = Snapshot(covered(groups.rows, _PARTS_SHARE), n_placed=F.count("ring"))
+    members = nearly.rows.select("node_id", "component", "ring")
+    if nearly.measures["n_placed"] < nearly.n_rows:
+        ties = graph.attach_both(both_ways(graph.pairs.rows), members, max_facts=nearly.n_rows)
+        joining = (
+            ties.where("src_component = dst_component AND isnull(src_ring) AND isnotnull(dst_ring)")
+            .groupBy("src", "dst_ring")
+            .agg(F.count("*").alias("n_ties"))
+            .groupBy(F.expr("src AS node_id"))
+            .agg(F.expr("min_by(dst_ring, struct(-n_ties, dst_ring)) AS ring"))
+        )
+        placed = Snapshot(members.select("node_id", "ring").dropna().unionByName(joining))
+        rings = Snapshot(only_rings(name_groups(placed.rows, "ring", placed.n_rows)))
+        members = covered(members.drop("ring").join(rings.rows, "node_id", "left"), 1.0)
+    return members.select("node_id", "ring")
 
 
 def _describe(graph: Graph, people: DataFrame) -> DataFrame:

@@ -39,6 +39,32 @@ def test_a_gang_is_never_too_large_to_be_reported(spark):
     assert [ring.oversized for ring in rings] == [True, True, False]
 
 
+def some_ties(gang, density, seed):
+    rng = random.Random(seed)
+    return [pair for pair in combinations(gang, 2) if rng.random() < density]
+
+
+def test_large_gangs_with_uneven_overlaps_keep_all_their_members(spark):
+    sizes = [41, 60, 100] * 3
+    gangs = [range(1000 * n, 1000 * n + size) for n, size in enumerate(sizes, 1)]
+    ties = [pair for gang in gangs for pair in some_ties(gang, 0.5, gang[0])]
+    rings = rings_in_a_tree(spark, ties, [node for gang in gangs for node in gang])
+    assert sorted(ring.members for ring in rings) == list(map(list, gangs))
+    assert all(ring.oversized for ring in rings)
+
+
+def test_a_sparse_group_yields_its_loose_gang_as_well_as_its_tight_ones(spark):
+    cliques = [range(first, first + 8) for first in (0, 8, 16)]
+    loose = range(24, 33)
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)]
+    edges += [(node, loose[(at + step) % 9]) for at, node in enumerate(loose) for step in (1, 2)]
+    edges += [(clique[-1], clique[-1] + step) for clique in cliques for step in (1, 2)]
+    graph = make_graph(spark, range(34), edges, dict.fromkeys(range(33), 1) | {33: 0})
+    criteria = RingCriteria(max_members=10, min_component_size=1, overlaps=(0.3, 0.89))
+    rings = gathered(find_rings(graph, criteria))
+    assert sorted(ring.members for ring in rings) == list(map(list, [*cliques, loose]))
+
+
 def test_gangs_without_triangles_are_found_by_their_shared_contacts(spark):
     sides = [(1000, 5, 5), (2000, 4, 3), (3000, 30, 30)]
     ties = [
