@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.functions.labels import has_verdict, is_fraud, is_normal
@@ -74,7 +74,8 @@ def find_rings(graph: Graph, criteria: RingCriteria = RingCriteria()) -> DataFra
         return kept.select("node_id", "ring")
 
     def suspect_groups() -> DataFrame:
-        sides = _triangle_sides(graph, counts).union(_shared_contact_sides(graph, counts))
+        shared = _shared_contact_sides(graph, counts, min(criteria.overlaps))
+        sides = _triangle_sides(graph, counts).union(shared)
         return _groups(graph, Snapshot(sides), criteria, only_rings)
 
     hosts, members = concurrently(
@@ -126,28 +127,69 @@ def _triangle_sides(graph: Graph, counts: DataFrame) -> DataFrame:
     return sized.selectExpr("src", "dst", overlap)
 
 
-def _shared_contact_sides(graph: Graph, counts: DataFrame) -> DataFrame:
-    """The ties of two frauds to the contacts that they share, if those are several.
+def _shared_contact_sides(graph: Graph, counts: DataFrame, min_overlap: float) -> DataFrame:
+    """The ties of any two frauds to the contacts that they share, if those are several.
 
     The ``overlap`` is that of the two frauds' neighborhoods, or the share of frauds around the
-    contact if that is less. Each fraud is paired only with the first fraud around a contact, so a
-    popular contact yields no more pairs than it has neighbors.
+    contact if that is less. Every tie that reaches ``min_overlap`` comes once, with its best one.
     """
     frauds = graph.nodes.where(is_fraud()).select("node_id")
     arcs = Snapshot(graph.attach(both_ways(graph.pairs.rows), frauds, "src", "semi")).rows
-    around = arcs.groupBy(F.expr("dst AS node_id")).agg(
-        F.min("src").alias("first"), F.count("*").alias("n_frauds")
+    around = arcs.groupBy(F.expr("dst AS node_id")).agg(F.count("*").alias("n_frauds"))
+    contacts = around.where("n_frauds > 1").join(counts, "node_id")
+    contacts = contacts.selectExpr("node_id", "n_frauds", "n_frauds / n_neighbors AS fraud_share")
+
+    # No tie to a harmless contact can reach the overlap, but it still counts as a common contact.
+    is_harmless = (F.col("fraud_share") < min_overlap).alias("is_harmless")
+    entry = F.struct(is_harmless, "n_frauds", F.col("dst").alias("contact"))
+    by_fraud = graph.attach(arcs, contacts, "dst").groupBy(F.expr("src AS node_id"))
+    ranked = by_fraud.agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    lists = Snapshot(ranked.where("size(ranked) > 1").join(counts, "node_id"))
+
+    facts = lists.rows.selectExpr("node_id", "n_neighbors", "ranked.contact AS contacts")
+    pairs = graph.attach_both(_candidates(lists.rows, min_overlap), facts, max_facts=lists.n_rows)
+    best = (
+        pairs.withColumn("common", F.array_intersect("src_contacts", "dst_contacts"))
+        .where("size(common) > 1")
+        .select("src", "dst", "common", _cosine(F.size("common")).alias("cosine"))
+        .selectExpr("src", "dst", "cosine", "explode(common) AS contact")
+        .selectExpr("explode(array(src, dst)) AS fraud", "contact", "cosine")
+        .groupBy("fraud", "contact")
+        .agg(F.max("cosine").alias("cosine"))
     )
-    contacts = around.join(counts, "node_id").selectExpr(
-        "node_id", "first", "n_frauds / n_neighbors AS fraud_share"
+    sides = graph.attach(best, contacts, "contact").selectExpr(
+        "fraud AS src", "contact AS dst", "least(fraud_share, cosine) AS overlap"
     )
-    wedges = graph.attach(arcs, contacts, "dst").where("src <> first")
-    wedges = wedges.selectExpr("src", "first AS dst", "dst AS contact", "fraud_share")
-    common = wedges.withColumn("n_common", F.count("*").over(Window.partitionBy("src", "dst")))
-    overlap = "least(fraud_share, n_common / sqrt(double(src_n_neighbors) * dst_n_neighbors))"
-    return graph.attach_both(common.where("n_common > 1"), counts).selectExpr(
-        "explode(array(src, dst)) AS fraud", "contact", overlap
+    return sides.where(F.col("overlap") >= min_overlap)
+
+
+def _candidates(lists: DataFrame, min_overlap: float) -> DataFrame:
+    """All pairs of frauds that can reach ``min_overlap`` and share a contact that is not harmless.
+
+    A fraud with n neighbors needs k common contacts for that: two, and ``min_overlap`` squared
+    times n. All lists are ``ranked`` alike, rare contacts first and harmless ones last, so the
+    first common contact is not among the last k - 1 of either (Bayardo, Ma and Srikant, "Scaling up
+    all pairs similarity search", WWW 2007).
+    """
+    # The margin keeps a rounding error from raising the demand by one.
+    n_needed = F.greatest(F.lit(2), F.ceil(min_overlap**2 * F.col("n_neighbors") - 1e-6))
+    prefixes = (
+        lists.selectExpr("*", "size(ranked) AS n_listed")
+        .selectExpr("node_id", "n_neighbors", "n_listed", "posexplode(ranked) AS (place, entry)")
+        .where((F.col("place") <= F.col("n_listed") - n_needed) & ~F.col("entry.is_harmless"))
+        .select("entry.contact", "node_id", "n_neighbors", "n_listed")
     )
+    first, second = (
+        prefixes.toDF("contact", end, f"{end}_n_neighbors", f"{end}_n_listed")
+        for end in ("src", "dst")
+    )
+    can_reach = _cosine(F.least("src_n_listed", "dst_n_listed")) >= min_overlap
+    met = first.join(second, "contact").where("src < dst").where(can_reach)
+    return met.select("src", "dst").distinct()
+
+
+def _cosine(n_common: Column) -> Column:
+    return n_common / F.expr("sqrt(double(src_n_neighbors) * dst_n_neighbors)")
 
 
 def _groups(

@@ -1,12 +1,14 @@
 """The ring search finds planted gangs, and only those. All gangs here are made up."""
 
+import math
 import random
 from itertools import combinations, groupby, product
 from types import SimpleNamespace
 
 import pytest
 
-from kinwatch.graph.rings import RingCriteria, find_rings
+from kinwatch.graph.neighborhoods import neighbor_counts
+from kinwatch.graph.rings import RingCriteria, _shared_contact_sides, find_rings
 from kinwatch.queries import exposure
 from tests import brute_force
 from tests.datasets import make_graph, read_graph_lists, read_rows
@@ -79,6 +81,31 @@ def test_gangs_without_triangles_are_found_by_their_shared_contacts(spark):
     assert (hidden.members, hidden.leads) == (list(range(2000, 2007)), [2004, 2005, 2006])
 
 
+def test_outside_frauds_at_its_contacts_do_not_hide_a_gang(spark):
+    ties = [*product(range(2000, 2004), range(2004, 2007)), (1000, 2004), (1001, 2005)]
+    (ring,) = rings_in_a_tree(spark, ties, [1000, 1001, *range(2000, 2004)])
+    assert (ring.members, ring.leads) == (list(range(2000, 2007)), [2004, 2005, 2006])
+
+
+def test_shared_contacts_agree_with_comparing_all_frauds(shuffling_spark):
+    ids, frauds = list(range(200)), set(range(0, 200, 3))
+    edges = some_ties(ids, 0.025, 1) + some_ties(ids[:45], 0.6, 2)
+    edges += [(node, 199) for node in ids[:199] if node % 6]
+    around, expected = brute_force.neighbors(ids, edges), {}
+    for a, b in combinations(frauds, 2):
+        common = around[a] & around[b]
+        cosine = len(common) / math.sqrt(len(around[a]) * len(around[b]))
+        for fraud, contact in product((a, b), common if len(common) > 1 else ()):
+            overlap = min(cosine, len(around[contact] & frauds) / len(around[contact]))
+            if overlap >= expected.get((fraud, contact), 0.3):
+                expected[fraud, contact] = overlap
+
+    graph = make_graph(shuffling_spark, ids, edges, dict.fromkeys(frauds, 1))
+    sides = _shared_contact_sides(graph, neighbor_counts(graph), 0.3).collect()
+    assert len(expected) > 100
+    assert {(src, dst): overlap for src, dst, overlap in sides} == pytest.approx(expected)
+
+
 def test_planted_rings_are_found_and_ranked(spark):
     rng = random.Random(5)
     ids = list(range(400))
