@@ -7,6 +7,7 @@ URL. Soft terms have innocent uses, and block only if several different ones wei
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -29,12 +30,25 @@ STRICT_TERMS = (
     "camgirl", "camgirls", "carding", "hentai", "keygen", "porn", "porno", "sexcam", "warez", "xxx"
 )
 
-# Words that are common on such sites and on gambling and drug spam, with how much each suggests it.
+# Words that are common on such sites, on gambling and drug spam and on trackers. Clear ones weigh 1
+# or more, so any two of them block; everyday ones weigh 0.5 and only tip the clearest over the bar.
 SOFT_TERMS = {
-    "adult": 1.0, "bet": 1.0, "betting": 1.5, "bonus": 0.5, "casino": 1.5, "cheap": 0.5,
-    "cialis": 1.5, "crack": 1.0, "dating": 0.5, "escort": 1.5, "free": 0.5, "jackpot": 1.5,
-    "loans": 0.5, "nude": 1.5, "payday": 1.5, "pills": 1.0, "poker": 1.0, "replica": 1.0,
-    "sex": 1.5, "slots": 1.0, "torrent": 1.0, "viagra": 1.5, "webcam": 0.5,
+    "ads": 1.0, "adserver": 1.5, "adult": 1.0, "adults": 0.5, "adware": 1.5, "affiliate": 0.5,
+    "backlink": 1.5, "backlinks": 1.5, "bet": 1.0, "bets": 1.5, "betting": 1.5, "blackjack": 1.0,
+    "bonus": 0.5, "bonuses": 0.5, "casino": 1.5, "casinos": 1.5, "cheap": 0.5, "cialis": 1.5,
+    "crack": 1.0, "cracked": 0.5, "cracks": 0.5, "dating": 0.5, "erotic": 1.5, "escort": 1.5,
+    "escorts": 1.5, "free": 0.5, "gambling": 1.0, "jackpot": 1.5, "jackpots": 1.5, "loan": 0.5,
+    "loans": 0.5, "lottery": 1.0, "nude": 1.5, "nudes": 1.5, "payday": 1.5, "pharmacy": 0.5,
+    "pill": 1.0, "pills": 1.5, "poker": 1.0, "popunder": 1.5, "prize": 0.5, "prizes": 0.5,
+    "replica": 1.0, "replicas": 0.5, "roulette": 1.0, "sex": 1.5, "slot": 0.5, "slots": 1.0,
+    "spam": 1.5, "torrent": 1.0, "torrents": 1.0, "viagra": 1.5, "webcam": 0.5, "webcams": 0.5,
+    "win": 0.5, "wins": 0.5,
+}
+
+# Soft terms that tell something as the name of a site, and nothing in a path or a query.
+HOST_TERMS = {
+    "adult-x": 1.0, "clicks": 1.0, "farm": 0.5, "track": 1.0, "tracker": 1.0, "tracking": 1.0,
+    "x-rated": 1.5,
 }
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -54,12 +68,16 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlVocabulary:
-    """Lower-case ``strict`` terms, weighted ``soft`` terms, and what the soft ones must reach."""
+    """Lower-case ``strict`` terms, weighted ``soft`` terms, and what the soft ones must reach.
+
+    Those of the terms that are ``host_only`` count only within the host.
+    """
 
     strict: Collection[str]
     soft: Mapping[str, float]
     min_soft_terms: int = 2
     min_soft_weight: float = 2.0
+    host_only: Collection[str] = ()
 
     def count_terms(self, urls: pa.Array) -> tuple[list[int], list[int], list[float]]:
         """Per URL: its distinct strict terms, its distinct soft terms, and their weight."""
@@ -76,6 +94,7 @@ class UrlVocabulary:
             term
             for last, term in (self._automaton.iter(padded) if len(self._automaton) else ())
             if not (padded[last - len(term)].isalpha() or padded[last + 1].isalpha())
+            and (term not in self.host_only or _is_in_host(url, last))
         }
 
     @cached_property
@@ -87,7 +106,9 @@ class UrlVocabulary:
         return automaton
 
 
-VOCABULARY = UrlVocabulary(frozenset(STRICT_TERMS), SOFT_TERMS)
+VOCABULARY = UrlVocabulary(
+    frozenset(STRICT_TERMS), SOFT_TERMS | HOST_TERMS, host_only=frozenset(HOST_TERMS)
+)
 
 
 def judge_urls(
@@ -122,6 +143,11 @@ def judge_urls(
     )
 
 
+def _is_in_host(url: str, position: int) -> bool:
+    parts = re.search(_HOST_AND_PATH, url)
+    return parts is not None and parts.start(1) <= position < parts.end(1)
+
+
 def _fits(rule: UrlRule) -> Column:
     on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
     return on_host & F.col("path").startswith(rule.path)

@@ -8,6 +8,8 @@ from kinwatch.llm.url_filter import UrlVocabulary, judge_urls
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, stored
 
+SPAM_HOSTS = {"adult-x", "cheap-pills", "free-bets", "casino-win", "ads-track", "spam-farm"}
+
 
 def judged(spark, urls, *columns, **settings):
     pages = documents(spark, list(enumerate(urls)), "page_id", "url")
@@ -47,6 +49,13 @@ def test_vocabulary_hits_worked_out_by_hand(spark):
     assert judged(spark, list(cases), "n_strict", "n_soft", "soft_weight", "verdict") == cases
 
 
+def test_spam_hosts_are_blocked_and_everyday_uses_of_their_words_are_not(spark):
+    paths = ["shirt-adult-x-large", "adult-education?ref=x", "ads/track-shoes", "free-prizes"]
+    cases = {f"http://www.{host}.example.org/1": ("block",) for host in SPAM_HOSTS}
+    cases |= {f"http://example.org/{path}": ("allow",) for path in paths}
+    assert judged(spark, list(cases), "verdict") == cases
+
+
 def test_an_empty_vocabulary_blocks_nothing(spark):
     empty = UrlVocabulary((), {})
     assert judged(spark, ["xxx"], "verdict", vocabulary=empty) == {"xxx": ("allow",)}
@@ -69,6 +78,7 @@ def test_the_query_agrees_with_trying_every_rule(spark, medium_dir):
             for rule in URL_RULES
             if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
-        expected.append((page_id, host, path, *max(fitting, default=(0, None, "allow"))[1:]))
+        by_words = "block" if SPAM_HOSTS.intersection(host.split(".")) else "allow"
+        expected.append((page_id, host, path, *max(fitting, default=(0, None, by_words))[1:]))
     result = queries.url_verdicts(spark, medium_dir)
     assert_same_rows([row[:5] for row in result.collect()], expected)
