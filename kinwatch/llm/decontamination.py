@@ -60,13 +60,21 @@ def leaks(
 
     ``first_word`` and ``last_word``, counted from 0, bound the verified seeds in the document.
     Words are runs of letters and digits, in lower case. An item shorter than the window must appear
-    whole and unchanged; one shorter than every mask is no evidence and is ignored.
+    whole, with at most the same share of its words substituted: by default one of 7 to 12 words,
+    and none of fewer. So even an item of a single word flags the documents that contain it.
 
     The benchmark's seeds are broadcast if they fit ``max_broadcast_bytes``. Otherwise a sieve of
     that size is, and only the documents' seeds that pass it are shuffled.
     """
+    # An item shorter than the window is sought by plain runs of words, numbered minus their length.
+    lengths = benchmark.select(F.size(_words()).alias("n_words"))
+    is_short, run = F.col("n_words").between(1, overlap.n_words - 1), _intact_run(overlap)
+    runs = sorted(length for (length,) in lengths.where(is_short).select(run).distinct().collect())
+    masks = dict(enumerate(overlap.masks)) | {-length: "1" * length for length in runs}
+    suits_item = F.when(is_short, F.col("mask") == -run).otherwise(F.col("mask") >= 0)
+    item_seeds = _seeds(benchmark, "item_id", overlap, masks).where(suits_item)
     seeds = Snapshot(
-        _seeds(benchmark, "item_id", overlap).select(
+        item_seeds.select(
             "item_id",
             "seed",
             F.col("position").alias("item_position"),
@@ -74,7 +82,7 @@ def leaks(
             _surroundings(overlap).alias("expected"),
         )
     )
-    probes, around = _seeds(docs, "doc_id", overlap), _surroundings(overlap).alias("around")
+    probes, around = _seeds(docs, "doc_id", overlap, masks), _surroundings(overlap).alias("around")
     if seeds.n_rows * 8 * (2 * overlap.n_words + 8) <= max_broadcast_bytes:
         hits = probes.join(F.broadcast(seeds.rows), "seed").select("*", around)
     else:
@@ -113,16 +121,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     )
 
 
-def _seeds(texts: DataFrame, key: str, overlap: Overlap) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+
+
+def _tolerated(width: Column, overlap: Overlap) -> Column:
+    """How many of ``width`` aligned words, a window at most, may differ."""
+    return F.floor(width * overlap.max_substitutions / overlap.n_words)
+
+
+def _intact_run(overlap: Overlap) -> Column:
+    """So many words in a row of a short item of ``n_words`` survive any tolerated substitutions."""
+    return F.floor(F.col("n_words") / (_tolerated(F.col("n_words"), overlap) + 1))
+
+
+def _seeds(texts: DataFrame, key: str, overlap: Overlap, masks: dict[int, str]) -> DataFrame:
     """A ``seed`` for each mask and ``position``, and the ``last`` of the ``n_words`` that it spans.
 
     A seed comes with the ``stretch`` of words in which it lies, at ``offset``. Stretches are short,
     so that rows stay small however long a text is, and overlap by a window on both sides.
     """
     margin = overlap.n_words - 1
-    spelled = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
     beyond = F.array_repeat(F.lit(None).cast("bigint"), margin)
-    padded = F.concat(beyond, F.transform(spelled, lambda word: F.xxhash64(word)), beyond)
+    padded = F.concat(beyond, F.transform(_words(), lambda word: F.xxhash64(word)), beyond)
 
     def stretches(words: Column) -> Column:
         n_words = F.size(words) - 2 * margin
@@ -141,11 +162,11 @@ def _seeds(texts: DataFrame, key: str, overlap: Overlap) -> DataFrame:
     placed = cut.where("first < n_words").withColumn("offset", F.explode(offsets))
 
     position, per_mask = F.col("first") + F.col("offset"), []
-    for number, mask in enumerate(overlap.masks):
+    for number, mask in masks.items():
         chosen = [F.col("stretch")[F.col("offset") + (margin + at)] for at in _marked(mask)]
         seed = F.when(F.isnotnull(chosen[-1]), F.xxhash64(F.lit(number), *chosen))
-        per_mask += [seed, position + (len(mask) - 1)]
-    seeds = F.stack(F.lit(len(overlap.masks)), *per_mask).alias("seed", "last")
+        per_mask += [F.lit(number), seed, position + (len(mask) - 1)]
+    seeds = F.stack(F.lit(len(masks)), *per_mask).alias("mask", "seed", "last")
     return placed.select("*", position.alias("position"), seeds).where("seed IS NOT NULL")
 
 
@@ -165,9 +186,8 @@ def _surroundings(overlap: Overlap) -> Column:
 
 def _overlaps(same: Column, overlap: Overlap) -> Column:
     """Whether some window of ``same``, which is null outside either text, is a leak."""
-    is_short = F.col("item_length") < overlap.n_words
     width = F.least("item_length", F.lit(overlap.n_words))
-    tolerated = F.when(is_short, 0).otherwise(overlap.max_substitutions)
+    tolerated = _tolerated(width, overlap)
 
     def is_leak(start: Column) -> Column:
         window = F.slice(same, start, width)

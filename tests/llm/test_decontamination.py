@@ -57,6 +57,21 @@ def test_seeds_agree_with_comparing_all_windows(shuffling_spark, limit):
     assert {row[:2] for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("limit", [1_000, 1_000_000], ids=["sieved", "broadcast"])
+def test_short_items_are_found_with_their_share_of_substitutions(spark, limit):
+    benchmark = [(n, " ".join(f"item{n}word{at}" for at in range(n))) for n in range(13)]
+    copies = [
+        (length, len(places), edited(item, places))
+        for length, item in benchmark[1:]
+        for n in range(3)
+        for places in combinations(range(length), n)
+    ]
+    rows = [(n, f"{prose(n, 1)} {copy} {prose(n % 2, 2)}") for n, (*_, copy) in enumerate(copies)]
+    found = leaks(documents(spark, rows), items(spark, benchmark), Overlap(), limit)
+    expected = {(n, length) for n, (length, edits, _) in enumerate(copies) if edits <= length // 7}
+    assert {row[:2] for row in found.collect()} == expected
+
+
 def test_odd_rows_worked_out_by_hand(spark):
     item, short, tiny = prose(20, 1), prose(8, 2), prose(6, 3)
     benchmark = [(1, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")]
@@ -70,7 +85,7 @@ def test_odd_rows_worked_out_by_hand(spark):
         (None, short),
     ]
     expected = [(1, False, 0, 0), (2, False, 0, 0), (3, True, 1, 20), (4, True, 2, 20)]
-    expected += [(5, False, 0, 0), (None, True, 1, 8)]
+    expected += [(5, True, 2, 6), (None, True, 1, 8)]
     found = contamination(documents(spark, rows), items(spark, benchmark))
     assert_same_rows(found.collect(), expected)
 
