@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from kinwatch.graph import cores
-from kinwatch.graph.communities import communities
+from kinwatch.graph.communities import _Level, communities
 from kinwatch.graph.components import connected_components
 from kinwatch.graph.cores import core_numbers
 from kinwatch.graph.distances import nearest_source
@@ -223,6 +223,22 @@ def test_communities_are_modular_and_repeatable(spark, shuffling_spark, small_di
     assert column_by_key(again, "community") == first
 
 
+def test_a_level_ends_only_when_node_moves_no_longer_pay(spark, small_dir):
+    ids, edges = read_graph_lists(small_dir)
+    around = brute_force.neighbors(ids, edges)
+    arcs = [(node, other) for node in ids for other in around[node]]
+    weighted, n_ends = make_graph(spark, ids, arcs).contacts.selectExpr("*", "1L weight"), len(arcs)
+    home = column_by_key(_Level(weighted, n_ends, n_ends).move_nodes(42, 1e-3).rows, "community")
+
+    totals, gain = Counter(home[node] for node, _ in arcs), 0.0
+    for node, own in home.items():
+        ties, volume = Counter(home[other] for other in around[node]), len(around[node])
+        staying = ties.pop(own, 0) - volume * (totals[own] - volume) / n_ends
+        moving = [n - volume * totals[community] / n_ends for community, n in ties.items()]
+        gain += 2 * (max([staying, *moving]) - staying) / n_ends
+    assert gain <= 1e-3
+
+
 def test_communities_unite_equal_partners_who_would_swap_places(spark):
     couples = [(node, node + 1) for node in range(0, 200, 2)]
     found = column_by_key(communities(make_graph(spark, list(range(200)), couples)), "community")
