@@ -33,12 +33,14 @@ class Rule:
 
     Matches whose group has fewer than ``min_length`` characters are dropped. The pattern must suit
     both Python and RE2, which picks out the texts worth a closer look; its classes are ASCII.
+    With ``whole_match``, the group is still measured, but the span covers the entire match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> int:
@@ -176,9 +178,10 @@ def _apply_rules(rules: Sequence[Rule], blobs: pa.RecordBatch) -> pa.RecordBatch
         rows = wanted_by[wanted == version]
         texts = blobs["text"] if len(rows) == blobs.num_rows else blobs["text"].take(rows)
         for hit in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
-            spans = (match.span(rule.group) for match in pattern.finditer(texts[hit].as_py()))
             findings[rows[hit]] += [
-                (version, start, end) for start, end in spans if end - start >= rule.min_length
+                (version, *match.span(0 if rule.whole_match else rule.group))
+                for match in pattern.finditer(texts[hit].as_py())
+                if match.end(rule.group) - match.start(rule.group) >= rule.min_length
             ]
     finding = pa.struct([(name, pa.int64()) for name in ("version", "start", "end")])
     found = pa.array(findings, pa.list_(finding))
