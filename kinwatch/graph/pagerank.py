@@ -9,11 +9,17 @@ just once, at the end, where the ranks are scaled to sum to the total weight.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.graph.adjacency import Adjacency, repeat
+from kinwatch.graph.blocks import Block, reported
+from kinwatch.graph.flow import arrived, flow_along, own_rows, pass_on
 from kinwatch.graph.model import Graph
 from kinwatch.sources.scratch import Snapshot
 
@@ -52,10 +58,34 @@ def pagerank(
 def converged_pagerank(
     graph: Graph, tolerance: float = 1e-3, reset: float = RESET_PROBABILITY
 ) -> DataFrame:
-    """Every node's ``pagerank``, each within the relative ``tolerance`` of its limit."""
-    with _outgoing(graph) as links:
-        walk = _Walk(links, F.lit(1.0), graph.n_nodes, reset)
-        return walk.scaled(walk.converge(tolerance, graph.checkpoint_interval)).add_to(graph.ids)
+    """Every node's ``pagerank``, each within the relative ``tolerance`` of its limit.
+
+    Ranks start at 0 and only grow. The limit is the first lap's rank carried on for ever, and what
+    is still missing is the latest lap's growth carried on in the same way. So once that growth is a
+    small multiple of the first lap's rank at every node, the same multiple bounds every node's
+    relative error. A lap is the graph's checkpoint interval of steps.
+    """
+    _require_probability(reset)
+    per_lap, saved = graph.checkpoint_interval, None
+    is_kept = F.col("name").isin("inflow", "first_rank")
+    with flow_along(*graph.links) as blocks:
+        carry_on = partial(blocks.step, partial(_carry_on, reset))
+        state = blocks.step(partial(_set_out, reset))
+        for lap in count():
+            state = repeat(carry_on, state, per_lap - (1 if lap else 2))
+            if saved:
+                state = state.union(saved.rows.where(is_kept))
+            state = blocks.step(partial(_end_lap, reset, lap == 0), state)
+            previous, saved = saved, Snapshot(state, growth=F.zeroifnull(F.max(reported("growth"))))
+            state = saved.rows.where(~is_kept)
+            if previous:
+                previous.discard()
+                if saved.measures["growth"] <= tolerance / (1 + tolerance):
+                    break
+        last = saved.rows.where("name = 'inflow'")
+        inflows = _save(blocks.unpack(_lap_inflows, last, "node_id bigint, inflow double"))
+        saved.discard()
+    return _scaled(inflows, F.lit(1.0), graph.n_nodes, reset).add_to(graph.ids)
 
 
 def personalized_pagerank(
@@ -84,15 +114,13 @@ class _Walk:
     """Rank flowing along ``links`` from nodes whose ``weight`` sums to ``total_weight``."""
 
     def __init__(self, links: Adjacency, weight: Column, total_weight: int, reset: float):
-        if not 0 < reset <= 1:
-            raise ValueError(f"The reset probability must be above 0 and at most 1, not {reset}.")
+        _require_probability(reset)
         self._links = links
         self._weight = weight
         self._total_weight = total_weight
         self._reset = reset
-        self._rank = reset * weight + (1 - reset) * F.zeroifnull("inflow")
         self._receiver = F.expr("dst AS node_id")
-        self._inflow = _inflow_from(self._rank)
+        self._inflow = _inflow_from(_rank(weight, reset))
 
     def iterate(self, iterations: int, per_block: int) -> Snapshot:
         """The inflows after so many iterations from ranks equal to the weights."""
@@ -105,30 +133,8 @@ class _Walk:
             previous.discard()
         return saved
 
-    def converge(self, tolerance: float, per_block: int) -> Snapshot:
-        """Inflows that put every rank within the relative ``tolerance`` of its limit.
-
-        Ranks start at 0 and only grow. The limit is the first block's rank carried on for ever,
-        and what is still missing is the latest block's growth carried on in the same way. So once
-        that growth is a small multiple of the first block's rank at every node, the same multiple
-        bounds every node's relative error.
-        """
-        first = self._from_ranks(self._reset * self._weight, per_block - 1)
-        saved = _save(first.withColumn("first_rank", self._rank))
-        growth = (1 - self._reset) * F.expr("(inflow - earlier_inflow) / first_rank")
-        while True:
-            later = repeat(self._step, saved.rows.select("node_id", "inflow"), per_block)
-            earlier = saved.rows.selectExpr("node_id", "inflow AS earlier_inflow", "first_rank")
-            compared = later.join(earlier.hint("shuffle_hash"), "node_id")
-            previous, saved = saved, _save(compared, growth=F.zeroifnull(F.max(growth)))
-            previous.discard()
-            if saved.measures["growth"] <= tolerance / (1 + tolerance):
-                return saved
-
     def scaled(self, inflows: Snapshot) -> Ranking:
-        total = self._reset * self._total_weight + (1 - self._reset) * inflows.measures["inflow"]
-        scale = self._total_weight / total if total else 0.0
-        return Ranking(inflows.rows.select("node_id", "inflow"), self._rank * scale)
+        return _scaled(inflows, self._weight, self._total_weight, self._reset)
 
     def _from_ranks(self, start: Column, n_steps: int) -> DataFrame:
         first = self._links.arcs.groupBy(self._receiver).agg(_inflow_from(start))
@@ -138,6 +144,47 @@ class _Walk:
         return self._links.deliver(inflows, "left").groupBy(self._receiver).agg(self._inflow)
 
 
+def _set_out(reset: float, block: Block) -> None:
+    _pass_on_ranks(reset, block, np.zeros(len(block["ids"])))
+
+
+def _carry_on(reset: float, block: Block) -> None:
+    _pass_on_ranks(reset, block, arrived(block))
+
+
+def _end_lap(reset: float, is_first: bool, block: Block) -> None:
+    """A step that also keeps the inflows, and reports their growth since the lap before."""
+    inflow = arrived(block)
+    _pass_on_ranks(reset, block, inflow)
+    first_rank = reset + (1 - reset) * inflow if is_first else block["first_rank"]
+    block.keep(inflow=inflow, first_rank=first_rank)
+    if not is_first:
+        block.report(growth=(1 - reset) * ((inflow - block["inflow"]) / first_rank).max(initial=0))
+
+
+def _pass_on_ranks(reset: float, block: Block, inflow: np.ndarray) -> None:
+    pass_on(block, (reset + (1 - reset) * inflow) / np.maximum(block["n_out"], 1))
+
+
+def _lap_inflows(block: Block) -> pa.Table:
+    return own_rows(block, inflow=block["inflow"].astype(float))
+
+
+def _require_probability(reset: float) -> None:
+    if not 0 < reset <= 1:
+        raise ValueError(f"The reset probability must be above 0 and at most 1, not {reset}.")
+
+
+def _rank(weight: Column, reset: float) -> Column:
+    return reset * weight + (1 - reset) * F.zeroifnull("inflow")
+
+
+def _scaled(inflows: Snapshot, weight: Column, total_weight: int, reset: float) -> Ranking:
+    total = reset * total_weight + (1 - reset) * inflows.measures["inflow"]
+    scale = total_weight / total if total else 0.0
+    return Ranking(inflows.rows.select("node_id", "inflow"), _rank(weight, reset) * scale)
+
+
 def _inflow_from(rank: Column) -> Column:
     return F.sum(rank / F.col("n_out")).alias("inflow")
 
