@@ -10,12 +10,14 @@ Brand and Todor, "In-database connected component analysis", ICDE 2020).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinwatch.functions.vectors import distinct
 from kinwatch.graph.model import Graph, both_ways, distinct_pairs
 from kinwatch.operators.joins import lookup
 from kinwatch.session import move_to, sized_session
@@ -27,6 +29,7 @@ _BOUNDED_TASKS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": True,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
 }
+_ROWS_PER_BATCH = 10_000
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -92,30 +95,48 @@ def _merge_within_tasks(arcs: DataFrame, seed: int) -> DataFrame:
 
     The outcome depends on which arcs a task holds but not on their order, so a retry repeats it.
     """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if not held:
-            return
-        ends = np.concatenate([batch[end].to_numpy() for end in ("src", "dst") for batch in held])
-        ids, position = np.unique(ends, return_inverse=True)
-        lot = (ids.view(np.uint64) + np.uint64(seed + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        lot = (lot ^ (lot >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9 + 2 * seed)
-        by_lot = np.argsort(lot)
-        src, dst = np.argsort(by_lot)[position].reshape(2, -1)
-        at_home = np.bincount(src, minlength=len(ids)) > 0
-
-        root = np.arange(len(ids))
-        while len(src):
-            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[src] != root[dst]
-            src, dst = root[src[apart]], root[dst[apart]]
-        ids = ids[by_lot]
-        yield pa.record_batch([ids, ids[root], at_home], names=["node_id", "root", "at_home"])
-
-    return arcs.mapInArrow(merge, "node_id bigint, root bigint, at_home boolean")
+    return arcs.mapInArrow(partial(_merge, seed), "node_id bigint, root bigint, at_home boolean")
+
+
+def _merge(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arcs stay in their batches, as 32-bit positions, so that working copies are a batch long."""
+    arcs = [np.stack([batch["src"], batch["dst"]]) for batch in batches if batch.num_rows]
+    if not arcs:
+        return
+    senders = distinct(*(src for src, _ in arcs))
+    ids = distinct(senders, *(dst for _, dst in arcs))
+    at_home = np.zeros(len(ids), bool)
+    at_home[np.searchsorted(ids, senders)] = True
+    for number, ends in enumerate(arcs):
+        arcs[number] = np.searchsorted(ids, ends).astype(np.int32)
+
+    by_lot = np.argsort(_lots(ids, seed)).astype(np.int32)
+    root = np.arange(len(ids), dtype=np.int32)
+    place = np.empty_like(root)
+    place[by_lot] = root
+    for ends in arcs:
+        ends[:] = place[ends]
+    while arcs := [ends for ends in arcs if ends.size]:
+        for ends in arcs:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        for number, ends in enumerate(arcs):
+            roots = root[ends]
+            arcs[number] = roots[:, roots[0] != roots[1]]
+
+    for start in range(0, len(ids), _ROWS_PER_BATCH):
+        rows = slice(start, start + _ROWS_PER_BATCH)
+        columns = [ids[rows], ids[by_lot[root[place[rows]]]], at_home[rows]]
+        yield pa.record_batch(columns, names=["node_id", "root", "at_home"])
+
+
+def _lots(ids: np.ndarray, seed: int) -> np.ndarray:
+    lots = ids.view(np.uint64) + np.uint64(seed + 1)
+    lots *= np.uint64(0x9E3779B97F4A7C15)
+    lots ^= lots >> np.uint64(31)
+    lots *= np.uint64(0xBF58476D1CE4E5B9 + 2 * seed)
+    return lots
 
 
 def _final_roots(levels: list[Snapshot]) -> DataFrame:
