@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwatch.operators.joins import HotKeys, fits_broadcast, lookup
+from kinwatch.session import move_to, sized_session
 from kinwatch.settings import CHECKPOINT_INTERVAL
 from kinwatch.sources.scratch import Snapshot
 
@@ -16,6 +17,15 @@ STORED = "stored"
 NULL_END = "null_end"
 UNKNOWN_END = "unknown_end"
 
+# Ids are stored and shuffled in a tenth of the bytes that they take in a hash table or a sort, so
+# tasks that Spark fills by its usual sizes in bytes would hold far more rows than this.
+_ROWS_PER_SMALL_TASK = 500_000
+_SMALL_TASKS = {
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.maxPartitionBytes": "8m",
+}
+
 
 def both_ways(pairs: DataFrame, *carried: str) -> DataFrame:
     """Each (src, dst) row once as it is and once reversed."""
@@ -85,6 +95,14 @@ class Graph:
         """Every pair of neighbors once, whoever named whom and however often."""
         return Snapshot(self.between_nodes(distinct_pairs(self.contacts)))
 
+    def in_small_tasks(self, overrides: dict[str, Any] | None = None) -> Graph:
+        """This graph in a session whose number of tasks, and not their size, follows its rows."""
+        n_rows = max(2 * self.contacts.count(), self.n_nodes)
+        settings = _SMALL_TASKS | (overrides or {})
+        session = sized_session(self.spark, n_rows, settings, _ROWS_PER_SMALL_TASK)
+        tables = (move_to(session, table) for table in (self.nodes, self.contacts))
+        return type(self)(*tables, self.checkpoint_interval)
+
     def attach(
         self,
         rows: DataFrame,

@@ -6,7 +6,7 @@ the contact and handed back along its edges, so a popular contact costs its degr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.functions.features import (
@@ -17,11 +17,17 @@ from kinwatch.functions.features import (
 )
 from kinwatch.functions.labels import has_verdict, is_fraud
 from kinwatch.graph.model import Graph, both_ways
-from kinwatch.session import concurrently
+from kinwatch.operators.joins import broadcast_limit
+from kinwatch.session import concurrently, move_to
 from kinwatch.sources.scratch import Snapshot
 
 EXPOSURE_INPUTS = ("n_known", "n_fraud", "n_links", "n_fraud_links")
 
+# The sketch of more neighbors than this is too long to be shuffled once for each of them.
+_MAX_SHUFFLED_NEIGHBORS = 64
+# Merge sketches as their ordered rows pass by; hashing them would fall back to sorting all copies.
+_STREAMED_SKETCHES = {"spark.sql.execution.useObjectHashAggregateExec": False}
+
 
 def neighbor_counts(graph: Graph) -> DataFrame:
     """Every node's number of distinct neighbors."""
@@ -106,21 +112,35 @@ def two_hop_reach(graph: Graph, precision: int = 12) -> DataFrame:
 
     Each node's neighbors go into a HyperLogLog sketch of ``2 ** precision`` registers (1.6 percent
     standard error at 12, next to exact for small sets), and each node merges its own sketch with
-    those of its neighbors.
+    those of its neighbors. The long sketches of popular contacts are broadcast, as many as the
+    session's limit allows; all others travel along the arcs.
     """
+    spark, graph = graph.spark, graph.in_small_tasks(_STREAMED_SKETCHES)
     arcs = both_ways(graph.pairs.rows)
     sketches = Snapshot(
         arcs.groupBy(F.col("src").alias("node_id")).agg(
             F.count("*").alias("n_neighbors"), F.hll_sketch_agg("dst", precision).alias("sketch")
         )
     ).rows
-    received = graph.attach(arcs, sketches.drop("n_neighbors"), "src")
-    merged = (
-        received.select(F.col("dst").alias("node_id"), "sketch")
-        .unionByName(sketches, allowMissingColumns=True)
-        .groupBy("node_id")
-        .agg(F.max("n_neighbors").alias("n_neighbors"), F.hll_union_agg("sketch").alias("sketch"))
-    )
+    long = sketches.where(F.col("n_neighbors") > _MAX_SHUFFLED_NEIGHBORS)
+    n_fitting = max(broadcast_limit(spark), 0) // 2**precision
+    longest = long.orderBy(F.desc("n_neighbors"), "node_id").limit(n_fitting)
+    popular = F.broadcast(Snapshot(longest.selectExpr("node_id AS src", "sketch AS far")).rows)
+
+    received = graph.attach(arcs.join(popular, "src", "anti"), sketches.drop("n_neighbors"), "src")
+    sent = received.select(F.col("dst").alias("node_id"), "sketch")
+    near = _merge_sketches(sent.unionByName(sketches, allowMissingColumns=True), F.col("sketch"))
+    fans = arcs.join(popular, "src", "semi").withColumnRenamed("dst", "node_id")
+    # These rows are in order of node_id already, so the long sketches are merged where they join.
+    joined = near.join(fans.hint("merge"), "node_id", "left").join(popular, "src", "left")
+    merged = _merge_sketches(joined, F.coalesce(F.hll_union("sketch", "far"), "sketch"))
     without_itself = F.hll_sketch_estimate("sketch") - 1
     reach = F.greatest("n_neighbors", without_itself).alias("reach")
-    return graph.totals(merged.select("node_id", "n_neighbors", reach))
+    estimates = Snapshot(graph.totals(merged.select("node_id", "n_neighbors", reach)))
+    return move_to(spark, estimates.rows)
+
+
+def _merge_sketches(rows: DataFrame, sketch: Column) -> DataFrame:
+    return rows.groupBy("node_id").agg(
+        F.max("n_neighbors").alias("n_neighbors"), F.hll_union_agg(sketch).alias("sketch")
+    )

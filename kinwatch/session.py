@@ -52,7 +52,10 @@ def partitions_for(spark: SparkSession, n_rows: int, per_task: int = MAX_ROWS_PE
 
 
 def sized_session(
-    spark: SparkSession, n_rows: int, overrides: dict[str, Any] | None = None
+    spark: SparkSession,
+    n_rows: int,
+    overrides: dict[str, Any] | None = None,
+    per_task: int = MAX_ROWS_PER_TASK,
 ) -> SparkSession:
     """A child session for loops that shuffle about ``n_rows`` narrow rows again and again.
 
@@ -62,7 +65,7 @@ def sized_session(
     return child_session(
         spark,
         {
-            _SHUFFLE_PARTITIONS: partitions_for(spark, n_rows),
+            _SHUFFLE_PARTITIONS: partitions_for(spark, n_rows, per_task),
             "spark.sql.adaptive.enabled": False,
             "spark.sql.codegen.useIdInClassName": False,
             "spark.sql.constraintPropagation.enabled": False,
