@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kinwatch.functions.labels import BACKGROUND, has_verdict
 from kinwatch.graph.model import NULL_END, STORED, UNKNOWN_END, Graph
+from kinwatch.session import move_to
+from kinwatch.sources.scratch import Snapshot
 
 N_EDGE_TYPES = 12
 
@@ -22,10 +24,12 @@ _CONTACT_COUNTS = {
 
 
 def report(graph: Graph, masks: DataFrame) -> DataFrame:
-    """One row with the graph's size and a count of each kind of mismatch.
+    """One row with the graph's size and a count of each kind of mismatch."""
+    return move_to(graph.spark, Snapshot(_count_mismatches(graph.in_small_tasks(), masks)).rows)
 
-    All that the three tables say about an id is brought together in one aggregation.
-    """
+
+def _count_mismatches(graph: Graph, masks: DataFrame) -> DataFrame:
+    """All that the three tables say about an id is brought together in one aggregation."""
     listed = masks.groupBy("node_id").agg(F.expr("min(split) <> max(split) AS several"))
     mentions = (
         graph.nodes.selectExpr("node_id", "label", "true AS as_node")
