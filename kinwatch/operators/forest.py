@@ -92,8 +92,8 @@ def fit_forest(
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_size,
         seed=settings.seed,
-        cacheNodeIds=True,
-        checkpointInterval=20,
+        # Cached node ids would be read, with all examples once more, on every level of the trees.
+        cacheNodeIds=False,
     )
     if settings.balanced:
         # Sums of 32-bit weights are exact in 64 bits, whatever order the tasks report in.
