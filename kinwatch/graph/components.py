@@ -1,10 +1,10 @@
 """Connected components by randomized contraction.
 
-On each level, arcs are partitioned by src and every task merges what its own arcs connect, naming
-each group after a randomly chosen member. Groups that share a node become the edges of the next,
-smaller level. The random choice removes a constant share of the nodes per level, so the number of
-levels grows with the logarithm of the graph's size and not with the length of its paths (Boegeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020).
+On each level, arcs are partitioned by src and every task merges what its arcs connect, a bounded
+portion at a time, naming each group after a randomly chosen member. Groups that share a node become
+the edges of the next, smaller level. The random choice removes a constant share of the nodes per
+level, so the number of levels grows with the logarithm of the graph's size and not with the length
+of its paths (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ from kinwatch.operators.joins import lookup
 from kinwatch.session import move_to, sized_session
 from kinwatch.sources.scratch import Snapshot
 
-# A task holds its arcs in memory. Distinct arcs shuffle in 5 to 15 bytes, so this is a few million.
+# A task sorts its arcs. Distinct arcs shuffle in 5 to 15 bytes, so this is a few million.
 _BOUNDED_TASKS = {
     "spark.sql.adaptive.enabled": True,
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": True,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
 }
+# Python holds this many arcs at once, however many its task has and however well they compress.
+_ARCS_PER_PORTION = 1_000_000
 _ROWS_PER_BATCH = 10_000
 
 
@@ -54,7 +56,7 @@ def linked_groups(edges: DataFrame, max_edges: int) -> DataFrame:
     spark = edges.sparkSession
     levels: list[Snapshot] = []
     while max_edges or not levels:
-        session = sized_session(spark, 2 * max_edges, _BOUNDED_TASKS)
+        session = sized_session(spark, 2 * max_edges, _BOUNDED_TASKS, _ARCS_PER_PORTION)
         level = _contract(distinct_pairs(move_to(session, edges)), seed=len(levels))
         levels.append(level)
         edges = level.rows.selectExpr("root AS src", "parent AS dst")
@@ -78,8 +80,9 @@ def _contract(pairs: DataFrame, seed: int) -> Snapshot:
     """One row per node with its ``parent``, and one more for each other ``root`` it was given."""
     # Rebalancing splits the partition of a hub. Any split is correct, as shared nodes rejoin it.
     # It goes by compressed size, which copies of a row would escape; hence the pairs are distinct.
-    met = _merge_within_tasks(both_ways(pairs).hint("rebalance", "src"), seed)
-    # A node has at most one row per task here, whatever its degree.
+    arcs = both_ways(pairs).hint("rebalance", "src").sortWithinPartitions("src", "dst")
+    met = _merge_within_tasks(arcs, seed)
+    # A node has at most one row per portion here, whatever its degree.
     home_first = Window.partitionBy("node_id").orderBy(F.desc("at_home"), "root")
     ranked = met.select(
         "node_id",
@@ -91,18 +94,33 @@ def _contract(pairs: DataFrame, seed: int) -> Snapshot:
 
 
 def _merge_within_tasks(arcs: DataFrame, seed: int) -> DataFrame:
-    """Each task's ``root`` for every node it meets; ``at_home`` if it holds that node's own arcs.
+    """Each portion's ``root`` for every node in it; ``at_home`` if it holds that node's own arcs.
 
-    The outcome depends on which arcs a task holds but not on their order, so a retry repeats it.
+    Sorted ``arcs`` keep those of a node together, and give a retry the same portions again.
     """
-    return arcs.mapInArrow(partial(_merge, seed), "node_id bigint, root bigint, at_home boolean")
-
-
-def _merge(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merge = partial(_merge_portions, seed, _ARCS_PER_PORTION)
+    return arcs.mapInArrow(merge, "node_id bigint, root bigint, at_home boolean")
+
+
+def _merge_portions(
+    seed: int, per_portion: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge every ``per_portion`` consecutive arcs on their own, wherever the batches end."""
+    arcs, room = [], per_portion
+    for batch in batches:
+        while batch.num_rows:
+            taken, batch = batch[:room], batch[room:]
+            arcs.append(np.stack([taken["src"], taken["dst"]]))
+            room -= taken.num_rows
+            if not room:
+                yield from _merge(seed, arcs)
+                arcs, room = [], per_portion
+    if arcs:
+        yield from _merge(seed, arcs)
+
+
+def _merge(seed: int, arcs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Arcs stay in their batches, as 32-bit positions, so that working copies are a batch long."""
-    arcs = [np.stack([batch["src"], batch["dst"]]) for batch in batches if batch.num_rows]
-    if not arcs:
-        return
     senders = distinct(*(src for src, _ in arcs))
     ids = distinct(senders, *(dst for _, dst in arcs))
     at_home = np.zeros(len(ids), bool)
@@ -116,7 +134,7 @@ def _merge(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     place[by_lot] = root
     for ends in arcs:
         ends[:] = place[ends]
-    while arcs := [ends for ends in arcs if ends.size]:
+    while any(ends.size for ends in arcs):
         for ends in arcs:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
@@ -127,7 +145,8 @@ def _merge(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     for start in range(0, len(ids), _ROWS_PER_BATCH):
         rows = slice(start, start + _ROWS_PER_BATCH)
-        columns = [ids[rows], ids[by_lot[root[place[rows]]]], at_home[rows]]
+        # A view would keep all ids alive while the next portion is merged.
+        columns = [ids[rows].copy(), ids[by_lot[root[place[rows]]]], at_home[rows]]
         yield pa.record_batch(columns, names=["node_id", "root", "at_home"])
 
 

@@ -1,12 +1,16 @@
 """What a task holds while it merges components."""
 
 import tracemalloc
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
-from kinwatch.graph.components import _merge_within_tasks
+from kinwatch.graph.components import _merge_portions, _merge_within_tasks, connected_components
+from tests import brute_force
+from tests.compare import assert_same_rows
+from tests.datasets import make_graph
 
 N_ARCS = 500_000
 
@@ -23,3 +27,39 @@ def test_merging_takes_a_small_multiple_of_the_bytes_of_the_arcs():
         tracemalloc.stop()
     assert n_met == len(np.union1d(arcs["src"], arcs["dst"]))
     assert peak < 3 * arcs.nbytes
+
+
+def test_a_task_with_more_arcs_takes_no_more_memory():
+    merge = _merge_within_tasks(SimpleNamespace(mapInArrow=lambda task, schema: task), seed=0)
+    draw = np.random.default_rng(0).integers
+
+    def peak_bytes(n_arcs):
+        ends = (draw(10**8, size=(2, 10_000)) for _ in range(n_arcs // 10_000))
+        batches = (pa.record_batch({"src": src, "dst": dst}) for src, dst in ends)
+        tracemalloc.start()
+        try:
+            assert sum(batch.num_rows for batch in merge(batches)) > n_arcs
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(6 * N_ARCS) < 1.1 * peak_bytes(2 * N_ARCS)
+
+
+def test_portions_do_not_depend_on_where_batches_end():
+    arcs = pa.table({"src": range(100), "dst": range(1, 101)})
+
+    def merged(per_batch):
+        return pa.Table.from_batches(_merge_portions(0, 30, iter(arcs.to_batches(per_batch))))
+
+    assert merged(7) == merged(30) == merged(100)
+    assert merged(7).num_rows == 31 + 31 + 31 + 11
+
+
+def test_components_stay_whole_across_portions(spark, monkeypatch):
+    monkeypatch.setattr("kinwatch.graph.components._ARCS_PER_PORTION", 301)
+    ids, edges = brute_force.random_graph(seed=1, n_nodes=500, n_edges=400)
+    ids += range(1200)
+    edges += [*pairwise(range(500)), *((fan, 500) for fan in range(501, 1200))]
+    found = connected_components(make_graph(spark, ids, edges))
+    assert_same_rows(found.collect(), brute_force.components(ids, edges))
