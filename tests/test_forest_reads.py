@@ -2,6 +2,7 @@
 
 from kinwatch.functions.features import profile_inputs
 from kinwatch.operators.forest import fit_forest
+from kinwatch.settings import ModelSettings
 from tests.costs import stages_of
 
 N_EXAMPLES = 4000
@@ -16,3 +17,21 @@ def test_a_level_of_the_trees_reads_each_example_once(spark):
     )
     _, stages = stages_of(spark, lambda: fit_forest(examples, inputs=profile_inputs(17)))
     assert max(stage.inputBytes() for stage in stages) < 600 * N_EXAMPLES
+
+
+def test_beyond_full_tasks_more_examples_take_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("kinwatch.operators.forest._MAX_EXAMPLES_PER_TASK", N_EXAMPLES // 8)
+
+    def bytes_per_task(n_examples):
+        examples = spark.range(n_examples).selectExpr(
+            "id AS node_id",
+            "int(id % 5 = 0) AS label",
+            "array_repeat(float(id % 100), 17) AS features",
+            "1D AS pagerank",
+        )
+        # The first level fills the cache; the second is the first to read it.
+        shallow = ModelSettings(max_depth=2)
+        _, stages = stages_of(spark, lambda: fit_forest(examples, shallow, profile_inputs(17)))
+        return max(stage.inputBytes() / stage.numTasks() for stage in stages)
+
+    assert 0 < bytes_per_task(3 * N_EXAMPLES) < 1.2 * bytes_per_task(N_EXAMPLES)
