@@ -10,14 +10,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from kinwatch.functions.packing import compressed, expanded
 from kinwatch.functions.vectors import hashed
 from kinwatch.session import move_to, partitions_for, sized_session
 
@@ -25,9 +28,10 @@ ARCS_PER_BLOCK = 1_000_000
 
 _VECTOR_TYPES = {
     "block": pa.int32(),
-    "sender": pa.int32(),
+    "sender": pa.int64(),
     "name": pa.string(),
     "kind": pa.string(),
+    "length": pa.int64(),
     "content": pa.binary(),
     "figure": pa.float64(),
 }
@@ -44,9 +48,9 @@ class Block:
         self._parts: dict[str, dict[int, np.ndarray]] = defaultdict(dict)
         self._sent: list[tuple] = []
         for table in filter(len, tables):
-            labels = (table[column].to_pylist() for column in ("name", "sender", "kind"))
-            for name, sender, kind, content in zip(*labels, table["content"], strict=True):
-                self._parts[name][sender] = np.frombuffer(content.as_buffer(), kind)
+            labels = (table[column].to_pylist() for column in ("name", "sender", "kind", "length"))
+            for name, sender, kind, length, content in zip(*labels, table["content"], strict=True):
+                self._parts[name][sender] = self._vector(content, np.dtype(kind), length)
 
     def __getitem__(self, name: str) -> np.ndarray:
         """All vectors of this name, joined in the order of their senders; empty if none came."""
@@ -92,7 +96,7 @@ class Block:
     def report(self, **figures: float) -> None:
         """State numbers that :func:`reported` reads from the step's rows."""
         for name, figure in figures.items():
-            self._sent.append((self.number, self.number, name, "f8", b"", float(figure)))
+            self._sent.append((self.number, self.number, name, "f8", 0, b"", float(figure)))
 
     def sent(self) -> pa.Table:
         columns = zip(*self._sent, strict=True) if self._sent else [()] * len(_VECTOR_TYPES)
@@ -101,28 +105,46 @@ class Block:
 
     def _post(self, receiver: int, name: str, vector: np.ndarray) -> None:
         if len(vector):
-            kind = vector.dtype.str
-            self._sent.append((receiver, self.number, name, kind, vector.tobytes(), None))
+            kind, content = vector.dtype.str, self._content(vector)
+            self._sent.append((receiver, self.number, name, kind, len(vector), content, None))
+
+    def _content(self, vector: np.ndarray) -> bytes:
+        return vector.tobytes()
+
+    def _vector(self, content: pa.Scalar, kind: np.dtype, length: int) -> np.ndarray:
+        return np.frombuffer(content.as_buffer(), kind)
+
+
+class CompressingBlock(Block):
+    """A block that spends a little time to shuffle fewer bytes."""
+
+    def _content(self, vector: np.ndarray) -> bytes:
+        return compressed(vector)
+
+    def _vector(self, content: pa.Scalar, kind: np.dtype, length: int) -> np.ndarray:
+        return expanded(content.as_py(), kind, length) if length else np.empty(0, kind)
 
 
 class Blocks:
     """As many blocks as ``n_arcs`` arcs need, each in a partition of its own."""
 
-    def __init__(self, spark: SparkSession, n_arcs: int):
+    _block_type: type[Block] = Block
+
+    def __init__(self, spark: SparkSession, n_arcs: int, overrides: dict[str, Any] | None = None):
         # Spark would shuffle a lone partition again before every cogroup.
         self._n_blocks = max(2, partitions_for(spark, n_arcs, ARCS_PER_BLOCK))
         settings = {"spark.sql.shuffle.partitions": self._n_blocks, **_FREE_SHUFFLES}
-        self._session = sized_session(spark, n_arcs, settings)
+        self._session = sized_session(spark, n_arcs, settings | (overrides or {}))
         self._fixed: DataFrame | None = None
 
     def pack(
         self, rows: DataFrame, owner: Column, work: Callable[[Block, pa.Table], None]
     ) -> DataFrame:
         """What each block sends once it has seen the rows whose ``owner`` belongs to it."""
-        n_blocks = self._n_blocks
+        n_blocks, new_block = self._n_blocks, self._block_type
 
         def apply(key, table):
-            block = Block(key[0].as_py(), n_blocks)
+            block = new_block(key[0].as_py(), n_blocks)
             work(block, table)
             return block.sent()
 
@@ -130,6 +152,19 @@ class Blocks:
         owned = move_to(self._session, rows).withColumn("block", home)
         return self._grouped(owned).applyInArrow(apply, _VECTORS)
 
+    def deal(self, rows: DataFrame, work: Callable[[Block, pa.Table], None]) -> DataFrame:
+        """What ``work`` sends to the blocks from portions of ``rows``, which are never shuffled."""
+        n_blocks, new_block = self._n_blocks, self._block_type
+
+        def apply(batches):
+            first_sender = TaskContext.get().partitionId() << 32
+            for sender, portion in enumerate(_portions(batches), first_sender):
+                dealer = new_block(sender, n_blocks)
+                work(dealer, portion)
+                yield from dealer.sent().to_batches()
+
+        return move_to(self._session, rows).mapInArrow(apply, _VECTORS)
+
     @contextmanager
     def holding(self, vectors: DataFrame) -> Iterator[None]:
         """Cache ``vectors`` at their blocks, where all steps inside see them without a shuffle."""
@@ -140,6 +175,15 @@ class Blocks:
             self._fixed = None
             fixed.unpersist()
 
+    @contextmanager
+    def rereading(self, vectors: DataFrame) -> Iterator[None]:
+        """Let the steps inside see ``vectors`` without a cache: one job shuffles them only once."""
+        self._fixed = self._placed(vectors)
+        try:
+            yield
+        finally:
+            self._fixed = None
+
     def step(self, work: Callable[[Block], None], vectors: DataFrame | None = None) -> DataFrame:
         """What the blocks send after they have received ``vectors``."""
 
@@ -153,13 +197,13 @@ class Blocks:
         self, work: Callable[[Block], pa.Table], vectors: DataFrame | None, schema: StructType | str
     ) -> DataFrame:
         """The ordinary rows that the blocks make of ``vectors``."""
-        n_blocks = self._n_blocks
+        n_blocks, new_block = self._n_blocks, self._block_type
 
         def apply(key, received, fixed):
-            return work(Block(key[0].as_py(), n_blocks, received, fixed))
+            return work(new_block(key[0].as_py(), n_blocks, received, fixed))
 
         def apply_alone(key, table):
-            return work(Block(key[0].as_py(), n_blocks, table))
+            return work(new_block(key[0].as_py(), n_blocks, table))
 
         if self._fixed is None:
             return self._grouped(vectors).applyInArrow(apply_alone, schema)
@@ -180,6 +224,19 @@ def reported(name: str) -> Column:
     return F.when(F.col("name") == name, F.col("figure"))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they have the rows of a block."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= ARCS_PER_BLOCK:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
 def _narrowed(vector: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest signed type that holds them all."""
     if vector.dtype.kind != "i":

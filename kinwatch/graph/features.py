@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinwatch.functions.features import GRAPH_INPUTS
 from kinwatch.functions.labels import has_verdict
-from kinwatch.graph.components import linked_groups, with_components
-from kinwatch.graph.degrees import degrees
-from kinwatch.graph.model import Graph
-from kinwatch.graph.pagerank import ranking
-from kinwatch.session import concurrently
-from kinwatch.sources.scratch import Snapshot
+from kinwatch.graph.flow import flow_along
+from kinwatch.graph.giant import flow_groups
+from kinwatch.graph.model import Counted, Graph
+from kinwatch.graph.pagerank import flow_ranking
+
+_COMPACT_SCRATCH = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def graph_measures(graph: Graph) -> DataFrame:
-    """Every node's component, component size, PageRank and degrees."""
-    links = graph.links
-    ranks, groups, counted = concurrently(
-        graph.spark,
-        lambda: ranking(graph),
-        lambda: linked_groups(links.rows, links.n_rows),
-        lambda: Snapshot(degrees(graph, links.rows)).rows,
+    """Every node's component, component size, PageRank and degrees.
+
+    The edges are placed once for all of them, and each node's measures meet in its block.
+    """
+    with flow_along(*graph.links, Counted(graph.ids, graph.n_nodes), _COMPACT_SCRATCH) as flow:
+        groups = flow_groups(graph.spark, flow)
+        counts = ("n_in", "n_out", "component", "component_size")
+        ranks = flow_ranking(graph, flow, groups=groups, beside=counts)
+        groups.discard()
+    # A null id belongs to no block; it is a node that stands alone.
+    nameless = graph.ids.where("node_id IS NULL").distinct()
+    return nameless.unionByName(ranks.inflows, allowMissingColumns=True).select(
+        "node_id",
+        F.expr("zeroifnull(n_in) AS in_degree"),
+        F.expr("zeroifnull(n_out) AS out_degree"),
+        F.expr("zeroifnull(n_in + n_out) AS degree"),
+        "component",
+        F.expr("coalesce(component_size, 1) AS component_size"),
+        ranks.rank.alias("pagerank"),
     )
-    return ranks.add_to(with_components(counted, groups))
 
 
 def graph_features(graph: Graph) -> DataFrame:

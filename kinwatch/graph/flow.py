@@ -10,34 +10,63 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from kinwatch.functions.vectors import distinct
-from kinwatch.graph.blocks import Block, Blocks
+from kinwatch.graph.blocks import Block, Blocks, CompressingBlock
+from kinwatch.graph.model import Counted
 from kinwatch.operators.joins import ROWS_PER_SALT, HotKeys
 
 
+class Flow(Blocks):
+    """Blocks for about ``n_rows`` arcs or nodes, and the ``hubs`` that all of them hold."""
+
+    _block_type = CompressingBlock
+
+    def __init__(
+        self, spark: SparkSession, n_rows: int, hubs: list[int], overrides: dict[str, Any] | None
+    ):
+        super().__init__(spark, n_rows, overrides)
+        self.hubs = np.array(hubs, np.int64)
+
+    def hand_out(self, nodes: DataFrame) -> DataFrame:
+        """Send the columns of some of the flow's ``nodes`` to their blocks, for :func:`handed`."""
+        return self.deal(nodes, partial(hand_over, self.hubs))
+
+
 @contextmanager
-def flow_along(arcs: DataFrame, n_arcs: int) -> Iterator[Blocks]:
-    """Blocks that know the ``ids`` of their nodes with arcs, and each one's ``n_out`` arcs."""
+def flow_along(
+    arcs: DataFrame,
+    n_arcs: int,
+    nodes: Counted | None = None,
+    overrides: dict[str, Any] | None = None,
+) -> Iterator[Flow]:
+    """Blocks that know the ``ids`` of their nodes, and each one's ``n_in`` and ``n_out`` arcs.
+
+    They hold the ends of the arcs and any further ``nodes``. ``overrides`` are session settings.
+    """
     hubs = sorted(HotKeys.find(arcs, "src").salts) if n_arcs > ROWS_PER_SALT else []
-    owner = F.when(F.col("src").isin(hubs), F.col("dst")).otherwise(F.col("src"))
-    blocks = Blocks(arcs.sparkSession, n_arcs)
+    flow = Flow(arcs.sparkSession, max(n_arcs, nodes.n_rows if nodes else 0), hubs, overrides)
     ends = arcs.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
-    numbered = blocks.pack(ends, owner, partial(_number_targets, np.array(hubs, np.int64)))
-    with blocks.holding(blocks.step(_number_nodes, numbered)):
-        yield blocks
+    with flow.rereading(flow.deal(ends, partial(_deal_arcs, flow.hubs))):
+        named = flow.step(partial(_name_targets, flow.hubs))
+        if nodes:
+            ids = nodes.rows.selectExpr("bigint(node_id) AS node_id").dropna()
+            named = named.union(flow.deal(ids, _deal_nodes))
+        numbered = flow.step(partial(_number_nodes, flow.hubs), named)
+    with flow.holding(numbered):
+        yield flow
 
 
 def pass_on(block: Block, values: np.ndarray) -> None:
     """Send the value of each of the block's nodes along every one of its arcs."""
     sizes = block["n_targets"]
     n_plain, n_hubs = sizes.sum(), len(block["hubs"])
-    sums = np.bincount(block["slots"], np.repeat(values, block["n_arcs"]), n_plain + n_hubs)
+    sums = np.bincount(block["slots"], at_senders(block, values), n_plain + n_hubs)
     sums = sums.astype(values.dtype, copy=False)
     block.send(sizes, sums=sums[:n_plain])
     block.send_to_all(hub_sums=sums[n_plain:])
@@ -49,34 +78,97 @@ def arrived(block: Block) -> np.ndarray:
     return np.bincount(block["receivers"], sums, block.sizes("ids").sum()).astype(float, copy=False)
 
 
+def pass_back(block: Block, values: np.ndarray) -> None:
+    """Show the value of each of the block's nodes to the blocks that have arcs to it."""
+    sizes = block["n_sums"]
+    block.send(sizes, shown=values[block["receivers"][: sizes.sum()]])
+    block.keep(hubs_shown=values[np.searchsorted(block["ids"], block["hubs"])])
+
+
+def at_targets(block: Block) -> np.ndarray:
+    """For each of the block's arcs, the value that its dst passed back in the last step."""
+    return np.concatenate([block["shown"], block["hubs_shown"]])[block["slots"]]
+
+
+def at_senders(block: Block, values: np.ndarray) -> np.ndarray:
+    """For each of the block's arcs, the value of its src."""
+    return np.repeat(values, block["n_arcs"])
+
+
+def hand_over(hubs: np.ndarray, block: Block, nodes: pa.Table) -> None:
+    """Send each row to every block that holds its ``node_id``."""
+    nodes = nodes.sort_by("node_id")
+    ids = nodes["node_id"].to_numpy()
+    is_hub = np.isin(ids, hubs)
+    for name in nodes.column_names:
+        values = nodes[name].to_numpy()
+        block.send_home(ids[~is_hub], **{f"handed_{name}": values[~is_hub]})
+        block.send_to_all(**{f"hub_handed_{name}": values[is_hub]})
+
+
+def handed(block: Block, name: str, otherwise: np.ndarray) -> np.ndarray:
+    """For each of the block's nodes, the value of this name if one was handed to it."""
+    values = otherwise.copy()
+    for kind in ("handed", "hub_handed"):
+        values[np.searchsorted(block["ids"], block[f"{kind}_node_id"])] = block[f"{kind}_{name}"]
+    return values
+
+
 def own_rows(block: Block, **vectors: np.ndarray) -> pa.Table:
     """A row with ``node_id`` and these values for each node; a hub's comes from its home alone."""
     ids = block["ids"]
     return pa.table({"node_id": ids, **vectors}).filter(block.home(ids) == block.number)
 
 
-def _number_targets(hubs: np.ndarray, block: Block, arcs: pa.Table) -> None:
-    """Give each dst a slot in the block's sums, and tell the receivers what the slots mean."""
+def _deal_arcs(hubs: np.ndarray, dealer: Block, arcs: pa.Table) -> None:
     src, dst = arcs["src"].to_numpy(), arcs["dst"].to_numpy()
-    senders, n_arcs = np.unique(src, return_counts=True)
-    targets, slots = np.unique(np.concatenate([dst[np.argsort(src)], hubs]), return_inverse=True)
+    # Ids in order compress far better.
+    order = np.argsort(src)
+    src, dst = src[order], dst[order]
+    dealer.send_home(np.where(np.isin(src, hubs), dst, src), src=src, dst=dst)
+
+
+def _deal_nodes(dealer: Block, nodes: pa.Table) -> None:
+    ids = distinct(nodes["node_id"].to_numpy())
+    dealer.send_home(ids, nodes=ids)
+
+
+def _slots(hubs: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give each dst a slot in the block's sums: the plain ones by their blocks, then the hubs.
+
+    Returns each arc's slot, the plain dsts in that order, and how many belong to each block.
+    """
+    dst = block["dst"]
+    targets, slots = np.unique(np.concatenate([dst, hubs]), return_inverse=True)
     is_hub = np.isin(targets, hubs)
     order, sizes = block.by_home(targets[~is_hub])
     plain = np.flatnonzero(~is_hub)[order]
-    slots = np.argsort(np.concatenate([plain, np.flatnonzero(is_hub)]))[slots[: len(src)]]
-    block.keep(senders=senders, n_arcs=n_arcs, slots=slots, n_targets=sizes, hubs=hubs)
-    block.send(sizes, targets=targets[plain])
-    is_shared = np.isin(senders, hubs)
-    block.send_to_all(hub_targets=hubs, hub_senders=senders[is_shared], hub_arcs=n_arcs[is_shared])
+    slot_of = np.empty(len(targets), np.int64)
+    slot_of[np.concatenate([plain, np.flatnonzero(is_hub)])] = np.arange(len(targets))
+    return slot_of[slots[: len(dst)]], targets[plain], sizes
+
+
+def _name_targets(hubs: np.ndarray, block: Block) -> None:
+    """Tell the receivers what the slots mean, and how many arcs end in each."""
+    slots, plain, sizes = _slots(hubs, block)
+    n_ends = np.bincount(slots, minlength=len(plain) + len(hubs))
+    block.send(sizes, targets=plain, n_ends=n_ends[: len(plain)])
+    block.send_to_all(hub_targets=hubs, n_hub_ends=n_ends[len(plain) :])
+    senders, n_arcs = np.unique(block["src"][np.isin(block["src"], hubs)], return_counts=True)
+    block.send_to_all(hub_senders=senders, hub_arcs=n_arcs)
 
 
-def _number_nodes(block: Block) -> None:
+def _number_nodes(hubs: np.ndarray, block: Block) -> None:
     """Replace the ids of senders and receivers by their positions among the block's nodes."""
+    slots, _, sizes = _slots(hubs, block)
+    block.keep(slots=slots[np.argsort(block["src"])], n_targets=sizes, hubs=hubs)
+    senders, n_sent = np.unique(block["src"], return_counts=True)
     targets = np.concatenate([block["targets"], block["hub_targets"]])
-    ids = distinct(block["senders"], targets)
-    n_arcs, n_hub_arcs = np.zeros((2, len(ids)), np.int64)
-    n_arcs[np.searchsorted(ids, block["senders"])] = block["n_arcs"]
+    ids = distinct(senders, targets, block["nodes"])
+    n_arcs, n_hub_arcs, n_in = np.zeros((3, len(ids)), np.int64)
+    n_arcs[np.searchsorted(ids, senders)] = n_sent
     np.add.at(n_hub_arcs, np.searchsorted(ids, block["hub_senders"]), block["hub_arcs"])
-    block.keep(ids=ids, n_arcs=n_arcs, n_out=np.maximum(n_arcs, n_hub_arcs))
-    block.keep(receivers=np.searchsorted(ids, targets))
-    block.keep(**{name: block[name] for name in ("slots", "n_targets", "hubs")})
+    receivers = np.searchsorted(ids, targets)
+    np.add.at(n_in, receivers, np.concatenate([block["n_ends"], block["n_hub_ends"]]))
+    block.keep(ids=ids, n_arcs=n_arcs, n_in=n_in, n_out=np.maximum(n_arcs, n_hub_arcs))
+    block.keep(receivers=receivers, n_sums=block.sizes("targets"))

@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinwatch.operators.joins import HotKeys, fits_broadcast, lookup
+from kinwatch.operators.joins import HotKeys, fits_broadcast, lookup, sift
 from kinwatch.session import move_to, sized_session
 from kinwatch.settings import CHECKPOINT_INTERVAL
 from kinwatch.sources.scratch import Snapshot
@@ -152,6 +152,18 @@ class Graph:
         )
         return checked.select(*rows.columns, status.alias("status"))
 
+    def sorted_out(self) -> tuple[DataFrame, DataFrame]:
+        """The edges, and the other contact rows with their ``status``, for callers that read both.
+
+        In a large graph, only the rows that may have a bad end are checked and stored.
+        """
+        ids, n_ids, are_nodes = self._telling_ids
+        suspects, clear = self.contacts, self.contacts.limit(0)
+        if not are_nodes:
+            suspects, clear = sift(self.contacts, ["src", "dst"], ids, n_ids)
+        checked, is_stored = Snapshot(self.with_status(suspects)).rows, F.col("status") == STORED
+        return clear.unionByName(checked.where(is_stored).drop("status")), checked.where(~is_stored)
+
     def totals(self, counts: DataFrame) -> DataFrame:
         """Sum every column of ``counts`` by ``node_id``, with zeros for the nodes it lacks."""
         names = [name for name in counts.columns if name != "node_id"]

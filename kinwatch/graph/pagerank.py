@@ -9,7 +9,7 @@ just once, at the end, where the ranks are scaled to sum to the total weight.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from kinwatch.graph.adjacency import Adjacency, repeat
 from kinwatch.graph.blocks import Block, reported
-from kinwatch.graph.flow import arrived, flow_along, own_rows, pass_on
+from kinwatch.graph.flow import Flow, arrived, flow_along, hand_over, handed, own_rows, pass_on
+from kinwatch.graph.giant import is_islander, island_arcs
 from kinwatch.graph.model import Graph
 from kinwatch.sources.scratch import Snapshot
 
 RESET_PROBABILITY = 0.15
 ITERATIONS = 10
 
+_INFLOWS = "node_id bigint, inflow double"
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -43,9 +46,42 @@ def ranking(
     graph: Graph, iterations: int = ITERATIONS, reset: float = RESET_PROBABILITY
 ) -> Ranking:
     """The ranks after a fixed number of iterations from 1, to be added to any table of nodes."""
-    with _outgoing(graph) as links:
-        walk = _Walk(links, F.lit(1.0), graph.n_nodes, reset)
-        return walk.scaled(walk.iterate(iterations, graph.checkpoint_interval))
+    with flow_along(*graph.links) as flow:
+        return flow_ranking(graph, flow, iterations, reset)
+
+
+def flow_ranking(
+    graph: Graph,
+    flow: Flow,
+    iterations: int = ITERATIONS,
+    reset: float = RESET_PROBABILITY,
+    groups: Snapshot | None = None,
+    beside: tuple[str, ...] = (),
+) -> Ranking:
+    """The :func:`ranking` of a graph whose edges lie in ``flow``, with a row for each of its nodes.
+
+    If the flow's ``groups`` are known, each small component takes all iterations in one task, so
+    that its ranks are not shuffled in between. The whole-number vectors named in ``beside``, of the
+    flow or the groups, become further columns of the inflows.
+    """
+    _require_probability(reset)
+    _require_iterations(iterations)
+    known = [groups.rows] if groups else []
+    schema = ", ".join([_INFLOWS, *(f"{name} bigint" for name in beside)])
+    per_lap, saved = graph.checkpoint_interval, None
+    for done in range(0, iterations, per_lap):
+        resumed = [flow.hand_out(saved.rows.select("node_id", "inflow"))] if saved else []
+        state = flow.step(partial(_start_lap, reset, done == 0), _united(known + resumed))
+        n_steps = min(per_lap, iterations - done) - 1
+        ended = [repeat(partial(flow.step, partial(_carry_on, reset)), state, n_steps)]
+        if groups and done + per_lap >= iterations:
+            arcs = island_arcs(flow, groups.rows)
+            ended.append(flow.step(partial(_iterate_islands, reset, iterations), arcs))
+        inflows = flow.unpack(partial(_last_inflows, beside), _united(ended + known), schema)
+        previous, saved = saved, _save(inflows)
+        if previous:
+            previous.discard()
+    return _scaled(saved, F.lit(1.0), graph.n_nodes, reset)
 
 
 def pagerank(
@@ -83,7 +119,7 @@ def converged_pagerank(
                 if saved.measures["growth"] <= tolerance / (1 + tolerance):
                     break
         last = saved.rows.where("name = 'inflow'")
-        inflows = _save(blocks.unpack(_lap_inflows, last, "node_id bigint, inflow double"))
+        inflows = _save(blocks.unpack(_lap_inflows, last, _INFLOWS))
         saved.discard()
     return _scaled(inflows, F.lit(1.0), graph.n_nodes, reset).add_to(graph.ids)
 
@@ -100,12 +136,10 @@ def personalized_pagerank(
     return ranked.withColumn("is_seed", F.isnotnull("is_seed"))
 
 
-def _outgoing(graph: Graph, facts: Snapshot | None = None) -> Adjacency:
-    """The graph's edges, each with the out-degree and any other ``facts`` of its src."""
+def _outgoing(graph: Graph, facts: Snapshot) -> Adjacency:
+    """The graph's edges, each with the out-degree and the other ``facts`` of its src."""
     links = graph.links
     senders = links.rows.groupBy(F.expr("src AS node_id")).agg(F.expr("count(*) AS n_out"))
-    if facts is None:
-        return Adjacency(links.rows, links.n_rows, senders)
     senders = senders.join(facts.rows.hint("shuffle_hash"), "node_id", "left")
     return Adjacency(links.rows, max(links.n_rows, facts.n_rows), senders)
 
@@ -124,8 +158,7 @@ class _Walk:
 
     def iterate(self, iterations: int, per_block: int) -> Snapshot:
         """The inflows after so many iterations from ranks equal to the weights."""
-        if iterations < 1:
-            raise ValueError("PageRank needs at least one iteration.")
+        _require_iterations(iterations)
         saved = _save(self._from_ranks(self._weight, min(iterations, per_block)))
         for done in range(per_block, iterations, per_block):
             n_steps = min(per_block, iterations - done)
@@ -148,6 +181,12 @@ def _set_out(reset: float, block: Block) -> None:
     _pass_on_ranks(reset, block, np.zeros(len(block["ids"])))
 
 
+def _start_lap(reset: float, is_first: bool, block: Block) -> None:
+    inflow = handed(block, "inflow", np.zeros(len(block["ids"])))
+    ranks = np.ones_like(inflow) if is_first else reset + (1 - reset) * inflow
+    _pass_on_shares(block, ranks, is_islander(block))
+
+
 def _carry_on(reset: float, block: Block) -> None:
     _pass_on_ranks(reset, block, arrived(block))
 
@@ -163,13 +202,46 @@ def _end_lap(reset: float, is_first: bool, block: Block) -> None:
 
 
 def _pass_on_ranks(reset: float, block: Block, inflow: np.ndarray) -> None:
-    pass_on(block, (reset + (1 - reset) * inflow) / np.maximum(block["n_out"], 1))
+    _pass_on_shares(block, reset + (1 - reset) * inflow, block["is_silent"] > 0)
+
+
+def _pass_on_shares(block: Block, ranks: np.ndarray, is_silent: np.ndarray) -> None:
+    """Nodes that are iterated elsewhere send zeros, which take next to no room."""
+    shares = ranks / np.maximum(block["n_out"], 1)
+    shares[np.flatnonzero(is_silent)] = 0
+    block.keep(is_silent=is_silent)
+    pass_on(block, shares)
+
+
+def _iterate_islands(reset: float, iterations: int, block: Block) -> None:
+    """Take all iterations on the whole components that were sent here, and return the inflows."""
+    ids, ends = np.unique(np.concatenate([block["src"], block["dst"]]), return_inverse=True)
+    (src, dst), copies = ends.reshape(2, -1), block["copies"]
+    n_out, ranks = np.maximum(np.bincount(src, copies, len(ids)), 1), np.ones(len(ids))
+    for _ in range(iterations):
+        inflow = np.bincount(dst, copies * (ranks / n_out)[src], len(ids))
+        ranks = reset + (1 - reset) * inflow
+    hand_over(block["hubs"], block, pa.table({"node_id": ids, "inflow": inflow}))
 
 
 def _lap_inflows(block: Block) -> pa.Table:
     return own_rows(block, inflow=block["inflow"].astype(float))
 
 
+def _last_inflows(beside: tuple[str, ...], block: Block) -> pa.Table:
+    inflow = handed(block, "inflow", arrived(block))
+    return own_rows(block, inflow=inflow, **{name: block[name] for name in beside})
+
+
+def _united(vectors: list[DataFrame]) -> DataFrame | None:
+    return reduce(lambda left, right: left.union(right), vectors) if vectors else None
+
+
+def _require_iterations(iterations: int) -> None:
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
+
+
 def _require_probability(reset: float) -> None:
     if not 0 < reset <= 1:
         raise ValueError(f"The reset probability must be above 0 and at most 1, not {reset}.")
@@ -182,7 +254,7 @@ def _rank(weight: Column, reset: float) -> Column:
 def _scaled(inflows: Snapshot, weight: Column, total_weight: int, reset: float) -> Ranking:
     total = reset * total_weight + (1 - reset) * inflows.measures["inflow"]
     scale = total_weight / total if total else 0.0
-    return Ranking(inflows.rows.select("node_id", "inflow"), _rank(weight, reset) * scale)
+    return Ranking(inflows.rows, _rank(weight, reset) * scale)
 
 
 def _inflow_from(rank: Column) -> Column:

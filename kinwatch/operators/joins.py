@@ -25,6 +25,7 @@ _FINENESS = 8
 _MAX_HASHED_BYTES_PER_TASK = 64 * 1024**2
 _TYPICAL_COMPRESSION = 4
 _SALT = "_salt"
+_BYTES_PER_SIEVE_WORD = 24
 
 
 @dataclass(frozen=True)
@@ -137,6 +138,36 @@ def lookup(
     return hot.scatter(rows, key).join(copies, hot.join_keys(key), how).drop(_SALT)
 
 
+def sift(
+    rows: DataFrame, keys: list[str], ids: DataFrame, n_ids: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, unshuffled, into suspects and rows whose ``keys`` surely are not in ``ids``.
+
+    Rows with a null key are suspects too. The sieve is a Bloom filter within the broadcast limit,
+    so a longer list of ``ids`` only makes more suspects.
+    """
+    n_words = min(n_ids + 1, broadcast_limit(rows.sparkSession) // _BYTES_PER_SIEVE_WORD)
+    if n_words < 1:
+        return rows, rows.limit(0)
+
+    def word(key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(n_words))
+
+    def bits(key: str) -> Column:
+        places = (f"shiftright(hash(bigint({key})), {shift}) & 63" for shift in (0, 6, 12))
+        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+    (listed,) = ids.columns
+    sieve = ids.groupBy(word(listed).alias("_word")).agg(F.bit_or(bits(listed)).alias("_bits"))
+    marked = rows.withColumn("_is_clear", F.lit(True))
+    for key in keys:
+        is_missed = F.isnotnull(key) & (F.zeroifnull("_bits").bitwiseAND(bits(key)) != bits(key))
+        met = marked.withColumn("_word", word(key)).join(F.broadcast(sieve), "_word", "left")
+        marked = met.withColumn("_is_clear", F.col("_is_clear") & is_missed).drop("_word", "_bits")
+    suspects, clear = marked.where("NOT _is_clear"), marked.where("_is_clear")
+    return suspects.select(rows.columns), clear.select(rows.columns)
+
+
 def _is_best_hashed(spark: SparkSession, max_bytes: float) -> bool:
     """A table just above the limit is left to Spark, which may find its files small enough."""
     is_large = max_bytes > _TYPICAL_COMPRESSION * broadcast_limit(spark)

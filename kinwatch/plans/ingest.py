@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinwatch.graph.degrees import degrees
-from kinwatch.graph.model import STORED, Graph
+from kinwatch.graph.model import Graph
 from kinwatch.graph.subgraph import induced_edges
 from kinwatch.operators.joins import lookup
 from kinwatch.operators.ordering import running_totals
@@ -103,10 +103,9 @@ def import_tables(
         drawn, edges = _sample(warehouse, with_stratum(nodes, masks), contacts)
         return _store(warehouse, drawn, edges, (graph.n_nodes, contacts.count()), set_aside={})
 
-    checked, is_stored = Snapshot(graph.with_status(contacts)), F.col("status") == STORED
-    set_aside = {warehouse.names.rejected_edges: checked.rows.where(~is_stored)}
-    n_read = graph.n_nodes, checked.n_rows
-    return _store(warehouse, nodes, checked.rows.where(is_stored), n_read, set_aside)
+    edges, rejected = graph.sorted_out()
+    n_read = graph.n_nodes, contacts.count()
+    return _store(warehouse, nodes, edges, n_read, {warehouse.names.rejected_edges: rejected})
 
 
 def _sample(

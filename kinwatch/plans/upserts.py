@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinwatch.operators.updates import latest_states, newest_scores
+from kinwatch.sources.files import COMPACT
 from kinwatch.sources.incremental import IncrementalTable
 from kinwatch.sources.tables import MODEL_SCORES, NODE_UPDATES
 
@@ -25,7 +26,7 @@ class NodeStore:
     def __init__(self, spark: SparkSession, snapshot: Callable[[], DataFrame], folder: str):
         schema = f"{NODE_UPDATES.schema}, in_snapshot boolean"
         self.table = IncrementalTable(
-            spark, f"{folder}/nodes", schema, _merge_states, key="node_id"
+            spark, f"{folder}/nodes", schema, _merge_states, key="node_id", options=COMPACT
         )
         self.rejected = IncrementalTable(
             spark, f"{folder}/rejected_updates", NODE_UPDATES.schema, _once_per_update

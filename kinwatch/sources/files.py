@@ -7,6 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# For wide tables. Narrow ones would shrink so far that Spark broadcasts them as if they were small.
+COMPACT = {"compression": "zstd"}
+
 _MARKER = "_SUCCESS"
 
 

@@ -24,6 +24,7 @@ class IncrementalTable:
     without it the table only appends. Readers see finished folders only, and writing a batch again
     replaces it, so a job may stop at any point and replay its last batch. A large table names its
     ``key``, so that the rows which no batch has touched need not pass through ``merge``.
+    ``options`` go to the Parquet writer.
     """
 
     def __init__(
@@ -35,12 +36,14 @@ class IncrementalTable:
         *,
         key: str | None = None,
         batches_per_fold: int = 32,
+        options: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._key = key
+        self._options = options
         self._batches_per_fold = batches_per_fold
         self._own_folders: set[str] = set()
 
@@ -117,7 +120,7 @@ class IncrementalTable:
     def _write(self, kind: str, number: int, rows: DataFrame) -> int:
         folder = self._path(kind, number)
         is_new = not files.exists(self.spark, folder)
-        n_rows = files.write_parquet(rows.to(self._schema), folder)["n_rows"]
+        n_rows = files.write_parquet(rows.to(self._schema), folder, options=self._options)["n_rows"]
         if is_new and self._merge:
             self._own_folders.add(folder)
         return n_rows

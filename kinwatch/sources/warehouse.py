@@ -55,7 +55,9 @@ class Warehouse:
             rows = rows.to(StructType.fromDDL(schema))
         self._external_location(table)
         self._registered.discard(table)
-        n_rows = files.write_parquet(rows, self.folder(table))["n_rows"]
+        is_bulky = table in (self.names.nodes, self.names.edges, self.names.graph_features)
+        options = files.COMPACT if is_bulky else None
+        n_rows = files.write_parquet(rows, self.folder(table), options=options)["n_rows"]
         self.register(table, self.folder(table), rows.schema)
         return n_rows
 
