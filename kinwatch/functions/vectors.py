@@ -22,6 +22,13 @@ def distinct(*parts: np.ndarray) -> np.ndarray:
     return values[starts_run(values)]
 
 
+def tally(positions: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The sum of the whole-number ``counts`` at each of ``length`` positions."""
+    sums = np.zeros(length, np.int64)
+    np.add.at(sums, positions, counts)
+    return sums
+
+
 def hashed(ids: np.ndarray, seed: int = 42) -> np.ndarray:
     """The XXH64 hash of each 64-bit id, which is what SQL's ``xxhash64`` gives for a bigint."""
     mixed = ids.view(np.uint64) * _PRIME_2

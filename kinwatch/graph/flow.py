@@ -2,7 +2,8 @@
 
 An arc lies in the block of its src, which sums per dst before it sends, so a popular contact gets
 one value from each block. The arcs of a hub that names very many lie in the blocks of their dst
-instead, and the hub is a node of every block.
+instead, and the hub is a node of every block. No hash can part the copies of an arc, so they travel
+as one arc with their number.
 """
 
 from __future__ import annotations
@@ -14,24 +15,27 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from kinwatch.functions.vectors import distinct
+from kinwatch.functions.vectors import distinct, starts_run, tally
 from kinwatch.graph.blocks import Block, Blocks, CompressingBlock
 from kinwatch.graph.model import Counted
 from kinwatch.operators.joins import ROWS_PER_SALT, HotKeys
+from kinwatch.session import move_to
 
 
 class Flow(Blocks):
-    """Blocks for about ``n_rows`` arcs or nodes, and the ``hubs`` that all of them hold."""
+    """Enough blocks for ``arcs`` and ``n_nodes`` nodes, and the ``hubs`` that all of them hold."""
 
     _block_type = CompressingBlock
 
-    def __init__(
-        self, spark: SparkSession, n_rows: int, hubs: list[int], overrides: dict[str, Any] | None
-    ):
-        super().__init__(spark, n_rows, overrides)
-        self.hubs = np.array(hubs, np.int64)
+    def __init__(self, arcs: Counted, n_nodes: int, overrides: dict[str, Any] | None):
+        super().__init__(arcs.rows.sparkSession, max(arcs.n_rows, n_nodes), overrides)
+        hot = HotKeys.none()
+        if arcs.n_rows > ROWS_PER_SALT:
+            # The number of hot keys follows the session's width, which must be that of the blocks.
+            hot = HotKeys.find(move_to(self._session, arcs.rows), "src")
+        self.hubs = np.array(sorted(hot.salts), np.int64)
 
     def hand_out(self, nodes: DataFrame) -> DataFrame:
         """Send the columns of some of the flow's ``nodes`` to their blocks, for :func:`handed`."""
@@ -49,8 +53,7 @@ def flow_along(
 
     They hold the ends of the arcs and any further ``nodes``. ``overrides`` are session settings.
     """
-    hubs = sorted(HotKeys.find(arcs, "src").salts) if n_arcs > ROWS_PER_SALT else []
-    flow = Flow(arcs.sparkSession, max(n_arcs, nodes.n_rows if nodes else 0), hubs, overrides)
+    flow = Flow(Counted(arcs, n_arcs), nodes.n_rows if nodes else 0, overrides)
     ends = arcs.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
     with flow.rereading(flow.deal(ends, partial(_deal_arcs, flow.hubs))):
         named = flow.step(partial(_name_targets, flow.hubs))
@@ -66,8 +69,8 @@ def pass_on(block: Block, values: np.ndarray) -> None:
     """Send the value of each of the block's nodes along every one of its arcs."""
     sizes = block["n_targets"]
     n_plain, n_hubs = sizes.sum(), len(block["hubs"])
-    sums = np.bincount(block["slots"], at_senders(block, values), n_plain + n_hubs)
-    sums = sums.astype(values.dtype, copy=False)
+    carried = at_senders(block, values) * block["n_copies"]
+    sums = np.bincount(block["slots"], carried, n_plain + n_hubs).astype(values.dtype, copy=False)
     block.send(sizes, sums=sums[:n_plain])
     block.send_to_all(hub_sums=sums[n_plain:])
 
@@ -122,10 +125,11 @@ def own_rows(block: Block, **vectors: np.ndarray) -> pa.Table:
 
 def _deal_arcs(hubs: np.ndarray, dealer: Block, arcs: pa.Table) -> None:
     src, dst = arcs["src"].to_numpy(), arcs["dst"].to_numpy()
-    # Ids in order compress far better.
-    order = np.argsort(src)
-    src, dst = src[order], dst[order]
-    dealer.send_home(np.where(np.isin(src, hubs), dst, src), src=src, dst=dst)
+    # In order, copies lie together and ids compress far better.
+    order = np.lexsort((dst, src))
+    first = np.flatnonzero(starts_run(src[order]) | starts_run(dst[order]))
+    src, dst, n_copies = src[order[first]], dst[order[first]], np.diff(first, append=len(order))
+    dealer.send_home(np.where(np.isin(src, hubs), dst, src), src=src, dst=dst, n_copies=n_copies)
 
 
 def _deal_nodes(dealer: Block, nodes: pa.Table) -> None:
@@ -151,24 +155,33 @@ def _slots(hubs: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray, np.n
 def _name_targets(hubs: np.ndarray, block: Block) -> None:
     """Tell the receivers what the slots mean, and how many arcs end in each."""
     slots, plain, sizes = _slots(hubs, block)
-    n_ends = np.bincount(slots, minlength=len(plain) + len(hubs))
+    src, n_copies = block["src"], block["n_copies"]
+    n_ends = tally(slots, n_copies, len(plain) + len(hubs))
     block.send(sizes, targets=plain, n_ends=n_ends[: len(plain)])
     block.send_to_all(hub_targets=hubs, n_hub_ends=n_ends[len(plain) :])
-    senders, n_arcs = np.unique(block["src"][np.isin(block["src"], hubs)], return_counts=True)
-    block.send_to_all(hub_senders=senders, hub_arcs=n_arcs)
+    is_hub = np.isin(src, hubs)
+    n_arcs = tally(np.searchsorted(hubs, src[is_hub]), n_copies[is_hub], len(hubs))
+    block.send_to_all(hub_senders=hubs, hub_arcs=n_arcs)
 
 
 def _number_nodes(hubs: np.ndarray, block: Block) -> None:
     """Replace the ids of senders and receivers by their positions among the block's nodes."""
     slots, _, sizes = _slots(hubs, block)
-    block.keep(slots=slots[np.argsort(block["src"])], n_targets=sizes, hubs=hubs)
-    senders, n_sent = np.unique(block["src"], return_counts=True)
+    order = np.argsort(block["src"])
+    block.keep(slots=slots[order], n_copies=block["n_copies"][order], n_targets=sizes, hubs=hubs)
+    del slots, order
     targets = np.concatenate([block["targets"], block["hub_targets"]])
-    ids = distinct(senders, targets, block["nodes"])
-    n_arcs, n_hub_arcs, n_in = np.zeros((3, len(ids)), np.int64)
-    n_arcs[np.searchsorted(ids, senders)] = n_sent
-    np.add.at(n_hub_arcs, np.searchsorted(ids, block["hub_senders"]), block["hub_arcs"])
+    ids = distinct(distinct(block["src"]), targets, block["nodes"])
+    n_arcs, n_out = _count_outgoing(block, ids)
     receivers = np.searchsorted(ids, targets)
-    np.add.at(n_in, receivers, np.concatenate([block["n_ends"], block["n_hub_ends"]]))
-    block.keep(ids=ids, n_arcs=n_arcs, n_in=n_in, n_out=np.maximum(n_arcs, n_hub_arcs))
+    n_in = tally(receivers, np.concatenate([block["n_ends"], block["n_hub_ends"]]), len(ids))
+    block.keep(ids=ids, n_arcs=n_arcs, n_in=n_in, n_out=n_out)
     block.keep(receivers=receivers, n_sums=block.sizes("targets"))
+
+
+def _count_outgoing(block: Block, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many arcs of each node lie in this block, and how many it has in all, with copies."""
+    senders = np.searchsorted(ids, block["src"])
+    n_here = tally(senders, block["n_copies"], len(ids))
+    n_of_hubs = tally(np.searchsorted(ids, block["hub_senders"]), block["hub_arcs"], len(ids))
+    return np.bincount(senders, minlength=len(ids)), np.maximum(n_here, n_of_hubs)

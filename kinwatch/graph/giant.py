@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinwatch.functions.vectors import tally
 from kinwatch.graph.adjacency import repeat
 from kinwatch.graph.blocks import Block, reported
 from kinwatch.graph.components import linked_groups
@@ -167,8 +168,9 @@ def _show_islanders(block: Block) -> None:
 def _send_island_arcs(block: Block) -> None:
     slots, senders = block["slots"], at_senders(block, np.arange(len(block["ids"])))
     arcs = np.flatnonzero(block["is_shown"][senders])
-    _, first, copies = np.unique(
-        senders[arcs] << 32 | slots[arcs], return_index=True, return_counts=True
+    _, first, pairs = np.unique(
+        senders[arcs] << 32 | slots[arcs], return_index=True, return_inverse=True
     )
+    copies = tally(pairs, block["n_copies"][arcs], len(first))
     senders, dst = senders[arcs[first]], at_targets(block)[arcs[first]]
     block.send_home(block["component"][senders], src=block["ids"][senders], dst=dst, copies=copies)
